@@ -1,0 +1,26 @@
+"""The one way in which jobs read values back into Python: short lists, behind a check of their length."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+# Enough for every day of several centuries, and far too few to strain a process.
+DEFAULT_LIMIT = 100_000
+
+
+class TooManyValues(ValueError):
+    """A list that should be short, such as the dates or the column names of a table, is not."""
+
+
+def collect_bounded(rows: DataFrame, what: str, limit: int = DEFAULT_LIMIT) -> list[Row]:
+    """All of ``rows``. Fails, rather than return a part of them, if there are more than ``limit``."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise TooManyValues(f"Expected at most {limit} {what}")
+    return found
+
+
+def distinct_values(rows: DataFrame, column: str, limit: int = DEFAULT_LIMIT) -> list:
+    """The sorted, distinct, non-null values of a column that has few of them."""
+    values = rows.select(column).dropna().distinct()
+    return sorted(row[0] for row in collect_bounded(values, f"distinct values of {column}", limit))
