@@ -7,8 +7,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.sizes import DECIMAL_NUMBER, LITRES_PER_UNIT
-from larder.operators.columns import map_column
+from larder.functions.sizes import DECIMAL_NUMBER, LITRES_PER_UNIT, MAX_LITRES, MIN_LITRES
+from larder.operators import expectations
+from larder.operators.columns import conform, map_column
+from larder.schemas import STORES
+from larder.sources.dumps import decode_lines, with_litres
 from larder.sources.snapshot import Snapshot
 
 
@@ -24,3 +27,15 @@ def map_column_with_user_function(spark: SparkSession, data_dir: str) -> DataFra
         return float(amount) * multiplier / divisor if math.isfinite(float(amount)) else None
 
     return map_column(Snapshot(spark, data_dir).products, 5, litres, "double")
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dumped store line, read by position into the declared types of the store dimension."""
+    stores = decode_lines(Snapshot(spark, data_dir).store_dumps, STORES.names)
+    return conform(stores, STORES.types).select("line_id", *STORES.names)
+
+
+def expect_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the litres of all source products lie in the range of real packs."""
+    products = with_litres(Snapshot(spark, data_dir).products)
+    return expectations.expect_between(products, {"litres": expectations.Between(MIN_LITRES, MAX_LITRES)})

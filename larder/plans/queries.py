@@ -88,6 +88,12 @@ def deduplicate_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.deduplicate_facts(Snapshot(spark, data_dir).facts, Warehouse.sandbox(spark).facts)
 
 
+def join_fact_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the mart for all weeks, computed on the fly and stored nowhere."""
+    data = Snapshot(spark, data_dir)
+    return mart.product_transactions(data.facts, data.products)
+
+
 def append_product_transactions(
     spark: SparkSession, data_dir: str, run_date: date = date(2021, 3, 4)
 ) -> DataFrame:

@@ -58,10 +58,11 @@ _HOLDS = {
 }
 
 
-def append_csv(spark: SparkSession, folder: str, table: str) -> None:
-    """Append a folder of CSV files with a header to ``table``, creating or widening it as needed."""
+def append_csv(spark: SparkSession, folder: str, table: str) -> Table:
+    """Append a folder of CSV files with a header to ``table``, creating it or adding columns as needed."""
     target, rows = fit_to_table(read_csv_with_header(spark, folder), table)
     target.append(rows)
+    return target
 
 
 def fit_to_table(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.dump_text import decode_field, split_line
+from larder.functions.dump_text import decode_line
 from larder.functions.sizes import size_status, split_size, to_litres
 from larder.operators.columns import compute_once
 
@@ -17,13 +17,9 @@ def decode_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Fields that a short line lacks are null, and the surplus of a long line is ignored.
     """
-    split = compute_once(lines, "_fields", split_line(F.col("line")))
-    encoded = {name: F.get("_fields", position) for position, name in enumerate(names)}
-    return (
-        split.withColumns({**encoded, "field_count": F.size("_fields")})
-        .withColumns({name: decode_field(F.col(name)) for name in names})
-        .drop("_fields")
-    )
+    decoded = compute_once(lines, "fields", decode_line(F.col("line")))
+    values = [F.get("fields", position).alias(name) for position, name in enumerate(names)]
+    return decoded.select(*lines.columns, *values, F.size("fields").alias("field_count"))
 
 
 def with_litres(products: DataFrame) -> DataFrame:

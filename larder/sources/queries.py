@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources import reports
+from larder.functions.dates import week_of_run
+from larder.sources import deliveries, reports
 from larder.sources.snapshot import Snapshot
 
 
@@ -13,6 +16,18 @@ def preview_source_table(spark: SparkSession, data_dir: str, table: str = "sourc
     return Snapshot(spark, data_dir).table(table).limit(10)
 
 
+def filter_week(spark: SparkSession, data_dir: str, run_date: date = date(2021, 3, 4)) -> DataFrame:
+    """The delivered records that a weekly load would take, with their cells as they were sent."""
+    lines = Snapshot(spark, data_dir).deliveries
+    records = deliveries.records_of_weeks(lines, deliveries.file_headers(lines), [week_of_run(run_date)])
+    return records.select("file_id", "line_no", *deliveries.CELL_COLUMNS)
+
+
+def json_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch as a row with the usual report fields, its time parsed and its day normalised."""
+    return reports.parse_fetches(Snapshot(spark, data_dir).documents)
+
+
 def flatten_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each top-level key of each fetched JSON object."""
     return reports.flatten_documents(Snapshot(spark, data_dir).documents)
