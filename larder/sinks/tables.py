@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,7 +130,7 @@ class Table:
         database, _, table = self.name.rpartition(".")
         catalog = self.spark.catalog
         root = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
-        return f"{root}/{prefix}{table.lower()}"
+        return f"{unquote(root)}/{prefix}{table.lower()}"
 
     def _create(self, file_format: str, options: Mapping[str, str]) -> None:
         folder = Folder(self.spark, self._folder_in_database())
@@ -140,11 +141,21 @@ class Table:
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
         if self.layout.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.layout.partition_by))})")
-        columns = _column_list(self.layout.schema)
+        schema = self.layout.schema
+        if has_files and file_format == "parquet":
+            schema = self._with_stored_columns(schema, folder)
+        columns = _column_list(schema)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({columns}) {' '.join(clauses)}")
         if has_files and self.layout.partition_by:
             self.spark.catalog.recoverPartitions(self._sql_name)
 
+    def _with_stored_columns(self, schema: StructType, folder: Folder) -> StructType:
+        """The schema and any further columns that earlier loads have put in the files."""
+        if self.spark.read.schema(schema).parquet(folder.uri).isEmpty():
+            return schema
+        stored = self.spark.read.parquet(folder.uri, mergeSchema=True).schema
+        return StructType([*schema, *(field for field in stored if field.name not in schema.names)])
+
     def _finish_rewrites(self) -> None:
         for staged in Folder(self.spark, self._staging_folder).children():
             if staged.has_marker(_STAGED) and not staged.has_marker(_PUBLISHED):
