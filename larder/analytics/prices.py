@@ -6,47 +6,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.analytics.hierarchy import product_groups
+from larder.functions.bitmasks import period_and_bit
 from larder.functions.sales import has_listing, is_sale, ratio, total, usable_price
 from larder.functions.sizes import VOLUME_UNITS
-from larder.operators.joins import join_groups, join_lookup
+from larder.operators.joins import choose_join, join_groups, join_lookup
 from larder.operators.ordering import exact_medians, with_group_median
 from larder.schemas import LISTING, SHELF_PRICE, WEEK
 from larder.sources.dumps import with_litres
+from larder.storage import materialize
 
 
 def price_ranges(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each product description's sales and its lowest, highest and median price over the whole mart.
 
-    The mart itself is not built. Facts are reduced per code first and then weighted by the number of product
-    rows that would have matched them.
+    The mart itself is not built. Facts are reduced per code and price first, and then weighted by the number
+    of product rows that would have matched them.
     """
     name = "product_description"
     matches = products.groupBy("upc", F.col("description").alias(name)).agg(F.count("*").alias("matches"))
-    priced = facts.withColumn("price", usable_price())
-
-    weekly = priced.groupBy("upc", WEEK).agg(
-        F.count("*").alias("rows"),
-        F.sum("units").alias("units"),
-        F.sum("visits").alias("visits"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    period, bit = period_and_bit(F.col(WEEK))
+    measures = ("mart_rows", "units", "visits")
+    sums = [total(measure).alias(measure) for measure in measures]
+    by_price = (
+        facts.withColumn("mart_rows", F.lit(1))
+        .groupBy("upc", usable_price().alias("price"), period.alias("period"))
+        .agg(F.bit_or(bit).alias("weeks"), *sums)
     )
+    weighted = {measure: F.col(measure) * F.col("matches") for measure in measures}
+    priced = materialize(join_lookup(by_price, matches, "upc").withColumns(weighted), "price-counts")
+
     summary = (
-        weekly.join(matches, "upc")
+        priced.groupBy(name, "period")
+        .agg(F.bit_or("weeks").alias("weeks"), F.min("price").alias("low"), F.max("price").alias("high"), *sums)
         .groupBy(name)
         .agg(
-            F.sum(F.col("rows") * F.col("matches")).alias("mart_rows"),
-            F.count_distinct(WEEK).alias("weeks"),
-            total(F.col("units") * F.col("matches")).alias("units"),
-            total(F.col("visits") * F.col("matches")).alias("visits"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
+            sums[0],
+            F.sum(F.bit_count("weeks")).alias("weeks"),
+            *sums[1:],
+            F.min("low").alias("min_price"),
+            F.max("high").alias("max_price"),
+            (F.max("high") - F.min("low")).cast(SHELF_PRICE).alias("price_range"),
         )
-        .withColumn("price_range", (F.col("max_price") - F.col("min_price")).cast(SHELF_PRICE))
     )
-
-    price_counts = join_lookup(priced.groupBy("upc", "price").count(), matches, "upc")
-    medians = exact_medians(price_counts, [name], "price", "median_price", F.col("count") * F.col("matches"))
+    medians = exact_medians(priced, [name], "price", "median_price", F.col("mart_rows"))
     return join_groups(summary, medians, [name], "left")
 
 
@@ -102,13 +104,15 @@ def category_price_index(facts: DataFrame, products: DataFrame) -> DataFrame:
     def cost(price: str, quantity: str) -> Column:
         return F.sum(F.col(price) * F.col(quantity))
 
-    sales = join_lookup(facts.where(has_listing() & is_sale()), product_groups(products, "category"), "upc")
-    items = sales.groupBy(*LISTING, "category", WEEK).agg(
+    sales = facts.where(has_listing() & is_sale())
+    items = sales.groupBy(*LISTING, WEEK).agg(
         F.sum("units").alias("q1"), ratio(F.sum(F.col("spend").cast("double")), F.sum("units")).alias("p1")
     )
     item_weeks = Window.partitionBy(*LISTING).orderBy(WEEK)
     earlier = {"q0": "q1", "p0": "p1", "last_sold": WEEK}
     steps = items.withColumns({name: F.lag(source).over(item_weeks) for name, source in earlier.items()})
+    categories = product_groups(products, "category")
+    steps = choose_join(sales, categories, "upc")(steps, categories)
 
     # Summing per pair of weeks first leaves a table whose size depends only on the calendar. Each category's
     # previous week can be read from it without a second pass over the facts.

@@ -28,23 +28,23 @@ def top_products(facts: DataFrame, products: DataFrame, places: int = 5) -> Data
     weekly = materialize(totals.join(product_groups(products, "category"), "upc"), "weekly-products")
     chart = [WEEK, "category"]
     place = F.row_number().over(Window.partitionBy(*chart).orderBy(F.desc("spend"), "upc"))
-    leaders = weekly.withColumn("place", place).where(F.col("place") <= places)
+    leaders = checkpoint(weekly.withColumn("place", place).where(F.col("place") <= places))
 
     week_before = weekly.select(F.date_add(WEEK, 7).alias(WEEK), "category", "upc", "spend")
-    own_spend = week_before.withColumnRenamed("spend", "spend_before")
-    leaders = checkpoint(leaders.join(own_spend, [*chart, "upc"], "left"))
-
+    leaders_before = join_lookup(week_before, leaders.select(*chart, "upc"), [*chart, "upc"])
     field = week_before.withColumnsRenamed({"upc": "other_upc", "spend": "other_spend"})
-    is_not_behind = (F.col("other_spend") > F.col("spend_before")) | (
-        (F.col("other_spend") == F.col("spend_before")) & (F.col("other_upc") <= F.col("upc"))
+    is_not_behind = (F.col("other_spend") > F.col("spend")) | (
+        (F.col("other_spend") == F.col("spend")) & (F.col("other_upc") <= F.col("upc"))
     )
     earlier_places = (
-        join_lookup(field, leaders, chart)
+        join_lookup(field, checkpoint(leaders_before), chart)
         .where(is_not_behind)
-        .groupBy(*chart, "place")
+        .groupBy(*chart, "upc")
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
-    return leaders.join(earlier_places, [*chart, "place"], "left").drop("spend_before")
+    return leaders.join(earlier_places, [*chart, "upc"], "left").select(
+        *chart, "place", "upc", "spend", "units", "previous_place"
+    )
 
 
 def manufacturer_shares(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,24 +55,20 @@ def manufacturer_shares(facts: DataFrame, products: DataFrame) -> DataFrame:
     origin = ["category", "manufacturer"]
     makers = first_per_key(products.dropna(subset=origin), "upc", origin)
     sales = join_lookup(facts.where(has_listing() & (F.col("spend") > 0)), makers, "upc")
-    market, outlet = ["month_start", "category"], ["month_start", "category", "store_num"]
-    by_store = materialize(
+    market = ["month_start", "category"]
+    by_maker = checkpoint(
         sales.withColumn("month_start", F.trunc(WEEK, "month"))
-        .groupBy(*outlet, "manufacturer")
-        .agg(F.sum("spend").alias("spend")),
-        "maker-sales",
-    )
-    outlets = checkpoint(by_store.groupBy(*outlet).agg(F.sum("spend").alias("outlet_spend")))
-    markets = outlets.groupBy(*market).agg(F.sum("outlet_spend").alias("market_spend"))
-    by_maker = (
-        join_lookup(by_store, outlets, outlet)
+        .groupBy(*market, "store_num", "manufacturer")
+        .agg(F.sum("spend").alias("spend"))
+        .withColumn("store_spend", F.sum("spend").over(Window.partitionBy("store_num", *market)))
         .groupBy(*market, "manufacturer")
         .agg(
             F.sum("spend").alias("spend"),
             F.count("*").alias("stores"),
-            F.sum("outlet_spend").alias("reached_spend"),
+            F.sum("store_spend").alias("reached_spend"),
         )
     )
+    markets = by_maker.groupBy(*market).agg(F.sum("spend").alias("market_spend"))
     return join_lookup(by_maker, markets, market).select(
         *market,
         "manufacturer",

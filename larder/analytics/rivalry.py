@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.analytics.hierarchy import product_groups
+from larder.functions.bitmasks import period_and_bit
 from larder.functions.sales import has_listing, is_promoted, ratio
-from larder.operators.joins import join_lookup
+from larder.operators.joins import choose_join, join_lookup
 from larder.schemas import LISTING, WEEK
 from larder.session import shuffle_partitions
 from larder.storage import checkpoint, materialize
 
-_WEEKS_PER_MASK = 64
 _SHELF = ["store_num", "sub_category", "period"]
 
 
@@ -71,22 +71,21 @@ def cannibalization(facts: DataFrame, products: DataFrame, tile_size: int = 128)
 
 def _timelines(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per store, product and period: masks of its ``promoted`` and ``plain`` weeks, and the plain units."""
+    period, bit = period_and_bit(F.col(WEEK))
+    is_plain = ~F.col("is_promoted")
     sales = facts.where(has_listing() & (F.col("units") > 0))
-    weekly = (
-        join_lookup(sales, product_groups(products, "sub_category"), "upc")
-        .groupBy(*LISTING, "sub_category", WEEK)
+    timelines = (
+        sales.groupBy(*LISTING, WEEK)
         .agg(F.sum("units").alias("units"), F.bool_or(is_promoted()).alias("is_promoted"))
+        .groupBy(*LISTING, period.alias("period"))
+        .agg(
+            F.bit_or(F.when(is_plain, 0).otherwise(bit)).alias("promoted"),
+            F.bit_or(F.when(is_plain, bit).otherwise(0)).alias("plain"),
+            F.collect_list(F.when(is_plain, F.struct(bit.alias("bit"), "units"))).alias("plain_sales"),
+        )
     )
-    # A date on another weekday belongs to another period, so that no two dates share a bit.
-    day = F.unix_date(WEEK)
-    slot = F.pmod(F.floor(day / 7), F.lit(_WEEKS_PER_MASK)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot)
-    is_plain = ~F.col("is_promoted")
-    return weekly.groupBy(*LISTING, "sub_category", (day - 7 * slot).alias("period")).agg(
-        F.bit_or(F.when(is_plain, 0).otherwise(bit)).alias("promoted"),
-        F.bit_or(F.when(is_plain, bit).otherwise(0)).alias("plain"),
-        F.collect_list(F.when(is_plain, F.struct(bit.alias("bit"), "units"))).alias("plain_sales"),
-    )
+    sub_categories = product_groups(products, "sub_category")
+    return choose_join(sales, sub_categories, "upc")(timelines, sub_categories)
 
 
 def _mean_units(mask: Column) -> Column:

@@ -5,32 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.bitmasks import block_and_bit
 from larder.functions.sales import is_promoted, total
 from larder.operators.groups import first_per_key
 from larder.operators.joins import choose_join, join_groups
 from larder.schemas import WEEK
+from larder.storage import checkpoint
 
 
 def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per week, category and sub-category (``level`` 3), up to the grand total (``level`` 0).
 
-    Sums and products come from weekly totals per product, and stores from the distinct stores of the finest
-    groups. Both are much smaller than the facts by the time the roll-up multiplies them.
+    The facts are reduced to the finest groups before they are rolled up. A product lies in one sub-category,
+    so within a week the product counts simply add up. Stores do not, and are rolled up as bit masks.
     """
     groups = [WEEK, "category", "sub_category"]
-    places = first_per_key(products, "upc", groups[1:])
+    places = checkpoint(first_per_key(products, "upc", groups[1:]))
     join = choose_join(facts, places, "upc")
-    level = (len(groups) - F.bit_count(F.grouping_id())).alias("level")
-    sums = [total(name).alias(name) for name in ("units", "visits", "spend")]
+    level = (len(groups) - sum(map(F.grouping, groups))).cast("int").alias("level")
 
-    by_product = facts.groupBy(WEEK, "upc").agg(F.count("*").alias("fact_rows"), *sums)
+    sums = [total(name).alias(name) for name in ("fact_rows", "units", "visits", "spend")]
+    by_product = facts.withColumn("fact_rows", F.lit(1)).groupBy(WEEK, "upc").agg(*sums)
+    ever_sold = facts.agg(F.count_distinct("upc")).first()[0]
+    product_count = F.when(F.grouping(WEEK) == 1, ever_sold).otherwise(F.sum("products"))
     sales = (
         join(by_product, places, "left")
+        .groupBy(*groups)
+        .agg(F.count("upc").alias("products"), *sums)
         .rollup(*groups)
-        .agg(level, F.sum("fact_rows").alias("fact_rows"), F.count_distinct("upc").alias("products"), *sums)
+        .agg(level, product_count.alias("products"), *sums)
+    )
+
+    block, bit = block_and_bit(F.col("store_num"))
+    stores = (
+        join(facts, places, "left")
+        .groupBy(block.alias("block"), *groups)
+        .agg(F.bit_or(bit).alias("stores"))
+        .groupingSets([["block", *groups[:depth]] for depth in range(len(groups) + 1)], "block", *groups)
+        .agg(level, F.bit_count(F.bit_or("stores")).alias("stores"))
+        .groupBy("level", *groups)
+        .agg(total("stores").alias("stores"))
     )
-    by_store = join(facts, places, "left").select(*groups, "store_num").distinct()
-    stores = by_store.rollup(*groups).agg(level, F.count_distinct("store_num").alias("stores"))
     return join_groups(sales, stores, ["level", *groups]).select(
         "level", *groups, "fact_rows", "products", "stores", "units", "visits", "spend"
     )

@@ -1,4 +1,8 @@
-"""Lenient conversion of text to declared types."""
+"""Lenient conversion of text to declared types.
+
+Text is checked against a pattern before it is cast. Spark's casts accept more than the feeds allow, and a
+failing ``try_cast`` costs an exception inside the JVM, which is far slower than the check.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +19,14 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def if_matches(text: Column, pattern: str) -> Column:
+    """The text if the whole of it matches, else null."""
+    return F.when(matches(text, pattern), text)
+
+
 def whole_number(text: Column) -> Column:
     """The text as a 64-bit integer; null for fractions, words and overflow."""
-    return F.when(matches(text, WHOLE_NUMBER), text.try_cast("bigint"))
+    return if_matches(text, WHOLE_NUMBER).try_cast("bigint")
 
 
 def lenient_cast(text: Column, kind: DataType) -> Column:
@@ -30,7 +39,7 @@ def lenient_cast(text: Column, kind: DataType) -> Column:
     if isinstance(kind, VarcharType):
         return F.substring(text, 1, kind.length)
     if isinstance(kind, IntegralType):
-        return F.when(matches(text, PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+        return F.substring_index(if_matches(text, PLAIN_NUMBER), ".", 1).try_cast(kind)
     if isinstance(kind, DecimalType):
-        return F.when(matches(text, PLAIN_NUMBER), text.try_cast(kind))
+        return if_matches(text, PLAIN_NUMBER).try_cast(kind)
     return text.try_cast(kind)

@@ -55,8 +55,9 @@ def week_of_label(label: Column) -> Column:
     """The Wednesday in 2000-2099 that has exactly this label; null for other days and other spellings."""
     month = F.find_in_set(F.substring(label, 4, 3), F.lit(",".join(MONTHS))).cast("string")
     year = F.concat(F.lit("20"), F.substring(label, 8, 2))
-    day = F.concat_ws("-", year, month, F.substring(label, 1, 2)).try_cast("date")
-    return F.when(matches(label, WEEK_LABEL) & (F.weekday(day) == int(calendar.WEDNESDAY)), day)
+    iso = F.when(matches(label, WEEK_LABEL), F.concat_ws("-", year, month, F.substring(label, 1, 2)))
+    day = iso.try_cast("date")
+    return F.when(F.weekday(day) == int(calendar.WEDNESDAY), day)
 
 
 def report_time(text: Column) -> Column:

@@ -16,10 +16,14 @@ MAX_PRICE = Decimal("99999999.99")
 PROMOTION_FLAGS = ("feature", "display", "tpr_only")
 
 
-def usable_price(name: str = "price") -> Column:
-    """The price where it lies in the usable range, else null."""
-    price = F.col(name)
-    return F.when(price.between(MIN_PRICE, MAX_PRICE), price.try_cast(SHELF_PRICE))
+def usable_price() -> Column:
+    """The shelf price where it lies in the usable range, else null."""
+    return _price_between(MIN_PRICE, MAX_PRICE)
+
+
+def mart_price() -> Column:
+    """The shelf price where the mart's narrower type can hold it, else null."""
+    return _price_between(-MAX_PRICE, MAX_PRICE)
 
 
 def has_listing() -> Column:
@@ -46,3 +50,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double, null for a zero denominator. Dividing wide decimals would keep six places."""
     top, bottom = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))
     return F.try_divide(top.cast("double"), bottom.cast("double"))
+
+
+def _price_between(low: Decimal, high: Decimal) -> Column:
+    return F.when(F.col("price").between(low, high), F.col("price")).cast(SHELF_PRICE)

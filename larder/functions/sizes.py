@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.casts import matches
+from larder.functions.casts import if_matches
 
 # Litres are amount * multiplier / divisor. Millilitres are divided, because 0.001 has no exact binary form.
 # A count (CT) is no volume; its token factor only gives counted goods a size.
@@ -37,12 +37,12 @@ def split_size(size: Column) -> tuple[Column, Column]:
 
 def to_litres(amount: Column, unit: Column) -> Column:
     """Unrounded litres; null for an unknown unit (case matters) or an amount that is no finite number."""
-    number = amount.try_cast("double")
+    number = if_matches(amount, DECIMAL_NUMBER).try_cast("double")
     converted = [
         F.when(unit == name, number * multiplier / divisor)
         for name, (multiplier, divisor) in LITRES_PER_UNIT.items()
     ]
-    return F.when(matches(amount, DECIMAL_NUMBER) & (F.abs(number) < float("inf")), F.coalesce(*converted))
+    return F.when(F.abs(number) < float("inf"), F.coalesce(*converted))
 
 
 def size_status(unit: Column, litres: Column) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Enough for every day of several centuries, and far too few to strain a process.
 DEFAULT_LIMIT = 100_000
@@ -24,3 +27,15 @@ def distinct_values(rows: DataFrame, column: str, limit: int = DEFAULT_LIMIT) ->
     """The sorted, distinct, non-null values of a column that has few of them."""
     values = rows.select(column).dropna().distinct()
     return sorted(row[0] for row in collect_bounded(values, f"distinct values of {column}", limit))
+
+
+def timeline(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct dates or times of a column, each with its ``step`` from 1 and the ``following`` one.
+
+    Their number has been checked, so the result is marked for broadcast.
+    """
+    values = distinct_values(rows, column)
+    kind = rows.schema[column].dataType
+    schema = StructType().add(column, kind).add("step", "integer").add("following", kind)
+    table = pa.table([values, list(range(1, len(values) + 1)), [*values, None][1:]], schema.names)
+    return F.broadcast(rows.sparkSession.createDataFrame(table, schema))

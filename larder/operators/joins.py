@@ -18,6 +18,7 @@ from larder.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.larder.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _BYTES_PER_VALUE = 16
 _MAX_SALTS = 1000
 _STREAM_SALTS = 16
@@ -57,9 +58,9 @@ class SaltedJoin:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for an inner or left join. Filter ``rows`` before, not after."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
+    """``rows.join(lookup, keys, how)``. Filter ``rows`` first: a salted join lets no later filter through."""
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"A lookup join is one of {_JOIN_TYPES}, not {how!r}")
     return choose_join(rows, lookup, keys)(rows, lookup, how)
 
 

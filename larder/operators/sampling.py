@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.groups import repeat_rows
+from larder.operators.groups import RepeatedKeys, repeat_rows
 from larder.operators.joins import join_lookup
 from larder.operators.ordering import with_rank
 from larder.storage import checkpoint
@@ -27,11 +27,12 @@ def sample_per_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, ma
     sizes = rows.dropna(subset=[group]).groupBy(group).count()
     quotas = checkpoint(sizes.select(group, wanted.alias("_wanted"), cutoff.alias("_cutoff")))
 
-    # A row without copies can be ruled out at once; the others first need a ticket per copy.
-    distinct = join_lookup(rows.groupBy(*columns).agg(F.count("*").alias("_copies")), quotas, group)
-    has_chance = (F.col("_copies") > 1) | (_ticket(columns, F.lit(0), seed) <= F.col("_cutoff"))
+    # A row without copies can be ruled out where it is read; the others first need a ticket per copy.
+    marked = join_lookup(RepeatedKeys.find(rows, columns).mark(rows, "_repeated"), quotas, group)
+    has_chance = F.col("_repeated") | (_ticket(columns, F.lit(0), seed) <= F.col("_cutoff"))
+    distinct = marked.where(has_chance).groupBy(*columns, "_wanted", "_cutoff").count()
     contenders = checkpoint(
-        repeat_rows(distinct.where(has_chance), "_copies", "_copy")
+        repeat_rows(distinct, "count", "_copy")
         .withColumn("_ticket", _ticket(columns, F.col("_copy"), seed))
         .where(F.col("_ticket") <= F.col("_cutoff"))
     )

@@ -13,10 +13,11 @@ from larder.formats import DAY
 from larder.functions.dates import week_of_run, weekly_run_dates
 from larder.functions.sales import has_listing
 from larder.operators.columns import conform
-from larder.operators.groups import latest_per_key
+from larder.operators.groups import RepeatedKeys, latest_per_key
 from larder.operators.joins import join_lookup
 from larder.schemas import FACT_KEY, FACTS, WEEK
 from larder.sinks.files import set_aside, write_dated_csv
+from larder.sinks.partitioning import balanced
 from larder.sinks.tables import Table
 from larder.sources.deliveries import (
     CELL_COLUMNS,
@@ -26,7 +27,7 @@ from larder.sources.deliveries import (
     skipped_files,
 )
 from larder.sources.files import read_dated_csv
-from larder.storage import checkpoint, materialize
+from larder.storage import materialize
 from larder.warehouse import Zones
 
 log = logging.getLogger(__name__)
@@ -84,13 +85,20 @@ def deduplicate_facts(facts: DataFrame, table: str) -> DataFrame:
     elsewhere all stay and are marked ``conflicting``, because only a new delivery can tell which is right.
     """
     target = Table.ensure(facts.sparkSession, table, FACTS)
-    distinct = materialize(facts.groupBy(*FACTS.names).agg(F.count("*").alias("copies")), "distinct-facts")
-    target.rewrite(distinct)
+    repeated = RepeatedKeys.find(facts, FACT_KEY)
+    marked, is_repeated = repeated.mark(facts, "is_repeated"), F.col("is_repeated")
+    counted = marked.where(is_repeated).groupBy(*FACTS.names).agg(F.count("*").alias("copies"))
+    versions = materialize(counted, "repeated-facts")
+    target.rewrite(marked.where(~is_repeated).select(*FACTS.names).union(versions.drop("copies")))
 
-    versions = distinct.where(has_listing()).groupBy(*FACT_KEY).count()
-    conflicts = checkpoint(versions.where(F.col("count") > 1))
-    return join_lookup(distinct, conflicts, FACT_KEY, "left").select(
-        *distinct.columns, F.col("count").isNotNull().alias("conflicting")
+    unique = repeated.mark(target.read(), "is_repeated").where(~is_repeated)
+    return _with_conflicts(versions).union(unique.select(*FACTS.names, F.lit(1), F.lit(False)))
+
+
+def _with_conflicts(versions: DataFrame) -> DataFrame:
+    conflicts = versions.where(has_listing()).groupBy(*FACT_KEY).count().where(F.col("count") > 1)
+    return join_lookup(versions, conflicts, FACT_KEY, "left").select(
+        *versions.columns, F.col("count").isNotNull().alias("conflicting")
     )
 
 
@@ -105,12 +113,13 @@ def _load_weeks(lines: DataFrame, weeks: Sequence[date], zones: Zones, table: st
         log.warning("Skipped %d files that lack a required column; see %s", skipped, report)
 
     records = records_of_weeks(lines, headers, weeks).select(*LANDED_COLUMNS, WEEK)
-    write_dated_csv(records.toDF(*map(str.upper, LANDED_COLUMNS), DAY), landing, weeks, header=True)
+    by_week = balanced(records.toDF(*map(str.upper, LANDED_COLUMNS), DAY), DAY)
+    write_dated_csv(by_week, landing, weeks, header=True)
 
     landed = read_dated_csv(spark, landing, weeks, LANDED_COLUMNS, header=True)
     write_dated_csv(landed.select(*CELL_COLUMNS, DAY), cleaned, weeks)
 
     ready = read_dated_csv(spark, cleaned, weeks, CELL_COLUMNS).withColumnRenamed(DAY, WEEK)
     facts = Table.ensure(spark, table, FACTS)
-    facts.replace_partitions(conform(ready, FACTS.data_types), weeks)
+    facts.replace_partitions(conform(ready, FACTS.data_types), weeks, rebalance=False)
     return facts

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
-from larder.functions.casts import matches
+from larder.functions.casts import if_matches
+from larder.operators.bounded import timeline
 from larder.operators.groups import latest_per_key
-from larder.operators.joins import join_lookup
-from larder.operators.ordering import with_rank
 from larder.schemas import PRODUCTS, STORES, Layout
 from larder.sinks.tables import Table
 from larder.sources.dumps import decode_lines
-from larder.storage import checkpoint
 
 PRODUCT_ATTRIBUTES = PRODUCTS.names[1:]
 
@@ -48,16 +46,18 @@ def product_changes(dump_lines: DataFrame) -> DataFrame:
         changed = F.lit(columns).cast("string").alias("changed_columns")
         return F.struct(F.col(at).alias("dumped_at"), F.lit(kind).alias("change_type"), changed)
 
-    is_new = F.col("previous_values").isNull() & (F.col("dump_no") > 1)
+    is_new = F.col("previous_values").isNull() & (F.col("step") > 1)
     is_changed = F.col("previous_values") != F.col("values")
-    vanishes = F.col("next_dumped_at").isNotNull() & F.col("next_values").isNull()
+    vanishes = F.col("following").isNotNull() & F.col("next_values").isNull()
     changes = F.array(
         F.when(is_new, change("insert", "dumped_at")),
         F.when(is_changed, change("update", "dumped_at", F.concat_ws(",", *differing))),
-        F.when(vanishes, change("delete", "next_dumped_at")),
+        F.when(vanishes, change("delete", "following")),
     )
-    return products.select("upc", "values", F.inline(F.array_compact(changes))).select(
-        "dumped_at", "upc", "change_type", "changed_columns", "values.*"
+    return (
+        products.where(is_new | is_changed | vanishes)
+        .select("upc", "values", F.inline(F.array_compact(changes)))
+        .select("dumped_at", "upc", "change_type", "changed_columns", "values.*")
     )
 
 
@@ -67,22 +67,20 @@ def store_versions(dump_lines: DataFrame) -> DataFrame:
     A version is valid from its first dump until the first dump after the run. Lines whose id is not a plain
     number are ignored.
     """
-    raw_id = F.col("store_id")
-    stores = decode_lines(dump_lines, ["store_id", *STORE_ATTRIBUTES]).withColumn(
-        "store_id", F.when(matches(raw_id, "[0-9]+"), raw_id.try_cast("bigint"))
-    )
+    store_id = if_matches(F.col("store_id"), "[0-9]+").try_cast("bigint")
+    stores = decode_lines(dump_lines, ["store_id", *STORE_ATTRIBUTES]).withColumn("store_id", store_id)
     starts = ~F.col("values").eqNullSafe(F.col("previous_values"))
     ends = ~F.col("values").eqNullSafe(F.col("next_values"))
     latest_start = F.max(F.when(starts, F.col("dumped_at")))
     return (
         _in_dump_order(dump_lines, stores, "store_id", STORE_ATTRIBUTES)
-        .withColumn("valid_from", latest_start.over(Window.partitionBy("store_id").orderBy("dump_no")))
+        .withColumn("valid_from", latest_start.over(Window.partitionBy("store_id").orderBy("step")))
         .where(ends)
         .select(
             "store_id",
             "valid_from",
-            F.col("next_dumped_at").alias("valid_to"),
-            F.col("next_dumped_at").isNull().alias("is_current"),
+            F.col("following").alias("valid_to"),
+            F.col("following").isNull().alias("is_current"),
             "values.*",
         )
     )
@@ -102,19 +100,12 @@ def _in_dump_order(dump_lines: DataFrame, rows: DataFrame, key: str, attributes:
     """
     packed = rows.select(key, "dumped_at", "line_id", F.struct(*attributes).alias("values"))
     latest = latest_per_key(packed.dropna(subset=[key]), [key, "dumped_at"], ["line_id"])
-    by_dump = Window.partitionBy(key).orderBy("dump_no")
+    by_dump = Window.partitionBy(key).orderBy("step")
 
     def values_at(distance: int) -> Column:
-        is_adjacent = F.lead("dump_no", distance).over(by_dump) == F.col("dump_no") + distance
+        is_adjacent = F.lead("step", distance).over(by_dump) == F.col("step") + distance
         return F.when(is_adjacent, F.lead("values", distance).over(by_dump))
 
-    return join_lookup(latest, _dump_sequence(dump_lines), "dumped_at").withColumns(
+    return latest.join(timeline(dump_lines, "dumped_at"), "dumped_at").withColumns(
         {"previous_values": values_at(-1), "next_values": values_at(1)}
     )
-
-
-def _dump_sequence(dump_lines: DataFrame) -> DataFrame:
-    """Each dump's number in time order, and the time of the next one."""
-    dumps = with_rank(dump_lines.select("dumped_at").distinct(), [], ["dumped_at"], "dump_no")
-    following = dumps.select(F.col("dump_no") - 1, "dumped_at").toDF("dump_no", "next_dumped_at")
-    return checkpoint(dumps.join(following, "dump_no", "left"))

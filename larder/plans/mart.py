@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import week_of_run
+from larder.functions.sales import mart_price
 from larder.operators.bounded import collect_bounded, distinct_values
 from larder.operators.joins import join_lookup
-from larder.schemas import MART, SHELF_PRICE, WEEK
+from larder.schemas import MART, WEEK
 from larder.sinks.tables import Table
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def product_transactions(facts: DataFrame, products: DataFrame) -> DataFrame:
     null. ``facts`` may be a stream.
     """
     descriptions = products.select("upc", F.col("description").alias("product_description"))
-    sold = facts.select("upc", F.col("price").try_cast(SHELF_PRICE).alias("price"), "units", "visits", WEEK)
+    sold = facts.select("upc", mart_price().alias("price"), "units", "visits", WEEK)
     return join_lookup(sold, descriptions.dropna(subset=["upc"]), "upc").select(*MART.names)
 
 

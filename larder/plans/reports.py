@@ -20,6 +20,7 @@ from larder.operators.groups import latest_per_key
 from larder.schemas import Layout
 from larder.sinks.detected import UNFIT_VALUES, fit_to_table
 from larder.sinks.files import set_aside, write_csv, write_dated_csv, write_json
+from larder.sinks.partitioning import balanced
 from larder.sinks.tables import Table
 from larder.sources.files import read_dated_csv, read_json
 from larder.sources.reports import (
@@ -79,7 +80,7 @@ def load_daily_report(documents: DataFrame, run_date: date, zones: Zones, table:
     target = Table.ensure(spark, table, REPORTS)
     write_csv(_as_columns(reports, target), f"{zones.landing}/{REPORT_FOLDER}", header=True)
     of_day = _as_columns(reports.where(F.col("update_date") == run_date), target)
-    target.append(_clean(of_day, [run_date], zones, table))
+    target.append(_clean(of_day, [run_date], zones, table), rebalance=False)
     return target
 
 
@@ -88,7 +89,7 @@ def backfill_daily_reports(documents: DataFrame, zones: Zones, table: str) -> Ta
     reports = _separate_reports(documents, zones)
     target = Table.ensure(documents.sparkSession, table, REPORTS)
     if days := distinct_values(reports, "update_date"):
-        target.replace_partitions(_clean(_as_columns(reports, target), days, zones, table))
+        target.replace_partitions(_clean(_as_columns(reports, target), days, zones, table), rebalance=False)
     return target
 
 
@@ -159,7 +160,7 @@ def _clean(reports: DataFrame, days: Sequence[date], zones: Zones, table: str) -
     folder = f"{zones.cleaned}/{REPORT_FOLDER}"
     counts = {key: whole_number(F.col(key)) for key in COUNT_KEYS.values()}
     cleaned = reports.withColumns({**counts, TIME_KEY: report_time(F.col(TIME_KEY)).cast("date")})
-    write_dated_csv(cleaned.withColumn(DAY, F.col(TIME_KEY)), folder, days, header=True)
+    write_dated_csv(balanced(cleaned.withColumn(DAY, F.col(TIME_KEY)), DAY), folder, days, header=True)
     written = read_dated_csv(reports.sparkSession, folder, days, cleaned.columns, header=True).drop(DAY)
     _, typed = fit_to_table(written, table, REPORTS.types, REPORTS.partition_by)
     return typed

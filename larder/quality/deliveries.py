@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, NumericType, StringType
 from larder.functions.casts import lenient_cast
 from larder.functions.csv_text import split_record
 from larder.functions.sales import total
+from larder.operators.columns import compute_once
 from larder.operators.groups import with_group_value
 from larder.schemas import FACTS, WEEK, Layout
 from larder.sinks.partitioning import balanced
@@ -85,7 +86,7 @@ def faulty_records(lines: DataFrame) -> DataFrame:
         .when(F.length("upc") > FACTS.types["upc"].length, "long_upc")
     )
     records = with_week(parse_records(lines, file_headers(lines), keep_skipped=True))
-    return records.withColumn("reason", reason).dropna(subset=["reason"]).select(*QUARANTINE.names)
+    return compute_once(records, "reason", reason).dropna(subset=["reason"]).select(*QUARANTINE.names)
 
 
 def quarantine_records(lines: DataFrame, table: str) -> Table:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import join_lookup
-from larder.operators.ordering import with_rank
+from larder.operators.bounded import timeline
 from larder.schemas import WEEK
 from larder.sources.reports import final_reports
-from larder.storage import checkpoint
 
 
 def missing_store_weeks(facts: DataFrame) -> DataFrame:
@@ -18,14 +16,13 @@ def missing_store_weeks(facts: DataFrame) -> DataFrame:
     ``loaded_weeks`` tells how many weeks of the stretch the table has at all. If it is 0 the load is to
     blame, not the store.
     """
-    weeks = checkpoint(with_rank(facts.select(WEEK).distinct(), [], [WEEK], "week_no"))
-    seen = join_lookup(facts.select("store_num", WEEK).dropna(), weeks, WEEK).distinct()
+    seen = facts.select("store_num", WEEK).dropna().distinct().join(timeline(facts, WEEK), WEEK)
     by_week = Window.partitionBy("store_num").orderBy(WEEK)
     steps = seen.select(
         "store_num",
         F.lag(WEEK).over(by_week).alias("last_seen"),
         F.col(WEEK).alias("next_seen"),
-        (F.col("week_no") - F.lag("week_no").over(by_week) - 1).cast("int").alias("loaded_weeks"),
+        (F.col("step") - F.lag("step").over(by_week) - 1).cast("int").alias("loaded_weeks"),
     )
     days = F.datediff("next_seen", "last_seen")
     missing = (F.ceil(days / 7) - 1).cast("int").alias("missing_weeks")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sales import has_listing, total
+from larder.functions.sales import has_listing, mart_price, total
 from larder.operators.bounded import distinct_values
 from larder.operators.columns import conform
 from larder.operators.joins import join_lookup
-from larder.schemas import FACT_KEY, FACTS, SHELF_PRICE, WEEK
+from larder.schemas import FACT_KEY, FACTS, WEEK
 from larder.sources.deliveries import dated_records
 from larder.storage import materialize
 
@@ -18,7 +18,7 @@ def facts_against_mart(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The rows that a mart load loses or multiplies and the prices it blanks, without building the mart."""
     matches = products.dropna(subset=["upc"]).groupBy("upc").agg(F.count("*").alias("matches"))
     count = F.col("matches")
-    is_blanked = F.col("price").isNotNull() & F.col("price").try_cast(SHELF_PRICE).isNull()
+    is_blanked = F.col("price").isNotNull() & mart_price().isNull()
     return (
         join_lookup(facts, matches, "upc", "left")
         .groupBy(WEEK)

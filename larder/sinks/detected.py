@@ -97,12 +97,6 @@ def fit_to_table(
     return target, text_rows.select(*named(values))
 
 
-def with_detected_types(text_rows: DataFrame) -> DataFrame:
-    """Convert each text column to the narrowest type that holds all its values."""
-    kinds = _column_kinds(text_rows)
-    return text_rows.select(*(_typed(name, _narrowest_type(kinds[name])).alias(name) for name in kinds))
-
-
 def _cell_kind(cell: Column) -> Column:
     def kind_if(is_valid: Column, kind: Kind) -> Column:
         return F.when(is_valid, kind.value).otherwise(Kind.TEXT.value)

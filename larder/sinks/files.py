@@ -28,13 +28,14 @@ def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:
 def write_dated_csv(rows: DataFrame, root: str, days: Collection[date] = (), header: bool = False) -> None:
     """Write one CSV folder for each value of the ``day`` column and keep the folders of other days.
 
-    Any of ``days`` that has no rows ends up as an empty folder.
+    Any of ``days`` that has no rows ends up as an empty folder. Each task writes a file for every day that it
+    holds, so rows should come gathered by day.
     """
 
     def write(observed: DataFrame) -> None:
         replacing_partitions(observed, DAY).options(**CSV_DIALECT).csv(root, header=header)
 
-    for day in write_and_find_gaps(balanced(rows, DAY), DAY, days, write):
+    for day in write_and_find_gaps(rows, DAY, days, write):
         write_csv(rows.drop(DAY).limit(0), dated_folder(root, day), header)
 
 

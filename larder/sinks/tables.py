@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from larder.operators.bounded import distinct_values
 from larder.operators.columns import quoted
+from larder.operators.joins import join_lookup
 from larder.schemas import Layout
 from larder.sinks.partitioning import balanced, write_and_find_gaps
 from larder.storage import Folder, OwnFolder, shared_folder
@@ -70,26 +71,28 @@ class Table:
         """Add columns that are null in all earlier rows; no file is rewritten."""
         self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({_column_list(columns)})")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` and keep all earlier ones. Appending twice adds them twice."""
-        self._arranged(rows).write.insertInto(self._sql_name)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows`` and keep all earlier ones. Appending twice adds them twice.
+
+        Rows that are already gathered by partition can skip the shuffle with ``rebalance=False``.
+        """
+        self._arranged(rows, rebalance).write.insertInto(self._sql_name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._overwrite(self._arranged(rows), "static")
+        self._overwrite(self._arranged(rows, rebalance=True), "static")
 
-    def replace_partitions(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, dates: Collection[date] = (), rebalance: bool = True
+    ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``dates`` that they do not.
 
         All other partitions are left alone. ``rows`` must not be read from this table; see ``rewrite``.
         """
-        column = self.layout.partition_by[0]
-        gaps = write_and_find_gaps(
-            self._arranged(rows), column, dates, lambda observed: self._overwrite(observed, "dynamic")
-        )
-        for day in gaps:
-            nothing = self._in_table_order(rows).drop(column).limit(0)
-            self._overwrite(nothing, "static", f"PARTITION ({quoted(column)} = DATE'{day.isoformat()}')")
+        column, arranged = self.layout.partition_by[0], self._arranged(rows, rebalance)
+        for day in write_and_find_gaps(arranged, column, dates, lambda seen: self._overwrite(seen, "dynamic")):
+            partition = f"PARTITION ({quoted(column)} = DATE'{day.isoformat()}')"
+            self._overwrite(arranged.drop(column).limit(0), "static", partition)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions with ``rows`` that were derived from those very partitions.
@@ -97,26 +100,38 @@ class Table:
         Swapping a partition is not atomic, and a stop in the middle would lose the only copy of its rows. So
         the new rows are first staged beside the table, where the next job to open the table finds them.
         """
+        if self.read().isEmpty():
+            self.replace_partitions(rows)
+            return
         staged = OwnFolder(self.spark, self._staging_folder)
-        self._in_table_order(rows).write.parquet(staged.uri)
+        self._arranged(rows, rebalance=False).write.parquet(staged.uri)
         staged.set_marker(_STAGED)
         self._publish(staged)
         staged.remove()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
+
+        If those partitions hold no rows yet, the changes are stored as they are.
+        """
         column = self.layout.partition_by[0]
         held = OwnFolder(self.spark, shared_folder(self.spark))
         changes.write.parquet(held.uri)
         changes = self.spark.read.schema(changes.schema).parquet(held.uri)
-        touched = distinct_values(changes, column)
-        if touched:
-            self.rewrite(combine(self.read().where(F.col(column).isin(touched)), changes))
+        stored = self.read().where(F.col(column).isin(distinct_values(changes, column)))
+        if stored.isEmpty():
+            self.replace_partitions(changes)
+        else:
+            self.rewrite(combine(stored, changes))
         held.remove()
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let each change replace all stored rows of its key. ``keys`` include the partition column."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return join_lookup(stored, new.select(*keys), keys, "left_anti").unionByName(new)
+
+        self.merge(changes, combine)
 
     @property
     def _sql_name(self) -> str:
@@ -135,6 +150,7 @@ class Table:
     def _create(self, file_format: str, options: Mapping[str, str]) -> None:
         folder = Folder(self.spark, self._folder_in_database())
         has_files = folder.exists()
+        folder.create()
         clauses = [f"USING {file_format}", f"LOCATION {_literal(folder.uri)}"]
         if options:
             pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in options.items())
@@ -166,12 +182,9 @@ class Table:
         self.replace_partitions(self.spark.read.schema(self.read().schema).parquet(staged.uri))
         staged.set_marker(_PUBLISHED)
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, self.columns))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        ordered = self._in_table_order(rows)
-        return balanced(ordered, *self.layout.partition_by) if self.layout.partition_by else ordered
+    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        ordered, partition_by = rows.select(*map(quoted, self.columns)), self.layout.partition_by
+        return balanced(ordered, *partition_by) if rebalance and partition_by else ordered
 
     def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
         # The mode is given with the statement: ``insertInto`` would ignore it as a writer option, and the

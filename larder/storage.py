@@ -57,6 +57,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def children(self) -> list[Folder]:
         """The entries of the folder in name order; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

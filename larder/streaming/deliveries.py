@@ -12,7 +12,7 @@ from larder.schemas import FACTS, WEEK, Layout
 from larder.sinks.files import set_aside
 from larder.sinks.tables import Table
 from larder.sources.deliveries import file_headers, is_record, parse_records, with_week
-from larder.streaming.runner import BATCH, batch_folder, for_each_batch, read_batch_folders
+from larder.streaming.runner import BATCH, batch_folder, claim_table, for_each_batch, read_batch_folders
 from larder.warehouse import Zones
 
 REJECTED_FOLDER = "transaction_records"
@@ -44,7 +44,7 @@ def ingest_transaction_files(lines: DataFrame, zones: Zones, table: str, progres
         facts = conform(parsed.dropna(subset=[WEEK]), FACTS.data_types).withColumn(BATCH, F.lit(batch_id))
         Table(batch.sparkSession, table, STREAMED_FACTS).replace_partitions(facts)
 
-    target = Table.ensure(lines.sparkSession, table, STREAMED_FACTS)
+    target = claim_table(lines.sparkSession, table, STREAMED_FACTS, progress)
     for_each_batch(lines, load, progress)
     return target
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from larder.functions.sales import ratio, total, usable_price
+from larder.operators.bounded import distinct_values
 from larder.plans.mart import product_transactions
-from larder.schemas import MART, SHELF_PRICE, WEEK, Layout
+from larder.schemas import AMOUNT, MART, SHELF_PRICE, WEEK, Layout
 from larder.sinks.tables import Table
-from larder.streaming.runner import append_to_table, for_each_batch, state_on_disk
+from larder.streaming.runner import BATCH, append_to_table, claim_table, for_each_batch
 
 PRICE_RANGES = Layout(
     {
@@ -21,6 +22,8 @@ PRICE_RANGES = Layout(
         "min_price": SHELF_PRICE,
         "max_price": SHELF_PRICE,
         "mean_price": DoubleType(),
+        "price_sum": AMOUNT,
+        BATCH: LongType(),
         WEEK: DateType(),
     },
     partition_by=(WEEK,),
@@ -35,27 +38,38 @@ def maintain_mart(facts: DataFrame, products: DataFrame, table: str, progress: s
 def maintain_price_ranges(facts: DataFrame, table: str, progress: str) -> Table:
     """Keep each product's lowest, highest and mean shelf price per week up to date.
 
-    A batch brings the complete new figures of the keys it touched, so storing it twice does no harm. Only
-    their weeks are rewritten.
+    Any week may still get a late row, so a state store could never forget anything and would grow into a
+    second copy of the table. Instead each batch is summarised on its own and added to the weeks it touches.
+    Rows remember their last batch, which is how a week that already has a repeated batch is recognised.
     """
-    ranges = (
-        facts.dropna(subset=["upc"])
-        .withColumn("price", usable_price())
-        .groupBy(WEEK, "upc")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            total("units").alias("units"),
-            F.count("price").alias("priced_rows"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            ratio(F.sum("price"), F.count("price")).alias("mean_price"),
-        )
-    )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        Table(changed.sparkSession, table, PRICE_RANGES).upsert(changed, [WEEK, "upc"])
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            done = distinct_values(stored.where(F.col(BATCH) == batch_id), WEEK)
+            return _add_up(stored.unionByName(new.where(~F.col(WEEK).isin(done))))
 
-    target = Table.ensure(facts.sparkSession, table, PRICE_RANGES)
-    with state_on_disk(facts.sparkSession):
-        for_each_batch(ranges, store, progress, "update")
+        Table(batch.sparkSession, table, PRICE_RANGES).merge(_add_up(_as_ranges(batch, batch_id)), combine)
+
+    target = claim_table(facts.sparkSession, table, PRICE_RANGES, progress)
+    for_each_batch(facts.dropna(subset=["upc"]).select(WEEK, "upc", "units", "price"), add_batch, progress)
     return target
+
+
+def _as_ranges(facts: DataFrame, batch_id: int) -> DataFrame:
+    """Each fact row as the summary of just itself."""
+    price = usable_price()
+    counts = {"fact_rows": F.lit(1), "priced_rows": price.isNotNull().cast("int"), BATCH: F.lit(batch_id)}
+    return facts.withColumns({**counts, **dict.fromkeys(["min_price", "max_price", "price_sum"], price)})
+
+
+def _add_up(ranges: DataFrame) -> DataFrame:
+    return (
+        ranges.groupBy(WEEK, "upc")
+        .agg(
+            *(total(name).alias(name) for name in ("fact_rows", "units", "priced_rows", "price_sum")),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            F.max(BATCH).alias(BATCH),
+        )
+        .withColumn("mean_price", ratio("price_sum", "priced_rows"))
+    )

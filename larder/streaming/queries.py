@@ -45,7 +45,7 @@ def stream_weekly_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     arriving, warehouse = Snapshot(spark, data_dir, streaming=True), Warehouse.sandbox(spark)
     table, progress = warehouse.table("weekly_price_ranges"), warehouse.progress("price_ranges")
     ranges = facts.maintain_price_ranges(arriving.facts, table, progress)
-    return ranges.read().select(WEEK, *ranges.layout.data_types)
+    return ranges.read().select(WEEK, *ranges.layout.data_types).drop("price_sum", BATCH)
 
 
 def stream_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:

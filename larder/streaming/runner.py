@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructType
 
 from larder.schemas import Layout
 from larder.sinks.tables import Table
+from larder.storage import Folder
 
 BATCH = "batch_id"
 
@@ -18,12 +19,21 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def append_to_table(stream: DataFrame, table: str, layout: Layout, progress: str) -> Table:
-    """Append a stream to a table through Spark's file sink, whose log hides the files of failed batches.
+def claim_table(spark: SparkSession, table: str, layout: Layout, progress: str) -> Table:
+    """Open a table that only this stream writes to.
 
-    Readers of the table see only what that log lists, so no other job may write to it.
+    A stream recognises its earlier output by batch numbers, which start again from 0 with a new ``progress``
+    folder. Rows from any other writer could then be hidden or replaced, so such a start is refused.
     """
-    target = Table.ensure(stream.sparkSession, table, layout)
+    target = Table.ensure(spark, table, layout)
+    if not Folder(spark, progress).children() and not target.read().isEmpty():
+        raise ValueError(f"{table} has rows that this stream did not write; give it a table of its own")
+    return target
+
+
+def append_to_table(stream: DataFrame, table: str, layout: Layout, progress: str) -> Table:
+    """Append a stream to a table through Spark's file sink, whose log hides the files of failed batches."""
+    target = claim_table(stream.sparkSession, table, layout, progress)
     writer = _until_caught_up(stream.select(*layout.names).writeStream.format("parquet"), progress)
     writer.toTable(table, partitionBy=list(layout.partition_by) or None).awaitTermination()
     return target
