@@ -24,7 +24,8 @@ MERGING_TASKS = 256
 
 REACH_MEASURES = ("stores", "products", "listings")
 REACH_SUMMARIES = Layout(
-    {WEEK: DateType(), "fact_rows": LongType(), **dict.fromkeys(REACH_MEASURES, BinaryType())}
+    {"fact_rows": LongType(), **dict.fromkeys(REACH_MEASURES, BinaryType()), WEEK: DateType()},
+    partition_by=(WEEK,),
 )
 
 
@@ -43,7 +44,7 @@ def price_quantiles(facts: DataFrame) -> DataFrame:
 
 
 def store_reach_summaries(facts: DataFrame, table: str) -> Table:
-    """Store, for each week, HyperLogLog summaries of its stores, products and listings."""
+    """Store HyperLogLog summaries of each week's stores, products and listings; other weeks keep theirs."""
     # Codes are hashed first, because the summary would pass over empty text.
     members = {
         "stores": F.col("store_num"),
@@ -55,7 +56,7 @@ def store_reach_summaries(facts: DataFrame, table: str) -> Table:
         *(F.hll_sketch_agg(member, REGISTER_BITS).alias(name) for name, member in members.items()),
     )
     stored = Table.ensure(facts.sparkSession, table, REACH_SUMMARIES)
-    stored.replace(summaries)
+    stored.replace_partitions(summaries, rebalance=False)
     return stored
 
 
@@ -97,8 +98,10 @@ def frequent_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
         .agg(summary.alias("summary"), F.count("*").alias("rows"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {COUNTERS}), {int(2 / threshold)})")
+    # Grouping by a constant gives no row for an empty table, where merging no summaries at all would fail.
     return (
-        partial.agg(top.alias("top"), F.sum("rows").alias("total_rows"))
+        partial.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("upc", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
     )

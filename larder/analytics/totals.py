@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.bitmasks import block_and_bit
 from larder.functions.sales import is_promoted, total
 from larder.operators.groups import first_per_key
-from larder.operators.joins import choose_join, join_groups
+from larder.operators.joins import choose_join
 from larder.schemas import WEEK
 from larder.storage import checkpoint
 
@@ -46,9 +46,9 @@ def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("level", *groups)
         .agg(total("stores").alias("stores"))
     )
-    return join_groups(sales, stores, ["level", *groups]).select(
-        "level", *groups, "fact_rows", "products", "stores", "units", "visits", "spend"
-    )
+    measures = ["fact_rows", "products", "stores", "units", "visits", "spend"]
+    both = sales.unionByName(stores, allowMissingColumns=True)
+    return _added_up(both, ["level", *groups], measures, grand_total=F.lit(0).alias("level"))
 
 
 def segment_cube(facts: DataFrame, stores: DataFrame) -> DataFrame:
@@ -61,18 +61,29 @@ def segment_cube(facts: DataFrame, stores: DataFrame) -> DataFrame:
         F.col("address_state_prov_code").alias("state"),
         F.col("seg_value_name").alias("segment"),
     )
-    monthly = facts.groupBy(
-        "store_num", F.trunc(WEEK, "month").alias("month_start"), is_promoted().alias("promoted")
-    ).agg(F.sum("units").alias("units"), F.sum("spend").alias("spend"))
-    return (
-        monthly.join(first_per_key(described, "store_num", ["state", "segment"]), "store_num", "left")
-        .cube("state", "segment", "month_start")
+    monthly = facts.groupBy("store_num", F.trunc(WEEK, "month").alias("month_start")).agg(
+        F.sum("units").alias("units"),
+        F.sum("spend").alias("spend"),
+        F.sum(F.when(is_promoted(), F.col("spend"))).alias("promoted_spend"),
+    )
+    groups = ["state", "segment", "month_start"]
+    cube = (
+        monthly.join(first_per_key(described, "store_num", groups[:2]), "store_num", "left")
+        .cube(*groups)
         .agg(
             F.grouping_id().cast("int").alias("omitted"),
             F.count_distinct("store_num").alias("stores"),
             total("units").alias("units"),
             total("spend").alias("spend"),
-            total(F.when(F.col("promoted"), F.col("spend"))).alias("promoted_spend"),
+            total("promoted_spend").alias("promoted_spend"),
         )
-        .select("omitted", "state", "segment", "month_start", "stores", "units", "spend", "promoted_spend")
     )
+    measures = ["stores", "units", "spend", "promoted_spend"]
+    return _added_up(cube, ["omitted", *groups], measures, grand_total=F.lit(4 + 2 + 1).alias("omitted"))
+
+
+def _added_up(totals: DataFrame, keys: list[str], measures: list[str], grand_total: Column) -> DataFrame:
+    """One row per key. The ``grand_total`` row is there, with zeros, even if there are no facts."""
+    zeros = totals.sparkSession.range(1, numPartitions=1).select(grand_total)
+    rows = totals.unionByName(zeros, allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(*(total(name).alias(name) for name in measures))

@@ -13,12 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators.bounded import distinct_values
 from larder.plans import dimensions, facts, mart, reports, weekly
 from larder.quality.sizes import SizeCheckFailed
 from larder.registry import all_queries
-from larder.schemas import FACTS, PRODUCTS
+from larder.schemas import FACTS, PRODUCTS, WEEK
 from larder.session import build_session
 from larder.sinks.tables import Table
+from larder.sources.catalog import partition_dates
 from larder.sources.database import Database
 from larder.sources.deliveries import read_delivered_files
 from larder.sources.files import read_documents
@@ -91,8 +93,10 @@ def append_mart(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None
 
 
 def rebuild_mart(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Rebuild the mart for all loaded weeks."""
-    mart.backfill_product_transactions(*_loaded_tables(inputs.spark, warehouse), warehouse.mart)
+    """Rebuild the mart for all loaded weeks, including those that were loaded empty."""
+    tables = _loaded_tables(inputs.spark, warehouse)
+    weeks = distinct_values(partition_dates(inputs.spark, warehouse.facts, WEEK), WEEK)
+    mart.rebuild_mart_weeks(*tables, weeks, warehouse.mart)
 
 
 def run_week(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:

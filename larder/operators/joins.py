@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from larder.session import shuffle_partitions
 
@@ -20,7 +21,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _BYTES_PER_VALUE = 16
-_MAX_SALTS = 1000
+_SALTS_PER_TASK = 4
+_MAX_SALTS = 2000
 _STREAM_SALTS = 16
 _SALT = "_salt"
 
@@ -39,8 +41,9 @@ class BroadcastJoin:
 class SaltedJoin:
     """Shuffle both sides, dealing the rows of each hot key out to ``salts`` tasks.
 
-    ``hot_hashes`` are the hashes of the hot keys; without them every key is treated as hot. A row's salt is
-    the number of its input partition, so exact copies are spread too and a retried task deals the same way.
+    ``hot_hashes`` are the hashes of the hot keys; without them every key is treated as hot. A row's salt comes
+    from its input partition, which spreads exact copies too, and from a few columns that are cheap to read.
+    Nothing is random, so a retried task deals its rows the same way.
     """
 
     keys: list[str]
@@ -50,9 +53,13 @@ class SaltedJoin:
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         is_hot = F.lit(True) if self.hot_hashes is None else _key_hash(rows, self.keys).isin(self.hot_hashes)
         salts = F.when(is_hot, self.salts).otherwise(1)
-        dealt = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *self._salt_columns(rows)), salts)
         copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
+        return rows.withColumn(_SALT, salt).join(copied.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
+
+    def _salt_columns(self, rows: DataFrame) -> list[str]:
+        narrow = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType | DateType))
+        return [name for name in narrow if name not in self.keys][:2]
 
 
 def join_lookup(
@@ -71,9 +78,10 @@ def choose_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str]) -
         return BroadcastJoin(keys)
     if rows.isStreaming:
         return SaltedJoin(keys, _STREAM_SALTS)
-    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    # Several salts per task even out the chance of where each one lands. At most as many keys count as hot.
+    salts = min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     hashes = rows.select(_key_hash(rows, keys).alias("key_hash"))
-    return SaltedJoin(keys, salts, hashes.freqItems(["key_hash"], support=0.5 / salts).first()[0])
+    return SaltedJoin(keys, salts, hashes.freqItems(["key_hash"], support=1 / salts).first()[0])
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:

@@ -25,6 +25,7 @@ PRODUCT_DUMP_FOLDER = "product_dumps"
 STORE_SNAPSHOTS = Layout({"line_id": LongType(), "dumped_at": TimestampNTZType(), **STORES.types})
 
 _DUMP = "dump"
+_HAS_PUBLISHED = "_HAS_PUBLISHED"
 
 
 def ingest_store_dumps(lines: DataFrame, table: str, progress: str) -> Table:
@@ -49,13 +50,17 @@ def ingest_product_dumps(lines: DataFrame, zones: Zones, table: str, progress: s
         judged.write.mode("overwrite").parquet(batch_folder(verdicts, batch_id))
 
     for_each_batch(lines, land, progress)
-    dimension = Table.ensure(spark, table, PRODUCTS)
-    if Folder(spark, verdicts).exists():
-        newest = _newest_passing_dump(spark.read.parquet(verdicts))
-        if newest is None:
-            log.error("No product dump passes the size check")
+    dimension, state = Table.ensure(spark, table, PRODUCTS), Folder(spark, progress)
+    newest = _newest_passing_dump(spark.read.parquet(verdicts)) if Folder(spark, verdicts).exists() else None
+    if newest is not None:
+        state.set_marker(_HAS_PUBLISHED)
         landed = read_batch_folders(spark, landing, StructType([*lines.schema]).add(_DUMP, StringType()))
-        dimension.replace(as_product_dimension(_products(landed.where(F.col(_DUMP) == F.lit(newest)))))
+        dimension.replace(as_product_dimension(_products(landed.where(F.col(_DUMP) == newest))))
+    elif state.has_marker(_HAS_PUBLISHED):
+        log.error("Late lines have spoilt the published product dump, and no other passes the size check")
+        dimension.replace(spark.createDataFrame([], PRODUCTS.schema))
+    else:
+        log.error("No product dump has passed the size check; %s stays as it is", table)
     return dimension
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.analytics import queries, sketches
 from larder.schemas import AMOUNT, WEEK
 from larder.sources.snapshot import Snapshot
-from tests.support import bag
+from tests.support import bag, fact, facts_frame
 
 
 @pytest.fixture(scope="module", params=["odd", "varied"])
@@ -95,3 +95,7 @@ def test_weekly_sample_has_the_exact_size_and_favours_no_store_or_product(spark,
             expected[row[position]] += quotas[row[-1]] / sizes[row[-1]]
         drawn = Counter(row[position] for row in sample.elements())
         assert all(abs(drawn[key] - mean) <= 6 * math.sqrt(mean) + 6 for key, mean in expected.items())
+
+
+def test_no_product_is_frequent_in_a_table_without_codes(spark):
+    assert sketches.frequent_products(facts_frame(spark, [fact(date(2021, 3, 3), 1, None)])).collect() == []

@@ -1,6 +1,6 @@
 """The incremental jobs must give the same table however their input is batched and wherever they stop."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from larder import crosscheck
+from larder.schemas import MART, PRODUCTS
+from larder.sinks.tables import Table
 from larder.sources.snapshot import Snapshot
 from larder.streaming import deliveries, dumps, facts, reports
-from tests.support import DUMP_SCHEMA, assert_same_rows, bag, frame, run_sql
+from tests.support import DUMP_SCHEMA, assert_same_rows, bag, frame, product, run_sql
 
 # Each job by the name of its SQL statement: the table that it streams, and its other arguments.
 JOBS = {
@@ -74,3 +76,20 @@ def test_a_dump_whose_late_part_fails_is_withdrawn(spark, warehouse, tmp_path):
     assert arrive((1, 9, "1 LT"), (2, 10, "1 LT"), (3, 10, "2 LT")) == ["2", "3"]
     assert arrive((4, 10, "9 LT")) == ["1"]
     assert arrive((5, 9, "1LT")) == []
+
+
+def test_a_failing_first_dump_leaves_the_dimension_alone(spark, warehouse, tmp_path):
+    dimension = Table.ensure(spark, warehouse.products, PRODUCTS)
+    dimension.append(frame(spark, [product("1", size=None)], PRODUCTS.schema))
+    frame(spark, [(1, datetime(2021, 1, 1), "short")], DUMP_SCHEMA).write.mode("append").parquet(str(tmp_path))
+    stream = spark.readStream.schema(DUMP_SCHEMA).parquet(str(tmp_path))
+    dumps.ingest_product_dumps(stream, warehouse.zones, dimension.name, warehouse.progress("dumps"))
+    assert bag(dimension.read(), "upc") == {"1": 1}
+
+
+def test_a_new_stream_refuses_a_table_with_foreign_rows(spark, warehouse, odd_dir):
+    mart = Table.ensure(spark, warehouse.mart, MART)
+    mart.append(frame(spark, [("TEA", None, 1, 1, date(2021, 3, 3))], MART.schema))
+    arriving, products = Snapshot(spark, odd_dir, streaming=True).facts, Snapshot(spark, odd_dir).products
+    with pytest.raises(ValueError, match="table of its own"):
+        facts.maintain_mart(arriving, products, mart.name, warehouse.progress("mart"))
