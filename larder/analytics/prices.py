@@ -40,9 +40,10 @@ def price_ranges(facts: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.bit_or("weeks").alias("weeks"), F.min("price").alias("low"), F.max("price").alias("high"), *sums)
         .groupBy(name)
         .agg(
-            sums[0],
+            F.sum("mart_rows").alias("mart_rows"),
             F.sum(F.bit_count("weeks")).alias("weeks"),
-            *sums[1:],
+            F.sum("units").alias("units"),
+            F.sum("visits").alias("visits"),
             F.min("low").alias("min_price"),
             F.max("high").alias("max_price"),
             (F.max("high") - F.min("low")).cast(SHELF_PRICE).alias("price_range"),
@@ -112,12 +113,12 @@ def category_price_index(facts: DataFrame, products: DataFrame) -> DataFrame:
     earlier = {"q0": "q1", "p0": "p1", "last_sold": WEEK}
     steps = items.withColumns({name: F.lag(source).over(item_weeks) for name, source in earlier.items()})
     categories = product_groups(products, "category")
-    steps = choose_join(sales, categories, "upc")(steps, categories)
+    join = choose_join(facts, categories, "upc")
 
     # Summing per pair of weeks first leaves a table whose size depends only on the calendar. Each category's
     # previous week can be read from it without a second pass over the facts.
     fisher = F.sqrt(cost("p1", "q0") / cost("p0", "q0") * cost("p1", "q1") / cost("p0", "q1")).alias("link")
-    spans = steps.groupBy("category", WEEK, "last_sold").agg(F.count("*").alias("items"), fisher)
+    spans = join(steps, categories).groupBy("category", WEEK, "last_sold").agg(F.count("*").alias("items"), fisher)
 
     category_weeks = Window.partitionBy("category").orderBy(F.unix_date(WEEK))
     previous_week = F.max(WEEK).over(category_weeks.rangeBetween(Window.unboundedPreceding, -1))

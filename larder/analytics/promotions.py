@@ -12,6 +12,15 @@ from larder.functions.sales import PROMOTION_FLAGS, has_listing, is_promoted, ra
 from larder.schemas import LISTING, WEEK
 
 
+def weekly_units(facts: DataFrame) -> DataFrame:
+    """One row per listing and week with sales: its ``units``, and whether any of them was ``promoted``."""
+    return (
+        facts.where(has_listing() & (F.col("units") > 0))
+        .groupBy(*LISTING, WEEK)
+        .agg(F.sum("units").alias("units"), F.bool_or(is_promoted()).alias("promoted"))
+    )
+
+
 def promotion_lift(facts: DataFrame) -> DataFrame:
     """Each product's units under each kind of promotion, against what the same stores sell without one.
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.analytics.hierarchy import product_groups
+from larder.analytics.promotions import weekly_units
 from larder.functions.bitmasks import period_and_bit
-from larder.functions.sales import has_listing, is_promoted, ratio
+from larder.functions.sales import ratio
 from larder.operators.joins import choose_join, join_lookup
 from larder.schemas import LISTING, WEEK
 from larder.session import shuffle_partitions
@@ -72,11 +73,9 @@ def cannibalization(facts: DataFrame, products: DataFrame, tile_size: int = 128)
 def _timelines(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per store, product and period: masks of its ``promoted`` and ``plain`` weeks, and the plain units."""
     period, bit = period_and_bit(F.col(WEEK))
-    is_plain = ~F.col("is_promoted")
-    sales = facts.where(has_listing() & (F.col("units") > 0))
+    is_plain = ~F.col("promoted")
     timelines = (
-        sales.groupBy(*LISTING, WEEK)
-        .agg(F.sum("units").alias("units"), F.bool_or(is_promoted()).alias("is_promoted"))
+        weekly_units(facts)
         .groupBy(*LISTING, period.alias("period"))
         .agg(
             F.bit_or(F.when(is_plain, 0).otherwise(bit)).alias("promoted"),
@@ -85,7 +84,8 @@ def _timelines(facts: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     sub_categories = product_groups(products, "sub_category")
-    return choose_join(sales, sub_categories, "upc")(timelines, sub_categories)
+    join = choose_join(facts, sub_categories, "upc")
+    return join(timelines, sub_categories)
 
 
 def _mean_units(mask: Column) -> Column:

@@ -3,137 +3,33 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
-import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import date
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from larder.operators.bounded import distinct_values
-from larder.plans import dimensions, facts, mart, reports, weekly
+from larder.commands import JOBS, Inputs, MissingInput
 from larder.quality.sizes import SizeCheckFailed
 from larder.registry import all_queries
-from larder.schemas import FACTS, PRODUCTS, WEEK
 from larder.session import build_session
-from larder.sinks.tables import Table
-from larder.sources.catalog import partition_dates
-from larder.sources.database import Database
-from larder.sources.deliveries import read_delivered_files
-from larder.sources.files import read_documents
-from larder.sources.snapshot import Snapshot
 from larder.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Inputs:
-    """Each input comes from its own source if one was named, and otherwise from the snapshot."""
-
-    spark: SparkSession
-    options: argparse.Namespace
-
-    def products(self) -> DataFrame:
-        return self._database_table("product", "upc") if self.options.jdbc else self._snapshot().products
-
-    def stores(self) -> DataFrame:
-        return self._database_table("store", "store_id") if self.options.jdbc else self._snapshot().stores
-
-    def deliveries(self) -> DataFrame:
-        folder = self.options.deliveries
-        return read_delivered_files(self.spark, folder) if folder else self._snapshot().deliveries
-
-    def documents(self) -> DataFrame:
-        folder = self.options.documents
-        return read_documents(self.spark, folder) if folder else self._snapshot().documents
-
-    def _database_table(self, table: str, key: str) -> DataFrame:
-        properties = json.loads(Path(self.options.jdbc).read_text(encoding="utf-8"))
-        return Database(properties.pop("url"), properties).read(self.spark, table, [key])
-
-    def _snapshot(self) -> Snapshot:
-        if not self.options.snapshot:
-            raise SystemExit("This job lacks an input: name its source or give --snapshot")
-        return Snapshot(self.spark, self.options.snapshot)
-
-
-def refresh_products(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Check the product sizes and replace the product dimension."""
-    dimensions.refresh_product_dimension(inputs.products(), warehouse.zones, warehouse.products)
-
-
-def refresh_stores(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Replace the store dimension."""
-    dimensions.refresh_store_dimension(inputs.stores(), warehouse.zones, warehouse.stores)
-
-
-def load_week(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
-    """Replace the fact week that ended the day before the run date."""
-    facts.load_transaction_week(inputs.deliveries(), run_date, warehouse.zones, warehouse.facts)
-
-
-def backfill_weeks(inputs: Inputs, warehouse: Warehouse, *, first_run: date, last_run: date) -> None:
-    """Replace the fact weeks of all Thursdays in a range."""
-    lines = inputs.deliveries()
-    facts.backfill_transaction_weeks(lines, first_run, last_run, warehouse.zones, warehouse.facts)
-
-
-def merge_corrections(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Merge late and restated records into the fact table."""
-    facts.upsert_transaction_corrections(inputs.deliveries(), warehouse.facts)
-
-
-def append_mart(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
-    """Append the week that ended the day before the run date to the mart."""
-    mart.append_product_transactions(*_loaded_tables(inputs.spark, warehouse), run_date, warehouse.mart)
-
-
-def rebuild_mart(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Rebuild the mart for all loaded weeks, including those that were loaded empty."""
-    tables = _loaded_tables(inputs.spark, warehouse)
-    weeks = distinct_values(partition_dates(inputs.spark, warehouse.facts, WEEK), WEEK)
-    mart.rebuild_mart_weeks(*tables, weeks, warehouse.mart)
-
-
-def run_week(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
-    """Refresh the products, load the week and fill the mart."""
-    weekly.run_weekly_warehouse(inputs.products(), inputs.deliveries(), run_date, warehouse)
-
-
-def load_report(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
-    """Append the reports of the run date to the report table."""
-    reports.load_daily_report(inputs.documents(), run_date, warehouse.zones, warehouse.reports)
-
-
-def backfill_reports(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Replace every day of the report table for which there are reports."""
-    reports.backfill_daily_reports(inputs.documents(), warehouse.zones, warehouse.reports)
-
-
-JOBS = (
-    refresh_products,
-    refresh_stores,
-    load_week,
-    backfill_weeks,
-    merge_corrections,
-    append_mart,
-    rebuild_mart,
-    run_week,
-    load_report,
-    backfill_reports,
-)
+_SOURCES = {field.name: field.metadata["help"] for field in dataclasses.fields(Inputs) if field.metadata}
+_OPTION_TYPES = {date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}, str: {}}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the size check blocked a load."""
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     try:
         options.run(options)
+    except MissingInput as missing:
+        parser.error(str(missing))
     except SizeCheckFailed as failure:
         log.error("Nothing was loaded: %s", failure)
         return 1
@@ -152,20 +48,22 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_run_query)
 
     for job in JOBS:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        for name in inspect.getfullargspec(job).kwonlyargs:
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        for name, kind in _parameters(job).items():
+            command.add_argument(f"--{name.replace('_', '-')}", required=True, **_OPTION_TYPES[kind])
         command.add_argument("--warehouse", required=True, help="root folder of the zones and tables")
         command.add_argument("--database", default="larder", help="catalog database of the tables")
-        command.add_argument("--jdbc", help="JSON file with the source database's url and connection properties")
-        command.add_argument("--deliveries", help="folder of delivered CSV files")
-        command.add_argument("--documents", help="folder of fetched report documents, one per file")
-        command.add_argument("--snapshot", help="folder with Parquet copies of the inputs not named otherwise")
+        for name, description in _SOURCES.items():
+            command.add_argument(f"--{name}", help=description)
         command.set_defaults(run=_run_job, job=job)
     return parser
 
 
+def _parameters(job: Callable) -> dict[str, type]:
+    parameters = inspect.signature(job, eval_str=True).parameters.values()
+    return {each.name: each.annotation for each in parameters if each.kind is each.KEYWORD_ONLY}
+
+
 def _list_queries(options: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name:32} {inspect.getdoc(query)}")
@@ -181,10 +79,6 @@ def _run_query(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     spark = build_session()
-    dates = {name: getattr(options, name) for name in inspect.getfullargspec(options.job).kwonlyargs}
-    options.job(Inputs(spark, options), Warehouse.open(spark, options.warehouse, options.database), **dates)
-
-
-def _loaded_tables(spark: SparkSession, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    loaded_facts = Table.ensure(spark, warehouse.facts, FACTS).read()
-    return loaded_facts, Table.ensure(spark, warehouse.products, PRODUCTS).read()
+    inputs = Inputs(spark, **{name: getattr(options, name) for name in _SOURCES})
+    warehouse = Warehouse.open(spark, options.warehouse, options.database)
+    options.job(inputs, warehouse, **{name: getattr(options, name) for name in _parameters(options.job)})

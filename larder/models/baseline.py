@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sales import has_listing, is_promoted
+from larder.analytics.promotions import weekly_units
 from larder.schemas import LISTING, WEEK
 
 
@@ -23,9 +23,7 @@ def smooth_baseline(facts: DataFrame, weight: float = 0.25) -> DataFrame:
         return F.concat(baselines, F.array(F.when(week["promoted"], previous).otherwise(smoothed)))
 
     series = (
-        facts.where(has_listing() & (F.col("units") > 0))
-        .groupBy(*LISTING, WEEK)
-        .agg(F.sum("units").alias("units"), F.bool_or(is_promoted()).alias("promoted"))
+        weekly_units(facts)
         .groupBy(*LISTING)
         .agg(F.sort_array(F.collect_list(F.struct(WEEK, "units", "promoted"))).alias("week"))
         .withColumn("baseline", F.aggregate("week", F.array().cast("array<double>"), extend))

@@ -23,7 +23,6 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _BYTES_PER_VALUE = 16
 _SALTS_PER_TASK = 4
 _MAX_SALTS = 2000
-_STREAM_SALTS = 16
 _SALT = "_salt"
 
 
@@ -41,18 +40,16 @@ class BroadcastJoin:
 class SaltedJoin:
     """Shuffle both sides, dealing the rows of each hot key out to ``salts`` tasks.
 
-    ``hot_hashes`` are the hashes of the hot keys; without them every key is treated as hot. A row's salt comes
-    from its input partition, which spreads exact copies too, and from a few columns that are cheap to read.
-    Nothing is random, so a retried task deals its rows the same way.
+    A row's salt comes from its input partition, which spreads exact copies too, and from two columns that are
+    cheap to read. Nothing is random, so a retried task deals its rows the same way.
     """
 
     keys: list[str]
     salts: int
-    hot_hashes: list[int] | None = None
+    hot_hashes: list[int]
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        is_hot = F.lit(True) if self.hot_hashes is None else _key_hash(rows, self.keys).isin(self.hot_hashes)
-        salts = F.when(is_hot, self.salts).otherwise(1)
+        salts = F.when(_key_hash(rows, self.keys).isin(self.hot_hashes), self.salts).otherwise(1)
         salt = F.pmod(F.hash(F.spark_partition_id(), *self._salt_columns(rows)), salts)
         copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return rows.withColumn(_SALT, salt).join(copied.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
@@ -62,9 +59,7 @@ class SaltedJoin:
         return [name for name in narrow if name not in self.keys][:2]
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, keys, how)``. Filter ``rows`` first: a salted join lets no later filter through."""
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup join is one of {_JOIN_TYPES}, not {how!r}")
@@ -72,12 +67,13 @@ def join_lookup(
 
 
 def choose_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str]) -> BroadcastJoin | SaltedJoin:
-    """Measure the two sides once. The result can be applied again to lookups of the same size."""
+    """Measure the two sides once.
+
+    The result also suits other lookups of this size, and rows derived from these that would be costly to measure.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return BroadcastJoin(keys)
-    if rows.isStreaming:
-        return SaltedJoin(keys, _STREAM_SALTS)
     # Several salts per task even out the chance of where each one lands. At most as many keys count as hot.
     salts = min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     hashes = rows.select(_key_hash(rows, keys).alias("key_hash"))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from larder.formats import DAY
 from larder.functions.dates import week_of_run, weekly_run_dates
 from larder.functions.sales import has_listing
+from larder.operators.bounded import distinct_values
 from larder.operators.columns import conform
 from larder.operators.groups import RepeatedKeys, latest_per_key
 from larder.operators.joins import join_lookup
 from larder.schemas import FACT_KEY, FACTS, WEEK
 from larder.sinks.files import set_aside, write_dated_csv
-from larder.sinks.partitioning import balanced
+from larder.sinks.partitioning import balanced_by_date
 from larder.sinks.tables import Table
 from larder.sources.deliveries import (
     CELL_COLUMNS,
@@ -85,13 +86,14 @@ def deduplicate_facts(facts: DataFrame, table: str) -> DataFrame:
     elsewhere all stay and are marked ``conflicting``, because only a new delivery can tell which is right.
     """
     target = Table.ensure(facts.sparkSession, table, FACTS)
-    repeated = RepeatedKeys.find(facts, FACT_KEY)
+    weeks, repeated = distinct_values(facts, WEEK), RepeatedKeys.find(facts, FACT_KEY)
     marked, is_repeated = repeated.mark(facts, "is_repeated"), F.col("is_repeated")
     counted = marked.where(is_repeated).groupBy(*FACTS.names).agg(F.count("*").alias("copies"))
     versions = materialize(counted, "repeated-facts")
     target.rewrite(marked.where(~is_repeated).select(*FACTS.names).union(versions.drop("copies")))
 
-    unique = repeated.mark(target.read(), "is_repeated").where(~is_repeated)
+    # The files behind ``facts`` may be gone by now, so the rows without repeats are read from the table.
+    unique = repeated.mark(target.read().where(F.col(WEEK).isin(weeks)), "is_repeated").where(~is_repeated)
     return _with_conflicts(versions).union(unique.select(*FACTS.names, F.lit(1), F.lit(False)))
 
 
@@ -113,7 +115,7 @@ def _load_weeks(lines: DataFrame, weeks: Sequence[date], zones: Zones, table: st
         log.warning("Skipped %d files that lack a required column; see %s", skipped, report)
 
     records = records_of_weeks(lines, headers, weeks).select(*LANDED_COLUMNS, WEEK)
-    by_week = balanced(records.toDF(*map(str.upper, LANDED_COLUMNS), DAY), DAY)
+    by_week = balanced_by_date(records.toDF(*map(str.upper, LANDED_COLUMNS), DAY), DAY, weeks)
     write_dated_csv(by_week, landing, weeks, header=True)
 
     landed = read_dated_csv(spark, landing, weeks, LANDED_COLUMNS, header=True)

@@ -23,8 +23,7 @@ MART_JOB = "mart"
 def product_transactions(facts: DataFrame, products: DataFrame) -> DataFrame:
     """One row per pair of a fact row and a product row with exactly the same code.
 
-    Facts without a product drop out and repeated codes multiply them. A price too large for the mart becomes
-    null. ``facts`` may be a stream.
+    Facts without a product drop out and repeated codes multiply them. A price too large for the mart becomes null.
     """
     descriptions = products.select("upc", F.col("description").alias("product_description"))
     sold = facts.select("upc", mart_price().alias("price"), "units", "visits", WEEK)
@@ -42,14 +41,15 @@ def append_product_transactions(facts: DataFrame, products: DataFrame, run_date:
     if facts_of_week.isEmpty():
         log.warning("The week ending %s is not loaded; nothing was appended to %s", week, table)
     else:
-        mart.append(product_transactions(facts_of_week, products))
+        mart.append(product_transactions(facts_of_week, products), rebalance=False)
     return mart
 
 
 def rebuild_mart_weeks(facts: DataFrame, products: DataFrame, weeks: list[date], table: str) -> Table:
     """Replace ``weeks`` of the mart, emptying those without a match. It can be repeated safely."""
     mart = Table.ensure(facts.sparkSession, table, MART)
-    mart.replace_partitions(product_transactions(facts.where(F.col(WEEK).isin(weeks)), products), weeks)
+    rows = product_transactions(facts.where(F.col(WEEK).isin(weeks)), products)
+    mart.replace_partitions(rows, weeks, rebalance=len(weeks) > 1)
     return mart
 
 

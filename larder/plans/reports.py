@@ -20,7 +20,7 @@ from larder.operators.groups import latest_per_key
 from larder.schemas import Layout
 from larder.sinks.detected import UNFIT_VALUES, fit_to_table
 from larder.sinks.files import set_aside, write_csv, write_dated_csv, write_json
-from larder.sinks.partitioning import balanced
+from larder.sinks.partitioning import balanced_by_date
 from larder.sinks.tables import Table
 from larder.sources.files import read_dated_csv, read_json
 from larder.sources.reports import (
@@ -160,7 +160,8 @@ def _clean(reports: DataFrame, days: Sequence[date], zones: Zones, table: str) -
     folder = f"{zones.cleaned}/{REPORT_FOLDER}"
     counts = {key: whole_number(F.col(key)) for key in COUNT_KEYS.values()}
     cleaned = reports.withColumns({**counts, TIME_KEY: report_time(F.col(TIME_KEY)).cast("date")})
-    write_dated_csv(balanced(cleaned.withColumn(DAY, F.col(TIME_KEY)), DAY), folder, days, header=True)
+    by_day = balanced_by_date(cleaned.withColumn(DAY, F.col(TIME_KEY)), DAY, days)
+    write_dated_csv(by_day, folder, days, header=True)
     written = read_dated_csv(reports.sparkSession, folder, days, cleaned.columns, header=True).drop(DAY)
     _, typed = fit_to_table(written, table, REPORTS.types, REPORTS.partition_by)
     return typed

@@ -1,4 +1,4 @@
-"""Layouts of the warehouse tables."""
+"""Layouts of the feeds and of the warehouse tables."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     VarcharType,
 )
 
@@ -63,6 +64,14 @@ def text_schema(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+DUMP_LINES = Layout({"line_id": LongType(), "dumped_at": TimestampNTZType(), "line": StringType()})
+
+DELIVERED_LINES = Layout(
+    {"file_id": LongType(), "line_no": LongType(), "arrived_at": TimestampNTZType(), "line": StringType()}
+)
+
+DOCUMENTS = Layout({"fetch_id": LongType(), "fetched_at": TimestampNTZType(), "body": StringType()})
+
 PRODUCTS = Layout(
     {
         "upc": VarcharType(100),

@@ -31,6 +31,7 @@ from larder.sources.files import read_csv_with_header
 UNFIT_VALUES = "unfit_values"
 
 _INTEGER = r"-?(0|[1-9][0-9]*)"
+_EXACT_AS_DOUBLE = r"-?(0|[1-9][0-9]{0,14})"
 _FRACTION = rf"{_INTEGER}(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = rf"{_DATE}[ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,6}})?)?"
@@ -40,6 +41,7 @@ class Kind(enum.IntFlag):
     """What a cell looks like; combined, what the cells of a column look like."""
 
     INTEGER = enum.auto()
+    LONG_INTEGER = enum.auto()
     FRACTION = enum.auto()
     BOOLEAN = enum.auto()
     DATE = enum.auto()
@@ -49,7 +51,7 @@ class Kind(enum.IntFlag):
 
 # The kinds of cell that each type can hold, narrowest type first.
 _HOLDS = {
-    LongType(): Kind.INTEGER,
+    LongType(): Kind.INTEGER | Kind.LONG_INTEGER,
     DoubleType(): Kind.INTEGER | Kind.FRACTION,
     BooleanType(): Kind.BOOLEAN,
     DateType(): Kind.DATE,
@@ -103,7 +105,8 @@ def _cell_kind(cell: Column) -> Column:
 
     return (
         F.when(cell.isNull(), 0)
-        .when(matches(cell, _INTEGER), kind_if(cell.try_cast("bigint").isNotNull(), Kind.INTEGER))
+        .when(matches(cell, _EXACT_AS_DOUBLE), Kind.INTEGER.value)
+        .when(matches(cell, _INTEGER), kind_if(cell.try_cast("bigint").isNotNull(), Kind.LONG_INTEGER))
         .when(matches(cell, _FRACTION), kind_if(F.abs(cell.try_cast("double")) < float("inf"), Kind.FRACTION))
         .when(matches(cell, _DATE), kind_if(cell.try_cast("date").isNotNull(), Kind.DATE))
         .when(matches(cell, _TIMESTAMP), kind_if(cell.try_cast("timestamp_ntz").isNotNull(), Kind.TIMESTAMP))

@@ -51,4 +51,4 @@ def set_aside(rows: DataFrame, folder: str) -> int:
 
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces only the sub-folders for which it has rows."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").partitionBy(*columns)

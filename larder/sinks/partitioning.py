@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 
 def balanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Gather each partition into few files, while a large partition is still written by many tasks."""
     return rows.hint("rebalance", *partition_by)
 
 
+def balanced_by_date(rows: DataFrame, column: str, dates: Collection[date]) -> DataFrame:
+    """``balanced`` for rows that fall on ``dates``. The rows of a single date are simply dealt out evenly."""
+    return balanced(rows, column) if len(dates) > 1 else balanced(rows)
+
+
 def write_and_find_gaps(
     rows: DataFrame, column: str, expected: Collection[date], write: Callable[[DataFrame], None]
 ) -> list[date]:
@@ -25,9 +32,10 @@ def write_and_find_gaps(
     if not expected:
         write(rows)
         return []
+    # Day numbers, because observed dates come back through a Java type with another calendar.
     seen = Observation()
-    write(rows.observe(seen, F.collect_set(column).alias("dates")))
-    return sorted(set(expected) - set(seen.get["dates"]))
+    write(rows.observe(seen, F.collect_set(F.unix_date(column)).alias("days")))
+    return sorted(set(expected) - {_EPOCH + timedelta(days=day) for day in seen.get["days"]})
 
 
 def write_and_count(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:

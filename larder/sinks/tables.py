@@ -32,7 +32,10 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table, named ``table`` or ``database.table``. Rows are matched to its columns by name."""
+    """A catalog table, named ``table`` or ``database.table``.
+
+    Rows are matched to its columns by name. If it is partitioned, the first partition column is a date.
+    """
 
     spark: SparkSession
     name: str
@@ -80,7 +83,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._overwrite(self._arranged(rows, rebalance=True), "static")
+        self._overwrite(self._arranged(rows, rebalance=True), "STATIC")
 
     def replace_partitions(
         self, rows: DataFrame, dates: Collection[date] = (), rebalance: bool = True
@@ -90,9 +93,9 @@ class Table:
         All other partitions are left alone. ``rows`` must not be read from this table; see ``rewrite``.
         """
         column, arranged = self.layout.partition_by[0], self._arranged(rows, rebalance)
-        for day in write_and_find_gaps(arranged, column, dates, lambda seen: self._overwrite(seen, "dynamic")):
+        for day in write_and_find_gaps(arranged, column, dates, lambda seen: self._overwrite(seen, "DYNAMIC")):
             partition = f"PARTITION ({quoted(column)} = DATE'{day.isoformat()}')"
-            self._overwrite(arranged.drop(column).limit(0), "static", partition)
+            self._overwrite(arranged.drop(column).limit(0), "STATIC", partition)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions with ``rows`` that were derived from those very partitions.
@@ -118,7 +121,8 @@ class Table:
         held = OwnFolder(self.spark, shared_folder(self.spark))
         changes.write.parquet(held.uri)
         changes = self.spark.read.schema(changes.schema).parquet(held.uri)
-        stored = self.read().where(F.col(column).isin(distinct_values(changes, column)))
+        touched = [day.isoformat() for day in distinct_values(changes, column)]
+        stored = self.read().where(F.col(column).isin(touched))
         if stored.isEmpty():
             self.replace_partitions(changes)
         else:

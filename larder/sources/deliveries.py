@@ -18,7 +18,7 @@ from larder.functions.dates import label_of_week, week_of_label
 from larder.operators.columns import compute_once
 from larder.operators.joins import join_lookup
 from larder.schemas import FACTS, WEEK
-from larder.sinks.partitioning import balanced
+from larder.sources.files import file_id, file_time
 from larder.storage import checkpoint, materialize
 
 HEADER_LINE = 2
@@ -29,14 +29,11 @@ REQUIRED_HEADERS = tuple(name.upper() for name in CELL_COLUMNS)
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of the files at ``path``, however many tasks each file is split between.
-
-    ``file_id`` is a hash of the file's path and ``arrived_at`` the time of its last change.
-    """
+    """Number the lines of the files at ``path``, however many tasks each file is split between."""
     scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        file_id().alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        file_time().alias("arrived_at"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
@@ -74,7 +71,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     described = headers.select(
         "file_id", missing.alias("missing_columns"), F.when(missing == "", positions).alias("positions")
     )
-    return checkpoint(balanced(described))
+    return checkpoint(described.hint("rebalance"))
 
 
 def skipped_files(lines: DataFrame, headers: DataFrame) -> DataFrame:

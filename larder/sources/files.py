@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -54,14 +54,29 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**JSON_DIALECT).json(path, schema, mode="FAILFAST")
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Saved answers of the report service, one per file, as ``fetch_id``, ``fetched_at`` and ``body``.
 
-    The id is a hash of the file's path and the time is that of its last change. Bodies are not parsed here,
-    so that broken ones can be reported later.
+    Bodies are not parsed here, so that broken ones can be reported later.
     """
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+    files = (spark.readStream if streaming else spark.read).text(path, wholetext=True)
+    return files.select(file_id(), file_time(), "value").toDF("fetch_id", "fetched_at", "body")
+
+
+def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of dumps that arrive as one new file each, with the file's time as ``dumped_at``.
+
+    A stream cannot number lines, so ``line_id`` is null.
+    """
+    files = spark.readStream.text(folder)
+    return files.select(F.lit(None).cast("bigint"), file_time(), "value").toDF("line_id", "dumped_at", "line")
+
+
+def file_id() -> Column:
+    """A number for the file that a row is being read from: the hash of its path."""
+    return F.xxhash64("_metadata.file_path")
+
+
+def file_time() -> Column:
+    """When the file that a row is being read from was last changed, in the session's time zone."""
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")

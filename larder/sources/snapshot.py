@@ -7,6 +7,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.schemas import DELIVERED_LINES, DOCUMENTS, DUMP_LINES, FACTS
+
+# The tables that can be streamed. A stream has to know its columns before the first file is there.
+STREAM_LAYOUTS = {
+    "product_dump_lines": DUMP_LINES,
+    "store_dump_lines": DUMP_LINES,
+    "transaction_lines": DELIVERED_LINES,
+    "fact_history": FACTS,
+    "report_documents": DOCUMENTS,
+}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -17,11 +28,10 @@ class Snapshot:
     streaming: bool = False
 
     def table(self, name: str) -> DataFrame:
-        stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         if not self.streaming:
-            return stored
+            return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         # A file stream accepts a folder or a pattern; the pattern also covers a table that is one file.
-        return self.spark.readStream.schema(stored.schema).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self.spark.readStream.schema(STREAM_LAYOUTS[name].schema).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     @cached_property
     def products(self) -> DataFrame:

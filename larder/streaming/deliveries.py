@@ -12,16 +12,19 @@ from larder.schemas import FACTS, WEEK, Layout
 from larder.sinks.files import set_aside
 from larder.sinks.tables import Table
 from larder.sources.deliveries import file_headers, is_record, parse_records, with_week
-from larder.streaming.runner import BATCH, batch_folder, claim_table, for_each_batch, read_batch_folders
+from larder.streaming.runner import (
+    append_batch,
+    batch_folder,
+    claim_table,
+    for_each_batch,
+    in_batches,
+    read_batch_folders,
+)
 from larder.warehouse import Zones
 
 REJECTED_FOLDER = "transaction_records"
 
-# Each batch has its own sub-partition of a week, so that a repeated batch replaces exactly its own rows.
-STREAMED_FACTS = Layout(
-    {"file_id": LongType(), "line_no": LongType(), **FACTS.types, BATCH: LongType()},
-    partition_by=(WEEK, BATCH),
-)
+STREAMED_FACTS = in_batches(Layout({"file_id": LongType(), "line_no": LongType(), **FACTS.types}, FACTS.partition_by))
 
 
 def ingest_transaction_files(lines: DataFrame, zones: Zones, table: str, progress: str) -> Table:
@@ -41,8 +44,7 @@ def ingest_transaction_files(lines: DataFrame, zones: Zones, table: str, progres
         rejected = parsed.where(F.isnull(WEEK)).select(*batch.columns, reason)
         set_aside(rejected, batch_folder(f"{zones.quarantine}/{REJECTED_FOLDER}", batch_id))
 
-        facts = conform(parsed.dropna(subset=[WEEK]), FACTS.data_types).withColumn(BATCH, F.lit(batch_id))
-        Table(batch.sparkSession, table, STREAMED_FACTS).replace_partitions(facts)
+        append_batch(conform(parsed.dropna(subset=[WEEK]), FACTS.data_types), batch_id, target)
 
     target = claim_table(lines.sparkSession, table, STREAMED_FACTS, progress)
     for_each_batch(lines, load, progress)

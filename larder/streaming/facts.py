@@ -11,7 +11,7 @@ from larder.operators.bounded import distinct_values
 from larder.plans.mart import product_transactions
 from larder.schemas import AMOUNT, MART, SHELF_PRICE, WEEK, Layout
 from larder.sinks.tables import Table
-from larder.streaming.runner import BATCH, append_to_table, claim_table, for_each_batch
+from larder.streaming.runner import BATCH, append_batch, claim_table, for_each_batch, in_batches
 
 PRICE_RANGES = Layout(
     {
@@ -31,8 +31,17 @@ PRICE_RANGES = Layout(
 
 
 def maintain_mart(facts: DataFrame, products: DataFrame, table: str, progress: str) -> Table:
-    """Match arriving fact rows to ``products`` and append them to the mart, without waiting for Thursday."""
-    return append_to_table(product_transactions(facts, products), table, MART, progress)
+    """Match arriving fact rows to ``products`` and append them to the mart, without waiting for Thursday.
+
+    Each batch is joined on its own, so that its frequent products can be found and spread over many tasks.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(product_transactions(batch, products), batch_id, target)
+
+    target = claim_table(facts.sparkSession, table, in_batches(MART), progress)
+    for_each_batch(facts.select("upc", "price", "units", "visits", WEEK), append, progress)
+    return target
 
 
 def maintain_price_ranges(facts: DataFrame, table: str, progress: str) -> Table:

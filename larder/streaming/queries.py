@@ -36,8 +36,8 @@ def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_product_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart once all fact rows have arrived."""
     arriving, warehouse = Snapshot(spark, data_dir, streaming=True), Warehouse.sandbox(spark)
-    products = Snapshot(spark, data_dir).products
-    return facts.maintain_mart(arriving.facts, products, warehouse.mart, warehouse.progress("mart")).read()
+    products, progress = Snapshot(spark, data_dir).products, warehouse.progress("mart")
+    return facts.maintain_mart(arriving.facts, products, warehouse.mart, progress).read().drop(BATCH)
 
 
 def stream_weekly_price_range(spark: SparkSession, data_dir: str) -> DataFrame:

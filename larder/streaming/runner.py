@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
@@ -32,10 +33,10 @@ def claim_table(spark: SparkSession, table: str, layout: Layout, progress: str)
 
 
 def append_to_table(stream: DataFrame, table: str, layout: Layout, progress: str) -> Table:
-    """Append a stream to a table through Spark's file sink, whose log hides the files of failed batches."""
+    """Append to an unpartitioned table through Spark's file sink, whose log hides the files of failed batches."""
     target = claim_table(stream.sparkSession, table, layout, progress)
     writer = _until_caught_up(stream.select(*layout.names).writeStream.format("parquet"), progress)
-    writer.toTable(table, partitionBy=list(layout.partition_by) or None).awaitTermination()
+    writer.toTable(table).awaitTermination()
     return target
 
 
@@ -47,6 +48,16 @@ def for_each_batch(
     _until_caught_up(writer, progress).start().awaitTermination()
 
 
+def in_batches(layout: Layout) -> Layout:
+    """A partitioned layout in which every batch has a sub-partition of its own."""
+    return Layout({**layout.types, BATCH: LongType()}, (*layout.partition_by, BATCH))
+
+
+def append_batch(rows: DataFrame, batch_id: int, table: Table) -> None:
+    """Add a batch to a table that is laid out ``in_batches``. A repeated batch replaces its first attempt."""
+    Table(rows.sparkSession, table.name, table.layout).replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)))
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     """A folder for one batch. Overwriting it makes a repeated batch replace its first attempt."""
     return f"{root}/{BATCH}={batch_id}"

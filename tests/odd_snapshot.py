@@ -49,8 +49,8 @@ EXTRA_MEMBERS = [
 ODD_TIMES = ["31/04/2021 10:00", "4/5/2021 24:00", "4/5/21 9:05", "04/05/2021", "4/5/2021 9:05\n", None, 5]
 
 
-def write_odd_snapshot(folder: Path) -> None:
-    dice = random.Random(7)
+def write_odd_snapshot(folder: Path, seed: int = 7) -> None:
+    dice = random.Random(seed)
     products, stores = _products(dice), _stores(dice)
     dump = {"line_id": LONG, "dumped_at": TIME, "line": TEXT}
     store_types = [LONG, *[TEXT] * 5, INT, LONG, pa.decimal128(18, 5)]
@@ -189,6 +189,7 @@ def _documents(dice: random.Random) -> list:
     bodies = [f" {{{members()}}}\n" for _ in range(60)]
     bodies += [f"{{{members()}, {extra}}}" for extra in EXTRA_MEMBERS * 4]
     bodies += [body and body.replace("MEMBERS", members()) for body in BROKEN_BODIES * 2]
+    bodies += [json.dumps({"UpdateDate": f"10/10/{year} 0:00", "Area": year}) for year in ("0021", "1582", "9999")]
     start = datetime(2021, 5, 1)
     return [
         (fetch_id, start + timedelta(hours=3 * dice.randint(0, 60)), body)

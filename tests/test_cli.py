@@ -7,6 +7,8 @@ import pytest
 
 from larder.cli import main
 from larder.registry import all_queries
+from larder.sinks.tables import Table
+from larder.streaming.dumps import STORE_SNAPSHOTS
 from tests.support import HEADER, bag, product, products_frame, record
 
 
@@ -31,9 +33,18 @@ def test_a_blocked_load_ends_with_a_failure_status(spark, warehouse, tmp_path):
     assert job(warehouse, "refresh-products", "--snapshot", tmp_path) == 1
 
 
-def test_a_job_without_input_says_so(warehouse):
-    with pytest.raises(SystemExit, match="--snapshot"):
+def test_each_arriving_file_is_taken_up_once(spark, warehouse, tmp_path):
+    for number, hour in enumerate(["09", "10"]):
+        (tmp_path / f"stores-{hour}.tsv").write_text(f"{number}\tNORTH\n")
+        assert job(warehouse, "follow-stores", "--dumps", tmp_path) == 0
+    snapshots = Table(spark, warehouse.table("store_snapshots"), STORE_SNAPSHOTS).read()
+    assert bag(snapshots, "store_id", "store_name") == Counter([(0, "NORTH"), (1, "NORTH")])
+
+
+def test_a_job_without_input_says_so(warehouse, capsys):
+    with pytest.raises(SystemExit):
         job(warehouse, "refresh-stores")
+    assert "name a source for source_stores" in capsys.readouterr().err
 
 
 def test_queries_can_be_listed_and_saved(spark, odd_dir, tmp_path, capsys):

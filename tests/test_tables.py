@@ -113,6 +113,12 @@ def test_types_are_detected_without_damaging_any_value(spark, warehouse, tmp_pat
     }
 
 
+def test_long_numbers_are_not_squeezed_into_a_double(spark, warehouse, tmp_path):
+    text = f"whole,mixed\n{2**60 + 1},{2**60 + 1}\n1,0.5\n"
+    rows = append_csv(spark, csv_folder(tmp_path, "day", text), warehouse.table("detected")).read()
+    assert set(bag(rows)) == {(2**60 + 1, str(2**60 + 1)), (1, "0.5")}
+
+
 def test_later_files_add_columns_and_lose_no_value(spark, warehouse, tmp_path):
     name = warehouse.table("detected")
     append_csv(spark, csv_folder(tmp_path, "first", "area,count,gone\nA,1,x\n"), name)
