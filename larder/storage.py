@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,20 +14,25 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on a single machine gets a temporary folder if the setting is missing. On a cluster that is an
-    error, because every machine would see a different folder under the same name.
+    If the setting is missing, a session on a single machine gets a temporary folder that lasts as long as the
+    process. On a cluster that is an error, because every machine would see a different folder under that name.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="larder-")
+        folder = _temporary_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="larder-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -46,13 +52,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 class Folder:
-    """A folder on any file system that Spark is configured for."""
+    """A folder on any file system that Spark is configured for. ``uri`` is its full, absolute name."""
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

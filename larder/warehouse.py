@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from larder.sinks.tables import create_database
-from larder.storage import scratch_folder
+from larder.storage import Folder, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str, database: str = "larder") -> Warehouse:
         """Use the warehouse at ``root``, creating its database if the catalog lacks it."""
-        root = root.rstrip("/")
+        # The catalog would resolve a relative path against its own folder, not against the working directory.
+        root = Folder(spark, root).uri
         create_database(spark, database, f"{root}/tables")
         return cls(root, database)
 

@@ -1,5 +1,6 @@
 """Catalog tables, detected schemas and shared storage."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -92,6 +93,12 @@ def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, tmp_path):
     assert list((root / "tables" / "notes").rglob("part-*"))
 
 
+def test_a_relative_root_holds_both_zones_and_tables(spark, tmp_path):
+    warehouse = Warehouse.open(spark, os.path.relpath(tmp_path), "relatively_placed")
+    assert warehouse.zones.landing == f"file:{tmp_path}/landing"
+    assert (tmp_path / "tables").is_dir()
+
+
 def csv_folder(parent: Path, name: str, text: str) -> str:
     (parent / name).mkdir()
     (parent / name / "rows.csv").write_text(text)
