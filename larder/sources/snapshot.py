@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import DELIVERED_LINES, DOCUMENTS, DUMP_LINES, FACTS
+from larder.storage import Folder
 
 # The tables that can be streamed. A stream has to know its columns before the first file is there.
 STREAM_LAYOUTS = {
@@ -28,10 +29,13 @@ class Snapshot:
     streaming: bool = False
 
     def table(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}.parquet"
         if not self.streaming:
-            return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        # A file stream accepts a folder or a pattern; the pattern also covers a table that is one file.
-        return self.spark.readStream.schema(STREAM_LAYOUTS[name].schema).parquet(f"{self.folder}/{{{name}.parquet}}")
+            return self.spark.read.parquet(path)
+        if Folder(self.spark, path).is_file():
+            # A file stream wants a folder or a pattern, so a single file is given as a pattern for just itself.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(STREAM_LAYOUTS[name].schema).parquet(path)
 
     @cached_property
     def products(self) -> DataFrame:

@@ -70,8 +70,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in found)
 
 
+def local_path(uri: str) -> Path:
+    return Path(urlparse(uri).path)
+
+
 def data_files(folder: str) -> list[Path]:
-    return sorted(Path(urlparse(folder).path).rglob("part-*"))
+    return sorted(local_path(folder).rglob("part-*"))
 
 
 def text_lines(folder: str) -> list[str]:

@@ -6,17 +6,18 @@ The faulty sizes, files and bodies are made up for the tests.
 import json
 from collections import Counter
 from datetime import date, datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from larder.formats import dated_folder
 from larder.plans import dimensions, facts, mart, migration, reports, weekly
 from larder.quality.deliveries import quarantine_records
-from larder.quality.sizes import SizeCheckFailed
+from larder.quality.sizes import SizeCheckFailed, require_valid_sizes
 from larder.schemas import FACTS, WEEK
 from larder.sinks.tables import Table
 from larder.sources.catalog import partition_dates
+from larder.sources.dumps import with_litres
 from tests.support import (
     DOCUMENT_SCHEMA,
     DUMP_SCHEMA,
@@ -67,6 +68,19 @@ def test_a_blocked_refresh_lands_the_dump_and_changes_nothing_else(spark, wareho
     )
 
 
+def test_litres_are_rounded_as_exact_arithmetic_would_round_them(spark):
+    factors = {"ML": Decimal("0.001"), "CT": Decimal("0.00001"), "LT": Decimal(1), "OZ": Decimal("0.0295735")}
+    steps = {"ML": Decimal(1), "CT": Decimal(100), "LT": Decimal("0.001"), "OZ": Decimal("0.03")}
+    expected = {
+        f"{n * step} {unit}": (n * step * factors[unit]).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        for unit, step in steps.items()
+        for n in range(2001)
+    }
+    products = with_litres(products_frame(spark, [product(size, size=size) for size in expected]))
+    require_valid_sizes(products)
+    assert dict(dimensions.as_product_dimension(products).select("upc", "product_size").collect()) == expected
+
+
 def test_every_line_is_either_loaded_or_quarantined(spark, warehouse):
     reasons = {"1\ta\tb\tc\td": "field_count", "2\ta\tb\tc\td\t1LT": "malformed_size"}
     reasons["3\ta\\t\tb\tc\td\t3 LT"] = "out_of_range"

@@ -1,7 +1,6 @@
 """The incremental jobs must give the same table however their input is batched and wherever they stop."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +11,7 @@ from larder.schemas import MART, PRODUCTS
 from larder.sinks.tables import Table
 from larder.sources.snapshot import Snapshot
 from larder.streaming import deliveries, dumps, facts, reports
-from tests.support import DUMP_SCHEMA, assert_same_rows, bag, frame, product, run_sql
+from tests.support import DUMP_SCHEMA, assert_same_rows, bag, frame, local_path, product, run_sql
 
 # Each job by the name of its SQL statement: the table that it streams, and its other arguments.
 JOBS = {
@@ -28,7 +27,7 @@ JOBS = {
 
 def forget_last_commit(progress: str) -> None:
     """Leave the stream as if it had stopped after writing its last batch but before noting that down."""
-    commits = Path(progress, "checkpoint", "commits")
+    commits = local_path(progress) / "checkpoint" / "commits"
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
