@@ -18,9 +18,7 @@ def rolling_cases(documents: DataFrame) -> DataFrame:
     reports = (
         final_reports(documents)
         .withColumnRenamed("update_date", "reported_on")
-        .withColumns(
-            {"until": last_covered, "total_cases": F.last("total_cases", ignorenulls=True).over(by_report)}
-        )
+        .withColumns({"until": last_covered, "total_cases": F.last("total_cases", ignorenulls=True).over(by_report)})
     )
     is_reported = F.col("update_date") == F.col("reported_on")
     new_cases = F.when(is_reported, F.col("new_cases"))

@@ -94,9 +94,7 @@ def _typed_field(field: Column) -> Column:
         .when(first.isin("{", "["), F.regexp_replace(value, f'"{_STRING_MARK}?{_STRING_TAIL}', '"$1'))
         .otherwise(F.btrim(value, F.lit('"')))
     )
-    return F.struct(
-        _without_mark(field["key"]).alias("key"), unmarked.alias("value"), json_type.alias("json_type")
-    )
+    return F.struct(_without_mark(field["key"]).alias("key"), unmarked.alias("value"), json_type.alias("json_type"))
 
 
 def _without_mark(text: Column) -> Column:

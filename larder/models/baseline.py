@@ -28,6 +28,4 @@ def smooth_baseline(facts: DataFrame, weight: float = 0.25) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(WEEK, "units", "promoted"))).alias("week"))
         .withColumn("baseline", F.aggregate("week", F.array().cast("array<double>"), extend))
     )
-    return series.select(*LISTING, F.inline(F.arrays_zip("week", "baseline"))).select(
-        *LISTING, "week.*", "baseline"
-    )
+    return series.select(*LISTING, F.inline(F.arrays_zip("week", "baseline"))).select(*LISTING, "week.*", "baseline")

@@ -30,9 +30,7 @@ def cluster_stores(facts: DataFrame, products: DataFrame, clusters: int = 4) ->
     """
     stores = checkpoint(_profiles(facts, products))
     assigned = _assign(stores.withColumn("features", array_to_vector("profile")), clusters)
-    centres = assigned.groupBy("cluster").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-    )
+    centres = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # There is one centre per cluster, each of at most MAX_CATEGORIES numbers.

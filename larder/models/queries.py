@@ -30,9 +30,7 @@ def fit_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.fit_elasticities(Snapshot(spark, data_dir).facts)
 
 
-def forecast_weekly_units(
-    spark: SparkSession, data_dir: str, first_week: date = date(2021, 1, 6)
-) -> DataFrame:
+def forecast_weekly_units(spark: SparkSession, data_dir: str, first_week: date = date(2021, 1, 6)) -> DataFrame:
     """Forecast and actual units from ``first_week`` on, by a model trained on the weeks before."""
     return demand.backtest(Snapshot(spark, data_dir).facts, first_week)
 

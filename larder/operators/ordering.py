@@ -78,9 +78,7 @@ def with_group_median(rows: DataFrame, group: str, value: str, name: str) -> Dat
     return join_lookup(rows.select("*", key), medians.select(key, name), _GROUP, "left").drop(_GROUP)
 
 
-def _carried_between_slices(
-    sliced: DataFrame, group: Sequence[str], weights: Mapping[str, Column]
-) -> DataFrame:
+def _carried_between_slices(sliced: DataFrame, group: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
     """For each piece of a group that spans slices, the weight of its earlier pieces and of all of them."""
     sums = [F.sum(weight).alias(f"_{name}_piece") for name, weight in weights.items()]
     pieces = Window.partitionBy(*group).orderBy(_SLICE)

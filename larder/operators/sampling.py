@@ -21,31 +21,33 @@ def sample_per_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, ma
     expected last winner; should a group still fall short, the draw is repeated with a wider margin. The
     margin changes the cost, never the result.
     """
-    columns = rows.columns
     wanted = F.expr(f"(count + {one_in - 1}) div {one_in}")
     cutoff = (wanted + margin * (F.sqrt(wanted) + margin)) / F.col("count")
     sizes = rows.dropna(subset=[group]).groupBy(group).count()
     quotas = checkpoint(sizes.select(group, wanted.alias("_wanted"), cutoff.alias("_cutoff")))
-
-    # A row without copies can be ruled out where it is read; the others first need a ticket per copy.
-    marked = join_lookup(RepeatedKeys.find(rows, columns).mark(rows, "_repeated"), quotas, group)
-    has_chance = F.col("_repeated") | (_ticket(columns, F.lit(0), seed) <= F.col("_cutoff"))
-    distinct = marked.where(has_chance).groupBy(*columns, "_wanted", "_cutoff").count()
-    contenders = checkpoint(
-        repeat_rows(distinct, "count", "_copy")
-        .withColumn("_ticket", _ticket(columns, F.col("_copy"), seed))
-        .where(F.col("_ticket") <= F.col("_cutoff"))
-    )
+    contenders = checkpoint(_contenders(rows, quotas, group, seed))
 
     filled = contenders.groupBy(group, "_wanted").count().where(F.col("count") >= F.col("_wanted"))
     if not quotas.join(filled, group, "left_anti").isEmpty():
         return sample_per_group(rows, group, one_in, seed, 2 * margin + 1)
-    tie_breakers = [name for name in columns if name != group]
+    tie_breakers = [name for name in rows.columns if name != group]
     ranked = with_rank(contenders, [group], ["_ticket", *tie_breakers, "_copy"], "_place")
-    return ranked.where(F.col("_place") <= F.col("_wanted")).select(*columns)
+    return ranked.where(F.col("_place") <= F.col("_wanted")).select(*rows.columns)
+
+
+def _contenders(rows: DataFrame, quotas: DataFrame, group: str, seed: int) -> DataFrame:
+    """The copies of rows whose ``_ticket`` is below the cut-off of their group."""
+    # The hash skips nulls, so their positions are hashed as well.
+    hashed = rows.withColumn("_values", F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns)))
+    marked = join_lookup(RepeatedKeys.find(hashed, ["_values"]).mark(hashed, "_repeated"), quotas, group)
+
+    # A row without copies can be ruled out where it is read; the others first need a ticket per copy.
+    has_chance = F.col("_repeated") | (_ticket(F.lit(0)) <= F.col("_cutoff"))
+    distinct = marked.where(has_chance).groupBy(*marked.columns).agg(F.count("*").alias("_copies"))
+    copies = repeat_rows(distinct, "_copies", "_copy").withColumn("_ticket", _ticket(F.col("_copy")))
+    return copies.where(F.col("_ticket") <= F.col("_cutoff"))
 
 
-def _ticket(columns: list[str], copy: Column, seed: int) -> Column:
-    """A uniform number from 0 to 1. The hash skips nulls, so their positions are hashed as well."""
-    bits = F.xxhash64(F.lit(seed), copy.cast("bigint"), *columns, *map(F.isnull, columns))
-    return bits.cast("double") / 2.0**64 + 0.5
+def _ticket(copy: Column) -> Column:
+    """A uniform number from 0 to 1."""
+    return F.xxhash64("_values", copy.cast("bigint")).cast("double") / 2.0**64 + 0.5

@@ -20,13 +20,7 @@ from larder.schemas import FACT_KEY, FACTS, WEEK
 from larder.sinks.files import set_aside, write_dated_csv
 from larder.sinks.partitioning import balanced_by_date
 from larder.sinks.tables import Table
-from larder.sources.deliveries import (
-    CELL_COLUMNS,
-    dated_records,
-    file_headers,
-    records_of_weeks,
-    skipped_files,
-)
+from larder.sources.deliveries import CELL_COLUMNS, dated_records, file_headers, records_of_weeks, skipped_files
 from larder.sources.files import read_dated_csv
 from larder.storage import materialize
 from larder.warehouse import Zones
@@ -50,9 +44,7 @@ def load_transaction_week(lines: DataFrame, run_date: date, zones: Zones, table:
     return _load_weeks(lines, [week_of_run(run_date)], zones, table)
 
 
-def backfill_transaction_weeks(
-    lines: DataFrame, first_run: date, last_run: date, zones: Zones, table: str
-) -> Table:
+def backfill_transaction_weeks(lines: DataFrame, first_run: date, last_run: date, zones: Zones, table: str) -> Table:
     """Do the weekly load for every Thursday from ``first_run`` through ``last_run`` in one pass."""
     weeks = [week_of_run(run_date) for run_date in weekly_run_dates(first_run, last_run)]
     if not weeks:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.schemas import Layout
 from larder.sinks.tables import Table
+from larder.sources.catalog import partition_columns
 
 _EXAMPLES_SHOWN = 10
 
@@ -22,7 +23,7 @@ def migrate_to_columnar(spark: SparkSession, source: str, target: str) -> Table:
     if source.lower() == target.lower():
         raise ValueError(f"Cannot migrate {source} onto itself")
     rows = spark.table(source)
-    partition_by = tuple(column.name for column in spark.catalog.listColumns(source) if column.isPartition)
+    partition_by = partition_columns(spark, source)
     layout = Layout({field.name: field.dataType for field in rows.schema}, partition_by)
     copy = Table.ensure(spark, target, layout)
     copy.replace(rows)

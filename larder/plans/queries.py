@@ -94,9 +94,7 @@ def join_fact_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.product_transactions(data.facts, data.products)
 
 
-def append_product_transactions(
-    spark: SparkSession, data_dir: str, run_date: date = date(2021, 3, 4)
-) -> DataFrame:
+def append_product_transactions(spark: SparkSession, data_dir: str, run_date: date = date(2021, 3, 4)) -> DataFrame:
     """The mart after one weekly load."""
     data, table = Snapshot(spark, data_dir), Warehouse.sandbox(spark).mart
     return mart.append_product_transactions(data.facts, data.products, run_date, table).read()
@@ -151,6 +149,4 @@ def upsert_latest_reports(spark: SparkSession, data_dir: str, cut: date = date(2
     is_early = F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz")
     reports.upsert_latest_reports(documents.where(is_early), name)
     latest = reports.upsert_latest_reports(documents.where(~is_early), name).read()
-    return latest.select(
-        "area", "update_date", "updated_at", "fetch_id", "total_cases", "new_cases", "in_care"
-    )
+    return latest.select("area", "update_date", "updated_at", "fetch_id", "total_cases", "new_cases", "in_care")

@@ -14,9 +14,7 @@ from larder.sinks.tables import Table
 from larder.warehouse import Warehouse
 
 
-def run_weekly_warehouse(
-    products: DataFrame, lines: DataFrame, run_date: date, warehouse: Warehouse
-) -> Table:
+def run_weekly_warehouse(products: DataFrame, lines: DataFrame, run_date: date, warehouse: Warehouse) -> Table:
     """Refresh the products, load the week's facts, and fill the mart from the two loaded tables.
 
     A step that fails, such as the size check, stops the run before the mart is touched. Every step replaces

@@ -29,9 +29,7 @@ from larder.sources.deliveries import (
 )
 from larder.storage import checkpoint
 
-QUARANTINE = Layout(
-    {"file_id": LongType(), "line_no": LongType(), "reason": StringType(), "line": StringType()}
-)
+QUARANTINE = Layout({"file_id": LongType(), "line_no": LongType(), "reason": StringType(), "line": StringType()})
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -12,15 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, LongType, StringType, TimestampNTZType
 
 from larder.functions.casts import matches
 from larder.operators.columns import named, quoted
@@ -60,9 +52,9 @@ _HOLDS = {
 }
 
 
-def append_csv(spark: SparkSession, folder: str, table: str) -> Table:
+def append_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = True) -> Table:
     """Append a folder of CSV files with a header to ``table``, creating it or adding columns as needed."""
-    target, rows = fit_to_table(read_csv_with_header(spark, folder), table)
+    target, rows = fit_to_table(read_csv_with_header(spark, folder, line_breaks), table)
     target.append(rows)
     return target
 

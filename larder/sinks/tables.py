@@ -17,6 +17,7 @@ from larder.operators.columns import quoted
 from larder.operators.joins import join_lookup
 from larder.schemas import Layout
 from larder.sinks.partitioning import balanced, write_and_find_gaps
+from larder.sources.catalog import partition_columns
 from larder.storage import Folder, OwnFolder, shared_folder
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,9 @@ class Table:
         table = cls(spark, name, layout)
         if not spark.catalog.tableExists(table._sql_name):
             table._create(file_format, options or {})
+        elif layout.partition_by and partition_columns(spark, table._sql_name) != layout.partition_by:
+            # Replacing a partition of such a table would replace other rows as well.
+            raise ValueError(f"{name} exists, but is not partitioned by {', '.join(layout.partition_by)}")
         table._finish_rewrites()
         return table
 
@@ -85,9 +89,7 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         self._overwrite(self._arranged(rows, rebalance=True), "STATIC")
 
-    def replace_partitions(
-        self, rows: DataFrame, dates: Collection[date] = (), rebalance: bool = True
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, dates: Collection[date] = (), rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``dates`` that they do not.
 
         All other partitions are left alone. ``rows`` must not be read from this table; see ``rewrite``.

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def partition_columns(spark: SparkSession, table: str) -> tuple[str, ...]:
+    """The columns by which ``table`` is partitioned."""
+    return tuple(column.name for column in spark.catalog.listColumns(table) if column.isPartition)
+
+
 def partition_dates(spark: SparkSession, table: str, column: str) -> DataFrame:
     """The dates for which ``table`` has a partition, including partitions that were loaded empty."""
     partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", args={"table": table})

@@ -43,10 +43,13 @@ def read_dated_csv(
     return spark.read.options(**_CSV_READING, basePath=root).csv(folders, schema, header=header)
 
 
-def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV from anywhere, as text columns named by the header. Files with different headers are an error."""
+def read_csv_with_header(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """CSV from anywhere, as text columns named by the header. Files with different headers are an error.
+
+    If cells may hold ``line_breaks``, each file has to be read by one task. Rule them out for very large files.
+    """
     any_line_ending = {key: value for key, value in _CSV_READING.items() if key != "lineSep"}
-    return spark.read.options(**any_line_ending).csv(path, header=True, enforceSchema=False)
+    return spark.read.options(**any_line_ending).csv(path, header=True, enforceSchema=False, multiLine=line_breaks)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

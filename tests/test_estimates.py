@@ -11,35 +11,41 @@ from pyspark.sql import functions as F
 from larder.analytics import queries, sketches
 from larder.schemas import AMOUNT, WEEK
 from larder.sources.snapshot import Snapshot
-from tests.support import bag, fact, facts_frame
+from tests.support import bag, fact, facts_frame, run_sql
 
 
-@pytest.fixture(scope="module", params=["odd", "varied"])
-def facts(request, spark, odd_dir):
-    """The odd facts, and facts with more distinct values than any summary can hold exactly."""
-    if request.param == "odd":
-        return Snapshot(spark, odd_dir).facts.select(WEEK, "store_num", "upc", "price")
+@pytest.fixture(scope="module")
+def varied_dir(spark, tmp_path_factory) -> str:
+    """A snapshot whose facts have more distinct values than any summary can hold exactly."""
+    folder = tmp_path_factory.mktemp("varied")
     number, slot = F.col("id"), F.col("id") % 1000
     code = F.when(slot < 330, -1).when(slot < 340, -2).when(slot < 344, -3).otherwise(number % 90_000)
-    return spark.range(200_000, numPartitions=7).select(
+    spark.range(200_000, numPartitions=7).select(
         F.date_add(F.lit(date(2020, 3, 18)), (number % 3 * 7).cast("int")).alias(WEEK),
         (number % 9001).alias("store_num"),
         code.cast("string").alias("upc"),
         (F.pmod(F.xxhash64(number), F.lit(10**10)) / 100).cast(AMOUNT).alias("price"),
-    )
+    ).write.parquet(f"{folder}/fact_history.parquet")
+    return str(folder)
 
 
-@pytest.fixture(scope="module")
-def rows(facts):
-    return [tuple(row.values()) for row in facts.toArrow().to_pylist()]
+@pytest.fixture(params=["odd_dir", "varied_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
 
+@pytest.fixture
+def rows(data_dir):
+    facts = run_sql(data_dir, "SELECT execution_date, store_num, upc, price FROM fact_history")
+    return [tuple(row.values()) for row in facts.to_pylist()]
 
-def test_price_quantiles_are_real_prices_within_the_rank_error(facts, rows):
+
+def test_price_quantiles_are_real_prices_within_the_rank_error(spark, data_dir, rows):
     prices = defaultdict(list)
     for _, _, upc, price in rows:
         if upc is not None and price is not None and 0 < price < 10**8:
             prices[upc].append(price)
-    estimates = sketches.price_quantiles(facts).toArrow().to_pylist()
+    estimates = queries.approx_price_quantiles(spark, data_dir).toArrow().to_pylist()
     assert {row["upc"]: row["priced_rows"] for row in estimates} == {upc: len(p) for upc, p in prices.items()}
     for row in estimates:
         ordered = sorted(prices[row["upc"]])
@@ -51,7 +57,7 @@ def test_price_quantiles_are_real_prices_within_the_rank_error(facts, rows):
             assert through >= (share - 0.01) * len(ordered) - 1
 
 
-def test_reach_is_within_five_percent(facts, rows, warehouse):
+def test_reach_is_within_five_percent(spark, data_dir, rows):
     periods = defaultdict(list)
     first = min(row[0] for row in rows)
     for week, store, upc, _ in rows:
@@ -59,9 +65,7 @@ def test_reach_is_within_five_percent(facts, rows, warehouse):
         for period in (("week", week), ("quarter", quarter), ("all", first)):
             periods[period].append((store, upc))
 
-    summaries = sketches.store_reach_summaries(facts, warehouse.table("reach")).read()
-    assert summaries.agg(F.max(F.octet_length("listings"))).first()[0] < 40_000
-    estimates = sketches.distinct_reach(summaries).collect()
+    estimates = queries.approx_distinct_reach(spark, data_dir).collect()
     assert sorted((row.period, row.period_start) for row in estimates) == sorted(periods)
     for row in estimates:
         pairs = periods[row.period, row.period_start]
@@ -71,9 +75,18 @@ def test_reach_is_within_five_percent(facts, rows, warehouse):
         assert [row.stores, row.products, row.listings] == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_frequent_products_miss_no_heavy_code_and_name_no_light_one(facts, rows):
+def test_reach_summaries_are_small_and_can_be_added_week_by_week(spark, varied_dir, warehouse):
+    facts, is_early = Snapshot(spark, varied_dir).facts, F.col(WEEK) < date(2020, 4, 1)
+    for weeks in (is_early, ~is_early, is_early):
+        table = sketches.store_reach_summaries(facts.where(weeks), warehouse.table("reach"))
+    weeks, rows, largest = table.read().agg(F.count("*"), F.sum("fact_rows"), F.max(F.length("listings"))).first()
+    assert (weeks, rows) == (3, 200_000)
+    assert largest < 40_000
+
+
+def test_frequent_products_miss_no_heavy_code_and_name_no_light_one(spark, data_dir, rows):
     counts = Counter(upc for _, _, upc, _ in rows if upc is not None)
-    reported = sketches.frequent_products(facts).collect()
+    reported = queries.approx_frequent_products(spark, data_dir).collect()
     total = counts.total()
     assert {upc for upc, count in counts.items() if count >= 0.01 * total} <= {row.upc for row in reported}
     for row in reported:
@@ -82,9 +95,10 @@ def test_frequent_products_miss_no_heavy_code_and_name_no_light_one(facts, rows)
         assert abs(row.estimated_rows - counts[row.upc]) <= math.ceil(0.001 * total)
 
 
-def test_weekly_sample_has_the_exact_size_and_favours_no_store_or_product(spark, medium_dir):
-    population = bag(Snapshot(spark, medium_dir).facts)
-    sample = bag(queries.sample_facts_per_week(spark, medium_dir))
+@pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir"], indirect=True)
+def test_weekly_sample_has_the_exact_size_and_favours_no_store_or_product(spark, data_dir):
+    population = bag(Snapshot(spark, data_dir).facts)
+    sample = bag(queries.sample_facts_per_week(spark, data_dir))
     sizes = Counter(row[-1] for row in population.elements())
     quotas = {week: math.ceil(size / 50) for week, size in sizes.items()}
     assert sample <= population

@@ -32,9 +32,10 @@ def test_zone_files_keep_every_text(spark, tmp_path, write, read):
     assert bag(read(spark, str(tmp_path), ["a", "b"])) == Counter(rows)
 
 
-def test_foreign_csv_may_have_windows_line_endings(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_foreign_csv_may_have_windows_line_endings(spark, tmp_path, line_breaks):
     (tmp_path / "one.csv").write_bytes(b'code,note\r\n007,"a, b"\r\n,""\r\n')
-    rows = read_csv_with_header(spark, str(tmp_path))
+    rows = read_csv_with_header(spark, str(tmp_path), line_breaks)
     assert rows.columns == ["code", "note"]
     assert set(bag(rows)) == {("007", "a, b"), (None, "")}
 

@@ -11,6 +11,7 @@ from larder.schemas import MART, PRODUCTS
 from larder.sinks.tables import Table
 from larder.sources.snapshot import Snapshot
 from larder.streaming import deliveries, dumps, facts, reports
+from larder.streaming.runner import in_batches
 from tests.support import DUMP_SCHEMA, assert_same_rows, bag, frame, local_path, product, run_sql
 
 # Each job by the name of its SQL statement: the table that it streams, and its other arguments.
@@ -87,8 +88,9 @@ def test_a_failing_first_dump_leaves_the_dimension_alone(spark, warehouse, tmp_p
 
 
 def test_a_new_stream_refuses_a_table_with_foreign_rows(spark, warehouse, odd_dir):
-    mart = Table.ensure(spark, warehouse.mart, MART)
-    mart.append(frame(spark, [("TEA", None, 1, 1, date(2021, 3, 3))], MART.schema))
+    layout = in_batches(MART)
+    mart = Table.ensure(spark, warehouse.mart, layout)
+    mart.append(frame(spark, [("TEA", None, 1, 1, date(2021, 3, 3), 0)], layout.schema))
     arriving, products = Snapshot(spark, odd_dir, streaming=True).facts, Snapshot(spark, odd_dir).products
     with pytest.raises(ValueError, match="table of its own"):
         facts.maintain_mart(arriving, products, mart.name, warehouse.progress("mart"))

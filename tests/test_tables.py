@@ -32,6 +32,12 @@ def test_creating_an_existing_table_keeps_its_rows(spark, table):
     assert Table.ensure(spark, table.name, NOTES).read().count() == 3
 
 
+def test_a_table_with_other_partitions_is_refused(spark, warehouse):
+    flat = Table.ensure(spark, warehouse.table("flat"), Layout(NOTES.types))
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        Table.ensure(spark, flat.name, NOTES)
+
+
 def test_rows_are_matched_to_columns_by_name(spark, table):
     table.replace(frame(spark, [(C, "new", 7)], "day date, note string, key int"))
     assert bag(table.read()) == Counter([(7, "new", C)])
