@@ -7,6 +7,7 @@ the time zone of the machine.
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -41,6 +42,15 @@ def label_of_week(week: date) -> str:
     return f"{week.day:02d}-{MONTHS[week.month - 1]}-{week.year % 100:02d}"
 
 
+def falls_on(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``days``, in a form that prunes partitions.
+
+    ``isin`` would pass each date through a Java type that mishandles very early ones, such as mistyped years.
+    """
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
 def week_label(week: Column) -> Column:
     """A date written like ``07-Apr-21``."""
     return F.date_format(week, "dd-MMM-yy")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.formats import DAY
-from larder.functions.dates import week_of_run, weekly_run_dates
+from larder.functions.dates import falls_on, week_of_run, weekly_run_dates
 from larder.functions.sales import has_listing
 from larder.operators.bounded import distinct_values
 from larder.operators.columns import conform
@@ -85,7 +85,7 @@ def deduplicate_facts(facts: DataFrame, table: str) -> DataFrame:
     target.rewrite(marked.where(~is_repeated).select(*FACTS.names).union(versions.drop("copies")))
 
     # The files behind ``facts`` may be gone by now, so the rows without repeats are read from the table.
-    unique = repeated.mark(target.read().where(F.col(WEEK).isin(weeks)), "is_repeated").where(~is_repeated)
+    unique = repeated.mark(target.read().where(falls_on(WEEK, weeks)), "is_repeated").where(~is_repeated)
     return _with_conflicts(versions).union(unique.select(*FACTS.names, F.lit(1), F.lit(False)))
 
 

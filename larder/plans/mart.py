@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.dates import week_of_run
+from larder.functions.dates import falls_on, week_of_run
 from larder.functions.sales import mart_price
 from larder.operators.bounded import collect_bounded, distinct_values
 from larder.operators.joins import join_lookup
@@ -48,7 +48,7 @@ def append_product_transactions(facts: DataFrame, products: DataFrame, run_date:
 def rebuild_mart_weeks(facts: DataFrame, products: DataFrame, weeks: list[date], table: str) -> Table:
     """Replace ``weeks`` of the mart, emptying those without a match. It can be repeated safely."""
     mart = Table.ensure(facts.sparkSession, table, MART)
-    rows = product_transactions(facts.where(F.col(WEEK).isin(weeks)), products)
+    rows = product_transactions(facts.where(falls_on(WEEK, weeks)), products)
     mart.replace_partitions(rows, weeks, rebalance=len(weeks) > 1)
     return mart
 
@@ -79,7 +79,7 @@ def replay_mart_requests(requests: DataFrame, facts: DataFrame, products: DataFr
     if waiting := sorted(run.ds.isoformat() for run in runs if not run.is_ready):
         log.warning("Skipped the mart runs of %s: their weeks are not loaded", ", ".join(waiting))
 
-    ready = facts.where(F.col(WEEK).isin([run[WEEK] for run in runs if run.is_ready]))
+    ready = facts.where(falls_on(WEEK, [run[WEEK] for run in runs if run.is_ready]))
     once_per_run = join_lookup(ready, _requested_runs(requests).select(WEEK), WEEK)
     mart = Table.ensure(facts.sparkSession, table, MART)
     mart.append(product_transactions(once_per_run, products))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.dates import falls_on
 from larder.functions.sales import has_listing, mart_price, total
 from larder.operators.bounded import distinct_values
 from larder.operators.columns import conform
@@ -44,7 +45,7 @@ def files_against_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
     numbers = {name: FACTS.types[name] for name in ("store_num", "units")}
     records = conform(dated_records(lines), numbers).select(*FACT_KEY, "units")
     delivered = materialize(records, "delivered-keys").where(has_listing())
-    loaded = facts.where(has_listing() & F.col(WEEK).isin(distinct_values(delivered, WEEK)))
+    loaded = facts.where(has_listing() & falls_on(WEEK, distinct_values(delivered, WEEK)))
 
     both = delivered.withColumn("side", F.lit(1)).union(loaded.select(*FACT_KEY, "units", F.lit(-1)))
     keys = both.groupBy(*FACT_KEY).agg(

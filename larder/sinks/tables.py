@@ -9,9 +9,9 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.functions.dates import falls_on
 from larder.operators.bounded import distinct_values
 from larder.operators.columns import quoted
 from larder.operators.joins import join_lookup
@@ -123,8 +123,7 @@ class Table:
         held = OwnFolder(self.spark, shared_folder(self.spark))
         changes.write.parquet(held.uri)
         changes = self.spark.read.schema(changes.schema).parquet(held.uri)
-        touched = [day.isoformat() for day in distinct_values(changes, column)]
-        stored = self.read().where(F.col(column).isin(touched))
+        stored = self.read().where(falls_on(column, distinct_values(changes, column)))
         if stored.isEmpty():
             self.replace_partitions(changes)
         else:

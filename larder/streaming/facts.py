@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
+from larder.functions.dates import falls_on
 from larder.functions.sales import ratio, total, usable_price
 from larder.operators.bounded import distinct_values
 from larder.plans.mart import product_transactions
@@ -55,7 +56,7 @@ def maintain_price_ranges(facts: DataFrame, table: str, progress: str) -> Table:
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             done = distinct_values(stored.where(F.col(BATCH) == batch_id), WEEK)
-            return _add_up(stored.unionByName(new.where(~F.col(WEEK).isin(done))))
+            return _add_up(stored.unionByName(new.where(~falls_on(WEEK, done))))
 
         Table(batch.sparkSession, table, PRICE_RANGES).merge(_add_up(_as_ranges(batch, batch_id)), combine)
 

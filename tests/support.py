@@ -17,13 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.functions.dates import label_of_week
-from larder.schemas import FACTS, PRODUCTS, text_schema
+from larder.schemas import DELIVERED_LINES, DOCUMENTS, DUMP_LINES, FACTS, PRODUCTS, text_schema
 from larder.sources.deliveries import REQUIRED_HEADERS
 
 HEADER = ",".join(REQUIRED_HEADERS)
-LINES_SCHEMA = "file_id bigint, line_no bigint, arrived_at timestamp_ntz, line string"
-DUMP_SCHEMA = "line_id bigint, dumped_at timestamp_ntz, line string"
-DOCUMENT_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, body string"
+LINES_SCHEMA = DELIVERED_LINES.schema
+DUMP_SCHEMA = DUMP_LINES.schema
+DOCUMENT_SCHEMA = DOCUMENTS.schema
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -68,6 +68,13 @@ def test_a_blocked_refresh_lands_the_dump_and_changes_nothing_else(spark, wareho
     )
 
 
+def test_stores_from_a_database_with_floating_point_columns(spark, warehouse):
+    schema = "id int, name string, city string, state string, msa int, segment string, p float, a double, b double"
+    source = frame(spark, [(1, "NORTH", "", "QAB", 70, None, 12.0, 3e7, 12345678.125)], schema)
+    dimension = dimensions.refresh_store_dimension(source, warehouse.zones, warehouse.stores)
+    assert bag(dimension.read()) == {(1, "NORTH", "", "QA", "70", None, 12, 30_000_000, Decimal("12345678.13")): 1}
+
+
 def test_litres_are_rounded_as_exact_arithmetic_would_round_them(spark):
     factors = {"ML": Decimal("0.001"), "CT": Decimal("0.00001"), "LT": Decimal(1), "OZ": Decimal("0.0295735")}
     steps = {"ML": Decimal(1), "CT": Decimal(100), "LT": Decimal("0.001"), "OZ": Decimal("0.03")}

@@ -1,17 +1,20 @@
 """The incremental jobs must give the same table however their input is batched and wherever they stop."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from larder import crosscheck
-from larder.schemas import MART, PRODUCTS
+from larder.schemas import DUMP_LINES, MART, PRODUCTS
 from larder.sinks.tables import Table
-from larder.sources.snapshot import Snapshot
+from larder.sources.snapshot import STREAM_LAYOUTS, Snapshot
 from larder.streaming import deliveries, dumps, facts, reports
 from larder.streaming.runner import in_batches
+from larder.warehouse import Warehouse
 from tests.support import DUMP_SCHEMA, assert_same_rows, bag, frame, local_path, product, run_sql
 
 # Each job by the name of its SQL statement: the table that it streams, and its other arguments.
@@ -34,35 +37,56 @@ def forget_last_commit(progress: str) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batching_and_restarts_do_not_change_the_result(spark, warehouse, odd_dir, tmp_path, name):
+def run_with_a_stop(spark, warehouse: Warehouse, data_dir: str, inbox: Path, name: str) -> Table:
+    """Feed a job its table in three batches, of which the second has to be repeated."""
     job, source, needs = JOBS[name]
-    available = {"zones": warehouse.zones, "products": Snapshot(spark, odd_dir).products}
-    progress = warehouse.progress(name)
-    rows = pq.read_table(f"{odd_dir}/{source}.parquet")
-    schema = Snapshot(spark, odd_dir).table(source).schema
+    available = {"zones": warehouse.zones, "products": Snapshot(spark, data_dir).products}
+    rows = pq.read_table(f"{data_dir}/{source}.parquet")
 
     def arrive(*parts):
         for part in parts:
-            pq.write_table(rows.take(pa.array(range(part, len(rows), 3))), tmp_path / f"{part}.parquet")
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path))
-        return job(stream, *(available[need] for need in needs), warehouse.table("target"), progress)
+            pq.write_table(rows.take(pa.array(range(part, len(rows), 3))), inbox / f"{part}.parquet")
+        stream = spark.readStream.schema(STREAM_LAYOUTS[source].schema).option("maxFilesPerTrigger", 1)
+        others = [available[need] for need in needs]
+        return job(stream.parquet(str(inbox)), *others, warehouse.table(name), warehouse.progress(name))
 
     arrive(0, 1)
-    forget_last_commit(progress)
-    table = arrive(2)
+    forget_last_commit(warehouse.progress(name))
+    return arrive(2)
+
+
+@pytest.fixture(scope="module")
+def shared_warehouse(spark) -> Warehouse:
+    return Warehouse.sandbox(spark)
+
+
+@pytest.fixture(scope="module")
+def restarted(spark, shared_warehouse, odd_dir, tmp_path_factory):
+    """The outcome of every job after a stop; the jobs run side by side."""
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        return {
+            name: pool.submit(run_with_a_stop, spark, shared_warehouse, odd_dir, tmp_path_factory.mktemp(name), name)
+            for name in JOBS
+        }
+
 
+@pytest.mark.parametrize("name", JOBS)
+def test_batching_and_restarts_do_not_change_the_result(restarted, odd_dir, name):
     expected = run_sql(odd_dir, crosscheck.statement(name))
-    assert_same_rows(table.read().select(*expected.column_names).toArrow(), expected)
-
-    if name == "stream_product_dumps":
-        landed = spark.read.parquet(f"{warehouse.zones.landing}/product_dumps")
-        assert sorted(bag(landed, "line_id").elements()) == sorted(rows["line_id"].to_pylist())
-    if name == "stream_transaction_files":
-        kept_aside = spark.read.parquet(f"{warehouse.zones.quarantine}/transaction_records")
-        records = [(r["file_id"], r["line_no"]) for r in rows.to_pylist() if r["line_no"] > 2 and r["line"]]
-        handled = bag(kept_aside, "file_id", "line_no") + bag(table.read(), "file_id", "line_no")
-        assert sorted(handled.elements()) == sorted(records)
+    assert_same_rows(restarted[name].result().read().select(*expected.column_names).toArrow(), expected)
+
+
+def test_every_dump_line_is_landed_once(spark, restarted, shared_warehouse, odd_dir):
+    landed = spark.read.parquet(f"{shared_warehouse.zones.landing}/product_dumps")
+    assert bag(landed, *DUMP_LINES.names) == bag(Snapshot(spark, odd_dir).product_dumps)
+
+
+def test_every_record_is_either_loaded_or_kept_aside(spark, restarted, shared_warehouse, odd_dir):
+    key = ("file_id", "line_no")
+    loaded = restarted["stream_transaction_files"].result().read()
+    kept_aside = spark.read.parquet(f"{shared_warehouse.zones.quarantine}/transaction_records")
+    delivered = Snapshot(spark, odd_dir).deliveries.where("line_no > 2 AND line <> ''")
+    assert bag(loaded, *key) + bag(kept_aside, *key) == bag(delivered, *key)
 
 
 def test_a_dump_whose_late_part_fails_is_withdrawn(spark, warehouse, tmp_path):
