@@ -2,8 +2,9 @@
 
 The answer is a table of product pairs, so products that share a shelf have to meet. They do not meet week by
 week: the weeks of a product in a store are packed into bit masks, 64 to a row, and two products are compared
-with a bitwise AND. Only products that were ever promoted count as rivals, and a crowded shelf is cut into
-tiles that go to different tasks.
+with a bitwise AND. Units are packed the same way, one mask per binary digit, so they too are summed by counting
+bits. Only products that were ever promoted count as rivals, and a crowded shelf is cut into tiles that go to
+different tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from larder.storage import checkpoint, materialize
 
 _SHELF = ["store_num", "sub_category", "period"]
 
+# Weekly units nearly always fit this many binary digits. If they do not, the masks are built again with more.
+_USUAL_DIGITS = 16
+
 
 def cannibalization(facts: DataFrame, products: DataFrame, tile_size: int = 128) -> DataFrame:
     """A product's mean unpromoted units while a rival is promoted, against those while it is not.
@@ -29,67 +33,73 @@ def cannibalization(facts: DataFrame, products: DataFrame, tile_size: int = 128)
     Rivals are products of the same sub-category that sell in the same store and week. A pair is reported only
     if it has weeks of both kinds.
     """
-    timelines = materialize(_timelines(facts, products), "timelines")
-    shelves = timelines.groupBy(*_SHELF).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    crowded = checkpoint(shelves.where(F.col("tiles") > 1))
-    tiled = join_lookup(timelines, crowded, _SHELF, "left").fillna(1, "tiles")
-
-    affected = tiled.where(F.col("plain") != 0).select(
-        *_SHELF,
-        F.pmod(F.xxhash64("upc"), "tiles").alias("tile"),
-        F.col("upc").alias("affected_upc"),
-        "plain",
-        "plain_sales",
-    )
-    ever_promoted = timelines.where(F.col("promoted") != 0).select("upc").distinct()
-    rivals = join_lookup(tiled, ever_promoted, "upc").select(
-        *_SHELF,
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("upc").alias("rival_upc"),
-        F.col("promoted").alias("rival_promoted"),
-        F.col("plain").alias("rival_plain"),
-    )
+    timelines = _timelines(facts, products, _USUAL_DIGITS)
+    digits = (timelines.agg(F.max("most_units")).first()[0] or 1).bit_length()
+    if digits > _USUAL_DIGITS:
+        timelines = _timelines(facts, products, digits)
 
-    # A fixed number of tasks, since adaptive execution would size them by their small input.
-    tile, tasks = [*_SHELF, "tile"], shuffle_partitions(facts.sparkSession)
     exposed = F.col("plain").bitwiseAND(F.col("rival_promoted"))
     quiet = F.col("plain").bitwiseAND(F.col("rival_plain"))
     return (
-        affected.repartition(tasks, *tile)
-        .join(rivals.repartition(tasks, *tile).hint("merge"), tile)
-        .where((F.col("affected_upc") != F.col("rival_upc")) & (exposed.bitwiseOR(quiet) != 0))
-        .groupBy("affected_upc", "rival_upc", "sub_category")
+        _with_rivals(timelines, tile_size)
+        .where(exposed.bitwiseOR(quiet) != 0)
+        .groupBy(F.col("upc").alias("affected_upc"), "rival_upc", "sub_category")
         .agg(
             F.sum(F.bit_count(exposed)).alias("exposed_weeks"),
             F.sum(F.bit_count(quiet)).alias("quiet_weeks"),
-            _mean_units(exposed).alias("exposed_units"),
-            _mean_units(quiet).alias("quiet_units"),
+            _mean_units(exposed, digits).alias("exposed_units"),
+            _mean_units(quiet, digits).alias("quiet_units"),
         )
         .where((F.col("exposed_weeks") > 0) & (F.col("quiet_weeks") > 0))
         .withColumn("units_ratio", ratio("exposed_units", "quiet_units"))
     )
 
 
-def _timelines(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Per store, product and period: masks of its ``promoted`` and ``plain`` weeks, and the plain units."""
-    period, bit = period_and_bit(F.col(WEEK))
-    is_plain = ~F.col("promoted")
+def _timelines(facts: DataFrame, products: DataFrame, digits: int) -> DataFrame:
+    """Per store, product and period: masks of its ``promoted`` and ``plain`` weeks and of its ``unit_digits``."""
+    period, week_bit = period_and_bit(F.col(WEEK))
+
+    def weeks_where(flag: Column) -> Column:
+        return F.bit_or(F.when(flag, F.col("bit")).otherwise(0))
+
+    unit_digits = [weeks_where(F.getbit("units", F.lit(digit)) == 1) for digit in range(digits)]
     timelines = (
         weekly_units(facts)
-        .groupBy(*LISTING, period.alias("period"))
+        .withColumns({"period": period, "bit": week_bit})
+        .groupBy(*LISTING, "period")
         .agg(
-            F.bit_or(F.when(is_plain, 0).otherwise(bit)).alias("promoted"),
-            F.bit_or(F.when(is_plain, bit).otherwise(0)).alias("plain"),
-            F.collect_list(F.when(is_plain, F.struct(bit.alias("bit"), "units"))).alias("plain_sales"),
+            weeks_where(~F.col("promoted")).alias("plain"),
+            weeks_where(F.col("promoted")).alias("promoted"),
+            F.array(*unit_digits).alias("unit_digits"),
+            F.max("units").alias("most_units"),
         )
     )
     sub_categories = product_groups(products, "sub_category")
     join = choose_join(facts, sub_categories, "upc")
-    return join(timelines, sub_categories)
+    return materialize(join(timelines, sub_categories), "timelines")
+
 
+def _with_rivals(timelines: DataFrame, tile_size: int) -> DataFrame:
+    """Each timeline that has plain weeks, beside those of its rivals on the same shelf."""
+    shelves = timelines.groupBy(*_SHELF).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    crowded = checkpoint(shelves.where(F.col("tiles") > 1))
+    tiled = join_lookup(timelines, crowded, _SHELF, "left").fillna(1, "tiles")
+
+    affected = tiled.where(F.col("plain") != 0).withColumn("tile", F.pmod(F.xxhash64("upc"), "tiles"))
+    ever_promoted = timelines.where(F.col("promoted") != 0).select("upc").distinct()
+    rivals = join_lookup(tiled, ever_promoted, "upc").select(
+        *_SHELF,
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        *(F.col(name).alias(f"rival_{name}") for name in ("upc", "promoted", "plain")),
+    )
+
+    # A fixed number of tasks, since adaptive execution would size them by their small input.
+    tile, tasks = [*_SHELF, "tile"], shuffle_partitions(timelines.sparkSession)
+    pairs = affected.repartition(tasks, *tile).join(rivals.repartition(tasks, *tile).hint("merge"), tile)
+    return pairs.where(F.col("upc") != F.col("rival_upc"))
 
-def _mean_units(mask: Column) -> Column:
-    def add(units: Column, sale: Column) -> Column:
-        return F.when(mask.bitwiseAND(sale["bit"]) != 0, units + sale["units"]).otherwise(units)
 
-    return ratio(F.sum(F.aggregate("plain_sales", F.lit(0).cast("bigint"), add)), F.sum(F.bit_count(mask)))
+def _mean_units(weeks: Column, digits: int) -> Column:
+    ones = (F.bit_count(weeks.bitwiseAND(F.col("unit_digits")[digit])).cast("bigint") for digit in range(digits))
+    units = sum(F.shiftleft(count, digit) for digit, count in enumerate(ones))
+    return ratio(F.sum(units), F.sum(F.bit_count(weeks)))
