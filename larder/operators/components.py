@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.groups import with_group_value
-from larder.storage import materialize
+from larder.storage import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     oriented = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour"))
-    links = materialize(oriented.where(F.col("node") != F.col("neighbour")).distinct(), "links")
+    folder = Scratch(edges.sparkSession)
+    links = folder.keep(oriented.where(F.col("node") != F.col("neighbour")).distinct())
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        earlier, folder = folder, Scratch(edges.sparkSession)
+        with earlier:
+            links = folder.keep(_small_star(_large_star(links)))
     return links.select("node", F.col("neighbour").alias("root"))
 
 

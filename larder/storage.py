@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,8 +46,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet, so that readers can prune columns and know the true size."""
-    folder = scratch_folder(rows.sparkSession, label)
+    """Compute ``rows`` once into Parquet, so that readers can prune columns and know the true size.
+
+    The files stay, as they must if a returned result reads them. For anything else there is ``Scratch``.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -89,3 +96,20 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+
+class Scratch(OwnFolder):
+    """Intermediate tables in the shared folder. As a context manager it removes them when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into Parquet. The result can be read until this folder is removed."""
+        return _written(rows, f"{self.uri}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
