@@ -81,6 +81,14 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [Folder(self._spark, uri) for uri in sorted(entry.getPath().toString() for entry in entries)]
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new, small file."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def has_marker(self, name: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{name}"))
 
