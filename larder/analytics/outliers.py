@@ -12,7 +12,6 @@ from larder.functions.sales import PROMOTION_FLAGS, ratio
 from larder.operators.joins import join_lookup
 from larder.operators.ordering import holds_middle
 from larder.schemas import LISTING, WEEK
-from larder.storage import checkpoint
 
 
 def unit_outliers(facts: DataFrame, min_rows: int = 12, max_score: float = 6) -> DataFrame:
@@ -32,7 +31,7 @@ def unit_outliers(facts: DataFrame, min_rows: int = 12, max_score: float = 6) ->
         .select(*LISTING, "units", "median_units", "mad", ratio(deviation, "mad").alias("score"))
         .where(F.abs("score") > max_score)
     )
-    flagged = join_lookup(rows, checkpoint(suspects), [*LISTING, "units"])
+    flagged = join_lookup(rows, suspects, [*LISTING, "units"])
     return flagged.select(*rows.columns, "median_units", "mad", "score")
 
 

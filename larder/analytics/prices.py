@@ -33,7 +33,7 @@ def price_ranges(facts: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.bit_or(bit).alias("weeks"), *sums)
     )
     weighted = {measure: F.col(measure) * F.col("matches") for measure in measures}
-    priced = materialize(join_lookup(by_price, matches, "upc").withColumns(weighted), "price-counts")
+    priced = materialize(join_lookup(by_price, matches, "upc", reduced=True).withColumns(weighted), "price-counts")
 
     summary = (
         priced.groupBy(name, "period")
@@ -112,13 +112,12 @@ def category_price_index(facts: DataFrame, products: DataFrame) -> DataFrame:
     item_weeks = Window.partitionBy(*LISTING).orderBy(WEEK)
     earlier = {"q0": "q1", "p0": "p1", "last_sold": WEEK}
     steps = items.withColumns({name: F.lag(source).over(item_weeks) for name, source in earlier.items()})
-    categories = product_groups(products, "category")
-    join = choose_join(facts, categories, "upc")
+    with_category = choose_join(facts, product_groups(products, "category"), "upc")
 
     # Summing per pair of weeks first leaves a table whose size depends only on the calendar. Each category's
     # previous week can be read from it without a second pass over the facts.
     fisher = F.sqrt(cost("p1", "q0") / cost("p0", "q0") * cost("p1", "q1") / cost("p0", "q1")).alias("link")
-    spans = join(steps, categories).groupBy("category", WEEK, "last_sold").agg(F.count("*").alias("items"), fisher)
+    spans = with_category(steps).groupBy("category", WEEK, "last_sold").agg(F.count("*").alias("items"), fisher)
 
     category_weeks = Window.partitionBy("category").orderBy(F.unix_date(WEEK))
     previous_week = F.max(WEEK).over(category_weeks.rangeBetween(Window.unboundedPreceding, -1))

@@ -31,13 +31,13 @@ def top_products(facts: DataFrame, products: DataFrame, places: int = 5) -> Data
     leaders = checkpoint(weekly.withColumn("place", place).where(F.col("place") <= places))
 
     week_before = weekly.select(F.date_add(WEEK, 7).alias(WEEK), "category", "upc", "spend")
-    leaders_before = join_lookup(week_before, leaders.select(*chart, "upc"), [*chart, "upc"])
+    leaders_before = join_lookup(week_before, leaders.select(*chart, "upc"), [*chart, "upc"], reduced=True)
     field = week_before.withColumnsRenamed({"upc": "other_upc", "spend": "other_spend"})
     is_not_behind = (F.col("other_spend") > F.col("spend")) | (
         (F.col("other_spend") == F.col("spend")) & (F.col("other_upc") <= F.col("upc"))
     )
     earlier_places = (
-        join_lookup(field, checkpoint(leaders_before), chart)
+        join_lookup(field, leaders_before, chart)
         .where(is_not_behind)
         .groupBy(*chart, "upc")
         .agg(F.count("*").cast("int").alias("previous_place"))

@@ -9,6 +9,8 @@ different tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,10 @@ from larder.functions.sales import ratio
 from larder.operators.joins import choose_join, join_lookup
 from larder.schemas import LISTING, WEEK
 from larder.session import shuffle_partitions
-from larder.storage import checkpoint, materialize
+from larder.storage import materialize
 
 _SHELF = ["store_num", "sub_category", "period"]
 
-# Weekly units nearly always fit this many binary digits. If they do not, the masks are built again with more.
-_USUAL_DIGITS = 16
-
 
 def cannibalization(facts: DataFrame, products: DataFrame, tile_size: int = 128) -> DataFrame:
     """A product's mean unpromoted units while a rival is promoted, against those while it is not.
@@ -33,10 +32,8 @@ def cannibalization(facts: DataFrame, products: DataFrame, tile_size: int = 128)
     Rivals are products of the same sub-category that sell in the same store and week. A pair is reported only
     if it has weeks of both kinds.
     """
-    timelines = _timelines(facts, products, _USUAL_DIGITS)
-    digits = (timelines.agg(F.max("most_units")).first()[0] or 1).bit_length()
-    if digits > _USUAL_DIGITS:
-        timelines = _timelines(facts, products, digits)
+    timelines = _timelines(facts, products)
+    digits = timelines.agg(F.max(F.size("unit_digits"))).first()[0] or 1
 
     exposed = F.col("plain").bitwiseAND(F.col("rival_promoted"))
     quiet = F.col("plain").bitwiseAND(F.col("rival_plain"))
@@ -55,35 +52,33 @@ def cannibalization(facts: DataFrame, products: DataFrame, tile_size: int = 128)
     )
 
 
-def _timelines(facts: DataFrame, products: DataFrame, digits: int) -> DataFrame:
-    """Per store, product and period: masks of its ``promoted`` and ``plain`` weeks and of its ``unit_digits``."""
-    period, week_bit = period_and_bit(F.col(WEEK))
+def _timelines(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store, product and period: masks of its ``promoted`` and ``plain`` weeks and of its ``unit_digits``.
 
-    def weeks_where(flag: Column) -> Column:
-        return F.bit_or(F.when(flag, F.col("bit")).otherwise(0))
+    Each has as many digits as its own greatest week needs.
+    """
+    period, week_bit = period_and_bit(F.col(WEEK))
 
-    unit_digits = [weeks_where(F.getbit("units", F.lit(digit)) == 1) for digit in range(digits)]
-    timelines = (
-        weekly_units(facts)
-        .withColumns({"period": period, "bit": week_bit})
-        .groupBy(*LISTING, "period")
-        .agg(
-            weeks_where(~F.col("promoted")).alias("plain"),
-            weeks_where(F.col("promoted")).alias("promoted"),
-            F.array(*unit_digits).alias("unit_digits"),
-            F.max("units").alias("most_units"),
-        )
+    def weeks_where(flag: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("weeks", flag), F.lit(0).cast("bigint"), lambda mask, one: mask.bitwiseOR(one.bit))
+
+    periods = weekly_units(facts).groupBy(*LISTING, period.alias("period"))
+    digits = F.sequence(F.lit(0), F.length(F.bin(F.array_max("weeks.units"))) - 1)
+    timelines = periods.agg(F.collect_list(F.struct(week_bit.alias("bit"), "promoted", "units")).alias("weeks")).select(
+        *LISTING,
+        "period",
+        weeks_where(lambda week: ~week.promoted).alias("plain"),
+        weeks_where(lambda week: week.promoted).alias("promoted"),
+        F.transform(digits, lambda one: weeks_where(lambda week: F.getbit(week.units, one) == 1)).alias("unit_digits"),
     )
-    sub_categories = product_groups(products, "sub_category")
-    join = choose_join(facts, sub_categories, "upc")
-    return materialize(join(timelines, sub_categories), "timelines")
+    with_sub_category = choose_join(facts, product_groups(products, "sub_category"), "upc")
+    return materialize(with_sub_category(timelines), "timelines")
 
 
 def _with_rivals(timelines: DataFrame, tile_size: int) -> DataFrame:
     """Each timeline that has plain weeks, beside those of its rivals on the same shelf."""
     shelves = timelines.groupBy(*_SHELF).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    crowded = checkpoint(shelves.where(F.col("tiles") > 1))
-    tiled = join_lookup(timelines, crowded, _SHELF, "left").fillna(1, "tiles")
+    tiled = join_lookup(timelines, shelves.where(F.col("tiles") > 1), _SHELF, "left").fillna(1, "tiles")
 
     affected = tiled.where(F.col("plain") != 0).withColumn("tile", F.pmod(F.xxhash64("upc"), "tiles"))
     ever_promoted = timelines.where(F.col("promoted") != 0).select("upc").distinct()
@@ -100,6 +95,7 @@ def _with_rivals(timelines: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _mean_units(weeks: Column, digits: int) -> Column:
-    ones = (F.bit_count(weeks.bitwiseAND(F.col("unit_digits")[digit])).cast("bigint") for digit in range(digits))
+    masks = (F.coalesce(F.get("unit_digits", digit), F.lit(0)) for digit in range(digits))
+    ones = (F.bit_count(weeks.bitwiseAND(mask)).cast("bigint") for mask in masks)
     units = sum(F.shiftleft(count, digit) for digit, count in enumerate(ones))
     return ratio(F.sum(units), F.sum(F.bit_count(weeks)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType
 
 from larder.functions.sales import has_listing, usable_price
+from larder.operators.frequent import frequent_values
 from larder.schemas import LISTING, WEEK, Layout
 from larder.sinks.tables import Table
 
@@ -20,7 +21,6 @@ REGISTER_BITS = 15
 
 # A frequent-items summary with this many counters is off by less than 0.05% of all rows.
 COUNTERS = 6000
-MERGING_TASKS = 256
 
 REACH_MEASURES = ("stores", "products", "listings")
 REACH_SUMMARIES = Layout(
@@ -88,20 +88,4 @@ def frequent_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """
     if not 0.002 <= share <= 1:
         raise ValueError(f"The summary can tell shares from 0.002 to 1 apart, not {share}")
-    threshold = 0.75 * share
-    # Summaries are merged in two steps, so no task receives one from every input split.
-    summary = F.expr(f"approx_top_k_accumulate(upc, {COUNTERS})")
-    partial = (
-        facts.dropna(subset=["upc"])
-        .select("upc", (F.spark_partition_id() % MERGING_TASKS).alias("merger"))
-        .groupBy("merger")
-        .agg(summary.alias("summary"), F.count("*").alias("rows"))
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {COUNTERS}), {int(2 / threshold)})")
-    # Grouping by a constant gives no row for an empty table, where merging no summaries at all would fail.
-    return (
-        partial.groupBy(F.lit("all"))
-        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
-        .select(F.inline("top").alias("upc", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
-    )
+    return frequent_values(facts, F.col("upc"), 0.75 * share, COUNTERS).withColumnRenamed("value", "upc")

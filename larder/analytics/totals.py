@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.bitmasks import block_and_bit
 from larder.functions.sales import is_promoted, total
 from larder.operators.groups import first_per_key
-from larder.operators.joins import choose_join
+from larder.operators.joins import BroadcastJoin, choose_join
 from larder.schemas import WEEK
-from larder.storage import checkpoint
 
 
 def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per week, category and sub-category (``level`` 3), up to the grand total (``level`` 0).
 
-    The facts are reduced to the finest groups before they are rolled up. A product lies in one sub-category,
-    so within a week the product counts simply add up. Stores do not, and are rolled up as bit masks.
+    The facts are reduced per product before they meet the hierarchy. A product lies in one sub-category, so within
+    a week the product counts simply add up, and overall it counts in its first week. Stores are rolled up as bit masks.
     """
     groups = [WEEK, "category", "sub_category"]
-    places = checkpoint(first_per_key(products, "upc", groups[1:]))
-    join = choose_join(facts, places, "upc")
+    placed = choose_join(facts, first_per_key(products, "upc", groups[1:]), "upc", reduced=True)
     level = (len(groups) - sum(map(F.grouping, groups))).cast("int").alias("level")
 
     sums = [total(name).alias(name) for name in ("fact_rows", "units", "visits", "spend")]
     by_product = facts.withColumn("fact_rows", F.lit(1)).groupBy(WEEK, "upc").agg(*sums)
-    ever_sold = facts.agg(F.count_distinct("upc")).first()[0]
-    product_count = F.when(F.grouping(WEEK) == 1, ever_sold).otherwise(F.sum("products"))
+    is_debut = F.col("upc").isNotNull() & (F.row_number().over(Window.partitionBy("upc").orderBy(WEEK)) == 1)
+    product_count = F.when(F.grouping(WEEK) == 1, F.sum("debuts")).otherwise(F.sum("products"))
     sales = (
-        join(by_product, places, "left")
+        placed(by_product.withColumn("is_debut", is_debut), "left")
         .groupBy(*groups)
-        .agg(F.count("upc").alias("products"), *sums)
+        .agg(F.count("upc").alias("products"), F.count_if("is_debut").alias("debuts"), *sums)
         .rollup(*groups)
         .agg(level, product_count.alias("products"), *sums)
     )
 
     block, bit = block_and_bit(F.col("store_num"))
+    masks = facts.select(WEEK, "upc", block.alias("block"), bit.alias("stores"))
+    if not isinstance(placed, BroadcastJoin):
+        masks = masks.groupBy(WEEK, "upc", "block").agg(F.bit_or("stores").alias("stores"))
     stores = (
-        join(facts, places, "left")
-        .groupBy(block.alias("block"), *groups)
-        .agg(F.bit_or(bit).alias("stores"))
+        placed(masks, "left")
+        .groupBy("block", *groups)
+        .agg(F.bit_or("stores").alias("stores"))
         .groupingSets([["block", *groups[:depth]] for depth in range(len(groups) + 1)], "block", *groups)
         .agg(level, F.bit_count(F.bit_or("stores")).alias("stores"))
         .groupBy("level", *groups)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from larder.commands import JOBS, Inputs, MissingInput
+from larder.plans.mart import NotLoaded
 from larder.quality.sizes import SizeCheckFailed
 from larder.registry import all_queries
 from larder.session import build_session
@@ -18,11 +19,16 @@ from larder.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _SOURCES = {field.name: field.metadata["help"] for field in dataclasses.fields(Inputs) if field.metadata}
-_OPTION_TYPES = {date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}, str: {}}
+_OPTION_TYPES = {
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    str: {},
+    int: {"type": int},
+    bool: {"action": "store_true"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the size check blocked a load."""
+    """Run one command. The exit status is 1 if the size check blocked a load, or if its input is not loaded yet."""
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -30,8 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.run(options)
     except MissingInput as missing:
         parser.error(str(missing))
-    except SizeCheckFailed as failure:
-        log.error("Nothing was loaded: %s", failure)
+    except (SizeCheckFailed, NotLoaded) as failure:
+        log.error("The job was blocked: %s", failure)
         return 1
     return 0
 
@@ -49,19 +55,21 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in JOBS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        for name, kind in _parameters(job).items():
-            command.add_argument(f"--{name.replace('_', '-')}", required=True, **_OPTION_TYPES[kind])
-        command.add_argument("--warehouse", required=True, help="root folder of the zones and tables")
-        command.add_argument("--database", default="larder", help="catalog database of the tables")
+        for name, option in _options(job).items():
+            need = {"required": True} if option.default is option.empty else {"default": option.default}
+            command.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTION_TYPES[option.annotation])
+        if "warehouse" in inspect.signature(job).parameters:
+            command.add_argument("--warehouse", required=True, help="root folder of the zones and tables")
+            command.add_argument("--database", default="larder", help="catalog database of the tables")
         for name, description in _SOURCES.items():
             command.add_argument(f"--{name}", help=description)
         command.set_defaults(run=_run_job, job=job)
     return parser
 
 
-def _parameters(job: Callable) -> dict[str, type]:
+def _options(job: Callable) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(job, eval_str=True).parameters.values()
-    return {each.name: each.annotation for each in parameters if each.kind is each.KEYWORD_ONLY}
+    return {each.name: each for each in parameters if each.kind is each.KEYWORD_ONLY}
 
 
 def _list_queries(options: argparse.Namespace) -> None:
@@ -79,6 +87,7 @@ def _run_query(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     spark = build_session()
-    inputs = Inputs(spark, **{name: getattr(options, name) for name in _SOURCES})
-    warehouse = Warehouse.open(spark, options.warehouse, options.database)
-    options.job(inputs, warehouse, **{name: getattr(options, name) for name in _parameters(options.job)})
+    arguments = {name: getattr(options, name) for name in _options(options.job)}
+    if "warehouse" in options:
+        arguments["warehouse"] = Warehouse.open(spark, options.warehouse, options.database)
+    options.job(Inputs(spark, **{name: getattr(options, name) for name in _SOURCES}), **arguments)

@@ -1,6 +1,6 @@
 """The jobs that the command line offers, each wired to its inputs and to the standard warehouse tables.
 
-A job's keyword-only parameters become its required options.
+A job's keyword-only parameters become its options, which are required unless they have a default.
 """
 
 from __future__ import annotations
@@ -12,21 +12,26 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.operators.bounded import distinct_values
-from larder.plans import dimensions, facts, mart, migration, reports, weekly
-from larder.schemas import FACTS, PRODUCTS, WEEK
+from larder.plans import dimensions, facts, mart, migration, repairs, reports, weekly
+from larder.schemas import FACTS, MART, PRODUCTS, STORES, Layout
 from larder.sinks import detected
+from larder.sinks.compaction import compact
+from larder.sinks.partitioning import FILE_BYTES
 from larder.sinks.tables import Table
-from larder.sources.catalog import partition_dates
 from larder.sources.database import Database
-from larder.sources.deliveries import read_delivered_files
 from larder.sources.files import read_documents, stream_dump_files
+from larder.sources.lines import read_numbered_lines
 from larder.sources.snapshot import Snapshot
 from larder.streaming.dumps import ingest_product_dumps, ingest_store_dumps
+from larder.streaming.facts import maintain_mart
 from larder.streaming.reports import append_new_reports
 from larder.warehouse import Warehouse
 
+# The tables of the source database, with their names in a snapshot.
+SOURCE_TABLES = {"product": ("source_products", PRODUCTS), "store": ("source_stores", STORES)}
+
 
 class MissingInput(ValueError):
     """A job needs an input for which no source was named."""
@@ -47,15 +52,34 @@ class Inputs:
     dumps: str | None = _source("folder in which dumps arrive, one new file each")
     snapshot: str | None = _source("folder with Parquet copies of the inputs not named otherwise")
 
-    def products(self) -> DataFrame:
-        return self._from_database("product", "upc") if self.jdbc else self._from_snapshot("source_products")
+    def source_table(self, table: str) -> DataFrame:
+        """A table of the source database, read over several connections.
+
+        The JDBC file may list, under ``parts``, conditions that share out a table's rows. Otherwise the read is split
+        by the table's key, and a hot or null key by the columns after it.
+        """
+        copy, layout = SOURCE_TABLES[table]
+        if not self.jdbc:
+            return self._from_snapshot(copy)
+        database, parts = self._database()
+        if table in parts:
+            return database.read_parts(self.spark, table, parts[table])
+        return database.read(self.spark, table, layout.names)
+
+    def preview(self, table: str, rows: int) -> DataFrame:
+        if self.jdbc:
+            return self._database()[0].preview(self.spark, table, rows)
+        return self._from_snapshot(SOURCE_TABLES[table][0] if table in SOURCE_TABLES else table).limit(rows)
 
-    def stores(self) -> DataFrame:
-        return self._from_database("store", "store_id") if self.jdbc else self._from_snapshot("source_stores")
+    def requests(self) -> DataFrame:
+        return self._from_snapshot("run_requests")
+
+    def arriving_facts(self) -> DataFrame:
+        return self._from_snapshot("fact_history", streaming=True)
 
     def delivered_lines(self) -> DataFrame:
         if self.deliveries:
-            return read_delivered_files(self.spark, self.deliveries)
+            return read_numbered_lines(self.spark, self.deliveries)
         return self._from_snapshot("transaction_lines")
 
     def fetches(self, streaming: bool = False) -> DataFrame:
@@ -66,9 +90,10 @@ class Inputs:
     def arriving_dumps(self, table: str) -> DataFrame:
         return stream_dump_files(self.spark, self.dumps) if self.dumps else self._from_snapshot(table, streaming=True)
 
-    def _from_database(self, table: str, key: str) -> DataFrame:
+    def _database(self) -> tuple[Database, dict[str, list[str]]]:
         properties = json.loads(Path(self.jdbc).read_text(encoding="utf-8"))
-        return Database(properties.pop("url"), properties).read(self.spark, table, [key])
+        url, parts = properties.pop("url"), properties.pop("parts", {})
+        return Database(url, properties), parts
 
     def _from_snapshot(self, table: str, streaming: bool = False) -> DataFrame:
         if not self.snapshot:
@@ -76,14 +101,19 @@ class Inputs:
         return Snapshot(self.spark, self.snapshot, streaming).table(table)
 
 
+def preview(inputs: Inputs, *, table: str, rows: int = 10) -> None:
+    """Show a few rows of a source table, as a quick check before a load."""
+    inputs.preview(table, rows).show(rows)
+
+
 def refresh_products(inputs: Inputs, warehouse: Warehouse) -> None:
     """Check the product sizes and replace the product dimension."""
-    dimensions.refresh_product_dimension(inputs.products(), warehouse.zones, warehouse.products)
+    dimensions.refresh_product_dimension(inputs.source_table("product"), warehouse.zones, warehouse.products)
 
 
 def refresh_stores(inputs: Inputs, warehouse: Warehouse) -> None:
     """Replace the store dimension."""
-    dimensions.refresh_store_dimension(inputs.stores(), warehouse.zones, warehouse.stores)
+    dimensions.refresh_store_dimension(inputs.source_table("store"), warehouse.zones, warehouse.stores)
 
 
 def load_week(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
@@ -101,21 +131,38 @@ def merge_corrections(inputs: Inputs, warehouse: Warehouse) -> None:
     facts.upsert_transaction_corrections(inputs.delivered_lines(), warehouse.facts)
 
 
+def repair_codes(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Restore the product codes in the fact table that lost leading zeros or gained padding."""
+    repairs.repair_product_codes(*_facts_and_products(inputs.spark, warehouse), warehouse.code_repairs)
+
+
 def append_mart(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
-    """Append the week that ended the day before the run date to the mart."""
-    mart.append_product_transactions(*_facts_and_products(inputs.spark, warehouse), run_date, warehouse.mart)
+    """Append the week that ended the day before the run date to the mart; fail if it is not loaded yet."""
+    mart.append_loaded_week(*_facts_and_products(inputs.spark, warehouse), run_date, warehouse.mart)
 
 
 def rebuild_mart(inputs: Inputs, warehouse: Warehouse) -> None:
     """Rebuild the mart for all loaded weeks, including those that were loaded empty."""
-    tables = _facts_and_products(inputs.spark, warehouse)
-    weeks = distinct_values(partition_dates(inputs.spark, warehouse.facts, WEEK), WEEK)
-    mart.rebuild_mart_weeks(*tables, weeks, warehouse.mart)
+    loaded, products = _facts_and_products(inputs.spark, warehouse)
+    mart.rebuild_mart_weeks(loaded.read(), products, loaded.partitions(), warehouse.mart)
+
+
+def compact_mart(inputs: Inputs, warehouse: Warehouse, *, file_bytes: int = FILE_BYTES) -> None:
+    """Merge the small files that appends have left in the weeks of the mart."""
+    compact(_loaded(inputs.spark, warehouse.mart, MART), file_bytes)
 
 
 def run_week(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
     """Refresh the products, load the week and fill the mart."""
-    weekly.run_weekly_warehouse(inputs.products(), inputs.delivered_lines(), run_date, warehouse)
+    weekly.run_weekly_warehouse(inputs.source_table("product"), inputs.delivered_lines(), run_date, warehouse)
+
+
+def run_requests(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Do all requested fact loads and mart runs; fail at the end if the week of any run is not loaded."""
+    products = _products(inputs.spark, warehouse)
+    runs = weekly.run_requested_loads(inputs.requests(), inputs.delivered_lines(), products, warehouse)
+    if failed := runs.where(F.col("outcome") == weekly.NOT_LOADED).count():
+        raise mart.NotLoaded(f"{failed} mart runs have to be requested again once their weeks are loaded")
 
 
 def load_report(inputs: Inputs, warehouse: Warehouse, *, run_date: date) -> None:
@@ -140,15 +187,21 @@ def follow_stores(inputs: Inputs, warehouse: Warehouse) -> None:
     ingest_store_dumps(lines, warehouse.table("store_snapshots"), warehouse.progress("store_dumps"))
 
 
+def follow_facts(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Match newly arrived fact rows to the products and append them to the mart."""
+    products = _products(inputs.spark, warehouse)
+    maintain_mart(inputs.arriving_facts(), products, warehouse.mart, warehouse.progress("mart"))
+
+
 def follow_reports(inputs: Inputs, warehouse: Warehouse) -> None:
     """Append the reports that have not been seen before to the published reports."""
     fetches = inputs.fetches(streaming=True)
     append_new_reports(fetches, warehouse.table("published_reports"), warehouse.progress("new_reports"))
 
 
-def append_csv(inputs: Inputs, warehouse: Warehouse, *, folder: str, table: str) -> None:
+def append_csv(inputs: Inputs, warehouse: Warehouse, *, folder: str, table: str, line_breaks: bool = False) -> None:
     """Append a CSV folder with a header to a table, detecting its columns and types."""
-    detected.append_csv(inputs.spark, folder, warehouse.table(table))
+    detected.append_csv(inputs.spark, folder, warehouse.table(table), line_breaks)
 
 
 def migrate(inputs: Inputs, warehouse: Warehouse, *, source: str, table: str) -> None:
@@ -157,23 +210,42 @@ def migrate(inputs: Inputs, warehouse: Warehouse, *, source: str, table: str) ->
 
 
 JOBS = (
+    preview,
     refresh_products,
     refresh_stores,
     load_week,
     backfill_weeks,
     merge_corrections,
+    repair_codes,
     append_mart,
     rebuild_mart,
+    compact_mart,
     run_week,
+    run_requests,
     load_report,
     backfill_reports,
     follow_products,
     follow_stores,
+    follow_facts,
     follow_reports,
     append_csv,
     migrate,
 )
 
 
-def _facts_and_products(spark: SparkSession, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return Table.ensure(spark, warehouse.facts, FACTS).read(), Table.ensure(spark, warehouse.products, PRODUCTS).read()
+def _facts_and_products(spark: SparkSession, warehouse: Warehouse) -> tuple[Table, DataFrame]:
+    return _loaded(spark, warehouse.facts, FACTS), _products(spark, warehouse)
+
+
+def _products(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The product dimension. Without products no fact would match, and a rebuild would empty the mart."""
+    products = _loaded(spark, warehouse.products, PRODUCTS).read()
+    if products.isEmpty():
+        raise mart.NotLoaded(f"{warehouse.products} holds no products")
+    return products
+
+
+def _loaded(spark: SparkSession, name: str, layout: Layout) -> Table:
+    if table := Table.find(spark, name, layout):
+        return table
+    raise mart.NotLoaded(f"{name} was never loaded")

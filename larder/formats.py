@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -17,6 +18,9 @@ CSV_DIALECT = {
 
 JSON_DIALECT = _TIMESTAMPS
 
+# Without this option, Spark's parsers would take a column named _corrupt_record for their own.
+ANY_NAMES = {"columnNameOfCorruptRecord": uuid.uuid4().hex}
+
 # The column that names the dated sub-folders of a zone.
 DAY = "day"
 

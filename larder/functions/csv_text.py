@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNNAMED = "Unnamed: "
+
 # Possessive quantifiers keep the matcher's stack flat, however long a cell is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 
-def split_record(line: Column) -> Column:
-    """The cells of a line, unquoted and untrimmed.
+def split_record(line: Column, empty_as_null: bool = False) -> Column:
+    """The cells of a line, unquoted and untrimmed. With ``empty_as_null``, only a quoted cell can be empty text.
 
     A cell may stand in double quotes, with inner quotes doubled; an unclosed quote ends with the line. Most
     lines hold no quote and take a plain split.
     """
-    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw_cells, _unquote)).otherwise(F.split(line, ","))
+    raw_cells, plain = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1), F.split(line, ",")
+    if empty_as_null:
+        cells = F.when(line.contains('"'), raw_cells).otherwise(plain)
+        return F.transform(cells, lambda cell: F.when(cell != "", _unquote(cell)))
+    return F.when(line.contains('"'), F.transform(raw_cells, _unquote)).otherwise(plain)
 
 
 def join_record(cells: Column) -> Column:
@@ -26,6 +31,15 @@ def join_record(cells: Column) -> Column:
     return F.array_join(F.transform(cells, _quote), ",", null_replacement="")
 
 
+def unnamed(position: Column) -> Column:
+    """The name of a column that its header does not name, from its position counted from 0."""
+    return F.concat(F.lit(UNNAMED), position.cast("string"))
+
+
+def needs_quotes(cell: Column) -> Column:
+    return (cell == "") | cell.rlike(r'[,"\n\r]')
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, _QUOTED_CELL, 2)
@@ -34,4 +48,4 @@ def _unquote(cell: Column) -> Column:
 
 def _quote(cell: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when((cell == "") | cell.rlike(r'[,"\n\r]'), quoted).otherwise(cell)
+    return F.when(needs_quotes(cell), quoted).otherwise(cell)

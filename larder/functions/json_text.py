@@ -6,6 +6,7 @@ everything else in JSON notation, and JSON null as null.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -14,7 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 from larder.schemas import text_schema
 
-_FENCE = "~larder~"
+# Drawn anew in each process, so that no body can bring its own fence.
+_FENCE = secrets.token_hex(8)
 _ERROR = "parse_error"
 _STRICT = {
     "allowSingleQuotes": "false",

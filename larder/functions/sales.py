@@ -31,6 +31,11 @@ def has_listing() -> Column:
     return F.col("store_num").isNotNull() & F.col("upc").isNotNull()
 
 
+def bare_code() -> Column:
+    """The product code without outer spaces and then without leading zeros."""
+    return F.regexp_replace(F.trim("upc"), r"\A0+", "")
+
+
 def is_sale() -> Column:
     """Whether goods went out and money came in, as opposed to a return or an empty week."""
     return (F.col("units") > 0) & (F.col("spend") > 0)

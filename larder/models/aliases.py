@@ -7,6 +7,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.sales import bare_code
 from larder.operators.components import connected_components
 from larder.operators.groups import with_group_value
 from larder.operators.joins import join_lookup
@@ -36,12 +37,11 @@ def link_aliases(products: DataFrame) -> DataFrame:
 
 def _links(products: DataFrame) -> DataFrame:
     """An edge from each code to the smallest code with the same signature: one per code, not per pair."""
-    bare_code = F.regexp_replace(F.trim("upc"), r"\A0+", "")
     lower, upper = string.ascii_lowercase, string.ascii_uppercase
     texts = [F.translate(F.trim(name), lower, upper) for name in IDENTIFYING_TEXTS]
     signatures = (
         products.dropna(subset=["upc"])
-        .select("upc", F.explode(F.array(F.array(bare_code), F.array(*texts))).alias("signature"))
+        .select("upc", F.explode(F.array(F.array(bare_code()), F.array(*texts))).alias("signature"))
         .where(F.forall("signature", lambda part: part != ""))
         .distinct()
     )

@@ -61,7 +61,7 @@ def _evidence(labelled_terms: DataFrame, priors: DataFrame) -> DataFrame:
     """
     counts = join_lookup(labelled_terms.groupBy("term", "category").count(), priors, "category")
     evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
-    return checkpoint(counts.select("term", "category", "prior", evidence.alias("evidence")))
+    return counts.select("term", "category", "prior", evidence.alias("evidence"))
 
 
 def _most_likely(terms: DataFrame, evidence: DataFrame) -> DataFrame:

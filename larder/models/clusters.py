@@ -1,23 +1,25 @@
-"""Groups of stores whose spend splits over the categories in a similar way."""
+"""Groups of stores whose spend splits over the categories in a similar way.
+
+Profiles are sparse vectors over the categories that sell, which are numbered in Spark. Only the few centres that
+k-means itself keeps are dense.
+"""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.analytics.hierarchy import product_groups
 from larder.functions.sales import has_listing, ratio
-from larder.operators.bounded import distinct_values
 from larder.operators.joins import join_lookup
+from larder.operators.ordering import with_rank
 from larder.storage import checkpoint
 
-MAX_CATEGORIES = 10_000
-
 _SHARES_PER_TASK = 2_000_000
 _ATTEMPTS = 20
 
@@ -28,48 +30,66 @@ def cluster_stores(facts: DataFrame, products: DataFrame, clusters: int = 4) ->
     A profile is the vector of a store's spend shares per category. The same rows always give the same
     clusters, however they are ordered or partitioned.
     """
-    stores = checkpoint(_profiles(facts, products))
-    assigned = _assign(stores.withColumn("features", array_to_vector("profile")), clusters)
-    centres = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    # There is one centre per cluster, each of at most MAX_CATEGORIES numbers.
-    return assigned.join(F.broadcast(centres), "cluster").select(
-        "store_num", "spend", "cluster", distance.alias("distance")
+    stores = checkpoint(_assign(checkpoint(_profiles(facts, products)), clusters).drop("features"))
+    shares = stores.select("store_num", "spend", "cluster", F.inline("profile"))
+    sums = shares.groupBy("cluster", "category").agg(F.sum("share").alias("sum"))
+    means = sums.join(stores.groupBy("cluster").count(), "cluster").withColumn("mean", F.col("sum") / F.col("count"))
+
+    # In the categories that a store does not sell, it differs from its cluster by the whole mean.
+    own = (
+        join_lookup(shares, means, ["cluster", "category"])
+        .groupBy("store_num", "spend", "cluster")
+        .agg(F.sum((F.col("share") - F.col("mean")) ** 2).alias("squares"), _extent().alias("sold"))
     )
+    whole, sold = F.col("whole"), F.col("sold")
+    unsold = F.when(sold["categories"] < whole["categories"], whole["squares"] - sold["squares"])
+    distance = F.sqrt(F.col("squares") + F.greatest(unsold, F.lit(0.0)))
+    compared = join_lookup(own, means.groupBy("cluster").agg(_extent().alias("whole")), "cluster")
+    return compared.select("store_num", "spend", "cluster", distance.alias("distance"))
+
+
+def _extent() -> Column:
+    return F.struct(F.count("*").alias("categories"), F.sum(F.col("mean") ** 2).alias("squares"))
 
 
 def _profiles(facts: DataFrame, products: DataFrame) -> DataFrame:
-    groups = checkpoint(product_groups(products, "category"))
-    categories = F.lit(distinct_values(groups, "category", MAX_CATEGORIES)).cast("array<string>")
-    stores = (
-        join_lookup(facts.where(has_listing() & (F.col("spend") > 0)), groups, "upc")
-        .groupBy("store_num", "category")
-        .agg(F.sum("spend").alias("spend"))
-        .groupBy("store_num")
-        .agg(
-            F.sum("spend").alias("spend"),
-            F.map_from_entries(F.collect_list(F.struct("category", "spend"))).alias("by_category"),
-        )
-    )
+    """Each store's ``spend`` and its ``profile``: the ``share`` of each ``category`` that it sells, by number."""
+    sales = facts.where(has_listing() & (F.col("spend") > 0))
+    placed = join_lookup(sales, product_groups(products, "category"), "upc")
+    parts = checkpoint(placed.groupBy("store_num", "category").agg(F.sum("spend").alias("spend")))
+    numbers = with_rank(parts.select("category").distinct(), [], ["category"], "number")
 
     # Whole cents are exact as doubles, so stores with equal shares get bit-for-bit equal profiles.
-    def share(category: Column) -> Column:
-        return F.coalesce(ratio(F.col("by_category")[category] * 100, F.col("spend") * 100), F.lit(0.0))
+    def share(part: Column) -> Column:
+        fraction = ratio(part.spend * 100, F.col("spend") * 100)
+        return F.struct((part.number - 1).alias("category"), fraction.alias("share"))
 
-    return stores.select("store_num", "spend", F.transform(categories, share).alias("profile"))
+    return (
+        join_lookup(parts, numbers, "category")
+        .groupBy("store_num")
+        .agg(F.sum("spend").alias("spend"), F.sort_array(F.collect_list(F.struct("number", "spend"))).alias("parts"))
+        .select("store_num", "spend", F.transform("parts", share).alias("profile"))
+    )
 
 
 def _assign(stores: DataFrame, clusters: int) -> DataFrame:
     points = stores.groupBy("profile").agg(F.count("*").alias("weight"))
-    different, shares = points.agg(F.count("*"), F.sum(F.size("profile"))).first()
+    last_category = F.max(F.array_max("profile.category"))
+    different, shares, last = points.agg(F.count("*"), F.sum(F.size("profile")), last_category).first()
     if min(different, clusters) < 2:
         return stores.withColumn("cluster", F.lit(0))
     # The random start of k-means depends on the layout of the points, so that is derived from their values.
-    tasks = math.ceil(shares / _SHARES_PER_TASK)
-    laid_out = points.repartition(tasks, "profile").sortWithinPartitions("profile")
-    training = checkpoint(laid_out.withColumn("features", array_to_vector("profile")))
-    return _fit(training, min(different, clusters)).transform(stores)
+    laid_out = points.repartition(math.ceil(shares / _SHARES_PER_TASK), "profile").sortWithinPartitions("profile")
+    features = _sparse_vector(last + 1, F.col("profile.category"), F.col("profile.share"))
+    model = _fit(checkpoint(laid_out.withColumn("features", features)), min(different, clusters))
+    return model.transform(stores.withColumn("features", features))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but it can read one from JSON without Python."""
+    stored = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in stored.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:

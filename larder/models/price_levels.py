@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,13 @@ def store_price_levels(facts: DataFrame, iterations: int = 10) -> DataFrame:
     )
 
     # The first iteration shows how large the two lookups are; they keep that size in all later ones.
-    prices = checkpoint(_chain_prices(listings.withColumn("level", F.lit(1.0))))
-    with_prices = choose_join(listings, prices, "upc")
-    levels = checkpoint(_levels(with_prices(listings, prices)))
-    with_levels = choose_join(listings, levels, "store_num")
+    with_prices = choose_join(listings, _chain_prices(listings.withColumn("level", F.lit(1.0))), "upc")
+    with_levels = choose_join(listings, _levels(with_prices(listings)), "store_num")
     for _ in range(iterations - 1):
-        levels = checkpoint(_levels(with_prices(listings, _chain_prices(with_levels(listings, levels)))))
+        with_prices = replace(with_prices, lookup=_chain_prices(with_levels(listings)))
+        with_levels = replace(with_levels, lookup=checkpoint(_levels(with_prices(listings))))
 
+    levels = with_levels.lookup
     mean_level = levels.agg(F.avg("level")).first()[0]
     return levels.select("store_num", "products", (F.col("level") / F.lit(mean_level)).alias("price_level"))
 

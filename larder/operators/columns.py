@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from larder.formats import ANY_NAMES
 from larder.functions.casts import lenient_cast
+from larder.schemas import text_schema
 
 
 def quoted(name: str) -> str:
@@ -22,6 +25,22 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """An array or a map as a single literal, which is built much faster than one literal per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def spread(cells: Column, columns: Mapping[str, StructField]) -> Column:
+    """Turn a map of texts into the given column for each key, with one expression however many they are."""
+    texts = F.from_json(F.to_json(cells), text_schema(columns), ANY_NAMES)
+    return F.inline(F.array(texts.try_cast(StructType(list(columns.values())))))
+
+
+def gathered(columns: Column) -> Column:
+    """A struct of texts as a map from their names; the reverse of ``spread``."""
+    return F.from_json(F.to_json(columns, {"ignoreNullFields": "false"}), "map<string, string>")
+
+
 def conform(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Read the named text columns as their declared types: bad numbers become null and long text is cut."""
     return rows.withColumns({name: lenient_cast(F.col(name), kind) for name, kind in types.items()})
@@ -33,19 +52,29 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, once for each
     mention. It cannot push a filter below the generator that yields the column.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(quoted(name))))
 
 
 def map_column(
-    rows: DataFrame, position: int, function: Callable[[Any], Any], result_type: DataType | str
+    rows: DataFrame,
+    position: int,
+    function: Callable[[Any], Any],
+    result_type: DataType | str,
+    takes: Literal["column", "series", "value"] = "value",
 ) -> DataFrame:
-    """Replace the column at ``position``, counted from 0, with ``function`` of each of its values.
+    """Replace the column at ``position``, counted from 0, with ``function`` of it. It keeps its name and place.
 
-    The column keeps its name and place. Null reaches the function as ``None``. Only this column travels to
-    Python, in Arrow batches; the executors must be able to import what the function uses.
+    ``takes`` says what the function is given, fastest first: the Spark ``column``, so that no Python runs on the
+    executors; a pandas ``series`` per batch; or each ``value``, with ``None`` for null. In the last two cases only
+    this column travels to Python, and the executors must be able to import what the function uses.
     """
-    names = rows.columns
-    by_position = rows.toDF(*(f"column_{index}" for index in range(len(names))))
+    forms = {
+        "column": lambda column: function(column).cast(result_type),
+        "series": lambda column: F.pandas_udf(lambda series: function(series), result_type)(column),
+        "value": lambda column: F.udf(lambda value: function(value), result_type, useArrow=True)(column),
+    }
+    if takes not in forms:
+        raise ValueError(f"A function takes one of {list(forms)}, not {takes!r}")
+    by_position = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
     target = by_position.columns[position]
-    mapped = F.udf(lambda value: function(value), result_type, useArrow=True)
-    return by_position.withColumn(target, mapped(target)).toDF(*names)
+    return by_position.withColumn(target, forms[takes](F.col(target))).toDF(*rows.columns)

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import join_lookup
 from larder.session import shuffle_partitions
-from larder.storage import checkpoint
 
 _SHARDS = 1024
 _SHARD = "_shard"
@@ -54,26 +51,3 @@ def repeat_rows(rows: DataFrame, copies: str, index: str) -> DataFrame:
     spread = batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
     batch = F.sequence(index, F.least(F.col(index) + _COPIES_PER_BATCH - 1, last))
     return spread.withColumn(index, F.explode(batch))
-
-
-@dataclass(frozen=True)
-class RepeatedKeys:
-    """The keys that occur more than once in a table, found by shuffling only an 8-byte hash of each row's key.
-
-    Most keys are unique, and their rows can then bypass a grouping of whole rows. Keys whose hashes collide
-    count as repeated too, so the marked rows still have to be compared exactly.
-    """
-
-    keys: Sequence[str]
-    hashes: DataFrame
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> RepeatedKeys:
-        counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
-        return cls(keys, checkpoint(counts.where(F.col("count") > 1).select("_hash")))
-
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the flag ``name``, which is false only for rows whose key was unique."""
-        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
-        marked = join_lookup(hashed, self.hashes.withColumn(name, F.lit(True)), "_hash", "left")
-        return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))

@@ -1,8 +1,8 @@
 """Joins of a large table to a smaller lookup that stay balanced when one key holds much of the table.
 
-A lookup is broadcast only after its size has been measured. A larger one is joined through a shuffle in which
-the frequent keys are spread over many tasks. Adaptive execution cannot be relied on for that: it splits
-a skewed join only if both sides come straight from a shuffle, and most lookups come from an aggregation.
+The lookup is computed once and measured on the way. Within the limit it is broadcast. Beyond it both sides are
+shuffled, and the rows of a frequent key are shared between many tasks: by adaptive execution, which sees them in the
+shuffle at no cost, or in a session without it by salts, for which the keys have to be read once more.
 """
 
 from __future__ import annotations
@@ -10,19 +10,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType
+from pyspark.sql.types import DateType, IntegralType, NumericType
 
+from larder.operators.columns import quoted
+from larder.operators.frequent import frequent_values
 from larder.session import shuffle_partitions
+from larder.storage import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.larder.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-_BYTES_PER_VALUE = 16
+_BYTES_PER_VALUE = 24
 _SALTS_PER_TASK = 4
 _MAX_SALTS = 2000
+_COUNTERS_PER_SALT = 12
 _SALT = "_salt"
 
 
@@ -30,10 +35,27 @@ _SALT = "_salt"
 class BroadcastJoin:
     """Send the whole lookup to every executor; the large side is not shuffled at all."""
 
+    lookup: DataFrame
     keys: list[str]
 
-    def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        return rows.join(F.broadcast(lookup), self.keys, how)
+    def __call__(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        return rows.join(F.broadcast(self.lookup), self.keys, how)
+
+
+@dataclass(frozen=True)
+class AdaptiveJoin:
+    """Shuffle both sides, and have adaptive execution split the partitions that turn out large.
+
+    It does so only if both sides come straight from a shuffle and no later step relies on their partitioning. An
+    extra key that exists only during the join sees to both.
+    """
+
+    lookup: DataFrame
+    keys: list[str]
+
+    def __call__(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        left, right = (side.withColumn(_SALT, _key_hash(rows, self.keys) > 0) for side in (rows, self.lookup))
+        return left.join(right.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -44,14 +66,15 @@ class SaltedJoin:
     cheap to read. Nothing is random, so a retried task deals its rows the same way.
     """
 
+    lookup: DataFrame
     keys: list[str]
     salts: int
     hot_hashes: list[int]
 
-    def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def __call__(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         salts = F.when(_key_hash(rows, self.keys).isin(self.hot_hashes), self.salts).otherwise(1)
         salt = F.pmod(F.hash(F.spark_partition_id(), *self._salt_columns(rows)), salts)
-        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        copied = self.lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return rows.withColumn(_SALT, salt).join(copied.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
     def _salt_columns(self, rows: DataFrame) -> list[str]:
@@ -59,35 +82,33 @@ class SaltedJoin:
         return [name for name in narrow if name not in self.keys][:2]
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, keys, how)``. Filter ``rows`` first: a salted join lets no later filter through."""
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"A lookup join is one of {_JOIN_TYPES}, not {how!r}")
-    return choose_join(rows, lookup, keys)(rows, lookup, how)
-
-
-def choose_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str]) -> BroadcastJoin | SaltedJoin:
-    """Measure the two sides once.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", reduced: bool = False
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)``. Filter both sides first, since later filters may not reach them.
 
-    The result also suits other lookups of this size, and rows derived from these that would be costly to measure.
+    ``reduced`` says that ``rows`` are already aggregated so far that no key is frequent.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(lookup):
-        return BroadcastJoin(keys)
-    # Several salts per task even out the chance of where each one lands. At most as many keys count as hot.
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"A lookup join is one of {_JOIN_TYPES}, not {how!r}")
+    return choose_join(rows, lookup, keys, reduced)(rows, how)
+
+
+def choose_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], reduced: bool = False
+) -> BroadcastJoin | AdaptiveJoin | SaltedJoin:
+    """Compute the lookup and pick the way to join it. That also suits tables derived from ``rows``."""
+    keys, settings = [keys] if isinstance(keys, str) else list(keys), rows.sparkSession.conf
+    lookup, size = _measured(lookup)
+    may_broadcast = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        return BroadcastJoin(lookup, keys)
+    if reduced or all(settings.get(name).lower() == "true" for name in _ADAPTIVE_SETTINGS):
+        return AdaptiveJoin(lookup, keys)
+    # Several salts per task even out the chance of where each one lands. About as many keys can count as hot.
     salts = min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    hashes = rows.select(_key_hash(rows, keys).alias("key_hash"))
-    return SaltedJoin(keys, salts, hashes.freqItems(["key_hash"], support=1 / salts).first()[0])
-
-
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the uncompressed lookup is within the broadcast limit, and the session allows broadcasts."""
-    settings = lookup.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(lookup.columns)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    hot = frequent_values(rows, _key_hash(rows, keys), 1 / salts, _COUNTERS_PER_SALT * salts)
+    return SaltedJoin(lookup, keys, salts, [row.value for row in hot.collect()])
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -97,6 +118,15 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of the lookup, and its uncompressed size."""
+    varying = (field.name for field in lookup.schema if not isinstance(field.dataType, NumericType | DateType))
+    lengths = (F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0)) for name in varying)
+    row_bytes, seen = sum(lengths, F.lit(_BYTES_PER_VALUE * len(lookup.columns)).cast("bigint")), Observation()
+    computed = checkpoint(lookup.observe(seen, F.sum(row_bytes).alias("bytes")))
+    return computed, seen.get["bytes"] or 0
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys as ``rows`` types them; equal numbers of different widths would hash differently."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

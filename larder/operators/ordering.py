@@ -49,6 +49,13 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column | st
     return with_running_totals(rows, group, order, {name: F.lit(1)}).drop(f"{name}_total")
 
 
+def timeline(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct dates or times of a column, each with its ``step`` from 1 and the ``following`` one."""
+    steps = with_rank(rows.select(column).dropna().distinct(), [], [column], "step")
+    later = steps.select((F.col("step") - 1).alias("step"), F.col(column).alias("following"))
+    return steps.join(later, "step", "left")
+
+
 def holds_middle(count: Column, through: Column, overall: Column) -> Column:
     """Whether a value that occurs ``count`` times, up to rank ``through`` of ``overall``, is a middle one."""
     return (2 * through >= overall) & (2 * (through - count) <= overall)
@@ -72,7 +79,7 @@ def exact_medians(
 def with_group_median(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Add to each row the exact median of ``value`` in its group; null is a group too."""
     rows = checkpoint(rows)
-    medians = checkpoint(exact_medians(rows, [group], value, name))
+    medians = exact_medians(rows, [group], value, name)
     # Arrays compare equal even where they hold null.
     key = F.array(group).alias(_GROUP)
     return join_lookup(rows.select("*", key), medians.select(key, name), _GROUP, "left").drop(_GROUP)

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import math
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.sizes import DECIMAL_NUMBER, LITRES_PER_UNIT, MAX_LITRES, MIN_LITRES
+from larder.functions.sizes import MAX_LITRES, MIN_LITRES, split_size, to_litres
 from larder.operators import expectations
 from larder.operators.columns import conform, map_column
 from larder.schemas import STORES
@@ -16,17 +13,9 @@ from larder.sources.snapshot import Snapshot
 
 
 def map_column_with_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with their sixth column replaced by a plain Python function's result: lenient litres."""
-
-    # A nested function is shipped with its code, so the executors need not have this package installed.
-    def litres(size: str | None) -> float | None:
-        amount, _, unit = (size or "").partition(" ")
-        if unit not in LITRES_PER_UNIT or not re.fullmatch(DECIMAL_NUMBER, amount):
-            return None
-        multiplier, divisor = LITRES_PER_UNIT[unit]
-        return float(amount) * multiplier / divisor if math.isfinite(float(amount)) else None
-
-    return map_column(Snapshot(spark, data_dir).products, 5, litres, "double")
+    """The products with their sixth column replaced by a caller's function of it: lenient litres."""
+    products = Snapshot(spark, data_dir).products
+    return map_column(products, 5, lambda size: to_litres(*split_size(size)), "double", takes="column")
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.groups import RepeatedKeys, repeat_rows
-from larder.operators.joins import join_lookup
+from larder.operators.groups import repeat_rows
 from larder.operators.ordering import with_rank
-from larder.storage import checkpoint
+from larder.storage import Scratch, checkpoint
 
 
 def sample_per_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, margin: float = 8) -> DataFrame:
@@ -24,12 +23,12 @@ def sample_per_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, ma
     wanted = F.expr(f"(count + {one_in - 1}) div {one_in}")
     cutoff = (wanted + margin * (F.sqrt(wanted) + margin)) / F.col("count")
     sizes = rows.dropna(subset=[group]).groupBy(group).count()
-    quotas = checkpoint(sizes.select(group, wanted.alias("_wanted"), cutoff.alias("_cutoff")))
-    contenders = checkpoint(_contenders(rows, quotas, group, seed))
-
-    filled = contenders.groupBy(group, "_wanted").count().where(F.col("count") >= F.col("_wanted"))
-    if not quotas.join(filled, group, "left_anti").isEmpty():
-        return sample_per_group(rows, group, one_in, seed, 2 * margin + 1)
+    with Scratch(rows.sparkSession) as scratch:
+        quotas = scratch.keep(sizes.select(group, wanted.alias("_wanted"), cutoff.alias("_cutoff")))
+        contenders = checkpoint(_contenders(rows, quotas, group, seed))
+        filled = contenders.groupBy(group, "_wanted").count().where(F.col("count") >= F.col("_wanted"))
+        if not quotas.join(filled, group, "left_anti").isEmpty():
+            return sample_per_group(rows, group, one_in, seed, 2 * margin + 1)
     tie_breakers = [name for name in rows.columns if name != group]
     ranked = with_rank(contenders, [group], ["_ticket", *tie_breakers, "_copy"], "_place")
     return ranked.where(F.col("_place") <= F.col("_wanted")).select(*rows.columns)
@@ -38,14 +37,14 @@ def sample_per_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, ma
 def _contenders(rows: DataFrame, quotas: DataFrame, group: str, seed: int) -> DataFrame:
     """The copies of rows whose ``_ticket`` is below the cut-off of their group."""
     # The hash skips nulls, so their positions are hashed as well.
-    hashed = rows.withColumn("_values", F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns)))
-    marked = join_lookup(RepeatedKeys.find(hashed, ["_values"]).mark(hashed, "_repeated"), quotas, group)
-
-    # A row without copies can be ruled out where it is read; the others first need a ticket per copy.
-    has_chance = F.col("_repeated") | (_ticket(F.lit(0)) <= F.col("_cutoff"))
-    distinct = marked.where(has_chance).groupBy(*marked.columns).agg(F.count("*").alias("_copies"))
-    copies = repeat_rows(distinct, "_copies", "_copy").withColumn("_ticket", _ticket(F.col("_copy")))
-    return copies.where(F.col("_ticket") <= F.col("_cutoff"))
+    values = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_values", values)
+
+    # The highest cut-off of all needs no join. A row with copies can be ruled out only once each has its ticket.
+    highest = F.lit(quotas.agg(F.max("_cutoff")).first()[0])
+    hopeful = distinct.where((F.col("_copies") > 1) | (_ticket(F.lit(0)) <= highest))
+    copies = repeat_rows(hopeful, "_copies", "_copy").withColumn("_ticket", _ticket(F.col("_copy")))
+    return copies.where(F.col("_ticket") <= highest).join(quotas, group).where(F.col("_ticket") <= F.col("_cutoff"))
 
 
 def _ticket(copy: Column) -> Column:

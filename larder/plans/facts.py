@@ -6,33 +6,28 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.formats import DAY
-from larder.functions.dates import falls_on, week_of_run, weekly_run_dates
+from larder.functions.dates import week_of_run, weekly_run_dates
 from larder.functions.sales import has_listing
-from larder.operators.bounded import distinct_values
 from larder.operators.columns import conform
-from larder.operators.groups import RepeatedKeys, latest_per_key
-from larder.operators.joins import join_lookup
+from larder.operators.groups import latest_per_key
+from larder.plans.landing import TRANSACTION_FOLDER, land_records
 from larder.schemas import FACT_KEY, FACTS, WEEK
 from larder.sinks.files import set_aside, write_dated_csv
-from larder.sinks.partitioning import balanced_by_date
+from larder.sinks.partitioning import balanced
 from larder.sinks.tables import Table
-from larder.sources.deliveries import CELL_COLUMNS, dated_records, file_headers, records_of_weeks, skipped_files
+from larder.sources.deliveries import CELL_COLUMNS, dated_records, lines_for_weeks, records_of_weeks, skipped_files
 from larder.sources.files import read_dated_csv
-from larder.storage import materialize
+from larder.storage import Scratch, materialize
 from larder.warehouse import Zones
 
 log = logging.getLogger(__name__)
 
-TRANSACTION_FOLDER = "transactions"
 SKIPPED_FILES_FOLDER = "skipped_files"
 
-# A landed record keeps every cell as delivered, and says where it came from.
-LANDED_COLUMNS = (*CELL_COLUMNS, "other_cells", "file_id", "line_no")
-
 DELIVERY_ORDER = ("arrived_at", "file_id", "line_no")
 
 
@@ -41,7 +36,7 @@ def load_transaction_week(lines: DataFrame, run_date: date, zones: Zones, table:
 
     Records count whenever their file arrived, repeats included. A week without records ends up empty.
     """
-    return _load_weeks(lines, [week_of_run(run_date)], zones, table)
+    return load_weeks(lines, [week_of_run(run_date)], zones, table)
 
 
 def backfill_transaction_weeks(lines: DataFrame, first_run: date, last_run: date, zones: Zones, table: str) -> Table:
@@ -49,7 +44,30 @@ def backfill_transaction_weeks(lines: DataFrame, first_run: date, last_run: date
     weeks = [week_of_run(run_date) for run_date in weekly_run_dates(first_run, last_run)]
     if not weeks:
         raise ValueError(f"There is no Thursday from {first_run} through {last_run}")
-    return _load_weeks(lines, weeks, zones, table)
+    return load_weeks(lines, weeks, zones, table)
+
+
+def load_weeks(lines: DataFrame, weeks: Sequence[date], zones: Zones, table: str) -> Table:
+    """Land, clean and load ``weeks``. Every step replaces its output, so a stopped run is simply repeated.
+
+    The deliveries are read once. All steps work on the few lines that concern these weeks.
+    """
+    spark = lines.sparkSession
+    facts = Table.ensure(spark, table, FACTS)
+    if not weeks:
+        return facts
+    cleaned, report = f"{zones.cleaned}/{TRANSACTION_FOLDER}", f"{zones.quarantine}/{SKIPPED_FILES_FOLDER}"
+    with Scratch(spark) as scratch:
+        lines = scratch.keep(lines_for_weeks(lines, weeks))
+        if skipped := set_aside(skipped_files(lines), report, ["file_id", "missing_columns"]):
+            log.warning("Skipped %d files that lack a required column; see %s", skipped, report)
+        records = scratch.keep(balanced(records_of_weeks(lines, weeks), WEEK))
+        land_records(records, zones, weeks)
+        write_dated_csv(records.select(*CELL_COLUMNS, F.col(WEEK).alias(DAY)), cleaned, weeks)
+
+    ready = read_dated_csv(spark, cleaned, weeks, CELL_COLUMNS).withColumnRenamed(DAY, WEEK)
+    facts.replace_partitions(conform(ready, FACTS.data_types), weeks, rebalance=False)
+    return facts
 
 
 def upsert_transaction_corrections(lines: DataFrame, table: str) -> Table:
@@ -77,43 +95,16 @@ def deduplicate_facts(facts: DataFrame, table: str) -> DataFrame:
     Returns the distinct rows with their former number of ``copies``. Rows that share a key but differ
     elsewhere all stay and are marked ``conflicting``, because only a new delivery can tell which is right.
     """
-    target = Table.ensure(facts.sparkSession, table, FACTS)
-    weeks, repeated = distinct_values(facts, WEEK), RepeatedKeys.find(facts, FACT_KEY)
-    marked, is_repeated = repeated.mark(facts, "is_repeated"), F.col("is_repeated")
-    counted = marked.where(is_repeated).groupBy(*FACTS.names).agg(F.count("*").alias("copies"))
-    versions = materialize(counted, "repeated-facts")
-    target.rewrite(marked.where(~is_repeated).select(*FACTS.names).union(versions.drop("copies")))
-
-    # The files behind ``facts`` may be gone by now, so the rows without repeats are read from the table.
-    unique = repeated.mark(target.read().where(falls_on(WEEK, weeks)), "is_repeated").where(~is_repeated)
-    return _with_conflicts(versions).union(unique.select(*FACTS.names, F.lit(1), F.lit(False)))
-
-
-def _with_conflicts(versions: DataFrame) -> DataFrame:
-    conflicts = versions.where(has_listing()).groupBy(*FACT_KEY).count().where(F.col("count") > 1)
-    return join_lookup(versions, conflicts, FACT_KEY, "left").select(
-        *versions.columns, F.col("count").isNotNull().alias("conflicting")
+    # Copies are gone before a key's rows meet, and rows without a listing, which cannot conflict, need not meet.
+    key = [*FACT_KEY, "spread"]
+    versions = (
+        facts.groupBy(*FACTS.names)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("spread", F.when(~has_listing(), F.xxhash64(*FACTS.names)))
+        .repartitionByRange(*key)
+        .withColumn("conflicting", has_listing() & (F.count("*").over(Window.partitionBy(*key)) > 1))
     )
-
-
-def _load_weeks(lines: DataFrame, weeks: Sequence[date], zones: Zones, table: str) -> Table:
-    """Land, clean and load ``weeks``. Every step replaces its output, so a stopped run is simply repeated."""
-    spark = lines.sparkSession
-    landing, cleaned = f"{zones.landing}/{TRANSACTION_FOLDER}", f"{zones.cleaned}/{TRANSACTION_FOLDER}"
-
-    headers = file_headers(lines)
-    report = f"{zones.quarantine}/{SKIPPED_FILES_FOLDER}"
-    if skipped := set_aside(skipped_files(lines, headers), report):
-        log.warning("Skipped %d files that lack a required column; see %s", skipped, report)
-
-    records = records_of_weeks(lines, headers, weeks).select(*LANDED_COLUMNS, WEEK)
-    by_week = balanced_by_date(records.toDF(*map(str.upper, LANDED_COLUMNS), DAY), DAY, weeks)
-    write_dated_csv(by_week, landing, weeks, header=True)
-
-    landed = read_dated_csv(spark, landing, weeks, LANDED_COLUMNS, header=True)
-    write_dated_csv(landed.select(*CELL_COLUMNS, DAY), cleaned, weeks)
-
-    ready = read_dated_csv(spark, cleaned, weeks, CELL_COLUMNS).withColumnRenamed(DAY, WEEK)
-    facts = Table.ensure(spark, table, FACTS)
-    facts.replace_partitions(conform(ready, FACTS.data_types), weeks, rebalance=False)
-    return facts
+    # The files behind ``facts`` may be gone after the rewrite. The ranges have already gathered the weeks for it.
+    distinct = materialize(versions.drop("spread"), "distinct-facts")
+    Table.ensure(facts.sparkSession, table, FACTS).rewrite(distinct, rebalance=False)
+    return distinct

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from larder.functions.casts import if_matches
-from larder.operators.bounded import timeline
 from larder.operators.groups import latest_per_key
+from larder.operators.joins import join_lookup
+from larder.operators.ordering import timeline
 from larder.schemas import PRODUCTS, STORES, Layout
 from larder.sinks.tables import Table
 from larder.sources.dumps import decode_lines
@@ -106,6 +107,6 @@ def _in_dump_order(dump_lines: DataFrame, rows: DataFrame, key: str, attributes:
         is_adjacent = F.lead("step", distance).over(by_dump) == F.col("step") + distance
         return F.when(is_adjacent, F.lead("values", distance).over(by_dump))
 
-    return latest.join(timeline(dump_lines, "dumped_at"), "dumped_at").withColumns(
+    return join_lookup(latest, timeline(dump_lines, "dumped_at"), "dumped_at").withColumns(
         {"previous_values": values_at(-1), "next_values": values_at(1)}
     )

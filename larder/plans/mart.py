@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import falls_on, week_of_run
 from larder.functions.sales import mart_price
-from larder.operators.bounded import collect_bounded, distinct_values
 from larder.operators.joins import join_lookup
 from larder.schemas import MART, WEEK
 from larder.sinks.tables import Table
+from larder.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
 MART_JOB = "mart"
 
 
+class NotLoaded(RuntimeError):
+    """A mart job cannot start, because a table or a week that it reads was never loaded. It should be retried."""
+
+
 def product_transactions(facts: DataFrame, products: DataFrame) -> DataFrame:
     """One row per pair of a fact row and a product row with exactly the same code.
 
@@ -45,6 +49,19 @@ def append_product_transactions(facts: DataFrame, products: DataFrame, run_date:
     return mart
 
 
+def append_loaded_week(facts: Table, products: DataFrame, run_date: date, table: str) -> Table:
+    """Like ``append_product_transactions``, but raises ``NotLoaded`` unless the catalog lists the week.
+
+    A week that was loaded empty is listed, and appends nothing.
+    """
+    week = week_of_run(run_date)
+    if week not in facts.partitions():
+        raise NotLoaded(f"{facts.name} has no partition for the week ending {week}")
+    mart = Table.ensure(facts.spark, table, MART)
+    mart.append(product_transactions(facts.read().where(falls_on(WEEK, [week])), products), rebalance=False)
+    return mart
+
+
 def rebuild_mart_weeks(facts: DataFrame, products: DataFrame, weeks: list[date], table: str) -> Table:
     """Replace ``weeks`` of the mart, emptying those without a match. It can be repeated safely."""
     mart = Table.ensure(facts.sparkSession, table, MART)
@@ -55,7 +72,9 @@ def rebuild_mart_weeks(facts: DataFrame, products: DataFrame, weeks: list[date],
 
 def backfill_product_transactions(facts: DataFrame, products: DataFrame, table: str) -> Table:
     """Rebuild the mart for every week that has facts, as needed after products or facts were corrected."""
-    return rebuild_mart_weeks(facts, products, distinct_values(facts, WEEK), table)
+    mart = Table.ensure(facts.sparkSession, table, MART)
+    mart.replace_partitions(product_transactions(facts, products), dates=facts)
+    return mart
 
 
 def mart_readiness(requests: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -73,14 +92,19 @@ def mart_readiness(requests: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def replay_mart_requests(requests: DataFrame, facts: DataFrame, products: DataFrame, table: str) -> Table:
-    """Work off all requested mart runs in one pass. A week requested twice is appended twice."""
-    runs = collect_bounded(mart_readiness(requests, facts), "run dates")
-    if waiting := sorted(run.ds.isoformat() for run in runs if not run.is_ready):
-        log.warning("Skipped the mart runs of %s: their weeks are not loaded", ", ".join(waiting))
+def replay_mart_requests(
+    requests: DataFrame, facts: DataFrame, products: DataFrame, table: str, loaded: DataFrame | None = None
+) -> Table:
+    """Work off all requested mart runs in one pass. A week requested twice is appended twice.
+
+    Runs whose week is not among the ``loaded`` ones, by default those that have facts, are reported and skipped.
+    """
+    runs = checkpoint(mart_readiness(requests, facts if loaded is None else loaded))
+    for run in runs.where(~F.col("is_ready")).select(F.col("ds").cast("string")).toLocalIterator():
+        log.warning("Skipped the mart run of %s: its week is not loaded", run.ds)
 
-    ready = facts.where(falls_on(WEEK, [run[WEEK] for run in runs if run.is_ready]))
-    once_per_run = join_lookup(ready, _requested_runs(requests).select(WEEK), WEEK)
+    ready = runs.where("is_ready").select(WEEK, F.explode(F.sequence(F.lit(1), "requests")))
+    once_per_run = join_lookup(facts, ready.select(WEEK), WEEK)
     mart = Table.ensure(facts.sparkSession, table, MART)
     mart.append(product_transactions(once_per_run, products))
     return mart

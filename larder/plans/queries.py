@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import dimensions, facts, history, mart, reports, weekly
+from larder.plans import dimensions, facts, history, landing, mart, repairs, reports, weekly
 from larder.quality.sizes import SizeCheckFailed
 from larder.schemas import MART, PRODUCTS
 from larder.sinks.tables import Table
+from larder.sources.deliveries import dated_records
 from larder.sources.snapshot import Snapshot
 from larder.warehouse import Warehouse
 
@@ -76,6 +77,13 @@ def backfill_transaction_weeks(
     return table.read()
 
 
+def land_delivered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in each column of each week's landing copy, including the columns that the fact load drops."""
+    zones = Warehouse.sandbox(spark).zones
+    landing.land_records(dated_records(Snapshot(spark, data_dir).deliveries), zones)
+    return landing.landed_cells(spark, zones)
+
+
 def upsert_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fact table after all delivered records were merged into it."""
     data = Snapshot(spark, data_dir)
@@ -88,6 +96,13 @@ def deduplicate_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.deduplicate_facts(Snapshot(spark, data_dir).facts, Warehouse.sandbox(spark).facts)
 
 
+def repair_fact_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fact table after stripped and padded product codes were restored, with what became of each."""
+    data, warehouse = Snapshot(spark, data_dir), Warehouse.sandbox(spark)
+    table = facts.restore_facts(data.facts, warehouse.facts)
+    return repairs.repair_product_codes(table, data.products, warehouse.code_repairs)
+
+
 def join_fact_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the mart for all weeks, computed on the fly and stored nowhere."""
     data = Snapshot(spark, data_dir)
@@ -129,6 +144,12 @@ def run_weekly_warehouse(spark: SparkSession, data_dir: str, run_date: date = da
     return Table.ensure(spark, warehouse.mart, MART).read()
 
 
+def run_gated_weekly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each requested mart run after all requested fact loads."""
+    data = Snapshot(spark, data_dir)
+    return weekly.run_requested_loads(data.requests, data.deliveries, data.products, Warehouse.sandbox(spark))
+
+
 def load_daily_report(spark: SparkSession, data_dir: str, run_date: date = date(2021, 5, 4)) -> DataFrame:
     """The case figures in the report table after one daily load."""
     data, warehouse = Snapshot(spark, data_dir), Warehouse.sandbox(spark)

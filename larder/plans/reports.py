@@ -5,24 +5,23 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
-from larder.formats import DAY
+from larder.formats import DAY, dated_folder
 from larder.functions.casts import whole_number
-from larder.functions.dates import report_time
-from larder.operators.bounded import distinct_values
+from larder.operators.columns import constant, gathered, spread
 from larder.operators.groups import latest_per_key
-from larder.schemas import Layout
+from larder.schemas import Layout, text_schema
 from larder.sinks.detected import UNFIT_VALUES, fit_to_table
 from larder.sinks.files import set_aside, write_csv, write_dated_csv, write_json
-from larder.sinks.partitioning import balanced_by_date
+from larder.sinks.partitioning import balanced
 from larder.sinks.tables import Table
-from larder.sources.files import read_dated_csv, read_json
+from larder.sources.files import read_csv, read_json
 from larder.sources.reports import (
     AREA_KEY,
     COUNT_KEYS,
@@ -32,7 +31,7 @@ from larder.sources.reports import (
     final_reports,
     with_all_fields,
 )
-from larder.storage import materialize
+from larder.storage import Scratch
 from larder.warehouse import Zones
 
 log = logging.getLogger(__name__)
@@ -40,17 +39,15 @@ log = logging.getLogger(__name__)
 DOCUMENT_FOLDER = "report_documents"
 REPORT_FOLDER = "reports"
 
-# A feed with more distinct keys than this uses its keys as data and has no place in a table.
-MAX_KEYS = 10_000
-
-# The usual keys always have a column, and its type does not depend on what the first day happens to hold.
+# Types are detected from the cleaned values. These apply where there are none, and keep an area such as 12 text.
+FETCH_COLUMNS = {"fetch_id": LongType(), "fetched_at": TimestampNTZType()}
 USUAL_KEYS = {
     AREA_KEY: StringType(),
     **dict.fromkeys(COUNT_KEYS.values(), LongType()),
     "PositiveRate": DoubleType(),
     TIME_KEY: DateType(),
 }
-REPORTS = Layout({"fetch_id": LongType(), "fetched_at": TimestampNTZType(), **USUAL_KEYS}, (TIME_KEY,))
+REPORTS = Layout({**FETCH_COLUMNS, **USUAL_KEYS}, (TIME_KEY,))
 
 LATEST_REPORTS = Layout(
     {
@@ -64,7 +61,7 @@ LATEST_REPORTS = Layout(
     partition_by=("update_date",),
 )
 
-_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,99}")
+_SUFFIX = re.compile(r"_[0-9a-f]{12}\Z", re.IGNORECASE)
 
 
 def load_daily_report(documents: DataFrame, run_date: date, zones: Zones, table: str) -> Table:
@@ -72,24 +69,41 @@ def load_daily_report(documents: DataFrame, run_date: date, zones: Zones, table:
 
     Repeated fetches and revisions all stay, and a second run appends the same rows again.
     """
-    spark = documents.sparkSession
-    stored = f"{zones.landing}/{DOCUMENT_FOLDER}"
+    spark, day = documents.sparkSession, F.col("update_date")
+    stored, cleaned = f"{zones.landing}/{DOCUMENT_FOLDER}", f"{zones.cleaned}/{REPORT_FOLDER}"
     write_json(documents, stored)
-    reports = _separate_reports(read_json(spark, stored, documents.schema), zones)
-
-    target = Table.ensure(spark, table, REPORTS)
-    write_csv(_as_columns(reports, target), f"{zones.landing}/{REPORT_FOLDER}", header=True)
-    of_day = _as_columns(reports.where(F.col("update_date") == run_date), target)
-    target.append(_clean(of_day, [run_date], zones, table), rebalance=False)
+    fetches = with_all_fields(read_json(spark, stored, documents.schema))
+
+    is_due = _keys(fetches, day == run_date)
+    names = column_names(is_due, _existing_columns(spark, table))
+    landed = fetches.where(day.isNotNull()).select(_as_columns(_sent_cells(names), names.values()))
+    write_csv(landed, f"{zones.landing}/{REPORT_FOLDER}", header=True)
+
+    due = [name for key, name in names.items() if is_due[key]]
+    with Scratch(spark) as scratch:
+        kept = scratch.keep(fetches.where(day.isNull() | (day == run_date)))
+        of_day = _without_rejects(kept, zones).select(_as_columns(_cleaned_cells(names), due), day.alias(DAY))
+        write_dated_csv(of_day, cleaned, [run_date], header=True)
+
+    written = read_csv(spark, dated_folder(cleaned, run_date), [*FETCH_COLUMNS, *due], header=True)
+    cells = written.select(gathered(F.struct("*")).alias("cells"))
+    target, rows = fit_to_table(cells, table, REPORTS.types, REPORTS.partition_by)
+    target.append(rows, rebalance=False)
     return target
 
 
 def backfill_daily_reports(documents: DataFrame, zones: Zones, table: str) -> Table:
     """Load every day that has reports in one pass. Days are replaced, so none is ever loaded twice."""
-    reports = _separate_reports(documents, zones)
-    target = Table.ensure(documents.sparkSession, table, REPORTS)
-    if days := distinct_values(reports, "update_date"):
-        target.replace_partitions(_clean(_as_columns(reports, target), days, zones, table), rebalance=False)
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch:
+        parsed = with_all_fields(documents).withColumn("body", F.when(F.isnull("update_date"), F.col("body")))
+        reports = _without_rejects(scratch.keep(balanced(parsed, "update_date")), zones)
+        names = column_names(_keys(reports, F.lit(True)), _existing_columns(spark, table))
+        cleaned = reports.select(_cleaned_cells(names).alias("cells"), F.col("update_date").alias(DAY))
+        by_day = cleaned.select(_as_columns(F.col("cells"), names.values()), DAY)
+        write_dated_csv(by_day, f"{zones.cleaned}/{REPORT_FOLDER}", header=True)
+        target, rows = fit_to_table(cleaned, table, REPORTS.types, REPORTS.partition_by)
+        target.replace_partitions(rows, rebalance=False)
     return target
 
 
@@ -118,50 +132,65 @@ def report_figures(report_table: DataFrame) -> DataFrame:
 
 
 def column_names(keys: Iterable[str], existing: Sequence[str]) -> dict[str, str]:
-    """A column name for each JSON key that stays the same from load to load.
+    """A column name for each JSON key that stays the same from load to load. ``key_of_column`` is the reverse.
 
-    A key is its own name where possible. Column names ignore case and cannot hold every character, so a key
-    that is odd or that would collide gets a suffix made from its exact text.
+    A key is its own name, whatever its length or script. Names ignore case, though, so a key that would collide
+    with another column gets a suffix made from its exact text.
     """
-    reserved = {"fetch_id", "fetched_at", DAY, UNFIT_VALUES}
-    owners = {name.lower(): name for name in existing}
-    names = {}
-    for key in keys:
-        is_free = key.lower() not in reserved and _PLAIN_NAME.fullmatch(key)
-        if is_free and owners.setdefault(key.lower(), key) == key:
-            names[key] = key
-        else:
-            stem = re.sub(r"[^A-Za-z0-9]+", "_", key)[:40]
-            names[key] = f"key_{stem}_{hashlib.sha256(key.encode()).hexdigest()[:12]}"
-    return names
-
-
-def _separate_reports(documents: DataFrame, zones: Zones) -> DataFrame:
-    """Parse every body once, keep aside those that are no report, and return the fields of the others."""
-    is_report = F.col("update_date").isNotNull()
-    parsed = with_all_fields(documents).withColumn("body", F.when(~is_report, F.col("body")))
-    parsed = materialize(parsed, "report-fields")
-    folder = f"{zones.quarantine}/{DOCUMENT_FOLDER}"
-    if count := set_aside(parsed.where(~is_report).select(*documents.columns), folder):
-        log.warning("%d fetched bodies are not reports; see %s", count, folder)
-    return parsed.where(is_report)
-
-
-def _as_columns(reports: DataFrame, target: Table) -> DataFrame:
-    """Reports as they were sent, with a text column for each of their keys."""
-    found = distinct_values(reports.select(F.explode(F.map_keys("fields")).alias("key")), "key", MAX_KEYS)
-    names = column_names([*USUAL_KEYS, *found], target.columns)
-    values = [F.col("fields")[key].alias(name) for key, name in names.items()]
-    return reports.select("fetch_id", "fetched_at", *values)
-
-
-def _clean(reports: DataFrame, days: Sequence[date], zones: Zones, table: str) -> DataFrame:
-    """Write dated CSV with ISO dates and whole counts, and return its rows in the types of the table."""
-    folder = f"{zones.cleaned}/{REPORT_FOLDER}"
-    counts = {key: whole_number(F.col(key)) for key in COUNT_KEYS.values()}
-    cleaned = reports.withColumns({**counts, TIME_KEY: report_time(F.col(TIME_KEY)).cast("date")})
-    by_day = balanced_by_date(cleaned.withColumn(DAY, F.col(TIME_KEY)), DAY, days)
-    write_dated_csv(by_day, folder, days, header=True)
-    written = read_dated_csv(reports.sparkSession, folder, days, cleaned.columns, header=True).drop(DAY)
-    _, typed = fit_to_table(written, table, REPORTS.types, REPORTS.partition_by)
-    return typed
+    reserved = {"", *FETCH_COLUMNS, DAY, UNFIT_VALUES}
+    owners = {name.casefold(): name for name in existing}
+
+    def name(key: str) -> str:
+        is_free = key.casefold() not in reserved and not _SUFFIX.search(key)
+        if is_free and owners.setdefault(key.casefold(), key) == key:
+            return key
+        return f"{key}_{hashlib.sha256(key.encode()).hexdigest()[:12]}"
+
+    return {key: name(key) for key in keys}
+
+
+def key_of_column(name: str) -> str:
+    """The JSON key whose values a column of the report table holds."""
+    return _SUFFIX.sub("", name)
+
+
+def _existing_columns(spark: SparkSession, table: str) -> list[str]:
+    found = Table.find(spark, table, REPORTS)
+    return found.columns if found else []
+
+
+def _keys(fetches: DataFrame, is_wanted: Column) -> dict[str, bool]:
+    """The keys of all reports, which make up a CSV header, and whether each is a usual one or in a wanted report."""
+    reports = fetches.dropna(subset=["update_date"])
+    keys = reports.select(F.explode(F.map_keys("fields")).alias("key"), is_wanted.alias("is_wanted"))
+    usual = dict.fromkeys(USUAL_KEYS, True)
+    return usual | dict(sorted(keys.groupBy("key").agg(F.bool_or("is_wanted")).collect())) | usual
+
+
+def _without_rejects(fetches: DataFrame, zones: Zones) -> DataFrame:
+    """Keep aside the bodies that are no report, and return the others."""
+    is_report, folder = F.col("update_date").isNotNull(), f"{zones.quarantine}/{DOCUMENT_FOLDER}"
+    if count := set_aside(fetches.where(~is_report).drop("fields", "update_date"), folder, list(FETCH_COLUMNS)):
+        log.warning("%d newly fetched bodies are not reports; see %s", count, folder)
+    return fetches.where(is_report)
+
+
+def _sent_cells(names: Mapping[str, str]) -> Column:
+    """A report's fetch and its values as they were sent, as a map by column name."""
+    renamed = constant({key: name for key, name in names.items() if key != name}, "map<string, string>")
+    fetch = F.create_map(*(part for name in FETCH_COLUMNS for part in (F.lit(name), F.col(name).cast("string"))))
+    return F.map_concat(fetch, F.transform_keys("fields", lambda key, _: F.coalesce(renamed[key], key)))
+
+
+def _cleaned_cells(names: Mapping[str, str]) -> Column:
+    """The same with an ISO date and whole counts."""
+
+    def cleaned(name: Column, value: Column) -> Column:
+        count = F.when(name.isin(*COUNT_KEYS.values()), whole_number(value).cast("string"))
+        return count.when(name == TIME_KEY, F.col("update_date").cast("string")).otherwise(value)
+
+    return F.transform_values(_sent_cells(names), cleaned)
+
+
+def _as_columns(cells: Column, names: Iterable[str]) -> Column:
+    return spread(cells, {field.name: field for field in text_schema([*FETCH_COLUMNS, *names])})

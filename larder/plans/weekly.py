@@ -1,18 +1,25 @@
-"""The whole Thursday run."""
+"""The weekly loads in their order: for one Thursday, or for all runs that were requested."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.dates import week_of_run
 from larder.plans.dimensions import refresh_product_dimension
-from larder.plans.facts import load_transaction_week
-from larder.plans.mart import rebuild_mart_weeks
+from larder.plans.facts import load_transaction_week, load_weeks
+from larder.plans.mart import MART_JOB, rebuild_mart_weeks, replay_mart_requests
+from larder.quality.reconciliation import facts_against_mart
+from larder.schemas import WEEK
 from larder.sinks.tables import Table
+from larder.sources.catalog import partition_dates
 from larder.warehouse import Warehouse
 
+FACT_JOB = "fact"
+NOT_LOADED = "not_loaded"
+
 
 def run_weekly_warehouse(products: DataFrame, lines: DataFrame, run_date: date, warehouse: Warehouse) -> Table:
     """Refresh the products, load the week's facts, and fill the mart from the two loaded tables.
@@ -23,3 +30,23 @@ def run_weekly_warehouse(products: DataFrame, lines: DataFrame, run_date: date,
     dimension = refresh_product_dimension(products, warehouse.zones, warehouse.products)
     facts = load_transaction_week(lines, run_date, warehouse.zones, warehouse.facts)
     return rebuild_mart_weeks(facts.read(), dimension.read(), [week_of_run(run_date)], warehouse.mart)
+
+
+def run_requested_loads(requests: DataFrame, lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Do all requested fact loads, then all requested mart runs whose week the catalog lists.
+
+    Returns each mart run with its ``outcome`` and the rows that it read and appended. A run that is ``not_loaded``
+    has failed and should be retried, but stops no other; one that is ``loaded_empty`` has succeeded.
+    """
+    runs = requests.withColumn(WEEK, F.date_sub("ds", 1))
+    # These are the partitions to register, with or without records.
+    weeks = [week for (week,) in runs.where(F.col("job_name") == FACT_JOB).select(WEEK).distinct().collect()]
+    facts = load_weeks(lines, weeks, warehouse.zones, warehouse.facts)
+    loaded = partition_dates(facts.spark, facts.name, WEEK)
+    replay_mart_requests(requests, facts.read(), products, warehouse.mart, loaded)
+
+    sizes = loaded.join(facts_against_mart(facts.read(), products), WEEK, "left").fillna(0)
+    rows = F.col("fact_rows")
+    outcome = F.when(rows.isNull(), NOT_LOADED).when(rows == 0, "loaded_empty").otherwise("appended")
+    mart_runs = runs.where(F.col("job_name") == MART_JOB).join(sizes, WEEK, "left")
+    return mart_runs.select("request_id", WEEK, outcome.alias("outcome"), rows, "mart_rows").fillna(0)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.bounded import timeline
+from larder.operators.joins import join_lookup
+from larder.operators.ordering import with_rank
 from larder.schemas import WEEK
 from larder.sources.reports import final_reports
+from larder.storage import checkpoint
 
 
 def missing_store_weeks(facts: DataFrame) -> DataFrame:
@@ -16,7 +18,8 @@ def missing_store_weeks(facts: DataFrame) -> DataFrame:
     ``loaded_weeks`` tells how many weeks of the stretch the table has at all. If it is 0 the load is to
     blame, not the store.
     """
-    seen = facts.select("store_num", WEEK).dropna().distinct().join(timeline(facts, WEEK), WEEK)
+    store_weeks = checkpoint(facts.select("store_num", WEEK).distinct())
+    seen = join_lookup(store_weeks.dropna(), with_rank(store_weeks.select(WEEK).distinct(), [], [WEEK], "step"), WEEK)
     by_week = Window.partitionBy("store_num").orderBy(WEEK)
     steps = seen.select(
         "store_num",

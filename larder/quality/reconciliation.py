@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.dates import falls_on
 from larder.functions.sales import has_listing, mart_price, total
-from larder.operators.bounded import distinct_values
 from larder.operators.columns import conform
 from larder.operators.joins import join_lookup
 from larder.schemas import FACT_KEY, FACTS, WEEK
@@ -18,18 +16,21 @@ from larder.storage import materialize
 def facts_against_mart(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The rows that a mart load loses or multiplies and the prices it blanks, without building the mart."""
     matches = products.dropna(subset=["upc"]).groupBy("upc").agg(F.count("*").alias("matches"))
-    count = F.col("matches")
     is_blanked = F.col("price").isNotNull() & mart_price().isNull()
+    sold = facts.groupBy(WEEK, "upc").agg(
+        F.count("*").alias("rows"), F.count_if(is_blanked).alias("blanked"), F.sum("units").alias("units")
+    )
+    rows, count = F.col("rows"), F.col("matches")
     return (
-        join_lookup(facts, matches, "upc", "left")
+        join_lookup(sold, matches, "upc", "left", reduced=True)
         .groupBy(WEEK)
         .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_if(F.col("upc").isNull()).alias("null_key_rows"),
-            F.count_if(F.col("upc").isNotNull() & count.isNull()).alias("unmatched_rows"),
-            total(count - 1).alias("surplus_rows"),
-            total(count).alias("mart_rows"),
-            total(F.when(is_blanked, count)).alias("blanked_prices"),
+            total(rows).alias("fact_rows"),
+            total(F.when(F.col("upc").isNull(), rows)).alias("null_key_rows"),
+            total(F.when(F.col("upc").isNotNull() & count.isNull(), rows)).alias("unmatched_rows"),
+            total(rows * (count - 1)).alias("surplus_rows"),
+            total(rows * count).alias("mart_rows"),
+            total(F.col("blanked") * count).alias("blanked_prices"),
             total("units").alias("fact_units"),
             total(F.col("units") * count).alias("mart_units"),
         )
@@ -39,13 +40,15 @@ def facts_against_mart(facts: DataFrame, products: DataFrame) -> DataFrame:
 def files_against_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """For each delivered week, how many store and product keys are on one side only, agree, or differ.
 
-    A key agrees if both sides have equally many rows and units. Only the delivered weeks of the fact table
-    are read.
+    A key agrees if both sides have equally many rows and units. Of the fact table, only the weeks from the first
+    delivered one to the last are read.
     """
     numbers = {name: FACTS.types[name] for name in ("store_num", "units")}
     records = conform(dated_records(lines), numbers).select(*FACT_KEY, "units")
     delivered = materialize(records, "delivered-keys").where(has_listing())
-    loaded = facts.where(has_listing() & falls_on(WEEK, distinct_values(delivered, WEEK)))
+    first, last = delivered.agg(F.min(WEEK).cast("string"), F.max(WEEK).cast("string")).first()
+    in_span = facts.where(has_listing() & F.col(WEEK).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    loaded = join_lookup(in_span, delivered.select(WEEK).distinct(), WEEK, "left_semi")
 
     both = delivered.withColumn("side", F.lit(1)).union(loaded.select(*FACT_KEY, "units", F.lit(-1)))
     keys = both.groupBy(*FACT_KEY).agg(

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Partitioned writes rely on adaptive execution to split large partitions and to gather small ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark would record only the mean size of a task's blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -1,30 +1,50 @@
 """Loading CSV into tables whose columns and types are detected from the data.
 
-Detection looks at every value and picks a type only if no value would be damaged by it, so a code such as
-``007`` stays text. A table gains columns as the data does, but a column never changes its type, which would
-mean rewriting the table. Later values that do not fit are kept as JSON in ``unfit_values``.
+Detection looks at every value and picks a type only if no value would be damaged by it: a code such as ``007`` or
+``12E3`` stays text, and a number with too many digits for a double becomes a decimal. A table gains columns as the
+data does, but a column never changes its type, which would mean rewriting the table. Later values that do not fit
+are kept as JSON in ``unfit_values``.
+
+Records are held as maps from names to cells, so the expressions do not multiply with the number of columns.
 """
 
 from __future__ import annotations
 
 import enum
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
 
 from larder.functions.casts import matches
-from larder.operators.columns import named, quoted
+from larder.functions.csv_text import UNNAMED, unnamed
+from larder.operators.columns import constant, spread
 from larder.schemas import Layout
 from larder.sinks.tables import Table
-from larder.sources.files import read_csv_with_header
+from larder.sources.lines import read_csv_records
+from larder.storage import Scratch
 
 UNFIT_VALUES = "unfit_values"
 
-_INTEGER = r"-?(0|[1-9][0-9]*)"
-_EXACT_AS_DOUBLE = r"-?(0|[1-9][0-9]{0,14})"
-_FRACTION = rf"{_INTEGER}(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_DOUBLE_DIGITS = 15
+_DECIMAL_DIGITS = 38
+_INTEGER = r"0|-?[1-9][0-9]*"
+_FRACTION = r"-?(0|[1-9][0-9]*)\.[0-9]+"
+# Without a point or a sign, an E between digits is more likely part of a code than an exponent.
+_SCIENTIFIC = rf"-?[0-9](\.[0-9]{{1,{_DOUBLE_DIGITS - 1}}}[eE][+-]?|[eE][+-])[0-9]{{1,2}}"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = rf"{_DATE}[ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,6}})?)?"
 
@@ -35,6 +55,8 @@ class Kind(enum.IntFlag):
     INTEGER = enum.auto()
     LONG_INTEGER = enum.auto()
     FRACTION = enum.auto()
+    LONG_NUMBER = enum.auto()
+    SCIENTIFIC = enum.auto()
     BOOLEAN = enum.auto()
     DATE = enum.auto()
     TIMESTAMP = enum.auto()
@@ -43,86 +65,159 @@ class Kind(enum.IntFlag):
 
 # The kinds of cell that each type can hold, narrowest type first.
 _HOLDS = {
-    LongType(): Kind.INTEGER | Kind.LONG_INTEGER,
-    DoubleType(): Kind.INTEGER | Kind.FRACTION,
-    BooleanType(): Kind.BOOLEAN,
-    DateType(): Kind.DATE,
-    TimestampNTZType(): Kind.DATE | Kind.TIMESTAMP,
-    StringType(): ~Kind(0),
+    LongType: Kind.INTEGER | Kind.LONG_INTEGER,
+    DoubleType: Kind.INTEGER | Kind.FRACTION | Kind.SCIENTIFIC,
+    DecimalType: Kind.INTEGER | Kind.LONG_INTEGER | Kind.FRACTION | Kind.LONG_NUMBER,
+    BooleanType: Kind.BOOLEAN,
+    DateType: Kind.DATE,
+    TimestampNTZType: Kind.DATE | Kind.TIMESTAMP,
+    StringType: ~Kind(0),
 }
 
 
-def append_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = True) -> Table:
-    """Append a folder of CSV files with a header to ``table``, creating it or adding columns as needed."""
-    target, rows = fit_to_table(read_csv_with_header(spark, folder, line_breaks), table)
-    target.append(rows)
+@dataclass
+class _Seen:
+    """What the cells of one column look like, and their most digits before and after a point."""
+
+    name: str
+    kinds: Kind = Kind(0)
+    digits: int = 0
+    places: int = 0
+
+    def new_type(self, declared: DataType | None) -> DataType:
+        if not self.kinds or declared == StringType():
+            return declared or StringType()
+        choices = (DecimalType(_DECIMAL_DIGITS, self.places) if kind is DecimalType else kind() for kind in _HOLDS)
+        return next(kind for kind in choices if self.all_fit(kind))
+
+    def all_fit(self, kind: DataType) -> bool:
+        if isinstance(kind, DecimalType) and (self.places > kind.scale or self.digits > kind.precision - kind.scale):
+            return False
+        return self.kinds in _HOLDS.get(type(kind), Kind(0))
+
+
+def append_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = False) -> Table:
+    """Append a folder of CSV files to ``table``, creating it or adding columns as needed.
+
+    Every file has its own header, and case does not matter in names. A cell without a name, or under one that its
+    header repeats, is named after its position. ``line_breaks`` allows them in quoted cells.
+    """
+    records = read_csv_records(spark, folder, line_breaks, _usable_names)
+
+    def entry(cell: Column, position: Column) -> Column:
+        name = F.get("header", position)
+        return F.when(name.isNotNull() | (cell != ""), F.struct(F.coalesce(name, unnamed(position)), cell))
+
+    cells = F.map_from_entries(F.array_compact(F.transform("cells", entry)))
+    with Scratch(spark) as scratch:
+        target, rows = fit_to_table(scratch.keep(records.select(cells.alias("cells"))), table)
+        target.append(rows)
     return target
 
 
 def fit_to_table(
-    text_rows: DataFrame,
-    table: str,
-    declared: Mapping[str, DataType] | None = None,
-    partition_by: tuple[str, ...] = (),
+    records: DataFrame, table: str, declared: Mapping[str, DataType] | None = None, partition_by: tuple[str, ...] = ()
 ) -> tuple[Table, DataFrame]:
-    """Give the table a column for each of ``text_rows``; return it and the rows in its types.
+    """Give the table a column for each name in the maps ``cells``; return it and the records as its rows.
 
-    ``declared`` types take the place of detected ones when a column is created.
+    A ``declared`` column is created even if no record has it. Its type counts only if it is text, or if there is no
+    value to detect one from.
     """
-    kinds = _column_kinds(text_rows)
-    detected = {name: (declared or {}).get(name) or _narrowest_type(kinds[name]) for name in kinds}
-    target = Table.ensure(text_rows.sparkSession, table, Layout(detected, partition_by))
+    declared, seen = declared or {}, _columns_seen(records)
+    detected = {column.name: column.new_type(declared.get(column.name)) for column in seen.values()}
+    types = detected | {name: kind for name, kind in declared.items() if name not in detected}
+    target = Table.ensure(records.sparkSession, table, Layout(types or {UNFIT_VALUES: StringType()}, partition_by))
+
     stored = {field.name.lower(): field.dataType for field in target.read().schema}
-    types = {name: stored.get(name.lower(), kind) for name, kind in detected.items()}
+    typed, doubtful = [], defaultdict(list)
+    for key, column in seen.items():
+        kind = stored.get(column.name.lower(), types[column.name])
+        if kind != StringType():
+            typed.append(key)
+        if not column.all_fit(kind):
+            doubtful[kind].append(key)
+    types |= {UNFIT_VALUES: StringType()} if doubtful else {}
+    if added := {name: kind for name, kind in types.items() if name.lower() not in stored}:
+        target.add_columns(Layout(added).schema)
 
-    doubtful = [name for name, kind in types.items() if kinds[name] not in _HOLDS.get(kind, Kind(0))]
-    values = {name: _typed(name, kind, checked=name in doubtful) for name, kind in types.items()}
-    if doubtful:
-        if UNFIT_VALUES in map(str.lower, types):
-            raise ValueError(f"Values of {doubtful} do not fit {table}, and {UNFIT_VALUES} is taken")
-        types[UNFIT_VALUES] = StringType()
-        values[UNFIT_VALUES] = _unfit_values(doubtful, values)
+    keys = {column.name.lower(): key for key, column in seen.items()}
+    columns = {keys.get(f.name.lower(), f.name.lower()): StructField(f.name, f.dataType) for f in target.read().schema}
+    return target, _sorted_out(records, typed, doubtful).select(spread(F.col("cells"), columns))
 
-    added = {name: kind for name, kind in types.items() if name.lower() not in stored}
-    if added:
-        target.add_columns(Layout(added).schema)
-    absent = stored.keys() - set(map(str.lower, values))
-    values |= {name: F.lit(None).cast(stored[name]) for name in absent}
-    return target, text_rows.select(*named(values))
+
+def _usable_names(header: Column) -> Column:
+    """The header with null for each name that is blank, reserved, or a repeat of an earlier one in any case."""
+    folded = F.transform(header, lambda name: F.lower(name))
+
+    def usable(name: Column, position: Column) -> Column:
+        is_first = F.array_position(folded, F.lower(name)) == position + 1
+        return F.when(is_first & ~matches(F.lower(name), f" *|{UNNAMED.lower()}[0-9]+|{UNFIT_VALUES}"), name)
+
+    return F.transform(header, usable)
 
 
 def _cell_kind(cell: Column) -> Column:
-    def kind_if(is_valid: Column, kind: Kind) -> Column:
-        return F.when(is_valid, kind.value).otherwise(Kind.TEXT.value)
+    def kind_if(is_valid: Column, kind: Kind, otherwise: Kind = Kind.TEXT) -> Column:
+        return F.when(is_valid, kind.value).otherwise(otherwise.value)
 
+    is_short = _digits(cell) + _places(cell) <= _DOUBLE_DIGITS
+    long_integer = kind_if(cell.try_cast("bigint").isNotNull(), Kind.LONG_INTEGER, Kind.LONG_NUMBER)
     return (
-        F.when(cell.isNull(), 0)
-        .when(matches(cell, _EXACT_AS_DOUBLE), Kind.INTEGER.value)
-        .when(matches(cell, _INTEGER), kind_if(cell.try_cast("bigint").isNotNull(), Kind.LONG_INTEGER))
-        .when(matches(cell, _FRACTION), kind_if(F.abs(cell.try_cast("double")) < float("inf"), Kind.FRACTION))
+        F.when(cell.isNull() | (cell == ""), 0)
+        .when(matches(cell, _INTEGER), F.when(is_short, Kind.INTEGER.value).otherwise(long_integer))
+        .when(matches(cell, _FRACTION), kind_if(is_short, Kind.FRACTION, Kind.LONG_NUMBER))
+        .when(matches(cell, _SCIENTIFIC), Kind.SCIENTIFIC.value)
         .when(matches(cell, _DATE), kind_if(cell.try_cast("date").isNotNull(), Kind.DATE))
         .when(matches(cell, _TIMESTAMP), kind_if(cell.try_cast("timestamp_ntz").isNotNull(), Kind.TIMESTAMP))
         .otherwise(kind_if(matches(cell, "(?i)true|false"), Kind.BOOLEAN))
     )
 
 
-def _column_kinds(text_rows: DataFrame) -> dict[str, Kind]:
-    names = text_rows.columns
-    seen = text_rows.agg(*(F.bit_or(_cell_kind(F.col(quoted(name)))) for name in names)).first()
-    return {name: Kind(bits or 0) for name, bits in zip(names, seen)}
+def _digits(number: Column) -> Column:
+    return F.octet_length(F.substring_index(number, ".", 1)) - number.startswith("-").cast("int")
+
 
+def _places(number: Column) -> Column:
+    return F.when(number.contains("."), F.octet_length(F.substring_index(number, ".", -1))).otherwise(0)
 
-def _narrowest_type(kinds: Kind) -> DataType:
-    return next(kind for kind, holds in _HOLDS.items() if kinds in holds) if kinds else StringType()
 
+def _columns_seen(records: DataFrame) -> dict[str, _Seen]:
+    """The columns in the order of the records, by their names in lower case. They are the table's schema to be."""
+    cell = F.col("cell")
+    spellings = (
+        records.select(F.posexplode("cells").alias("position", "name", "cell"))
+        .groupBy("name")
+        .agg(F.min("position"), F.lower("name"), F.bit_or(_cell_kind(cell)), F.max(_digits(cell)), F.max(_places(cell)))
+    )
+    columns: dict[str, _Seen] = {}
+    for name, _, key, kinds, digits, places in sorted(spellings.collect(), key=lambda row: (row[1], row[0])):
+        column = columns.setdefault(key, _Seen(name))
+        column.kinds |= Kind(kinds)
+        column.digits, column.places = max(column.digits, digits or 0), max(column.places, places)
+    return columns
+
+
+def _sorted_out(records: DataFrame, typed: list[str], doubtful: Mapping[DataType, list[str]]) -> DataFrame:
+    """The cells by their names in lower case, without the empty ones of ``typed`` columns, and the unfit as one."""
 
-def _typed(name: str, kind: DataType, checked: bool = False) -> Column:
-    cell = F.col(quoted(name))
-    if checked and kind in _HOLDS:
-        cell = F.when(_cell_kind(cell).bitwiseAND(_HOLDS[kind].value) != 0, cell)
-    return cell.try_cast(kind)
+    def is_among(name: Column, keys: list[str]) -> Column:
+        return F.array_contains(constant(keys, "array<string>"), F.lower(name))
+
+    def is_unfit(name: Column, cell: Column) -> Column:
+        checks = (F.when(is_among(name, keys), ~_fits(cell, kind)) for kind, keys in doubtful.items())
+        return F.coalesce(*checks, F.lit(False))
+
+    non_empty = F.map_filter("cells", lambda name, cell: (cell != "") | ~is_among(name, typed))
+    filled, cells = records.select(non_empty.alias("cells")), F.col("cells")
+    if doubtful:
+        unfit = F.create_map(F.lit(UNFIT_VALUES), F.nullif(F.to_json(F.map_filter(cells, is_unfit)), F.lit("{}")))
+        cells = F.map_concat(F.map_filter(cells, lambda name, cell: ~is_unfit(name, cell)), unfit)
+    return filled.select(F.transform_keys(cells, lambda name, _: F.lower(name)).alias("cells"))
 
 
-def _unfit_values(names: Sequence[str], values: Mapping[str, Column]) -> Column:
-    lost = F.struct(*(F.when(values[name].isNull(), F.col(quoted(name))).alias(name) for name in names))
-    return F.nullif(F.to_json(lost, {"ignoreNullFields": "true"}), F.lit("{}"))
+def _fits(cell: Column, kind: DataType) -> Column:
+    value = cell.try_cast(kind)
+    if type(kind) not in _HOLDS:
+        return value.cast("string").eqNullSafe(cell)
+    is_held = (_cell_kind(cell).bitwiseAND(_HOLDS[type(kind)].value) != 0) & value.isNotNull()
+    return is_held & (_places(cell) <= kind.scale) if isinstance(kind, DecimalType) else is_held

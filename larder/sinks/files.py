@@ -1,28 +1,43 @@
-"""Writers for the landing, cleaned and quarantine zones. A rerun replaces what the last run wrote."""
+"""Writers for the zones. A rerun replaces what the last run landed and cleaned, and adds to the quarantine."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from larder.formats import CSV_DIALECT, DAY, JSON_DIALECT, dated_folder
+from larder.functions.csv_text import needs_quotes
 from larder.functions.dump_text import encode_line
-from larder.operators.columns import quoted
+from larder.operators.columns import compute_once, quoted
+from larder.session import shuffle_partitions
 from larder.sinks.partitioning import balanced, write_and_count, write_and_find_gaps
+from larder.storage import Folder
+
+_BYTE_ORDER_MARK = "\ufeff"
+_ROWS_PER_TASK = 1 << 33
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the column ``line`` as text files."""
+    _keeping_first_character(lines.select("line"), F.lit(True)).text(folder)
 
 
 def write_dump(rows: DataFrame, folder: str) -> None:
     """Write all columns as tab-separated dump text that can be read back without loss."""
-    line = encode_line(F.col(quoted(name)) for name in rows.columns)
-    rows.select(line).write.mode("overwrite").text(folder)
+    write_lines(rows.select(encode_line(F.col(quoted(name)) for name in rows.columns).alias("line")), folder)
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:
     """Write CSV that keeps spaces, quotes and line breaks, and tells empty text from null."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(folder, header=header)
+    first, kind = rows.dtypes[0]
+    if header or kind != "string":
+        writer = rows.write.mode("overwrite")
+    else:
+        writer = _keeping_first_character(rows, ~needs_quotes(F.col(quoted(first))))
+    writer.options(**CSV_DIALECT).csv(folder, header=header)
 
 
 def write_dated_csv(rows: DataFrame, root: str, days: Collection[date] = (), header: bool = False) -> None:
@@ -31,12 +46,22 @@ def write_dated_csv(rows: DataFrame, root: str, days: Collection[date] = (), hea
     Any of ``days`` that has no rows ends up as an empty folder. Each task writes a file for every day that it
     holds, so rows should come gathered by day.
     """
+    _write_dated(rows, root, days, format="csv", header=header, **CSV_DIALECT)
 
-    def write(observed: DataFrame) -> None:
-        replacing_partitions(observed, DAY).options(**CSV_DIALECT).csv(root, header=header)
 
-    for day in write_and_find_gaps(rows, DAY, days, write):
-        write_csv(rows.drop(DAY).limit(0), dated_folder(root, day), header)
+def write_dated_lines(lines: DataFrame, headers: DataFrame, root: str, days: Collection[date] = ()) -> None:
+    """Like ``write_dated_csv`` for ready-made lines, where each day has a header of its own.
+
+    ``headers`` has each ``day``'s first ``line`` and its number of ``files``. ``lines`` have a ``day``, a ``line``
+    and the number of their ``file`` from 0.
+    """
+    tasks = shuffle_partitions(lines.sparkSession)
+    task = F.pmod(F.hash(DAY).cast("bigint") + F.col("file"), tasks).cast("int").alias("task")
+    files = headers.withColumn("file", F.explode(F.sequence(F.lit(0), F.col("files") - 1)))
+    tops = files.where(F.col("file") < tasks).select(task, DAY, F.lit(0).alias("place"), "line")
+    dealt = tops.union(lines.select(task, DAY, F.lit(1), "line")).repartitionById(tasks, "task")
+    ordered = dealt.sortWithinPartitions(DAY, "place").select(DAY, "line")
+    _write_dated(ordered, root, days, format="text", maxRecordsPerFile=0)
 
 
 def write_json(rows: DataFrame, folder: str) -> None:
@@ -44,11 +69,37 @@ def write_json(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(**JSON_DIALECT).json(folder, ignoreNullFields=False)
 
 
-def set_aside(rows: DataFrame, folder: str) -> int:
-    """Keep rejected rows in Parquet for someone to look at, and return their number."""
-    return write_and_count(balanced(rows), lambda observed: observed.write.mode("overwrite").parquet(folder))
+def set_aside(rows: DataFrame, folder: str, key: Sequence[str]) -> int:
+    """Add rejected rows to a Parquet folder, unless it already holds their ``key``. Returns how many were new."""
+    spark = rows.sparkSession
+    if Folder(spark, folder).exists():
+        held = spark.read.schema(rows.schema).parquet(folder)
+        rows = rows.join(held, [rows[name].eqNullSafe(held[name]) for name in key], "left_anti")
+    return write_and_count(balanced(rows), lambda observed: observed.write.mode("append").parquet(folder))
 
 
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces only the sub-folders for which it has rows."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").partitionBy(*columns)
+
+
+def _write_dated(rows: DataFrame, root: str, days: Collection[date], **options: object) -> None:
+    def write(observed: DataFrame) -> None:
+        replacing_partitions(observed, DAY).save(root, **options)
+
+    for day in write_and_find_gaps(rows, DAY, days, write):
+        folder = Folder(rows.sparkSession, dated_folder(root, day))
+        if folder.children():
+            rows.drop(DAY).limit(0).write.save(folder.uri, mode="overwrite", **options)
+        folder.create()
+
+
+def _keeping_first_character(rows: DataFrame, starts_line: Column) -> DataFrameWriter:
+    """Readers drop a byte order mark at the start of a file, so a first value that has one is given a second."""
+    name, value = rows.columns[0], F.col(quoted(rows.columns[0]))
+    is_first = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    mark = F.lit(_BYTE_ORDER_MARK)
+    marked = F.when(is_first & value.startswith(mark) & starts_line, F.concat(mark, value))
+    # Rows that are held in memory would otherwise be numbered before they are shared out between tasks.
+    in_tasks = compute_once(rows, name, value)
+    return in_tasks.withColumn(name, marked.otherwise(value)).write.mode("overwrite").option("maxRecordsPerFile", 0)

@@ -8,6 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from larder.functions.dates import falls_on
+
+FILE_BYTES = 128 * 1024 * 1024
+
 _EPOCH = date(1970, 1, 1)
 
 
@@ -16,9 +20,10 @@ def balanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def balanced_by_date(rows: DataFrame, column: str, dates: Collection[date]) -> DataFrame:
-    """``balanced`` for rows that fall on ``dates``. The rows of a single date are simply dealt out evenly."""
-    return balanced(rows, column) if len(dates) > 1 else balanced(rows)
+def dates_among(rows: DataFrame, column: str, dates: Collection[date]) -> list[date]:
+    """Those of ``dates``, such as a table's partitions, on which any of ``rows`` fall."""
+    found = rows.select(column).where(falls_on(column, dates)).distinct()
+    return sorted(row[0] for row in found.collect()) if dates else []
 
 
 def write_and_find_gaps(

@@ -1,28 +1,39 @@
-"""Catalog tables and the ways of loading them: append, replace, replace some partitions, and merge."""
+"""Catalog tables and the ways of loading them: append, replace, replace some partitions, and merge.
+
+Parquet tables have no transactions. Wherever a stop could lose or repeat rows, the new ones are therefore first
+staged beside the table, with a marker that says what they are for, and the next job to open the table finishes the
+work. Stored files are only ever removed by Spark's own overwrites.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from larder.functions.dates import falls_on
-from larder.operators.bounded import distinct_values
 from larder.operators.columns import quoted
 from larder.operators.joins import join_lookup
 from larder.schemas import Layout
-from larder.sinks.partitioning import balanced, write_and_find_gaps
-from larder.sources.catalog import partition_columns
-from larder.storage import Folder, OwnFolder, shared_folder
+from larder.sinks.partitioning import balanced, dates_among, write_and_find_gaps
+from larder.sources.catalog import partition_columns, partition_dates
+from larder.storage import Folder, OwnFolder, Scratch
 
 log = logging.getLogger(__name__)
 
-_STAGED = "_STAGED"
+# Rows that are rewritten with this column go to one file for each of its values, which count from 0.
+FILE_NUMBER = "_file_number"
+
+_ADDS_FILES = "_ADDS_FILES"
+_REPLACES_PARTITIONS = "_STAGED"
+_REPLACES_TABLE = "_REPLACES_TABLE"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -51,7 +62,7 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> Table:
-        """Open the table, creating it if absent, and finish any rewrite that a stopped job left behind.
+        """Open the table, creating it if absent, and finish any write that a stopped job left staged.
 
         Files that already lie in the folder of a new table become its rows, so a warehouse can be reopened
         with a catalog that does not outlive the session.
@@ -62,9 +73,16 @@ class Table:
         elif layout.partition_by and partition_columns(spark, table._sql_name) != layout.partition_by:
             # Replacing a partition of such a table would replace other rows as well.
             raise ValueError(f"{name} exists, but is not partitioned by {', '.join(layout.partition_by)}")
-        table._finish_rewrites()
+        table._finish_writes()
         return table
 
+    @classmethod
+    def find(cls, spark: SparkSession, name: str, layout: Layout) -> Table | None:
+        """Open the table if a job has ever created it."""
+        table = cls(spark, name, layout)
+        exists = spark.catalog.tableExists(table._sql_name) or Folder(spark, table._folder_in_database()).exists()
+        return cls.ensure(spark, name, layout) if exists else None
+
     def read(self) -> DataFrame:
         """The rows as they are now, including those written by other sessions."""
         self.spark.catalog.refreshTable(self._sql_name)
@@ -74,6 +92,19 @@ class Table:
     def columns(self) -> list[str]:
         return self.spark.table(self._sql_name).columns
 
+    @property
+    def date_column(self) -> str:
+        return self.layout.partition_by[0]
+
+    @property
+    def location(self) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON").first()[0]
+        return json.loads(described)["location"]
+
+    def partitions(self) -> list[date]:
+        """The dates that the catalog lists, including those that were loaded empty."""
+        return sorted({row[0] for row in partition_dates(self.spark, self._sql_name, self.date_column).collect()})
+
     def add_columns(self, columns: StructType) -> None:
         """Add columns that are null in all earlier rows; no file is rewritten."""
         self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({_column_list(columns)})")
@@ -85,50 +116,63 @@ class Table:
         """
         self._arranged(rows, rebalance).write.insertInto(self._sql_name)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._overwrite(self._arranged(rows, rebalance=True), "STATIC")
-
-    def replace_partitions(self, rows: DataFrame, dates: Collection[date] = (), rebalance: bool = True) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty those of ``dates`` that they do not.
+    def append_once(self, rows: DataFrame, receipt: Folder) -> None:
+        """Add ``rows`` to a Parquet table with one partition column, exactly once for each ``receipt`` folder.
 
-        All other partitions are left alone. ``rows`` must not be read from this table; see ``rewrite``.
+        Their files are staged, noted in the receipt, and then moved in. A repeated call only moves what is left.
         """
-        column, arranged = self.layout.partition_by[0], self._arranged(rows, rebalance)
-        for day in write_and_find_gaps(arranged, column, dates, lambda seen: self._overwrite(seen, "DYNAMIC")):
-            partition = f"PARTITION ({quoted(column)} = DATE'{day.isoformat()}')"
-            self._overwrite(arranged.drop(column).limit(0), "STATIC", partition)
+        if noted := receipt.children():
+            self._move_in(Folder(self.spark, f"{self._staging_folder}/{noted[0].name}"))
+            return
+        staged = OwnFolder(self.spark, self._staging_folder)
+        typed = self._arranged(rows.to(self.read().schema), rebalance=True)
+        typed.write.partitionBy(self.date_column).parquet(staged.uri)
+        receipt.set_marker(staged.name)
+        self._commit(staged, _ADDS_FILES)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions with ``rows`` that were derived from those very partitions.
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table. If they cannot be computed, the old rows stay."""
+        if self.read().isEmpty():
+            self._overwrite(self._arranged(rows, rebalance=True), "STATIC")
+        else:
+            self._commit(self._stage(rows, rebalance=True), _REPLACES_TABLE)
 
-        Swapping a partition is not atomic, and a stop in the middle would lose the only copy of its rows. So
-        the new rows are first staged beside the table, where the next job to open the table finds them.
+    def replace_partitions(
+        self, rows: DataFrame, dates: Collection[date] | DataFrame = (), rebalance: bool = True
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty those of ``dates`` that they do not.
+
+        ``dates`` may be a table with the date column, which is then read only for stored partitions that got no
+        rows. All other partitions are left alone. ``rows`` must not be read from this table; see ``rewrite``.
         """
+        column, arranged = self.date_column, self._arranged(rows, rebalance)
+        expected = self.partitions() if isinstance(dates, DataFrame) else dates
+        gaps = write_and_find_gaps(arranged, column, expected, lambda seen: self._overwrite(seen, "DYNAMIC"))
+        if isinstance(dates, DataFrame):
+            gaps = dates_among(dates, column, gaps)
+        if gaps:
+            for day in set(gaps).intersection(self.partitions()):
+                self._overwrite(arranged.drop(column).limit(0), "STATIC", self._partition(day.isoformat()))
+            self._add_partitions(day.isoformat() for day in gaps)
+
+    def rewrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace partitions with ``rows`` that were derived from those very partitions."""
         if self.read().isEmpty():
-            self.replace_partitions(rows)
-            return
-        staged = OwnFolder(self.spark, self._staging_folder)
-        self._arranged(rows, rebalance=False).write.parquet(staged.uri)
-        staged.set_marker(_STAGED)
-        self._publish(staged)
-        staged.remove()
+            self.replace_partitions(rows, rebalance=rebalance)
+        else:
+            self._commit(self._stage(rows, rebalance), _REPLACES_PARTITIONS)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
 
-        If those partitions hold no rows yet, the changes are stored as they are.
+        If the table has none of those partitions yet, the changes are stored as they are.
         """
-        column = self.layout.partition_by[0]
-        held = OwnFolder(self.spark, shared_folder(self.spark))
-        changes.write.parquet(held.uri)
-        changes = self.spark.read.schema(changes.schema).parquet(held.uri)
-        stored = self.read().where(falls_on(column, distinct_values(changes, column)))
-        if stored.isEmpty():
-            self.replace_partitions(changes)
-        else:
-            self.rewrite(combine(stored, changes))
-        held.remove()
+        with Scratch(self.spark) as scratch:
+            changes = scratch.keep(changes)
+            if touched := dates_among(changes, self.date_column, self.partitions()):
+                self.rewrite(combine(self.read().where(falls_on(self.date_column, touched)), changes))
+            else:
+                self.replace_partitions(changes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let each change replace all stored rows of its key. ``keys`` include the partition column."""
@@ -171,24 +215,62 @@ class Table:
             self.spark.catalog.recoverPartitions(self._sql_name)
 
     def _with_stored_columns(self, schema: StructType, folder: Folder) -> StructType:
-        """The schema and any further columns that earlier loads have put in the files."""
+        """The columns that earlier loads have put in the files, in their types, and the rest of the schema."""
         if self.spark.read.schema(schema).parquet(folder.uri).isEmpty():
             return schema
         stored = self.spark.read.parquet(folder.uri, mergeSchema=True).schema
-        return StructType([*schema, *(field for field in stored if field.name not in schema.names)])
+        taken = {name.lower() for name in stored.names}
+        return StructType([*stored, *(field for field in schema if field.name.lower() not in taken)])
 
-    def _finish_rewrites(self) -> None:
-        for staged in Folder(self.spark, self._staging_folder).children():
-            if staged.has_marker(_STAGED) and not staged.has_marker(_PUBLISHED):
-                log.warning("Finishing an interrupted rewrite of %s from %s", self.name, staged.uri)
-                self._publish(staged)
+    def _stage(self, rows: DataFrame, rebalance: bool) -> OwnFolder:
+        staged = OwnFolder(self.spark, self._staging_folder)
+        self._arranged(rows, rebalance, *{FILE_NUMBER}.intersection(rows.columns)).write.parquet(staged.uri)
+        return staged
+
+    def _commit(self, staged: OwnFolder, purpose: str) -> None:
+        staged.set_marker(purpose)
+        self._publish(staged, purpose)
+        staged.remove()
 
-    def _publish(self, staged: Folder) -> None:
-        self.replace_partitions(self.spark.read.schema(self.read().schema).parquet(staged.uri))
+    def _finish_writes(self) -> None:
+        for staged in Folder(self.spark, self._staging_folder).children():
+            for purpose in (_ADDS_FILES, _REPLACES_PARTITIONS, _REPLACES_TABLE):
+                if staged.has_marker(purpose) and not staged.has_marker(_PUBLISHED):
+                    log.warning("Finishing an interrupted write to %s from %s", self.name, staged.uri)
+                    self._publish(staged, purpose)
+
+    def _publish(self, staged: Folder, purpose: str) -> None:
+        if purpose == _ADDS_FILES:
+            self._move_in(staged)
+        elif purpose == _REPLACES_TABLE:
+            self._overwrite(self._staged_rows(staged), "STATIC")
+        else:
+            self.replace_partitions(self._staged_rows(staged), rebalance=False)
         staged.set_marker(_PUBLISHED)
 
-    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
-        ordered, partition_by = rows.select(*map(quoted, self.columns)), self.layout.partition_by
+    def _staged_rows(self, staged: Folder) -> DataFrame:
+        rows = self.spark.read.parquet(staged.uri)
+        if FILE_NUMBER in rows.columns:
+            last = rows.agg(F.max(FILE_NUMBER)).first()[0] or 0
+            rows = rows.repartitionById(last + 1, F.col(FILE_NUMBER).cast(IntegerType()))
+        return self._arranged(rows, rebalance=False)
+
+    def _move_in(self, staged: Folder) -> None:
+        location, partitions = self.location, [child for child in staged.children() if "=" in child.name]
+        self._add_partitions(partition.name.partition("=")[2] for partition in partitions)
+        for partition in partitions:
+            partition.move_files_to(Folder(self.spark, f"{location}/{partition.name}"))
+        self.spark.catalog.refreshTable(self._sql_name)
+
+    def _partition(self, value: str) -> str:
+        return f"PARTITION ({quoted(self.date_column)} = {_literal(value)})"
+
+    def _add_partitions(self, values: Iterable[str]) -> None:
+        if partitions := " ".join(map(self._partition, values)):
+            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {partitions}")
+
+    def _arranged(self, rows: DataFrame, rebalance: bool, *others: str) -> DataFrame:
+        ordered, partition_by = rows.select(*map(quoted, self.columns), *others), self.layout.partition_by
         return balanced(ordered, *partition_by) if rebalance and partition_by else ordered
 
     def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
@@ -199,8 +281,13 @@ class Table:
 
 
 def _column_list(schema: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    return ", ".join(f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
+
+
+def _identifier(name: str) -> str:
+    # Column names may come from the data, and Spark would fill in ${...} in a statement from its settings.
+    return f"IDENTIFIER({_literal(quoted(name))})" if "${" in name else quoted(name)
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

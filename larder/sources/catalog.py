@@ -15,4 +15,4 @@ def partition_dates(spark: SparkSession, table: str, column: str) -> DataFrame:
     """The dates for which ``table`` has a partition, including partitions that were loaded empty."""
     partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", args={"table": table})
     values = F.str_to_map("partition", F.lit("/"), F.lit("="))
-    return partitions.select(values[column].try_cast("date").alias(column)).dropna().distinct()
+    return partitions.select(values[column].try_cast("date").alias(column)).dropna()

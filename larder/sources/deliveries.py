@@ -1,25 +1,24 @@
 """The weekly sales files that districts deliver.
 
-Jobs take them as rows of ``file_id``, ``line_no``, ``arrived_at`` and ``line``. Line 1 of a file is a title,
-line 2 is the CSV header, and later non-empty lines are records. Every file may order its columns differently.
-Headers are joined to records, so the lines of one file never have to meet in one task.
+Jobs take them as ``read_numbered_lines`` gives them: rows of ``file_id``, ``line_no``, ``arrived_at`` and ``line``.
+Line 1 of a file is a title, line 2 is the CSV header, and later non-empty lines are records. Every file may order its
+columns differently. Headers are joined to records, so the lines of one file never have to meet in one task.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.csv_text import join_record, split_record
+from larder.functions.csv_text import split_record, unnamed
 from larder.functions.dates import label_of_week, week_of_label
-from larder.operators.columns import compute_once
+from larder.operators.columns import compute_once, constant
 from larder.operators.joins import join_lookup
 from larder.schemas import FACTS, WEEK
-from larder.sources.files import file_id, file_time
-from larder.storage import checkpoint, materialize
 
 HEADER_LINE = 2
 
@@ -28,25 +27,6 @@ CELL_COLUMNS = tuple(FACTS.data_types)
 REQUIRED_HEADERS = tuple(name.upper() for name in CELL_COLUMNS)
 
 
-def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of the files at ``path``, however many tasks each file is split between."""
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        file_id().alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        file_time().alias("arrived_at"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    # Serial numbers are consecutive within a block, but only hold for the scan that gave them out.
-    lines = materialize(scanned, "delivered-lines")
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = checkpoint(blocks.select("file_id", "block", (lines_so_far - F.col("last")).alias("shift")))
-    return join_lookup(lines, shifts, ["file_id", "block"]).select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "arrived_at", "line"
-    )
-
-
 def is_header() -> Column:
     return F.col("line_no") == HEADER_LINE
 
@@ -63,43 +43,59 @@ def missing_headers(header_cells: Column) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a header, with its ``missing_columns``.
 
-    If none is missing, ``positions`` tells where each required column stands, counted from 0.
+    ``names`` are its cells, with null for an empty or repeated one. If no column is missing, ``positions`` tells
+    where each required one stands, counted from 0.
     """
+
+    def name(cell: Column, position: Column) -> Column:
+        return F.when((cell != "") & (F.array_position("cells", cell) == position + 1), cell)
+
     headers = lines.where(is_header()).select("file_id", split_record(F.col("line")).alias("cells"))
     missing = missing_headers(F.col("cells"))
-    positions = F.array(*(F.array_position("cells", name).cast("int") - 1 for name in REQUIRED_HEADERS))
-    described = headers.select(
-        "file_id", missing.alias("missing_columns"), F.when(missing == "", positions).alias("positions")
+    positions = F.transform(F.lit(list(REQUIRED_HEADERS)), lambda one: F.array_position("cells", one).cast("int") - 1)
+    return headers.hint("rebalance").select(
+        "file_id",
+        missing.alias("missing_columns"),
+        F.transform("cells", name).alias("names"),
+        F.when(missing == "", positions).alias("positions"),
     )
-    return checkpoint(described.hint("rebalance"))
 
 
-def skipped_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def skipped_files(lines: DataFrame) -> DataFrame:
     """The files that cannot be loaded, with their ``missing_columns``: all of them if there is no header."""
-    files = lines.select("file_id").distinct().join(headers, "file_id", "left")
-    missing = F.coalesce("missing_columns", F.lit(",".join(REQUIRED_HEADERS)))
-    return files.where(F.col("positions").isNull()).select("file_id", missing.alias("missing_columns"))
+    header = F.array_join(F.collect_set(F.when(is_header(), F.col("line"))), "")
+    files = lines.groupBy("file_id").agg(header.alias("header"))
+    judged = files.select("file_id", missing_headers(split_record(F.col("header"))).alias("missing_columns"))
+    return judged.where(F.col("missing_columns") != "")
 
 
 def parse_records(lines: DataFrame, headers: DataFrame, keep_skipped: bool = False) -> DataFrame:
     """Each record with its required cells as untrimmed text columns; empty and absent cells are null.
 
-    ``other_cells`` holds the remaining cells as CSV. With ``keep_skipped`` the records of unusable files stay
-    as well, without cells and with ``accepted`` false.
+    ``other_cells`` maps the remaining columns to their cells. Its keys have the column's ``name`` and, if that had to
+    be made up, its ``position``. With ``keep_skipped`` the records of unusable files stay as well, without cells and
+    with ``accepted`` false; ``has_header`` tells whether ``headers`` knows their file at all.
     """
-    usable = headers.select("file_id", "positions").dropna()
-    records = join_lookup(lines.where(is_record()), usable, "file_id", "left" if keep_skipped else "inner")
+
+    def other_cell(position: Column) -> Column:
+        name = F.get("names", position)
+        key = F.struct(F.when(name.isNull(), position).alias("position"), F.nvl(name, unnamed(position)).alias("name"))
+        return F.struct(key, F.nullif(F.get("cells", position), F.lit("")))
+
+    known = headers if keep_skipped else headers.dropna(subset=["positions"])
+    records = join_lookup(lines.where(is_record()), known, "file_id", "left" if keep_skipped else "inner")
     split = compute_once(records, "cells", split_record(F.col("line")))
     cells = [
         F.nullif(F.get("cells", F.get("positions", index)), F.lit("")).alias(name)
         for index, name in enumerate(CELL_COLUMNS)
     ]
-    others = F.filter("cells", lambda _, position: ~F.array_contains("positions", position))
+    others = F.array_except(F.sequence(F.lit(0), F.greatest(F.size("cells"), F.size("names")) - 1), "positions")
     return split.select(
         *lines.columns,
+        F.col("names").isNotNull().alias("has_header"),
         F.col("positions").isNotNull().alias("accepted"),
         *cells,
-        F.nullif(join_record(others), F.lit("")).alias("other_cells"),
+        F.map_from_entries(F.transform(others, other_cell)).alias("other_cells"),
     )
 
 
@@ -113,13 +109,18 @@ def dated_records(lines: DataFrame) -> DataFrame:
     return with_week(parse_records(lines, file_headers(lines))).where(F.col(WEEK).isNotNull())
 
 
-def records_of_weeks(lines: DataFrame, headers: DataFrame, weeks: Collection[date]) -> DataFrame:
+def lines_for_weeks(lines: DataFrame, weeks: Collection[date]) -> DataFrame:
+    """Titles, headers and the lines that mention one of ``weeks``: all that a load needs, found without parsing."""
+    labels = "|".join(sorted(set(map(label_of_week, weeks))))
+    return lines.where((F.col("line_no") <= HEADER_LINE) | F.replace("line", F.lit('"')).rlike(labels))
+
+
+def records_of_weeks(lines: DataFrame, weeks: Collection[date]) -> DataFrame:
     """The parsed records whose label is exactly that of one of ``weeks``, with that week."""
-    by_label = {label_of_week(week): week for week in weeks}
-    if len(by_label) == 1:
-        # Most lines belong to other weeks and are not worth splitting. Only quotes could hide the label.
-        (label,) = by_label
-        lines = lines.where(F.col("line").contains(label) | F.col("line").contains('"'))
-    week_of = F.create_map(*(F.lit(part) for pair in by_label.items() for part in pair))
-    records = parse_records(lines, headers).where(F.col("week_end_date").isin(*by_label))
-    return records.withColumn(WEEK, week_of[F.col("week_end_date")])
+    # Labels have no century, so several weeks can share one.
+    by_label = defaultdict(list)
+    for week in sorted(set(weeks)):
+        by_label[label_of_week(week)].append(week.isoformat())
+    records = parse_records(lines_for_weeks(lines, weeks), file_headers(lines))
+    named = constant(by_label, "map<string, array<string>>")[F.col("week_end_date")]
+    return records.withColumn(WEEK, F.explode(named.cast("array<date>")))

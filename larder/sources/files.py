@@ -8,15 +8,24 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, StructType
 
-from larder.formats import CSV_DIALECT, DAY, JSON_DIALECT, dated_folder
+from larder.formats import ANY_NAMES, CSV_DIALECT, DAY, JSON_DIALECT, dated_folder
 from larder.schemas import text_schema
 from larder.sources.dumps import decode_lines
 
+BATCH_LIMIT_SETTING = "spark.larder.batchLimitBytes"
+DEFAULT_BATCH_LIMIT = 64 * 1024**3
+
 # Spark reads an unquoted empty cell as null and also any cell that equals ``nullValue``. With a value that
 # no cell has, a quoted empty cell stays empty text.
-_CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+_CSV_READING = {**CSV_DIALECT, **ANY_NAMES, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in batches of bounded size, so that a stop loses only one batch's work."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +40,7 @@ def read_dump(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame
 
 def read_csv(spark: SparkSession, path: str, names: Sequence[str], header: bool = False) -> DataFrame:
     """CSV as the zones hold it, read into text columns by position. A ``header`` line is skipped."""
-    return spark.read.options(**_CSV_READING).csv(path, text_schema(names), header=header)
+    return spark.read.options(**_CSV_READING).csv(path, text_schema(names), header=header, maxColumns=len(names) + 1)
 
 
 def read_dated_csv(
@@ -40,13 +49,15 @@ def read_dated_csv(
     """Like ``read_csv`` for the dated folders of ``days``, with each row's folder date as ``day``."""
     folders = [dated_folder(root, day) for day in days]
     schema = text_schema(names).add(DAY, DateType())
-    return spark.read.options(**_CSV_READING, basePath=root).csv(folders, schema, header=header)
+    reader = spark.read.options(**_CSV_READING, basePath=root, maxColumns=len(names) + 1)
+    return reader.csv(folders, schema, header=header)
 
 
 def read_csv_with_header(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """CSV from anywhere, as text columns named by the header. Files with different headers are an error.
+    """CSV files that share a header, as text columns named by it.
 
-    If cells may hold ``line_breaks``, each file has to be read by one task. Rule them out for very large files.
+    If cells may hold ``line_breaks``, each file is read by one task. For very large files, and for files with
+    different headers, there is ``larder.sources.lines.read_csv_records``.
     """
     any_line_ending = {key: value for key, value in _CSV_READING.items() if key != "lineSep"}
     return spark.read.options(**any_line_ending).csv(path, header=True, enforceSchema=False, multiLine=line_breaks)
@@ -62,7 +73,7 @@ def read_documents(spark: SparkSession, path: str, streaming: bool = False) -> D
 
     Bodies are not parsed here, so that broken ones can be reported later.
     """
-    files = (spark.readStream if streaming else spark.read).text(path, wholetext=True)
+    files = (file_stream(spark) if streaming else spark.read).text(path, wholetext=True)
     return files.select(file_id(), file_time(), "value").toDF("fetch_id", "fetched_at", "body")
 
 
@@ -71,7 +82,7 @@ def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A stream cannot number lines, so ``line_id`` is null.
     """
-    files = spark.readStream.text(folder)
+    files = file_stream(spark).text(folder)
     return files.select(F.lit(None).cast("bigint"), file_time(), "value").toDF("line_id", "dumped_at", "line")
 
 

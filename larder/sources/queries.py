@@ -18,8 +18,7 @@ def preview_source_table(spark: SparkSession, data_dir: str, table: str = "sourc
 
 def filter_week(spark: SparkSession, data_dir: str, run_date: date = date(2021, 3, 4)) -> DataFrame:
     """The delivered records that a weekly load would take, with their cells as they were sent."""
-    lines = Snapshot(spark, data_dir).deliveries
-    records = deliveries.records_of_weeks(lines, deliveries.file_headers(lines), [week_of_run(run_date)])
+    records = deliveries.records_of_weeks(Snapshot(spark, data_dir).deliveries, [week_of_run(run_date)])
     return records.select("file_id", "line_no", *deliveries.CELL_COLUMNS)
 
 

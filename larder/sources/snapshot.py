@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import DELIVERED_LINES, DOCUMENTS, DUMP_LINES, FACTS
+from larder.sources.files import file_stream
 from larder.storage import Folder
 
 # The tables that can be streamed. A stream has to know its columns before the first file is there.
@@ -35,7 +36,7 @@ class Snapshot:
         if Folder(self.spark, path).is_file():
             # A file stream wants a folder or a pattern, so a single file is given as a pattern for just itself.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(STREAM_LAYOUTS[name].schema).parquet(path)
+        return file_stream(self.spark).schema(STREAM_LAYOUTS[name].schema).parquet(path)
 
     @cached_property
     def products(self) -> DataFrame:

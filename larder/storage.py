@@ -67,6 +67,10 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -81,6 +85,15 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [Folder(self._spark, uri) for uri in sorted(entry.getPath().toString() for entry in entries)]
 
+    def move_files_to(self, target: Folder) -> None:
+        """Move the entries into another folder. One that is already there is never replaced."""
+        target.create()
+        for entry in self._files.listStatus(self._path):
+            source = entry.getPath()
+            moved = target._path.suffix(f"/{source.getName()}")
+            if not self._files.exists(moved) and not self._files.rename(source, moved):
+                raise OSError(f"Cannot move {source} to {target.uri}")
+
     def write_bytes(self, content: bytes) -> None:
         """Make this path a new, small file."""
         stream = self._files.create(self._path, False)

@@ -7,62 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from larder.operators.columns import conform
-from larder.operators.joins import join_lookup
 from larder.schemas import FACTS, WEEK, Layout
-from larder.sinks.files import set_aside
+from larder.sinks.partitioning import balanced
 from larder.sinks.tables import Table
-from larder.sources.deliveries import file_headers, is_record, parse_records, with_week
-from larder.streaming.runner import (
-    append_batch,
-    batch_folder,
-    claim_table,
-    for_each_batch,
-    in_batches,
-    read_batch_folders,
-)
+from larder.sources.deliveries import file_headers, parse_records, with_week
+from larder.storage import Scratch
+from larder.streaming.runner import append_batch, batch_folder, for_each_batch, read_batch_folders, write_batch
 from larder.warehouse import Zones
 
 REJECTED_FOLDER = "transaction_records"
 
-STREAMED_FACTS = in_batches(Layout({"file_id": LongType(), "line_no": LongType(), **FACTS.types}, FACTS.partition_by))
+STREAMED_FACTS = Layout({"file_id": LongType(), "line_no": LongType(), **FACTS.types}, FACTS.partition_by)
 
 
 def ingest_transaction_files(lines: DataFrame, zones: Zones, table: str, progress: str) -> Table:
     """Append the records of arriving files to their weeks, however late they come.
 
+    A new table also gets each record's file and line; the fact table of the batch jobs is filled as it is.
+
     Records of unusable files and records without a week go to the quarantine zone. The lines of a file may
     be spread over batches in any order: headers are remembered, and a record that comes before its header
     waits in ``<progress>/waiting`` until the header is there.
     """
+    known, waiting, rejects = f"{progress}/headers", f"{progress}/waiting", f"{zones.quarantine}/{REJECTED_FOLDER}"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        headers = _headers_so_far(batch, batch_id, f"{progress}/headers")
-        records = _records_with_header(batch, batch_id, headers, f"{progress}/waiting")
-        parsed = with_week(parse_records(records, headers, keep_skipped=True))
-
-        reason = F.when(F.col("accepted"), "bad_week").otherwise("bad_header").alias("reason")
-        rejected = parsed.where(F.isnull(WEEK)).select(*batch.columns, reason)
-        set_aside(rejected, batch_folder(f"{zones.quarantine}/{REJECTED_FOLDER}", batch_id))
-
-        append_batch(conform(parsed.dropna(subset=[WEEK]), FACTS.data_types), batch_id, target)
-
-    target = claim_table(lines.sparkSession, table, STREAMED_FACTS, progress)
+        spark, headers = batch.sparkSession, file_headers(batch)
+        write_batch(headers, known, batch_id)
+        if batch_id > 0:
+            batch = batch.union(spark.read.schema(batch.schema).parquet(batch_folder(waiting, batch_id - 1)))
+        records = with_week(parse_records(batch, read_batch_folders(spark, known, headers.schema), keep_skipped=True))
+        typed = conform(records.drop("other_cells"), FACTS.data_types)
+
+        with Scratch(spark) as scratch:
+            parsed = scratch.keep(typed.withColumn("line", F.when(F.isnull(WEEK), F.col("line"))))
+            reason = F.when(F.col("accepted"), "bad_week").otherwise("bad_header").alias("reason")
+            rejected = parsed.where(F.col("has_header") & F.isnull(WEEK)).select(*batch.columns, reason)
+            write_batch(balanced(rejected), rejects, batch_id)
+            write_batch(balanced(parsed.where(~F.col("has_header")).select(*batch.columns)), waiting, batch_id)
+            append_batch(parsed.dropna(subset=[WEEK]), batch_id, target, progress)
+
+    target = Table.ensure(lines.sparkSession, table, STREAMED_FACTS)
     for_each_batch(lines, load, progress)
     return target
-
-
-def _headers_so_far(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
-    new = file_headers(batch)
-    new.write.mode("overwrite").parquet(batch_folder(folder, batch_id))
-    return read_batch_folders(batch.sparkSession, folder, new.schema)
-
-
-def _records_with_header(batch: DataFrame, batch_id: int, headers: DataFrame, waiting: str) -> DataFrame:
-    """The new and the waiting records whose header is known. The others are left for the next batch."""
-    records = batch.where(is_record())
-    if batch_id > 0:
-        earlier = batch.sparkSession.read.schema(batch.schema).parquet(batch_folder(waiting, batch_id - 1))
-        records = records.union(earlier)
-    matched = join_lookup(records, headers.select("file_id", F.lit(True).alias("known")), "file_id", "left")
-    set_aside(matched.where(F.isnull("known")).drop("known"), batch_folder(waiting, batch_id))
-    return matched.where("known").drop("known")

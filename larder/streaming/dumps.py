@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
@@ -16,7 +16,7 @@ from larder.schemas import PRODUCTS, STORES, Layout
 from larder.sinks.tables import Table
 from larder.sources.dumps import decode_lines, with_litres
 from larder.storage import Folder
-from larder.streaming.runner import append_to_table, batch_folder, for_each_batch, read_batch_folders
+from larder.streaming.runner import append_to_table, for_each_batch, read_batch_folders, write_batch
 from larder.warehouse import Zones
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ PRODUCT_DUMP_FOLDER = "product_dumps"
 STORE_SNAPSHOTS = Layout({"line_id": LongType(), "dumped_at": TimestampNTZType(), **STORES.types})
 
 _DUMP = "dump"
-_HAS_PUBLISHED = "_HAS_PUBLISHED"
+_NO_DUMP = "none"
 
 
 def ingest_store_dumps(lines: DataFrame, table: str, progress: str) -> Table:
@@ -38,29 +38,31 @@ def ingest_product_dumps(lines: DataFrame, zones: Zones, table: str, progress: s
     """Land all arriving lines, then make the newest dump that passes the size check the product dimension.
 
     A dump may come in several batches. Each batch records its verdict on its part of each dump, and the
-    dimension is replaced only after the last batch, from all landed lines of a dump whose every part passed.
+    dimension is replaced only after the last batch, from all landed lines of a dump whose every part passed. A dump
+    is published again only if it has gained lines, so a run that brings nothing better leaves the dimension alone.
     """
     spark = lines.sparkSession
     landing, verdicts = f"{zones.landing}/{PRODUCT_DUMP_FOLDER}", f"{progress}/verdicts"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn(_DUMP, folder_stamp(F.col("dumped_at")))
-        stamped.write.mode("overwrite").partitionBy(_DUMP).parquet(batch_folder(landing, batch_id))
-        judged = size_verdicts(_products(batch), by=["dumped_at"])
-        judged.write.mode("overwrite").parquet(batch_folder(verdicts, batch_id))
+        write_batch(batch.withColumn(_DUMP, folder_stamp(F.col("dumped_at"))), landing, batch_id, _DUMP)
+        write_batch(size_verdicts(_products(batch), by=["dumped_at"]), verdicts, batch_id)
 
     for_each_batch(lines, land, progress)
-    dimension, state = Table.ensure(spark, table, PRODUCTS), Folder(spark, progress)
+    dimension, record = Table.ensure(spark, table, PRODUCTS), Folder(spark, f"{progress}/published")
     newest = _newest_passing_dump(spark.read.parquet(verdicts)) if Folder(spark, verdicts).exists() else None
-    if newest is not None:
-        state.set_marker(_HAS_PUBLISHED)
+    if newest is None:
+        log.error("No product dump has passed the size check")
+
+    # Each publication leaves a numbered marker with the dump and its number of lines.
+    published = [_NO_DUMP, *(marker.name.partition("_")[2] for marker in record.children())]
+    version = f"{newest.dump}_{newest.lines}" if newest else _NO_DUMP
+    if version != published[-1]:
         landed = read_batch_folders(spark, landing, StructType([*lines.schema]).add(_DUMP, StringType()))
-        dimension.replace(as_product_dimension(_products(landed.where(F.col(_DUMP) == newest))))
-    elif state.has_marker(_HAS_PUBLISHED):
-        log.error("Late lines have spoilt the published product dump, and no other passes the size check")
-        dimension.replace(spark.createDataFrame([], PRODUCTS.schema))
-    else:
-        log.error("No product dump has passed the size check; %s stays as it is", table)
+        # If late lines have spoilt the published dump and no other passes, it is withdrawn.
+        chosen = landed.where(F.col(_DUMP) == newest.dump) if newest else landed.limit(0)
+        dimension.replace(as_product_dimension(_products(chosen)))
+        record.set_marker(f"{len(published):09d}_{version}")
     return dimension
 
 
@@ -68,6 +70,8 @@ def _products(lines: DataFrame) -> DataFrame:
     return with_litres(decode_lines(lines, PRODUCTS.names))
 
 
-def _newest_passing_dump(verdicts: DataFrame) -> str | None:
-    passing = verdicts.groupBy("dumped_at").agg(F.bool_and("success").alias("passes")).where("passes")
-    return passing.agg(folder_stamp(F.max("dumped_at"))).first()[0]
+def _newest_passing_dump(verdicts: DataFrame) -> Row | None:
+    parts = verdicts.groupBy("dumped_at")
+    dumps = parts.agg(F.bool_and("success").alias("passes"), F.sum("element_count").alias("lines"))
+    newest = F.max_by(F.struct(folder_stamp(F.col("dumped_at")).alias(_DUMP), "lines"), "dumped_at")
+    return dumps.where("passes").agg(newest).first()[0]

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from larder.functions.dates import falls_on
 from larder.functions.sales import ratio, total, usable_price
-from larder.operators.bounded import distinct_values
+from larder.operators.joins import join_lookup
 from larder.plans.mart import product_transactions
 from larder.schemas import AMOUNT, MART, SHELF_PRICE, WEEK, Layout
 from larder.sinks.tables import Table
-from larder.streaming.runner import BATCH, append_batch, claim_table, for_each_batch, in_batches
+from larder.streaming.runner import BATCH, append_batch, claim_table, for_each_batch
 
 PRICE_RANGES = Layout(
     {
@@ -34,13 +33,13 @@ PRICE_RANGES = Layout(
 def maintain_mart(facts: DataFrame, products: DataFrame, table: str, progress: str) -> Table:
     """Match arriving fact rows to ``products`` and append them to the mart, without waiting for Thursday.
 
-    Each batch is joined on its own, so that its frequent products can be found and spread over many tasks.
+    This is the mart of the batch jobs, so it may hold their rows already and can be rebuilt by them.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(product_transactions(batch, products), batch_id, target)
+        append_batch(product_transactions(batch, products), batch_id, target, progress)
 
-    target = claim_table(facts.sparkSession, table, in_batches(MART), progress)
+    target = Table.ensure(facts.sparkSession, table, MART)
     for_each_batch(facts.select("upc", "price", "units", "visits", WEEK), append, progress)
     return target
 
@@ -55,8 +54,8 @@ def maintain_price_ranges(facts: DataFrame, table: str, progress: str) -> Table:
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            done = distinct_values(stored.where(F.col(BATCH) == batch_id), WEEK)
-            return _add_up(stored.unionByName(new.where(~falls_on(WEEK, done))))
+            done = stored.where(F.col(BATCH) == batch_id).select(WEEK).distinct()
+            return _add_up(stored.unionByName(join_lookup(new, done, WEEK, "left_anti")))
 
         Table(batch.sparkSession, table, PRICE_RANGES).merge(_add_up(_as_ranges(batch, batch_id)), combine)
 

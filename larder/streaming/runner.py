@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
@@ -48,21 +47,21 @@ def for_each_batch(
     _until_caught_up(writer, progress).start().awaitTermination()
 
 
-def in_batches(layout: Layout) -> Layout:
-    """A partitioned layout in which every batch has a sub-partition of its own."""
-    return Layout({**layout.types, BATCH: LongType()}, (*layout.partition_by, BATCH))
-
-
-def append_batch(rows: DataFrame, batch_id: int, table: Table) -> None:
-    """Add a batch to a table that is laid out ``in_batches``. A repeated batch replaces its first attempt."""
-    Table(rows.sparkSession, table.name, table.layout).replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)))
+def append_batch(rows: DataFrame, batch_id: int, table: Table, progress: str) -> None:
+    """Add a batch to a partitioned table, which batch jobs may fill too. A repeated batch adds nothing twice."""
+    receipt = Folder(rows.sparkSession, batch_folder(f"{progress}/appended", batch_id))
+    Table(rows.sparkSession, table.name, table.layout).append_once(rows, receipt)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
-    """A folder for one batch. Overwriting it makes a repeated batch replace its first attempt."""
     return f"{root}/{BATCH}={batch_id}"
 
 
+def write_batch(rows: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
+    """Write to the batch's own folder under ``root``, so that a repeated batch replaces its first attempt."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(root, batch_id))
+
+
 def read_batch_folders(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The rows that all batches have written under ``root``, with their ``batch_id``."""
     return spark.read.schema(StructType([*schema]).add(BATCH, LongType())).parquet(root)

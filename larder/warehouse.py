@@ -67,6 +67,10 @@ class Warehouse:
     def facts(self) -> str:
         return self.table("fact_transactions")
 
+    @property
+    def code_repairs(self) -> str:
+        return self.table("product_code_repairs")
+
     @property
     def mart(self) -> str:
         return self.table("product_transactions")

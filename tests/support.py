@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -12,6 +13,7 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +66,26 @@ def delivery(file_id: int, records: Iterable[str], header: str = HEADER) -> list
     return [(file_id, number, arrived, line) for number, line in enumerate(["Title", header, *records], 1)]
 
 
+def documents_frame(spark: SparkSession, bodies: Iterable[dict | str | None], first_id: int = 0) -> DataFrame:
+    texts = [body if isinstance(body, str | None) else json.dumps(body) for body in bodies]
+    return frame(spark, [(n, datetime(2021, 6, 1), text) for n, text in enumerate(texts, first_id)], DOCUMENT_SCHEMA)
+
+
+def reports_frame(spark: SparkSession, reports: Iterable[tuple]) -> DataFrame:
+    """Fetches of reports that are given as their time, area, total and new cases."""
+    return documents_frame(spark, (dict(zip(("UpdateDate", "Area", "TotalCases", "NewCases"), one)) for one in reports))
+
+
+def assert_rows(rows: DataFrame, *expected: tuple) -> None:
+    """Exactly the ``expected`` rows, in any order. Floats may differ in their last digits."""
+    left = [tuple(row) for row in rows.collect()]
+    for row in expected:
+        wanted = tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+        assert wanted in left, f"{row} is not among {left}"
+        left.remove(wanted)
+    assert not left, f"unexpected rows: {left}"
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """How often each row occurs; rows of a single column are given as bare values."""
     found = (rows.select(*columns) if columns else rows).collect()
@@ -74,6 +96,12 @@ def local_path(uri: str) -> Path:
     return Path(urlparse(uri).path)
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The Parquet files in the shared folder, other than those of sandbox warehouses."""
+    folders = local_path(spark.conf.get("spark.checkpoint.dir")).iterdir()
+    return {path for folder in folders if not folder.name.startswith("sandbox") for path in folder.rglob("*.parquet")}
+
+
 def data_files(folder: str) -> list[Path]:
     return sorted(local_path(folder).rglob("part-*"))
 

@@ -6,10 +6,13 @@ from datetime import date
 import pytest
 
 from larder.cli import main
+from larder.plans.facts import restore_facts
+from larder.plans.mart import backfill_product_transactions
 from larder.registry import all_queries
 from larder.sinks.tables import Table
 from larder.streaming.dumps import STORE_SNAPSHOTS
-from tests.support import HEADER, bag, product, products_frame, record
+from larder.warehouse import Warehouse
+from tests.support import HEADER, bag, fact, facts_frame, product, products_frame, record
 
 
 def job(warehouse, name: str, *options: object) -> int:
@@ -27,6 +30,29 @@ def test_jobs_take_delivered_files_to_the_mart(spark, warehouse, tmp_path):
     loaded = bag(spark.table(warehouse.mart), "product_description", "units", "execution_date")
     assert loaded == Counter([("TEA", 6, date(1998, 1, 14))])
 
+    assert job(warehouse, "append-mart", "--run-date", "1998-01-22") == 1
+    assert job(warehouse, "load-week", "--deliveries", tmp_path / "sales", "--run-date", "1998-01-22") == 0
+    # A scheduler starts each job in a new process, whose catalog has to find the empty week again.
+    reopened = Warehouse(warehouse.root, f"{warehouse.database}_again")
+    assert job(reopened, "append-mart", "--run-date", "1998-01-22") == 0
+    for upkeep in ("repair-codes", "rebuild-mart", "compact-mart"):
+        assert job(reopened, upkeep) == 0
+    assert bag(spark.table(reopened.mart), "product_description", "units", "execution_date") == loaded
+
+
+def test_mart_jobs_refuse_a_dimension_that_was_never_loaded(spark, warehouse):
+    sold = facts_frame(spark, [fact(date(2021, 3, 3), 1, "a")])
+    restore_facts(sold, warehouse.facts)
+    mart = backfill_product_transactions(sold, products_frame(spark, [product("a")]), warehouse.mart)
+    assert job(warehouse, "rebuild-mart") == job(warehouse, "append-mart", "--run-date", "2021-03-04") == 1
+    assert mart.read().count() == 1 and not spark.catalog.tableExists(warehouse.products)
+
+
+def test_a_preview_needs_no_warehouse(spark, tmp_path, capsys):
+    products_frame(spark, [product("001")] * 5).write.parquet(str(tmp_path / "source_products.parquet"))
+    assert main(["preview", "--table", "product", "--rows", "2", "--snapshot", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.count("001") == 2
+
 
 def test_a_blocked_load_ends_with_a_failure_status(spark, warehouse, tmp_path):
     products_frame(spark, [product("001", size="9 LT")]).write.parquet(str(tmp_path / "source_products.parquet"))

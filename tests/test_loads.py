@@ -8,30 +8,36 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from larder.formats import dated_folder
-from larder.plans import dimensions, facts, mart, migration, reports, weekly
+from larder.operators.columns import quoted
+from larder.plans import dimensions, facts, landing, mart, migration, repairs, reports, weekly
 from larder.quality.deliveries import quarantine_records
 from larder.quality.sizes import SizeCheckFailed, require_valid_sizes
 from larder.schemas import FACTS, WEEK
 from larder.sinks.tables import Table
 from larder.sources.catalog import partition_dates
+from larder.sources.deliveries import dated_records
 from larder.sources.dumps import with_litres
 from tests.support import (
     DOCUMENT_SCHEMA,
     DUMP_SCHEMA,
     HEADER,
     LINES_SCHEMA,
+    assert_rows,
     bag,
     data_files,
     delivery,
+    documents_frame,
     fact,
     facts_frame,
     frame,
     product,
     products_frame,
     record,
+    scratch_tables,
     text_lines,
 )
 
@@ -42,11 +48,6 @@ def run_date(week: date) -> date:
     return week + timedelta(days=1)
 
 
-def documents_frame(spark, bodies):
-    texts = [body if isinstance(body, str | None) else json.dumps(body) for body in bodies]
-    return frame(spark, [(n, datetime(2021, 6, 1), text) for n, text in enumerate(texts)], DOCUMENT_SCHEMA)
-
-
 def test_a_blocked_refresh_lands_the_dump_and_changes_nothing_else(spark, warehouse):
     def refresh(*rows):
         source = products_frame(spark, rows)
@@ -116,13 +117,86 @@ def test_weekly_load_keeps_copies_and_reports_skipped_files(spark, warehouse, ca
 
     assert bag(table.read(), "store_num", "upc", "units", WEEK) == Counter([(1, "001", 6, FIRST)])
     assert text_lines(dated_folder(f"{zones.landing}/transactions", FIRST)) == [
-        f"{HEADER},OTHER_CELLS,FILE_ID,LINE_NO",
-        record(FIRST, 1, "001", "6.0") + ",hi,1,3",
+        f"{HEADER},NOTE",
+        record(FIRST, 1, "001", "6.0") + ",hi",
     ]
     assert text_lines(dated_folder(f"{zones.cleaned}/transactions", FIRST)) == [record(FIRST, 1, "001", "6.0")]
     assert set(bag(spark.read.parquet(f"{zones.quarantine}/skipped_files"))) == {(2, "HHS"), (3, HEADER)}
     assert "Skipped 2 files" in caplog.text
 
+    before = scratch_tables(spark)
+    later = frame(spark, [*bad, *delivery(4, [], HEADER.replace("UPC", ""))], LINES_SCHEMA)
+    facts.load_transaction_week(later, run_date(SECOND), zones, warehouse.facts)
+    assert_rows(spark.read.parquet(f"{zones.quarantine}/skipped_files"), (2, "HHS"), (3, HEADER), (4, "UPC"))
+    assert scratch_tables(spark) == before
+
+
+def test_a_weeks_landed_files_share_a_header_with_every_name(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(landing, "FILE_BYTES", 1000)
+    sale = record(FIRST, 1, "a")
+    lines = delivery(1, [f'x,y,{sale},"1,5",,beyond'] * 60, f",Unnamed: 0,{HEADER},day,EMPTY")
+    lines += delivery(2, [f"{sale},again,small", record(SECOND, 1, "a")], f"{HEADER},UPC,upc")
+    for _ in range(2):
+        landing.land_records(dated_records(frame(spark, lines, LINES_SCHEMA)), warehouse.zones)
+
+    files = data_files(dated_folder(f"{warehouse.zones.landing}/transactions", FIRST))
+    header = f"{HEADER},EMPTY,Unnamed: 0,day,upc,Unnamed: 0,Unnamed: 12,Unnamed: 16"
+    assert len(files) > 1 and {path.read_text().splitlines()[0] for path in files} == {header}
+    cells = landing.landed_cells(spark, warehouse.zones)
+    assert_rows(
+        cells.where(~cells.column_name.isin(HEADER.replace(",UPC", "").split(","))),
+        (FIRST, "UPC", "a", 61),
+        (SECOND, "UPC", "a", 1),
+        (FIRST, "Unnamed: 0", "x", 60),
+        (FIRST, "Unnamed: 0", "y", 60),
+        (FIRST, "day", "1,5", 60),
+        (FIRST, "Unnamed: 16", "beyond", 60),
+        (FIRST, "Unnamed: 12", "again", 1),
+        (FIRST, "upc", "small", 1),
+    )
+
+
+def test_the_gate_tells_an_empty_week_from_one_never_loaded(spark, warehouse):
+    runs = [("fact", FIRST), ("fact", SECOND), *(("mart", week) for week in (FIRST, FIRST, SECOND, THIRD))]
+    rows = [(number, job, run_date(week)) for number, (job, week) in enumerate(runs)]
+    requests = frame(spark, rows, "request_id bigint, job_name string, ds date")
+    records = [record(week, 1, code) for week in (FIRST, THIRD) for code in "aab"]
+    lines = frame(spark, delivery(1, records), LINES_SCHEMA)
+    assert_rows(
+        weekly.run_requested_loads(requests, lines, products_frame(spark, map(product, "aa")), warehouse),
+        (2, FIRST, "appended", 3, 4),
+        (3, FIRST, "appended", 3, 4),
+        (4, SECOND, "loaded_empty", 0, 0),
+        (5, THIRD, "not_loaded", 0, 0),
+    )
+    assert bag(spark.table(warehouse.mart), WEEK) == {FIRST: 8}
+
+
+def test_a_replay_appends_reruns_and_reports_weeks_that_are_not_loaded(spark, warehouse, caplog):
+    runs = [("mart", FIRST), ("mart", FIRST), ("fact", SECOND), ("mart", THIRD)]
+    requests = frame(spark, [(job, run_date(week)) for job, week in runs], "job_name string, ds date")
+    sold = facts_frame(spark, [fact(FIRST, 1, "a", None), fact(SECOND, 1, "a")])
+    table = mart.replay_mart_requests(requests, sold, products_frame(spark, map(product, "aa")), warehouse.mart)
+    assert_rows(mart.replay_summary(table.read(), requests), (FIRST, 2, 4, None, 4))
+    assert caplog.messages == [f"Skipped the mart run of {run_date(THIRD)}: its week is not loaded"]
+
+
+def test_codes_are_repaired_once_and_only_in_their_weeks(spark, warehouse):
+    codes = {" 7": ("007", "repaired"), "8": ("8", "ambiguous"), "0": ("0", "unknown"), None: (None, "no_code")}
+    rows = [fact(FIRST, 1, code) for code in codes] + [fact(SECOND, 1, "08")]
+    table = facts.restore_facts(facts_frame(spark, rows), warehouse.facts)
+    products = products_frame(spark, map(product, ["007", "007", "08", "008", "00"]))
+    second_week = f"{warehouse.root}/tables/fact_transactions/{WEEK}={SECOND}"
+    untouched = data_files(second_week)
+
+    found = repairs.repair_product_codes(table, products, warehouse.code_repairs)
+    expected = [(code, *result) for code, result in codes.items()] + [("08", "08", "exact")]
+    assert_rows(found.select("original_upc", "upc", "outcome"), *expected)
+    repairs.repair_product_codes(table, products, warehouse.code_repairs)
+    assert bag(table.read()) == Counter([fact(FIRST, 1, "007"), *rows[1:]])
+    assert_rows(spark.table(warehouse.code_repairs), (" 7", "007", FIRST))
+    assert data_files(second_week) == untouched
+
 
 def test_backfill_replaces_its_weeks_and_empties_those_without_records(spark, warehouse):
     def backfill(last_week, *records):
@@ -214,6 +288,36 @@ def test_daily_loads_append_and_take_in_new_keys(spark, warehouse):
     assert set(bag(landed, "UpdateDate", "NewCases")) == {("3/5/2021 9:05", "4"), ("04/05/2021 23:59", "pending")}
 
 
+def test_report_loads_keep_earlier_rejects_and_leave_no_scratch_tables(spark, warehouse):
+    before = scratch_tables(spark)
+    reports.load_daily_report(documents_frame(spark, ["early"]), date(2021, 5, 4), warehouse.zones, warehouse.reports)
+    reports.backfill_daily_reports(documents_frame(spark, ["late"], first_id=1), warehouse.zones, warehouse.reports)
+    assert bag(spark.read.parquet(f"{warehouse.zones.quarantine}/report_documents"), "body") == {"early": 1, "late": 1}
+    assert scratch_tables(spark) == before
+
+
+def test_a_report_may_have_any_number_of_keys(spark, warehouse):
+    wide = {f"k{number}": number for number in range(10_001)}
+    documents = documents_frame(spark, [{"UpdateDate": "1/4/2021 9:05", **wide}, {"UpdateDate": "4/5/2021 9:05"}])
+    table = reports.load_daily_report(documents, date(2021, 5, 4), warehouse.zones, warehouse.reports)
+    assert bag(table.read(), "fetch_id") == {1: 1} and len(table.columns) == len(reports.REPORTS.names)
+    assert set(wide) < set(text_lines(f"{warehouse.zones.landing}/reports")[0].split(","))
+
+    reports.backfill_daily_reports(documents, warehouse.zones, warehouse.reports)
+    (stored,) = data_files(f"{warehouse.root}/tables/daily_reports/UpdateDate=2021-04-01")
+    assert wide.items() < pq.ParquetFile(stored).read().to_pylist()[0].items()
+
+
+def test_a_column_tells_its_key_however_odd(spark, warehouse):
+    keys = ["病床", "x" * 500, "", "DAY", "a,`b`\n", "${env:HOME}", "_corrupt_record", "k_0123456789ab"]
+    body = {"UpdateDate": "4/5/2021 9:05", "Area": 12, **{key: number for number, key in enumerate(keys)}}
+    documents = documents_frame(spark, [body])
+    table = reports.load_daily_report(documents, date(2021, 5, 4), warehouse.zones, warehouse.reports)
+    stored = dict(zip(map(reports.key_of_column, table.columns), table.read().first()))
+    assert "病床" in table.columns and stored["Area"] == "12"
+    assert [stored[key] for key in keys] == list(range(len(keys)))
+
+
 def test_report_backfill_loads_no_day_twice_and_has_a_column_for_every_key(spark, warehouse):
     bodies = [
         {"UpdateDate": "3/5/2021 9:05", "Area": "A", "area": "lower", "Never": None},
@@ -222,7 +326,7 @@ def test_report_backfill_loads_no_day_twice_and_has_a_column_for_every_key(spark
     for _ in range(2):
         table = reports.backfill_daily_reports(documents_frame(spark, bodies), warehouse.zones, warehouse.reports)
     names = reports.column_names(["Area", "area", "Never", "fetch_id", "a.b c"], table.columns)
-    assert bag(table.read(), "fetch_id", *names.values()) == Counter(
+    assert bag(table.read(), "fetch_id", *map(quoted, names.values())) == Counter(
         [(0, "A", "lower", None, None, None), (1, None, None, None, "own", 1)]
     )
     folders = {path.parent.name for path in data_files(f"{warehouse.zones.cleaned}/reports")}

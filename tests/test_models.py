@@ -116,6 +116,15 @@ def test_equal_profiles_share_a_cluster(spark, profiles):
     assert all(row.distance < 1e-12 for row in stores)
 
 
+def test_stores_are_clustered_over_any_number_of_categories(spark):
+    products = products_frame(spark, [product(str(n), category=f"C{n}") for n in range(20_002)])
+    rows = [fact(START, 1, str(n)) for n in range(10_001)] + [fact(START, 2, "0"), fact(START, 3, "0")]
+    found = cluster_stores(facts_frame(spark, [*rows, fact(START, 3, "1", price="0.50")]), products, clusters=2)
+    wide, *narrow = found.orderBy("store_num").collect()
+    assert wide.distance == 0 and {row.cluster for row in narrow} == {1 - wide.cluster}
+    assert [row.distance for row in narrow] == pytest.approx([0.02**0.5] * 2)
+
+
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.7), ("sf0.1", 0.85)])
 def test_categories_of_held_out_products(spark, data_root, scale, accuracy):
     rows = queries.classify_product_category(spark, str(data_root / scale)).collect()

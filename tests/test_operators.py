@@ -1,18 +1,18 @@
 """The general operators, against brute-force versions."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators.bounded import TooManyValues, distinct_values
 from larder.operators.columns import map_column
 from larder.operators.components import connected_components
 from larder.operators.expectations import Between, expect_between
 from larder.operators.groups import first_per_key, latest_per_key, repeat_rows, with_group_value
-from larder.operators.joins import BROADCAST_LIMIT_SETTING, BroadcastJoin, SaltedJoin, choose_join, join_lookup
+from larder.operators.joins import BROADCAST_LIMIT_SETTING, AdaptiveJoin, BroadcastJoin, choose_join, join_lookup
 from larder.operators.ordering import exact_medians, with_group_median, with_rank, with_running_totals
 from larder.operators.sampling import sample_per_group
 from tests.support import bag, frame
@@ -30,13 +30,30 @@ def largest_task_share(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_gives_the_rows_of_a_plain_join(spread_spark, how):
-    rows = skewed(spread_spark, 300)
-    lookup = frame(spread_spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key int, name string")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_shuffled_joins_give_the_rows_of_a_plain_join(spark, how, adaptive):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    rows = skewed(session, 300)
+    lookup = frame(session, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key int, name string")
     assert bag(join_lookup(rows, lookup, "key", how)) == bag(rows.join(lookup, "key", how))
 
 
+def test_adaptive_join_splits_hot_keys_even_before_an_aggregation_by_the_key(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    lookup = session.range(600).groupBy(F.col("id").alias("key")).count()
+    joined = join_lookup(skewed(session, 600_000), lookup, "key", "left").withColumn("task", F.spark_partition_id())
+    largest = joined.groupBy("key", "task").agg(F.count("*").alias("rows"), F.sum("id"), F.max("count"))
+    assert largest.orderBy(F.desc("rows")).first().rows < 0.05 * 600_000
+
+
 def test_salted_join_spreads_hot_and_null_keys(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
@@ -51,7 +68,7 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
     rows, keys = skewed(session, 100), session.range(10).toDF("key")
     assert isinstance(choose_join(rows, keys.withColumn("text", F.lit("x")), "key"), BroadcastJoin)
-    assert isinstance(choose_join(rows, keys.withColumn("text", F.lit("x" * 1000)), "key"), SaltedJoin)
+    assert isinstance(choose_join(rows, keys.withColumn("text", F.lit("x" * 1000)), "key"), AdaptiveJoin)
 
 
 def test_running_totals_carry_over_between_slices(spread_spark):
@@ -144,7 +161,16 @@ def test_map_column_goes_by_position(spark):
     assert set(bag(mapped)) == {("x", f"<{2**60 + 1}>", "y"), ("x", "<None>", None)}
 
 
-def test_long_lists_are_refused_rather_than_cut(spark):
-    assert distinct_values(spark.range(3), "id", limit=3) == [0, 1, 2]
-    with pytest.raises(TooManyValues):
-        distinct_values(spark.range(4), "id", limit=3)
+@pytest.mark.parametrize(
+    ("takes", "function", "node"),
+    [
+        ("column", F.length, None),
+        ("series", lambda texts: texts.str.len(), "ArrowEvalPython"),
+        ("value", lambda text: text and len(text), "ArrowEvalPython"),
+    ],
+)
+def test_only_a_column_function_runs_without_python(spark, capsys, takes, function, node):
+    mapped = map_column(frame(spark, [("abc",), (None,)], "a string").repartition(1), 0, function, "bigint", takes)
+    assert mapped.dtypes == [("a", "bigint")] and set(bag(mapped)) == {3, None}
+    mapped.explain()
+    assert set(re.findall(r"\w+Python", capsys.readouterr().out)) == {node} - {None}

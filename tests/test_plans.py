@@ -58,6 +58,32 @@ def test_no_table_passes_through_one_task_or_a_cross_join(spread_spark, odd_dir,
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("join_fact_dimension", 1),
+        ("product_price_range", 1),
+        ("reconcile_fact_to_mart", 1),
+        ("backfill_product_transactions", 1),
+        ("deduplicate_fact_table", 1),
+        ("category_sales_rollup", 2),
+        ("sample_facts_per_week", 2),
+    ],
+)
+def test_passes_over_the_facts_without_broadcasts(spread_spark, odd_dir, monkeypatch, name, scans):
+    seen = spread_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    facts = Snapshot(spread_spark, odd_dir).facts
+    monkeypatch.setattr(Snapshot, "facts", facts.mapInArrow(counted, facts.schema))
+    all_queries()[name](spread_spark, odd_dir).write.save(format="noop", mode="overwrite")
+    assert seen.value <= scans * facts.count()
+
+
 def test_a_large_week_is_written_by_several_tasks_and_a_small_one_as_one_file(spark, warehouse):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")

@@ -1,5 +1,6 @@
 """Readers of files and databases. The broken and oddly quoted inputs are made up for the tests."""
 
+import json
 import uuid
 from collections import Counter
 from datetime import date
@@ -7,15 +8,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from larder.commands import Inputs
+from larder.schemas import PRODUCTS
 from larder.sinks.files import write_csv, write_dump
 from larder.sources.database import Database
-from larder.sources.deliveries import dated_records, file_headers, parse_records, read_delivered_files
+from larder.sources.deliveries import dated_records, file_headers, parse_records
 from larder.sources.files import read_csv, read_csv_with_header, read_documents, read_dump
+from larder.sources.lines import read_csv_records, read_numbered_lines
 from larder.sources.queries import preview_source_table
 from larder.sources.reports import parse_fetches
 from larder.sources.snapshot import Snapshot
 from tests.odd_snapshot import TEXTS
-from tests.support import HEADER, LINES_SCHEMA, bag, delivery, frame, record
+from tests.support import HEADER, LINES_SCHEMA, bag, delivery, documents_frame, frame, product, products_frame, record
 
 
 @pytest.fixture
@@ -32,6 +36,28 @@ def test_zone_files_keep_every_text(spark, tmp_path, write, read):
     assert bag(read(spark, str(tmp_path), ["a", "b"])) == Counter(rows)
 
 
+@pytest.mark.parametrize(("write", "read"), [(write_dump, read_dump), (write_csv, read_csv)])
+def test_a_leading_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path, write, read):
+    endings = ["", "a", "\ufeff", ",", '"', "\n", "\r", " "]
+    rows = [("\ufeff" + ending, copy) for ending in endings for copy in "12"]
+    write(frame(spark, rows, "a string, b string"), str(tmp_path))
+    assert bag(read(spark, str(tmp_path), ["a", "b"])) == Counter(rows)
+
+
+@pytest.mark.parametrize("note", ["one line", 'two\r\n\n"lines"'])
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, note):
+    quoted = note.replace('"', '""')
+    (tmp_path / "one.csv").write_bytes(("n,note\r\n" + "".join(f'{n},"{quoted}"\r\n' for n in range(500))).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    records = read_csv_records(session, str(tmp_path), line_breaks="\n" in note)
+    found = records.select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == sorted((["n", "note"], [str(n), note]) for n in range(500))
+    assert len({row.task for row in found}) > 4
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_foreign_csv_may_have_windows_line_endings(spark, tmp_path, line_breaks):
     (tmp_path / "one.csv").write_bytes(b'code,note\r\n007,"a, b"\r\n,""\r\n')
@@ -51,7 +77,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
 
-    records = dated_records(read_delivered_files(session, str(tmp_path)))
+    records = dated_records(read_numbered_lines(session, str(tmp_path)))
     expected = [(number, str(number), "001") for number in range(3, 400)] + [(4, "4", "002")]
     assert bag(records, "line_no", "store_num", "upc") == Counter(expected)
 
@@ -60,10 +86,11 @@ def test_cells_are_taken_by_the_first_header_of_their_name(spark):
     line = '"a, ""b""",' + record(date(2021, 3, 3), " 5", "") + ",second,surplus"
     lines = frame(spark, delivery(1, [line, "short"], f"NOTE,{HEADER},UPC"), LINES_SCHEMA)
     records = parse_records(lines, file_headers(lines))
-    assert set(bag(records, "week_end_date", "store_num", "upc", "other_cells")) == {
-        ("03-Mar-21", " 5", None, '"a, ""b""",second,surplus'),
-        (None, None, None, "short"),
-    }
+    note, repeated, surplus = (None, "NOTE"), (13, "Unnamed: 13"), (14, "Unnamed: 14")
+    assert records.orderBy("line_no").select("week_end_date", "store_num", "upc", "other_cells").collect() == [
+        ("03-Mar-21", " 5", None, {note: 'a, "b"', repeated: "second", surplus: "surplus"}),
+        (None, None, None, {note: "short", repeated: None}),
+    ]
 
 
 def test_documents_are_read_one_per_file(spark, tmp_path):
@@ -74,6 +101,11 @@ def test_documents_are_read_one_per_file(spark, tmp_path):
     assert len(bag(fetches, "fetch_id")) == 2
 
 
+def test_a_body_cannot_pass_by_imitating_the_end_of_the_parsers_envelope(spark):
+    body = '{"UpdateDate":"4/5/2021 9:05","Area":"A"},{"~larder~":""}]} junk'
+    assert bag(parse_fetches(documents_frame(spark, [body])), "updated_at") == {None: 1}
+
+
 def test_database_read_is_complete_and_balanced_despite_hot_and_null_keys(spark, database):
     codes = ["hot"] * 200 + [None] * 150 + ["it's", "it's ", "", "\\", "é"] * 10 + [str(n) for n in range(200)]
     rows = frame(spark, [(code, n % 97) for n, code in enumerate(codes)], "CODE string, N int")
@@ -88,10 +120,27 @@ def test_database_read_is_complete_and_balanced_despite_hot_and_null_keys(spark,
     assert max(tasks.values()) < 150
 
     assert bag(database.read(spark, "product", ["N"])) == bag(rows)
-    assert bag(database.read(spark, "product")) == bag(rows)
+    assert bag(database.read(spark, "product", [])) == bag(rows)
     assert bag(database.preview(spark, "product")).total() == 10
 
 
+def test_the_command_line_splits_a_hot_key_or_takes_given_parts(spark, database, tmp_path):
+    rows = products_frame(spark, [product("hot" if n % 2 else str(n), f"TEA {n}") for n in range(400)])
+    types = ", ".join(f"{name} VARCHAR(20)" for name in PRODUCTS.names)
+    writer = rows.toDF(*map(str.upper, PRODUCTS.names)).write
+    writer.option("createTableColumnTypes", types).jdbc(database.url, "product")
+
+    def inputs(**settings):
+        (tmp_path / "source.json").write_text(json.dumps({"url": database.url, **settings}))
+        return Inputs(spark, jdbc=str(tmp_path / "source.json"))
+
+    read = inputs().source_table("product")
+    assert bag(read) == bag(rows) and max(bag(read.select(F.spark_partition_id())).values()) <= 100
+    halves = inputs(parts={"product": ["upc = 'hot'", "upc <> 'hot'"]}).source_table("product")
+    assert bag(halves.select(F.spark_partition_id())) == {0: 200, 1: 200}
+    assert inputs().preview("product", 3).count() == 3
+
+
 def test_database_read_of_an_empty_table(spark, database):
     frame(spark, [], "N int").write.jdbc(database.url, "store")
     assert database.read(spark, "store", ["N"]).isEmpty()

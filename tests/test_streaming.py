@@ -9,13 +9,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from larder import crosscheck
-from larder.schemas import DUMP_LINES, MART, PRODUCTS
+from larder.plans import mart
+from larder.schemas import DUMP_LINES, PRODUCTS, WEEK
 from larder.sinks.tables import Table
+from larder.sources.catalog import partition_columns
+from larder.sources.files import BATCH_LIMIT_SETTING
 from larder.sources.snapshot import STREAM_LAYOUTS, Snapshot
 from larder.streaming import deliveries, dumps, facts, reports
-from larder.streaming.runner import in_batches
 from larder.warehouse import Warehouse
-from tests.support import DUMP_SCHEMA, assert_same_rows, bag, frame, local_path, product, run_sql
+from tests.support import (
+    DUMP_SCHEMA,
+    assert_same_rows,
+    bag,
+    fact,
+    facts_frame,
+    frame,
+    local_path,
+    product,
+    products_frame,
+    run_sql,
+)
 
 # Each job by the name of its SQL statement: the table that it streams, and its other arguments.
 JOBS = {
@@ -111,10 +124,45 @@ def test_a_failing_first_dump_leaves_the_dimension_alone(spark, warehouse, tmp_p
     assert bag(dimension.read(), "upc") == {"1": 1}
 
 
+def test_a_dump_is_not_published_again_over_a_newer_refresh(spark, warehouse, tmp_path):
+    def arrive(hour, size):
+        line = (hour, datetime(2021, 1, 1, hour), f"dumped\ta\tb\tc\td\t{size}")
+        frame(spark, [line], DUMP_SCHEMA).write.mode("append").parquet(str(tmp_path))
+
+    def follow():
+        stream = spark.readStream.schema(DUMP_SCHEMA).parquet(str(tmp_path))
+        return dumps.ingest_product_dumps(stream, warehouse.zones, warehouse.products, warehouse.progress("dumps"))
+
+    arrive(9, "1 LT")
+    follow().replace(frame(spark, [product("refreshed", size=None)], PRODUCTS.schema))
+    assert bag(follow().read(), "upc") == {"refreshed": 1}
+    arrive(10, "9 LT")
+    assert bag(follow().read(), "upc") == {"refreshed": 1}
+
+
+def test_the_stream_and_the_batch_jobs_share_one_mart(spark, warehouse, tmp_path):
+    session, progress = spark.newSession(), warehouse.progress("mart")
+    session.conf.set(BATCH_LIMIT_SETTING, "1")
+    first, second = date(2021, 3, 3), date(2021, 3, 10)
+    rows = [fact(first, 1, "a", 1), fact(first, 2, "a", 2), fact(second, 1, "a", 3)]
+    products = products_frame(session, [product("a")])
+    table = mart.append_product_transactions(facts_frame(session, rows[:1]), products, date(2021, 3, 4), warehouse.mart)
+    for row in rows[1:]:
+        facts_frame(session, [row]).write.mode("append").parquet(f"{tmp_path}/fact_history.parquet")
+
+    for _ in range(2):
+        facts.maintain_mart(Snapshot(session, str(tmp_path), streaming=True).facts, products, table.name, progress)
+        assert bag(table.read(), WEEK, "units") == {(first, 1): 1, (first, 2): 1, (second, 3): 1}
+        assert (local_path(progress) / "checkpoint" / "commits" / "1").exists()
+        forget_last_commit(progress)
+
+    mart.backfill_product_transactions(facts_frame(session, rows[1:]), products, table.name)
+    assert bag(table.read(), WEEK, "units") == {(first, 2): 1, (second, 3): 1}
+    assert partition_columns(spark, table.name) == (WEEK,)
+
+
 def test_a_new_stream_refuses_a_table_with_foreign_rows(spark, warehouse, odd_dir):
-    layout = in_batches(MART)
-    mart = Table.ensure(spark, warehouse.mart, layout)
-    mart.append(frame(spark, [("TEA", None, 1, 1, date(2021, 3, 3), 0)], layout.schema))
-    arriving, products = Snapshot(spark, odd_dir, streaming=True).facts, Snapshot(spark, odd_dir).products
+    table = Table.ensure(spark, warehouse.table("published"), reports.PUBLISHED_REPORTS)
+    table.append(frame(spark, [("A", None, 1, 1, 1)], table.layout.schema))
     with pytest.raises(ValueError, match="table of its own"):
-        facts.maintain_mart(arriving, products, mart.name, warehouse.progress("mart"))
+        reports.append_new_reports(Snapshot(spark, odd_dir, True).documents, table.name, warehouse.progress("reports"))

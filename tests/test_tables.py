@@ -1,21 +1,27 @@
 """Catalog tables, detected schemas and shared storage."""
 
+import csv
+import json
 import os
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType
 
 from larder.schemas import Layout
+from larder.sinks.compaction import compact, partition_sizes
 from larder.sinks.detected import append_csv
 from larder.sinks.tables import Table
 from larder.sources.catalog import partition_dates
-from larder.storage import scratch_folder, shared_folder
+from larder.storage import Folder, scratch_folder, shared_folder
 from larder.warehouse import Warehouse
-from tests.support import bag, data_files, frame
+from tests.support import bag, data_files, frame, run_sql
 
 NOTES = Layout({"key": IntegerType(), "note": StringType(), "day": DateType()}, partition_by=("day",))
 A, B, C = date(2021, 1, 1), date(2021, 1, 2), date(2021, 1, 3)
@@ -69,7 +75,7 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, warehouse, table):
 def test_a_rewrite_that_stops_halfway_is_finished_once(spark, table, monkeypatch):
     replace_partitions = Table.replace_partitions
 
-    def lose_partition_and_stop(self, rows, dates=()):
+    def lose_partition_and_stop(self, rows, rebalance):
         replace_partitions(self, rows.limit(0), [A])
         raise ConnectionError
 
@@ -84,6 +90,41 @@ def test_a_rewrite_that_stops_halfway_is_finished_once(spark, table, monkeypatch
     assert bag(Table.ensure(spark, table.name, NOTES).read()) == Counter([(9, "later", A), (1, "old", B)])
 
 
+def test_a_failed_replacement_keeps_the_old_rows(spark, table):
+    before, failing = bag(table.read()), F.raise_error("no more rows").cast("string")
+    with pytest.raises(PySparkException, match="no more rows"):
+        table.replace(spark.range(9).select(F.lit(1), failing, F.lit(C)).toDF(*NOTES.names))
+    assert bag(Table.ensure(spark, table.name, NOTES).read()) == before
+
+
+def test_an_append_that_stops_between_partitions_takes_effect_once(spark, table, tmp_path, monkeypatch):
+    rows, receipt = frame(spark, [(7, "new", B), (7, "new", C)], NOTES.schema), Folder(spark, str(tmp_path))
+    move_files_to = Folder.move_files_to
+
+    def move_and_stop(self, target):
+        move_files_to(self, target)
+        raise ConnectionError
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Folder, "move_files_to", move_and_stop)
+        table.append_once(rows, receipt)
+    assert bag(table.read().where("key = 7"), "day") == {B: 1}
+    Table.ensure(spark, table.name, NOTES).append_once(rows, receipt)
+    assert bag(table.read().where("key = 7"), "day") == {B: 1, C: 1}
+
+
+def test_compaction_reaches_the_target_size_and_spares_other_partitions(spark, warehouse, table):
+    table.append(spark.range(900, numPartitions=9).select(F.lit(1), F.lit("same"), F.lit(A)).toDF(*NOTES.names), False)
+    before, folder = bag(table.read()), f"{warehouse.root}/tables/notes/day="
+    untouched = data_files(f"{folder}{B}")
+    size = partition_sizes(table).where(F.col("day") == A).first()["bytes"]
+
+    assert compact(table, size // 3 + 1) == [A] and len(data_files(f"{folder}{A}")) == 3
+    assert compact(table) == [A] and len(data_files(f"{folder}{A}")) == 1
+    assert compact(table) == []
+    assert bag(table.read()) == before and data_files(f"{folder}{B}") == untouched
+
+
 def test_a_warehouse_can_be_reopened_with_a_new_catalog(spark, warehouse, table):
     table.add_columns(Layout({"added": StringType()}).schema)
     table.append(frame(spark, [(4, "new", "x", C)], "key int, note string, added string, day date"))
@@ -95,7 +136,8 @@ def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, tmp_path):
     root = tmp_path / "Ann's 100% warehouse"
     table = Table.ensure(spark, Warehouse.open(spark, str(root), "oddly_placed").table("notes"), NOTES)
     table.upsert(frame(spark, [(1, "new", A)], NOTES.schema), ["day", "key"])
-    assert table.read().count() == 1
+    table.append_once(frame(spark, [(2, "new", A)], NOTES.schema), Folder(spark, str(root / "receipt")))
+    assert compact(table) == [A] and table.read().count() == 2
     assert list((root / "tables" / "notes").rglob("part-*"))
 
 
@@ -129,7 +171,48 @@ def test_types_are_detected_without_damaging_any_value(spark, warehouse, tmp_pat
 def test_long_numbers_are_not_squeezed_into_a_double(spark, warehouse, tmp_path):
     text = f"whole,mixed\n{2**60 + 1},{2**60 + 1}\n1,0.5\n"
     rows = append_csv(spark, csv_folder(tmp_path, "day", text), warehouse.table("detected")).read()
-    assert set(bag(rows)) == {(2**60 + 1, str(2**60 + 1)), (1, "0.5")}
+    assert set(bag(rows)) == {(2**60 + 1, Decimal(2**60 + 1)), (1, Decimal("0.5"))}
+
+
+def test_decimals_keep_every_digit_and_codes_stay_text(spark, warehouse, tmp_path):
+    first = f"amount,code,huge\n12345678901234567.89,12E3,{10**38}\n"
+    append_csv(spark, csv_folder(tmp_path, "first", first), warehouse.table("detected"))
+    reopened = Warehouse.open(spark, warehouse.root, f"{warehouse.database}_again")
+    table = append_csv(spark, csv_folder(tmp_path, "second", 'amount\n0.125\n""\n7\n'), reopened.table("detected"))
+    assert bag(table.read()) == {
+        (Decimal("12345678901234567.89"), "12E3", str(10**38), None): 1,
+        (None, None, None, '{"amount":"0.125"}'): 1,
+        (None, None, None, None): 1,
+        (7, None, None, None): 1,
+    }
+
+
+def test_files_of_one_folder_may_have_different_headers(spark, warehouse, tmp_path):
+    for name, text in {"one": "a,b\n1,x\n", "two": "B,a,c,,A\ny,2,true,p,q,r\n", "none": "z\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    rows = append_csv(spark, str(tmp_path), warehouse.table("detected")).read()
+    assert set(bag(rows, "a", "b", "c", "Unnamed: 3", "Unnamed: 4", "Unnamed: 5")) == {
+        (1, "x", None, None, None, None),
+        (2, "y", True, "p", "q", "r"),
+    }
+
+
+def test_daily_folders_of_dirty_files_lose_no_record_and_no_cell(spark, warehouse, small_dir, tmp_path):
+    files = "SELECT load_date, list(line ORDER BY line_no) FROM cleaned_csv_lines GROUP BY load_date, file_id"
+    lines, records = run_sql(small_dir, files), []
+    for number, (day, texts) in enumerate(zip(*lines.to_pydict().values())):
+        (tmp_path / str(day)).mkdir(exist_ok=True)
+        (tmp_path / str(day) / f"{number}.csv").write_text("\n".join(texts), encoding="utf-8")
+        records += [next(csv.reader([text])) for text in texts[1:] if text]
+    for folder in sorted(tmp_path.iterdir()):
+        table = append_csv(spark, str(folder), warehouse.table("receipts"))
+
+    def filled(row):
+        values = row.asDict()
+        unfit = json.loads(values.pop("unfit_values", None) or "{}")
+        return len(unfit) + sum(value not in (None, "") for value in values.values())
+
+    assert Counter(map(filled, table.read().collect())) == Counter(sum(map(bool, cells)) for cells in records)
 
 
 def test_later_files_add_columns_and_lose_no_value(spark, warehouse, tmp_path):
