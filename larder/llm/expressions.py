@@ -1,10 +1,10 @@
-"""Small column expressions that several operators share."""
+"""Small expressions that several operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.text import BLANKS
@@ -23,3 +23,16 @@ def words_of(text: Column) -> Column:
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def may_be_drawn(draw: Column, size: int, population: Column) -> Column:
+    """Whether a 64-bit hash is low enough to be among the ``size`` least of ``population`` distinct ones.
+
+    About twice as many pass as are wanted, so the task that picks among them gets few rows however large the table.
+    """
+    return (draw / 2.0**64 + 0.5) * population <= 2 * size + 64
+
+
+def least_draws(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """A repeatable sample: the ``size`` rows with the least ``draw``, a hash that differs from row to row."""
+    return rows.where(may_be_drawn(draw, size, F.lit(rows.count()))).orderBy(draw).limit(size)

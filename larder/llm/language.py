@@ -15,13 +15,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import distinct_per_list, from_lists, offsets_of, owners, sums, to_lists
+from larder.llm.expressions import may_be_drawn
 from larder.llm.tasks import column_function, map_batches, prepare, small_batches
 from larder.llm.text import Texts
-from larder.storage import Scratch
+from larder.operators.joins import join_lookup
 
 UNDETERMINED = "und"
 
@@ -85,16 +86,14 @@ def train_language_centroids(
         features = to_lists(found.features.astype(np.int32), found.offsets)
         yield batch["lang"], batch["draw"], features, to_lists(found.weights, found.offsets)
 
+    def cluster(group: pa.Table) -> pa.Table:
+        return _cluster(group.sort_by("draw")[:sample_size], centroids, rejected_share)
+
     hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = hashed.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_size)
-    with Scratch(documents.sparkSession) as scratch:
-        # One row per language: the greatest hash that is still drawn.
-        last_draws = scratch.keep(draws.groupBy("lang").agg(F.max("draw").alias("last")))
-        sample = hashed.join(F.broadcast(last_draws), "lang").where("draw <= last").dropDuplicates(["lang", "draw"])
-        layout = "lang string, draw bigint, features array<int>, weights array<float>"
-        by_language = map_batches(sample, vectors, layout).groupBy("lang")
-        fitted = by_language.applyInArrow(lambda group: _cluster(group, centroids, rejected_share), _CENTROIDS).toArrow()
+    sized = join_lookup(hashed, hashed.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")), "lang")
+    sample = sized.where(may_be_drawn(F.col("draw"), sample_size, F.col("texts"))).dropDuplicates(["lang", "draw"])
+    drawn = map_batches(sample, vectors, "lang string, draw bigint, features array<int>, weights array<float>")
+    fitted = drawn.groupBy("lang").applyInArrow(cluster, _CENTROIDS).toArrow()
     fitted = fitted.sort_by([("lang", "ascending"), ("number", "ascending")])
     matrix = from_lists(fitted["centroid"].combine_chunks())[0].reshape(-1, FEATURES)
     return LanguageCentroids(idf, matrix, fitted["lang"].to_pylist(), fitted["radius"].to_numpy())
@@ -157,7 +156,6 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _cluster(group: pa.Table, count: int, rejected_share: float) -> pa.Table:
     """Spherical k-means on the sample of one language, starting from an even split."""
-    group = group.sort_by("draw")
     features, offsets = from_lists(group["features"].combine_chunks())
     vectors = _Vectors(features, from_lists(group["weights"].combine_chunks())[0], offsets)
     member_of, vector = np.arange(group.num_rows) % count, owners(offsets)

@@ -45,7 +45,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_sequences(histogram))))
     ranked = with_rank(sized, ["size"], ["doc_id", "piece", "row"], "rank").join(places, "size")
     sequence = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
-    placed = ranked.where(F.col("rank").between(F.col("first_rank"), F.col("last_rank"))).withColumn("sequence", sequence)
+    placed = ranked.where("rank BETWEEN first_rank AND last_rank").withColumn("sequence", sequence)
     end = F.sum("length").over(Window.partitionBy("sequence").orderBy(F.desc("size"), "rank"))
     found = placed.select("row", "sequence", end - F.col("length")).toDF(row, "sequence_id", "offset")
     return stored.drop("sequence_id", "offset").join(found, row).drop(row)

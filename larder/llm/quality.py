@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import from_lists, mix, owners, ranges, sums, to_lists
 from larder.llm.crf import ChainCrf, fit_crf
+from larder.llm.expressions import least_draws
 from larder.llm.line_features import FEATURES, Lines
 from larder.llm.tasks import column_function, map_batches
 from larder.llm.text import Texts
+from larder.storage import checkpoint
 
 GOOD_FROM = 0.3
 CHAIN_LINES = 32
@@ -38,8 +40,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_size: in
     model gives every line the probability 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(sample_size)
+    present = checkpoint(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    drawn = least_draws(present, F.xxhash64("doc_id"), sample_size)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.select("text", F.col("quality").cast("int"), F.xxhash64("doc_id", "text").alias("draw"))
     chains = map_batches(texts, _chains, "draw bigint, quality int, features array<float>")

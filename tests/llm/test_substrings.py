@@ -36,7 +36,7 @@ def test_planted_passages_equal_brute_force(spread_spark):
     texts += [long, long[-2000:].replace(" ", "\r\n "), edited(long, 0, 40), passage.upper(), prose("own", 64) * 3]
     texts += ["same " * 700, "same " * 50, "same " * 49, "tick tock " * 400, "tock tick " * 30, *ODD_TEXTS, *ODD_TEXTS]
     rows = [((7919 * number) % 1009 - 300, text) for number, text in enumerate(texts)]
-    rows += [(None, passage), rows[3], (5000, prose("twice", 80)), (5000, prose("twice", 96)), (5001, prose("twice", 90))]
+    rows += [(None, passage), rows[3], (5001, prose("twice", 90)), *((5000, prose("twice", n)) for n in (80, 96))]
     assert_equals_brute_force(spread_spark, rows, 50)
 
 
