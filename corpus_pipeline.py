@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before it kept. All but the last return them with their own columns.
+Each stage takes the documents that the one before it kept, processes their texts whole, and gives no rows for none.
+All but the last return the documents with their own columns, whatever these are called. A repeated row is treated like
+its original until near duplicates are removed, where it goes.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from larder.llm.pieces import cut_into_pieces
 from larder.llm.quality import keep_good_documents, train_quality_model
 from larder.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from larder.llm.substrings import remove_duplicate_spans
+from larder.llm.text import BLANKS
+from larder.operators.columns import compute_once
 from larder.sources.snapshot import Snapshot
 from larder.storage import Scratch, materialize
 
@@ -25,8 +29,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources have. Every row stays, even if nothing is left of its text."""
-    return _recounted(remove_boilerplate(docs, with_counts=False))
+    """Remove the lines that many sources have. A row goes if its text is null or no word of it is left."""
+    return _remainder(remove_boilerplate(docs, with_counts=False))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +39,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the long passages that an earlier document holds. Every row stays, even if it becomes empty."""
-    return _recounted(remove_duplicate_spans(docs, with_counts=False))
+    """Remove the long passages that an earlier document holds. A row goes if its text is null or no word is left."""
+    return _remainder(remove_duplicate_spans(docs, with_counts=False))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir), name)
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+def _remainder(docs: DataFrame) -> DataFrame:
+    """The shortened documents that still have a word, with their new length."""
+    left = compute_once(docs, "text", F.col("text")).where(F.col("text").rlike(f"[^{BLANKS}]"))
+    return left.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else left

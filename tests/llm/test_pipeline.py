@@ -1,8 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import assert_clashes_kept, documents, edited, junk, prose, with_clashes, words
-from tests.support import frame
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, edited, junk, prose, with_clashes, words
+from tests.support import bag, frame
 
 BANNER, PASSAGE = prose("banner", 16), " ".join(words(prose("passage", 64)))
 
@@ -21,7 +23,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         **{number: f"{prose(number, 48)}\n{BANNER}" for number in range(200, 212)},
         **{300: clean[0], 301: edited(clean[1], 0, 1), 302: f"{BANNER}\n{clean[2]}"},
         **{number: f"{prose(number, 96)}\n{PASSAGE}" for number in (400, 401)},
-        **{500: None, 501: ""},
+        **{402: PASSAGE, 500: None, 501: "", 502: BANNER},
     }
     rows = [(doc_id, text, doc_id and f"site {doc_id}") for doc_id, text in texts.items()]
     labels = [(number, int(number < 100)) for number in (*range(30), *range(100, 112))]
@@ -37,14 +39,25 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
 
     good, without_lines, distinct, without_passages = ({row.doc_id: row.text for row in rows} for rows in results[:4])
     assert good == {n: text for n, text in texts.items() if text and n not in range(100, 115)}
-    assert without_lines == {n: text.replace(BANNER, "").strip("\n") for n, text in good.items()}
+    assert without_lines == {n: text.replace(BANNER, "").strip("\n") for n, text in good.items() if n != 502}
     assert distinct == {n: text for n, text in without_lines.items() if n not in (300, 301, 302)}
-    assert without_passages == {**distinct, 401: prose(401, 96) + "\n"}
+    assert distinct.pop(402) and without_passages == {**distinct, 401: prose(401, 96) + "\n"}
     assert len(results[3]) == len(distinct) and all(row.n_chars == len(row.text) for row in results[3])
     assert_clashes_kept(results[3])
     assert {row.doc_id for row in results[4]} == distinct.keys()
 
 
+def test_each_stage_has_a_result_for_odd_rows_of_its_own(spark, tmp_path):
+    rows = [*((number, text, None) for number, text in enumerate(ODD_TEXTS)), (3, "one", None), (None, None, "site")]
+    write_snapshot(spark, tmp_path, rows, [(None, None)])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(stage, spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+    found = [bag(run.result(), "doc_id") for run in runs]
+    with_words = {3: 2, 4: 1, 5: 1}
+    assert found == [with_words, with_words, dict.fromkeys([*range(6), None], 1), with_words, bag(docs, "doc_id")]
+
+
 def test_a_run_without_documents_is_empty(spark, tmp_path):
     write_snapshot(spark, tmp_path, [], [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
