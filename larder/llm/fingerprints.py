@@ -8,9 +8,10 @@ for selecting conserved k-mers in biological sequences" (2021).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.expressions import let, words_of
@@ -55,6 +56,23 @@ class Syncmers:
         return F.transform(chosen, lambda at: _anchor(at, *(s_mers[at + n] for n in range(inside))))
 
 
+def with_fingerprints(documents: DataFrame, others: Sequence[str] = (), syncmers: Syncmers = Syncmers()) -> DataFrame:
+    """Add the ``anchors`` of ``text`` and their written form, ``fingerprint``. Nothing is shuffled.
+
+    Each text column among ``others`` is compared with it, which adds ``<other>_anchors``, ``<other>_fingerprint``,
+    their likeness ``near_<other>`` and their matching positions ``<other>_matches``.
+
+    Equal texts have equal fingerprints. That of a null, empty or blank text is empty, and like no other.
+    """
+    prefixes = {"text": "", **{other: f"{other}_" for other in others}}
+    anchors = {f"{prefix}anchors": syncmers.anchors(F.col(text)) for text, prefix in prefixes.items()}
+    results = {f"{prefix}fingerprint": as_text(F.col(f"{prefix}anchors")) for prefix in prefixes.values()}
+    for other in others:
+        pair = F.col("anchors"), F.col(f"{other}_anchors")
+        results |= {f"near_{other}": likeness(*pair), f"{other}_matches": matching_positions(*pair)}
+    return documents.withColumns(anchors).withColumns(results)
+
+
 def as_text(anchors: Column) -> Column:
     """A fingerprint to store or compare: ``position:hash`` for each anchor, separated by spaces."""
     unsigned = F.lit(0xFFFFFFFF)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm.adjacent import with_next
-from larder.llm.fingerprints import Syncmers, as_text, likeness, matching_positions
+from larder.llm.fingerprints import Syncmers, as_text, likeness, matching_positions, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes, words
 from tests.support import frame
 
@@ -65,6 +65,21 @@ def test_likeness_and_matching_positions(spark):
     assert {there - here for here, there in found[4][3]} == {24}
 
 
+def test_a_table_is_fingerprinted_without_python_or_a_shuffle(spark, capsys):
+    rows = [(None, text, text) for text in [*ODD_TEXTS, *ODD_TEXTS]] + [(1, prose(1, 60), f"new {prose(1, 30)}")]
+    table = with_fingerprints(with_clashes(documents(spark, rows, "draft")).coalesce(1), ["draft"])
+    *same, cut = found = table.collect()
+    assert [bool(row.fingerprint) for row in same] == [bool(words(text)) for text in 2 * ODD_TEXTS]
+    assert all(row.near_draft == 1 and row.fingerprint == row.draft_fingerprint for row in same)
+    assert 0.2 < cut.near_draft < 0.6 and {there - here for here, there in cut.draft_matches} == {1}
+    assert_clashes_kept(found)
+    assert with_fingerprints(documents(spark, [])).collect() == []
+
+    table.select("fingerprint", "near_draft").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("split(") == 2 and "Exchange" not in plan and "Python" not in plan
+
+
 def test_fingerprints_and_pairing_run_no_python(spark):
     paired = with_next(documents(spark, [(1, "a b")]), as_text(Syncmers().anchors(F.col("text"))))
     plan = paired._jdf.queryExecution().executedPlan().toString()
