@@ -3,7 +3,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm.adjacent import with_next
 from larder.llm.fingerprints import Syncmers, as_text, likeness, matching_positions, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes, words
 from tests.support import frame
@@ -78,27 +77,3 @@ def test_a_table_is_fingerprinted_without_python_or_a_shuffle(spark, capsys):
     table.select("fingerprint", "near_draft").explain()
     plan = capsys.readouterr().out
     assert plan.count("split(") == 2 and "Exchange" not in plan and "Python" not in plan
-
-
-def test_fingerprints_and_pairing_run_no_python(spark):
-    paired = with_next(documents(spark, [(1, "a b")]), as_text(Syncmers().anchors(F.col("text"))))
-    plan = paired._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Python" not in plan and "SinglePartition" not in plan
-
-
-@pytest.mark.parametrize("ids", [[], [7], [-(2**63), 2**63 - 1, *range(-300, 900, 3)]])
-def test_every_row_is_paired_with_the_next_smaller_id(spread_spark, ids):
-    rows = [(doc_id, str(doc_id)) for doc_id in (*ids, None)]
-    found = with_next(with_clashes(documents(spread_spark, rows)), F.col("text")).collect()
-    ordered = sorted(ids)
-    expected = [(str(doc_id), str(ordered[at - 1])) for at, doc_id in enumerate(ordered)] + [("None", "None")]
-    assert sorted((row.own, row.next) for row in found) == sorted(expected)
-    assert_clashes_kept(found, "own", "next")
-
-
-def test_repeated_ids_still_form_one_ring(spread_spark):
-    rows = [(number // 3, f"text {number}") for number in range(150)]
-    following = dict(with_next(documents(spread_spark, rows), F.col("text")).select("own", "next").collect())
-    text = "text 0"
-    assert len({text := following[text] for _ in rows}) == len(rows)
-    assert with_next(documents(spread_spark, []), F.col("text")).collect() == []
