@@ -14,16 +14,16 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import from_lists, owners, ranges, run_offsets
+from larder.llm.arrays import from_lists, owners, ranges
+from larder.llm.expressions import least_draws
 from larder.llm.hilbert import Curves
-from larder.llm.tasks import map_batches
+from larder.llm.tasks import map_batches, sorted_groups
 from larder.llm.text import Texts
 from larder.operators.ordering import with_rank
 from larder.storage import Scratch, materialize
@@ -105,7 +105,7 @@ def _first(rows: DataFrame, group: str, order: Sequence[Column], count: int) ->
 
 def _with_positions(points: DataFrame, width: int, search: Search) -> DataFrame:
     """Add each point's ``positions`` on the curves."""
-    sample = points.orderBy(F.xxhash64("vec_id", "is_query")).limit(search.sample_size).toArrow()
+    sample = least_draws(points, F.xxhash64("vec_id", "is_query"), search.sample_size).toArrow()
     curves = Curves.fit(_matrix(sample["embedding"].combine_chunks(), width), search.curves, search.seed)
 
     def keyed(batch: pa.RecordBatch) -> Iterator[Sequence]:
@@ -122,7 +122,7 @@ def _with_positions(points: DataFrame, width: int, search: Search) -> DataFrame:
 
 def _measure_window(index: DataFrame, width: int, search: Search) -> int:
     """How far along its best curve a probe query has to look for the wanted share of its true neighbours."""
-    probes = index.where("is_query").orderBy(F.xxhash64("vec_id")).limit(search.probe_queries).toArrow()
+    probes = least_draws(index.where("is_query"), F.xxhash64("vec_id"), search.probe_queries).toArrow()
     probe_ids, vectors = probes["vec_id"].to_numpy(), _matrix(probes["embedding"].combine_chunks(), width)
     positions = from_lists(probes["positions"].combine_chunks())[0].reshape(-1, search.curves)
 
@@ -152,23 +152,15 @@ def _matches(index: DataFrame, window: int, width: int, wanted: int) -> DataFram
 
 def _search_blocks(width: int, wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one block's rows, which come first, and let its queries stream past them."""
-
-    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
-        for batch in batches:
-            keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("curve", "block", "is_query")]
-            for start, end in pairwise(run_offsets(*keys, np.arange(batch.num_rows) // _QUERIES_AT_ONCE)):
-                yield tuple(key[start] for key in keys), batch[start:end]
-
     held = None
-    for (*block, is_query), run in groupby(runs(), key=lambda item: item[0]):
-        parts = (part for _, part in run)
+    for (*block, is_query), parts in sorted_groups(batches, "curve", "block", "is_query"):
         if not is_query:
             rows = pa.concat_batches(list(parts))
             held, ids, vectors = block, rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width)
         elif block == held:
-            for part in parts:
-                query, row, scores = _best(_matrix(part["embedding"], width), vectors, ids, wanted)
-                yield pa.record_batch([part["vec_id"].take(query), ids[row], scores], schema=_MATCH)
+            for few in (few for part in parts for few in pa.table(part).to_batches(_QUERIES_AT_ONCE)):
+                query, row, scores = _best(_matrix(few["embedding"], width), vectors, ids, wanted)
+                yield pa.record_batch([few["vec_id"].take(query), ids[row], scores], schema=_MATCH)
 
 
 def _best(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:

@@ -6,6 +6,8 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.llm.arrays import run_offsets
 from larder.storage import Folder, scratch_folder
 
 BATCH_BYTES = 1 << 20
@@ -65,6 +68,18 @@ def small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each value of ``keys``, by which a task's rows are sorted, with its rows. They stream, however many they are."""
+
+    def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+            for start, end in pairwise(run_offsets(*columns)):
+                yield tuple(column[start] for column in columns), batch[start:end]
+
+    return ((value, map(itemgetter(1), parts)) for value, parts in groupby(slices(), key=itemgetter(0)))
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     package, content = Path(__file__).parents[1], io.BytesIO()
