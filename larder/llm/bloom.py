@@ -23,10 +23,12 @@ _BITS_SET = 5
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The ``words`` of consecutive shards, and the ``offsets`` at which each begins."""
+    """The ``words`` of consecutive shards from the ``first`` of ``shard_count``, and where each begins."""
 
     words: np.ndarray
     offsets: np.ndarray
+    shard_count: int = 1
+    first: int = 0
 
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> LogFrequencyFilter:
@@ -40,7 +42,7 @@ class LogFrequencyFilter:
 
     def levels(self, keys: np.ndarray, most: np.ndarray | int = TOP_LEVEL) -> np.ndarray:
         """The level of each key, 0 if it is absent. Probing stops at ``most``, the highest that it can have."""
-        shards = shard_of(keys, len(self.offsets) - 1)
+        shards = shard_of(keys, self.shard_count) - self.first
         starts, sizes = self.offsets[shards], np.diff(self.offsets).astype(np.uint64)[shards]
         levels, most = np.zeros(len(keys), np.int8), np.broadcast_to(most, len(keys))
         level, asked = 1, np.flatnonzero(most)

@@ -15,20 +15,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import distinct_per_list, find, from_lists, offsets_of, owners, run_offsets, sums, to_lists
+from larder.llm.arrays import from_lists, offsets_of, owners, run_offsets, sums, to_lists
 from larder.llm.bloom import TOP_LEVEL, LogFrequencyFilter, expected_counts, shard_of
+from larder.llm.bloom_lookup import look_up_levels
 from larder.llm.documents import keyed_texts, with_findings
 from larder.llm.tasks import column_function, map_batches, small_batches
 from larder.llm.text import hash_runs
 from larder.llm.unigrams import END, Unigrams, count_unigrams, tallies, tokenised, tokens_of
-from larder.storage import materialize
+from larder.storage import Scratch, materialize
 
 BROADCAST_BYTES = 256 * 1024 * 1024
 NGRAMS_PER_SHARD = 1 << 18
@@ -98,14 +98,7 @@ def with_ngram_scores(
         whole = spark.sparkContext.broadcast(_assembled(model))
         scored = column_function(spark, lambda texts: score(texts, whole.value.levels), "double")
         return documents.withColumn("score", scored("text"))
-
-    def from_answers(texts: pa.Array, answers: pa.ListArray) -> pa.Array:
-        known, levels = (column.to_numpy() for column in answers.flatten().sort(by="key").flatten())
-        levels = np.append(levels, 0)
-        return score(texts, lambda keys, most: np.minimum(levels[find(known, keys.view(np.int64))], most))
-
-    scored = column_function(spark, from_answers, "double")
-    return with_findings(documents, _answers(documents, model), lambda found: {"score": scored("text", found.answers)})
+    return with_findings(documents, _scores_by_shuffle(documents, model, score), lambda found: {"score": found.score})
 
 
 class _Ngrams:
@@ -149,37 +142,35 @@ def _assembled(model: NgramModel) -> LogFrequencyFilter:
     sizes = np.ones(model.shard_count, np.int64)
     for shard, size in model.shards.select("shard", F.length("words")).collect():
         sizes[shard] = size // 8
-    whole = LogFrequencyFilter(np.zeros(sizes.sum(), np.uint64), offsets_of(sizes))
+    whole = LogFrequencyFilter(np.zeros(sizes.sum(), np.uint64), offsets_of(sizes), model.shard_count)
     for shard, words in model.shards.toLocalIterator():
         whole.words[whole.offsets[shard] : whole.offsets[shard + 1]] = np.frombuffer(words, np.uint64)
     return whole
 
 
-def _answers(documents: DataFrame, model: NgramModel) -> DataFrame:
-    """For each distinct text, the ``key`` and ``level`` of its n-grams that the filter holds."""
-    order, shard_count = model.order, model.shard_count
-
-    def ask(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        ngrams = _Ngrams(*tokens_of(batch["text"]))
-        for ends, keys in map(ngrams.ending, range(1, order + 1)):
-            keys, _, offsets = distinct_per_list(keys, np.searchsorted(ends, ngrams.offsets))
-            yield shard_of(keys, shard_count), keys.view(np.int64), batch["text_hash"].take(owners(offsets))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            shards, is_filter = batch["shard"].to_numpy(), batch["key"].is_null().to_numpy(zero_copy_only=False)
-            for start, end in pairwise(run_offsets(shards, is_filter)):
-                if is_filter[start]:
-                    words = np.frombuffer(batch["words"][start].as_py(), np.uint64)
-                    held, shard = shards[start], LogFrequencyFilter(words, np.array([0, len(words)]))
-                elif shards[start] == held:
-                    keys = batch["key"][start:end].to_numpy()
-                    yield pa.record_batch({"key": keys, "level": shard.levels(keys.view(np.uint64))})
-
-    asked = map_batches(keyed_texts(documents), ask, "shard bigint, key bigint, text_hash bigint")
-    # Each key is probed once, however many texts hold it. A shard's own row, which has no key, sorts first.
-    probes = asked.select("shard", "key").distinct().unionByName(model.shards, allowMissingColumns=True)
-    by_shard = probes.repartition("shard").sortWithinPartitions("shard", "key")
-    levels = materialize(by_shard.mapInArrow(answer, "key bigint, level tinyint").where("level > 0"), "ngram-levels")
-    return asked.join(levels, "key").groupBy("text_hash").agg(F.collect_set(F.struct("key", "level")).alias("answers"))
+def _scores_by_shuffle(documents: DataFrame, model: NgramModel, score: Callable[..., pa.Array]) -> DataFrame:
+    """The ``score`` of each ``text_hash``. Texts are bundled, so that they ask for a common n-gram only once."""
+    order = model.order
+
+    def keys_of(texts: pa.Array) -> np.ndarray:
+        ngrams = _Ngrams(*tokens_of(texts))
+        return next(tallies([np.concatenate([ngrams.ending(width)[1] for width in range(1, order + 1)])]))[0]
+
+    def bundle(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        yield [to_lists(batch[name], np.array([0, batch.num_rows])) for name in ("text_hash", "text")]
+
+    def finish(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        for hashes, texts, answer in zip(batch["text_hashes"], batch["texts"], batch["levels"]):
+            probe = partial(_answered, keys_of(texts.values), answer.values.to_numpy())
+            yield hashes.values, score(texts.values, probe)
+
+    with Scratch(documents.sparkSession) as scratch:
+        bundled = map_batches(keyed_texts(documents), bundle, "text_hashes array<bigint>, texts array<string>")
+        bundles = scratch.keep(bundled.withColumn("bundle", F.monotonically_increasing_id()))
+        levels = look_up_levels(bundles.select("bundle", "texts"), keys_of, model.shards, model.shard_count)
+        scores = map_batches(bundles.join(levels, "bundle"), finish, "text_hash bigint, score double")
+        return materialize(scores.dropDuplicates(["text_hash"]), "ngram-scores")
+
+
+def _answered(asked: np.ndarray, levels: np.ndarray, keys: np.ndarray, most: np.ndarray) -> np.ndarray:
+    return np.minimum(levels[np.searchsorted(asked, keys)], most)

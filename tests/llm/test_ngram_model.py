@@ -67,6 +67,13 @@ def test_unigram_scores_are_exact_however_tokens_are_looked_up(spread_spark, mod
     assert_clashes_kept(found, "n_tokens")
 
 
+@pytest.mark.parametrize("ngrams_per_shard", [1, 1000])
+def test_probes_reach_empty_shards_and_copies_of_a_single_one(spread_spark, ngrams_per_shard):
+    small = train_ngram_model(documents(spread_spark, [(1, "the cat " * 20)]), ngrams_per_shard=ngrams_per_shard)
+    table = documents(spread_spark, SCORED)
+    assert bag(with_ngram_scores(table, small, broadcast_bytes=0)) == bag(with_ngram_scores(table, small))
+
+
 def test_an_untrained_model_scores_zero(spark):
     empty = documents(spark, [])
     untrained = train_ngram_model(empty)
