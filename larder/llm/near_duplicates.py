@@ -147,12 +147,11 @@ def _open_tiles(members: DataFrame, candidates: DataFrame, scratch: Scratch) ->
         .groupBy("bucket", "outer", "inner", chunk.alias("chunk"))
         .agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
     )
-    later, earlier = F.sequence("chunk", outer + inner - 1), F.sequence(F.lit(0), F.least("chunk", outer - 1))
-    ones = chunks.select("bucket", "chunk", F.explode(later), "members").toDF("bucket", "row", "column", "ones")
-    others = chunks.select("bucket", F.explode(earlier), "chunk", "members").toDF("bucket", "row", "column", "others")
-    return ones.join(others, ["bucket", "row", "column"]).select(
-        "ones", "others", F.pmod("bucket", 256).alias("band"), (F.col("row") == F.col("column")).alias("square")
-    )
+    # The join hands out the outer chunks. Copying one for each chunk of a huge bucket would be a single task's work.
+    ones = chunks.where(F.col("chunk") < outer).select("bucket", "chunk", "members").toDF("bucket", "row", "ones")
+    met = chunks.withColumn("row", F.explode(F.sequence(F.lit(0), F.least("chunk", outer - 1))))
+    band, square = F.pmod("bucket", 256).alias("band"), (F.col("row") == F.col("chunk")).alias("square")
+    return met.join(ones, ["bucket", "row"]).select("ones", F.col("members").alias("others"), band, square)
 
 
 def _links(texts: DataFrame, similarity: Similarity, scratch: Scratch, tiles: DataFrame) -> DataFrame:
