@@ -37,7 +37,10 @@ _CENTROIDS = "lang string, number bigint, radius double, centroid array<float>"
 
 @dataclass(frozen=True)
 class LanguageCentroids:
-    """The inverse document frequency of every feature, and for each centroid its language and rejection radius."""
+    """The inverse document frequency of every feature, and for each centroid its language and rejection radius.
+
+    A centroid takes 256 kB, so the model's size depends on the number of languages and not on the corpus.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray

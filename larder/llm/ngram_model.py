@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import from_lists, offsets_of, owners, run_offsets, sums, to_lists
 from larder.llm.bloom import TOP_LEVEL, LogFrequencyFilter, expected_counts, shard_of
 from larder.llm.bloom_lookup import look_up_levels
-from larder.llm.documents import keyed_texts, with_findings
+from larder.llm.documents import KEY, keyed_texts, with_findings
 from larder.llm.tasks import column_function, map_batches, small_batches
 from larder.llm.text import hash_runs
 from larder.llm.unigrams import END, Unigrams, count_unigrams, tallies, tokenised, tokens_of
@@ -46,6 +46,11 @@ class NgramModel:
     shards: DataFrame
     shard_count: int
 
+    @cached_property
+    def size(self) -> int:
+        """The bytes of the whole filter, in which even an empty shard has a word and an offset."""
+        return (self.shards.agg(F.sum(F.length("words"))).first()[0] or 0) + 16 * self.shard_count
+
 
 def train_ngram_model(
     documents: DataFrame, order: int = 2, bits_per_entry: int = 10, ngrams_per_shard: int = NGRAMS_PER_SHARD
@@ -94,7 +99,7 @@ def with_ngram_scores(
     """
     spark = documents.sparkSession
     score = partial(_log_probabilities, model.order, prior, model.unigrams.mass)
-    if (model.shards.agg(F.sum(F.length("words"))).first()[0] or 0) <= broadcast_bytes:
+    if model.size <= broadcast_bytes:
         whole = spark.sparkContext.broadcast(_assembled(model))
         scored = column_function(spark, lambda texts: score(texts, whole.value.levels), "double")
         return documents.withColumn("score", scored("text"))
@@ -149,7 +154,7 @@ def _assembled(model: NgramModel) -> LogFrequencyFilter:
 
 
 def _scores_by_shuffle(documents: DataFrame, model: NgramModel, score: Callable[..., pa.Array]) -> DataFrame:
-    """The ``score`` of each ``text_hash``. Texts are bundled, so that they ask for a common n-gram only once."""
+    """The ``score`` of each ``KEY``. Texts are bundled, so that they ask for a common n-gram only once."""
     order = model.order
 
     def keys_of(texts: pa.Array) -> np.ndarray:
@@ -157,19 +162,20 @@ def _scores_by_shuffle(documents: DataFrame, model: NgramModel, score: Callable[
         return next(tallies([np.concatenate([ngrams.ending(width)[1] for width in range(1, order + 1)])]))[0]
 
     def bundle(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        yield [to_lists(batch[name], np.array([0, batch.num_rows])) for name in ("text_hash", "text")]
+        yield [to_lists(column, np.array([0, batch.num_rows])) for column in batch.columns]
 
     def finish(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        for hashes, texts, answer in zip(batch["text_hashes"], batch["texts"], batch["levels"]):
+        for _, ids, hashes, texts, answer in zip(*batch.columns):
             probe = partial(_answered, keys_of(texts.values), answer.values.to_numpy())
-            yield hashes.values, score(texts.values, probe)
+            yield ids.values, hashes.values, score(texts.values, probe)
 
     with Scratch(documents.sparkSession) as scratch:
-        bundled = map_batches(keyed_texts(documents), bundle, "text_hashes array<bigint>, texts array<string>")
+        layout = "ids array<bigint>, hashes array<bigint>, texts array<string>"
+        bundled = map_batches(keyed_texts(documents), bundle, layout)
         bundles = scratch.keep(bundled.withColumn("bundle", F.monotonically_increasing_id()))
         levels = look_up_levels(bundles.select("bundle", "texts"), keys_of, model.shards, model.shard_count)
-        scores = map_batches(bundles.join(levels, "bundle"), finish, "text_hash bigint, score double")
-        return materialize(scores.dropDuplicates(["text_hash"]), "ngram-scores")
+        scores = map_batches(bundles.join(levels, "bundle"), finish, "doc_id bigint, text_hash bigint, score double")
+        return materialize(scores.dropDuplicates(KEY), "ngram-scores")
 
 
 def _answered(asked: np.ndarray, levels: np.ndarray, keys: np.ndarray, most: np.ndarray) -> np.ndarray:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import find, run_offsets, sums, to_lists
-from larder.llm.documents import keyed_texts, with_findings
+from larder.llm.documents import KEY, keyed_texts, with_findings
 from larder.llm.tasks import map_batches, prepare, small_batches
 from larder.llm.text import Texts
+from larder.operators.joins import join_groups
 from larder.storage import Scratch, materialize
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -72,19 +73,20 @@ def with_unigram_scores(documents: DataFrame, unigrams: Unigrams, common_tokens:
         found, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
         logs = sums(np.log10(counts[places[found]] + 0.5), np.searchsorted(found, offsets))
         rest = to_lists(tokens[rare], np.searchsorted(rare, offsets))
-        yield [batch["text_hash"], np.diff(offsets), logs, rest]
+        yield [*batch.select(KEY).columns, np.diff(offsets), logs, rest]
 
-    layout = "text_hash bigint, n_tokens bigint, common_logs double, rare array<bigint>"
+    layout = "doc_id bigint, text_hash bigint, n_tokens bigint, common_logs double, rare array<bigint>"
     with Scratch(documents.sparkSession) as scratch:
-        texts = scratch.keep(map_batches(keyed_texts(documents), look_up, layout).dropDuplicates(["text_hash"]))
-        rare = texts.select("text_hash", F.explode("rare").alias("token"))
+        texts = scratch.keep(map_batches(keyed_texts(documents), look_up, layout).dropDuplicates(KEY))
+        rare = texts.select(*KEY, F.explode("rare").alias("token"))
         # Decimals add up to the same sum in any order.
         logs = F.sum(F.log10(F.col("count") + 0.5).cast("decimal(18, 15)")).cast("double")
-        known = rare.join(unigrams.counts.where(~is_common), "token").groupBy("text_hash")
-        summed = texts.join(known.agg(F.count("*").alias("known"), logs.alias("logs")), "text_hash", "left").fillna(0)
+        known = rare.join(unigrams.counts.where(~is_common), "token")
+        totals = known.groupBy(*KEY).agg(F.count("*").alias("known"), logs.alias("logs"))
+        summed = join_groups(texts, totals, KEY, "left").fillna(0, ["known", "logs"])
         unknown, tokens = F.size("rare") - F.col("known"), F.col("n_tokens")
         score = F.col("common_logs") + F.col("logs") + unknown * math.log10(0.5) - tokens * math.log10(unigrams.mass)
-        scores = summed.select("text_hash", tokens, (tokens - unknown).alias("n_known"), score.alias("base_score"))
+        scores = summed.select(*KEY, tokens, (tokens - unknown).alias("n_known"), score.alias("base_score"))
         findings = materialize(scores, "unigram-scores")
     return with_findings(documents, findings, lambda found: {name: found[name] for name in findings.columns[1:]})
 
