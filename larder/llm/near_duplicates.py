@@ -5,7 +5,8 @@ bucket and are candidates. So that a bucket never has to be expanded into its pa
 
 1. Every member is compared with the bucket's first member, its pivot. That connects most of a group of copies.
 2. Where a bucket still spans several components, the members outside its largest one are compared with all
-   others, in tiles of bounded size. No candidate is given up, however large the bucket.
+   others, in tiles of bounded size. No candidate is given up, however large the bucket, but pairs that an exact
+   bound rules out need not meet.
 
 In both steps signatures are compared first, and only the pairs that survive have their texts fetched.
 """
@@ -20,28 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import list_offsets, mix, portions, ranges, run_offsets, sums, to_lists
+from larder.llm import buckets
+from larder.llm.arrays import mix, sums
 from larder.llm.documents import KEY, keyed_texts, unused_name, with_findings
 from larder.llm.minhash import HASHES, Similarity, signatures
 from larder.llm.tasks import map_batches
 from larder.llm.text import Texts
+from larder.llm.verification import confirmed_links
 from larder.operators.components import connected_components
-from larder.operators.ordering import with_running_totals
 from larder.storage import Scratch, materialize
 
-# One side of a tile holds about so many signatures, or at most so many texts of about so many bytes in all.
-TILE_MEMBERS = 128
-TILE_BYTES = 512 * 1024
-
 _DIGEST = ["shingle_sum", "scrambled_sum"]
 _SKETCH = (
     "doc_id bigint, text_hash bigint, bytes bigint, n_shingles bigint, "
     "shingle_sum bigint, scrambled_sum bigint, signature binary"
 )
-_MEMBER = ("place", "component", "signature")
-_TEXT_TILE = ["one_block", "other_block"]
-_PAIR = ("one", "other", "one_component", "other_component")
-_SURVIVORS = f"one_block bigint, other_block bigint, pairs array<struct<{', '.join(f'{n}: bigint' for n in _PAIR)}>>"
 
 
 def with_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -77,13 +71,14 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
         first = F.min(F.struct(*KEY, "bytes", "signature")).alias("first")
         sets = scratch.keep(linkable.groupBy(*_DIGEST).agg(first).select(*_DIGEST, "first.*"))
 
-        members = _bucket_members(sets, similarity, scratch)
-        candidates = scratch.keep(_candidates(sets, members))
-        wanted = texts.dropDuplicates(KEY).join(candidates.select(*KEY, "place"), KEY)
-        compare = partial(_links, scratch.keep(wanted.select("place", "text")), similarity, scratch)
+        members = buckets.bucket_members(sets, similarity, scratch)
+        candidates = scratch.keep(buckets.placed_candidates(sets.drop(*_DIGEST), members))
+        wanted = scratch.keep(texts.dropDuplicates(KEY).join(candidates, KEY).select("place", "text"))
+        compare = partial(confirmed_links, wanted, similarity, scratch)
 
-        roots = connected_components(compare(_pivot_tiles(candidates)))
-        further = compare(_open_tiles(members, _with_component(candidates, roots), scratch))
+        roots = connected_components(compare(buckets.pivot_tiles(candidates)))
+        still_open = buckets.open_members(members, _with_component(candidates, roots), scratch)
+        further = compare(buckets.open_tiles(buckets.settle_loners(still_open, wanted, similarity, scratch), scratch))
         equal = linkable.join(sets.select(*_DIGEST, F.col("doc_id").alias("first")), _DIGEST).select("doc_id", "first")
         roots = connected_components(roots.union(further).union(equal))
         found = _with_component(sketches.select(*KEY, "n_shingles").distinct(), roots)
@@ -95,131 +90,9 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _bucket_members(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The ``doc_id`` and ``bucket`` of all that share a bucket, with its ``pivot`` and ``size``."""
-    rows = similarity.band_rows
-    # A bucket's lowest byte is the number of its band.
-    buckets = F.transform(
-        F.sequence(F.lit(0), F.lit(similarity.bands - 1)),
-        lambda band: F.shiftleft(F.xxhash64(F.substring("signature", band * rows + 1, rows)), 8) + band,
-    )
-    banded = sets.select("doc_id", F.explode(buckets).alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return scratch.keep(banded.join(scratch.keep(sizes.where(F.col("size") > 1)), "bucket"))
-
-
-def _candidates(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """The sets that share a bucket, each with its ``pivots`` and a unique ``place``.
-
-    Places count bytes, in an order that keeps sets with the same least pivot together. Cut at every ``TILE_BYTES``
-    they give blocks of bounded size, and most pairs lie within one block, so most texts are fetched only once.
-    """
-    pivots = members.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"), F.min("pivot").alias("hub"))
-    weight = F.greatest("bytes", F.lit(TILE_BYTES // TILE_MEMBERS))
-    return with_running_totals(sets.drop(*_DIGEST).join(pivots, "doc_id"), [], ["hub", *KEY], {"place": weight})
-
-
-def _pivot_tiles(candidates: DataFrame) -> DataFrame:
-    """Each pivot against the members of its buckets, a block at a time."""
-    alone = candidates.withColumn("component", F.col("doc_id"))
-    led = alone.withColumn("pivot", F.explode(F.array_remove("pivots", F.col("doc_id"))))
-    block = F.expr(f"place div {TILE_BYTES}")
-    blocks = led.groupBy("pivot", block).agg(F.collect_list(F.struct(*_MEMBER)).alias("others"))
-    pivots = alone.select(F.col("doc_id").alias("pivot"), F.array(F.struct(*_MEMBER)).alias("ones"))
-    return blocks.join(pivots, "pivot").select("ones", "others", F.lit(-1).alias("band"), F.lit(False).alias("square"))
-
-
-def _open_tiles(members: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each bucket, the members outside its largest component against all members but the pivot."""
-    others = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("pivot"))).select("bucket", "doc_id")
-    labelled = scratch.keep(others.join(candidates, "doc_id").select("bucket", *_MEMBER))
-    shares = labelled.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component"))
-    open_buckets = shares.groupBy("bucket").agg(
-        largest["component"].alias("largest"),
-        F.ceil((F.sum("count") - largest["count"]) / TILE_MEMBERS).alias("outer"),
-        F.ceil(largest["count"] / TILE_MEMBERS).alias("inner"),
-    )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("place")
-    chunk = F.when(F.col("component") == F.col("largest"), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    chunks = scratch.keep(
-        labelled.join(scratch.keep(open_buckets.where(outer > 0)), "bucket")
-        .groupBy("bucket", "outer", "inner", chunk.alias("chunk"))
-        .agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
-    )
-    # The join hands out the outer chunks. Copying one for each chunk of a huge bucket would be a single task's work.
-    ones = chunks.where(F.col("chunk") < outer).select("bucket", "chunk", "members").toDF("bucket", "row", "ones")
-    met = chunks.withColumn("row", F.explode(F.sequence(F.lit(0), F.least("chunk", outer - 1))))
-    band, square = F.pmod("bucket", 256).alias("band"), (F.col("row") == F.col("chunk")).alias("square")
-    return met.join(ones, ["bucket", "row"]).select("ones", F.col("members").alias("others"), band, square)
-
-
-def _links(texts: DataFrame, similarity: Similarity, scratch: Scratch, tiles: DataFrame) -> DataFrame:
-    """Confirmed links between components, enough to connect all that are alike within ``tiles``."""
-    survivors = map_batches(tiles, partial(_prune, similarity), _SURVIVORS)
-    pairs = scratch.keep(survivors.groupBy(*_TEXT_TILE).agg(F.flatten(F.collect_list("pairs")).alias("pairs")))
-    wanted = pairs.select(*_TEXT_TILE, F.explode(F.array_union("pairs.one", "pairs.other")).alias("place"))
-    gathered = F.collect_list(F.struct("place", "text")).alias("texts")
-    fetched = wanted.join(texts, "place").groupBy(*_TEXT_TILE).agg(gathered)
-    return map_batches(fetched.join(pairs, _TEXT_TILE), partial(_verify, similarity), "one bigint, other bigint")
-
-
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Sequence]:
     texts = Texts.of(batch["text"])
     shingles, offsets = similarity.shingle_sets(texts)
     digest = (sums(values, offsets).view(np.int64) for values in (shingles, mix(shingles)))
     packed = Texts(signatures(shingles, offsets).ravel(), HASHES * np.arange(len(offsets)))
     yield batch["doc_id"], batch["text_hash"], np.diff(texts.offsets), np.diff(offsets), *digest, packed.to_arrow()
-
-
-class _Side:
-    """The members on one side of each tile of a batch."""
-
-    def __init__(self, column: pa.ListArray, similarity: Similarity):
-        places, components, packed = column.flatten().flatten()
-        self.offsets = list_offsets(column)
-        self.counts = np.diff(self.offsets)
-        self.places, self.components = places.to_numpy(), components.to_numpy()
-        self.signatures = Texts.of(packed).data.reshape(-1, HASHES)
-        self.bands = similarity.band_values(self.signatures)
-
-
-def _prune(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator[Sequence]:
-    ones, others = _Side(tiles["ones"], similarity), _Side(tiles["others"], similarity)
-    bands, square = tiles["band"].to_numpy(), tiles["square"].to_numpy(zero_copy_only=False)
-    sizes = ones.counts * others.counts
-    for part in portions(sizes, 2 * TILE_MEMBERS**2):
-        tile = np.repeat(np.arange(part.start, part.stop), sizes[part])
-        row, column = np.divmod(ranges(0, sizes[part]), others.counts[tile])
-        one, other = ones.offsets[tile] + row, others.offsets[tile] + column
-        is_open = (ones.components[one] != others.components[other]) & (~square[tile] | (row < column))
-        one, other, band = one[is_open], other[is_open], bands[tile[is_open]]
-        # A pair that shares several buckets is examined in the first of them only.
-        is_first = (band < 0) | (band == np.argmax(ones.bands[one] == others.bands[other], axis=1))
-        one, other = similarity.survivors(ones.signatures, others.signatures, np.column_stack([one, other])[is_first]).T
-
-        columns = [ones.places[one], others.places[other], ones.components[one], others.components[other]]
-        blocks = np.sort(np.array(columns[:2]) // TILE_BYTES, axis=0)
-        order = np.lexsort(blocks)
-        offsets = run_offsets(*blocks[:, order])
-        pairs = pa.StructArray.from_arrays([values[order] for values in columns], _PAIR)
-        yield *blocks[:, order[offsets[:-1]]], to_lists(pairs, offsets)
-
-
-def _verify(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator[Sequence]:
-    places, texts = tiles["texts"].flatten().flatten()
-    shingles, offsets = similarity.shingle_sets(Texts.of(texts))
-    sets = dict(zip(places.to_pylist(), np.split(shingles, offsets[1:-1])))
-    parents: dict[int, int] = {}
-
-    def root(component: int) -> int:
-        while component in parents:
-            parent = parents[component]
-            parents[component] = component = parents.get(parent, parent)
-        return component
-
-    for one, other, *components in zip(*(column.to_numpy().tolist() for column in tiles["pairs"].flatten().flatten())):
-        least, greatest = sorted(map(root, components))
-        if least != greatest and similarity.holds(sets[one], sets[other]):
-            parents[greatest] = least
-    yield list(parents), [root(component) for component in parents]

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from larder.llm import buckets
 from larder.llm.minhash import Similarity, signatures
 from larder.llm.near_duplicates import drop_near_duplicates, with_duplicate_groups
 from larder.llm.text import Texts
@@ -49,6 +50,24 @@ def test_groups_equal_brute_force(spread_spark):
     assert_clashes_kept(found, "n_shingles", "component_id", "kept")
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    # No two pages are alike. The bare template is alike with those that add 16 words, and each twin with its page.
+    template = numbered("template", 0, 104)
+    pages = [f"{template} {numbered(f'page{number}-', 0, 16 if number % 50 == 7 else 20)}" for number in range(900)]
+    rows = list(enumerate([*pages, template, *(f"{page} twin" for page in pages[100:400:3])]))
+    open_tiles, compared = buckets.open_tiles, []
+
+    def counted(members, scratch):
+        tiles = open_tiles(members, scratch)
+        compared.append(tiles.selectExpr("sum(size(ones) * size(others))").first()[0])
+        return tiles
+
+    monkeypatch.setattr(buckets, "open_tiles", counted)
+    found = with_duplicate_groups(documents(spark, rows), Similarity(85))
+    assert dict(found.select("doc_id", "component_id").collect()) == brute_force(rows, 85)
+    assert compared[0] < 50 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     kept = [(2, text), (4, prose(2, 200)), (5, None), (6, ""), (7, ""), (None, text)]
