@@ -32,7 +32,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 class BytePairCodec:
-    """Column functions for one vocabulary. The file is read here and broadcast, so executors need no copy of it."""
+    """Column functions for one vocabulary. The file is read here and broadcast, so executors need no copy of it.
+
+    They read one column and handle each value whole and on its own. Its length, repeated rows and the names of other
+    columns therefore make no difference, and an empty table stays empty.
+    """
 
     def __init__(self, spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN):
         pairs = map(bytes.split, Path(ranks_file).read_bytes().strip().splitlines())

@@ -62,7 +62,8 @@ def with_fingerprints(documents: DataFrame, others: Sequence[str] = (), syncmers
     Each text column among ``others`` is compared with it, which adds ``<other>_anchors``, ``<other>_fingerprint``,
     their likeness ``near_<other>`` and their matching positions ``<other>_matches``.
 
-    Equal texts have equal fingerprints. That of a null, empty or blank text is empty, and like no other.
+    A fingerprint covers the whole text, however long, and equal texts have equal ones. That of a null, empty or blank
+    text is empty. An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     prefixes = {"text": "", **{other: f"{other}_" for other in others}}
     anchors = {f"{prefix}anchors": syncmers.anchors(F.col(text)) for text, prefix in prefixes.items()}

@@ -105,8 +105,9 @@ def train_language_centroids(
 def with_language(documents: DataFrame, model: LanguageCentroids) -> DataFrame:
     """Add ``lang_pred``, the nearest centroid's language, ``score``, its cosine, and ``rejected``.
 
-    Ties go to the language that sorts first. A text that is null or has no letter, or any text if the model knows
-    no language, is ``UNDETERMINED`` with score 0, and rejected.
+    Only the text counts, and all of it however long, so repeated rows agree. Ties go to the language that sorts first.
+    A text that is null or has no letter, or any text if the model knows no language, is ``UNDETERMINED`` with score 0,
+    and rejected. An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

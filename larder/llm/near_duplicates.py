@@ -42,8 +42,9 @@ def with_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Add ``n_shingles``, ``component_id``, the least id that links lead to, and ``kept``, whether that is its own.
 
     Words are compared with A to Z in lower case. A text with fewer words than a shingle has them all as its only
-    one. A text without words, or without an id, is linked with nothing and kept. Rows that share an id are one
-    document, which has the links of all their texts; repeated rows therefore get equal results.
+    one. A text that is null, has no words or has no id is linked with nothing and kept. Rows that share an id are one
+    document, which has the links of all their texts; repeated rows therefore get equal results. Sets cover whole
+    texts of any length. An empty table stays empty, and other columns are kept unless they have a result's name.
     """
 
     def results(found: Column) -> dict[str, Column]:

@@ -96,6 +96,9 @@ def with_ngram_scores(
 
     A filter of at most ``broadcast_bytes`` is broadcast, and scoring then needs no shuffle. With a larger one, the
     probes travel to its shards instead. The scores are the same either way. An untrained model scores every text 0.
+
+    Only the text is scored, and all of it however long, so repeated rows score alike, with or without an id.
+    An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     spark = documents.sparkSession
     score = partial(_log_probabilities, model.order, prior, model.unigrams.mass)

@@ -28,7 +28,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add to each piece its ``sequence_id`` and its ``offset`` there. Offsets start at 0 and leave no gaps.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error. Pieces
-    of equal size are placed in the order of their ids, and a repeated row gets a place of its own.
+    of equal size are placed in the order of their ids, null first, and a repeated row gets a place of its own.
+    An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     row, sizes = unused_name(pieces, "row"), min(capacity, MAX_SIZES)
     # The numbers are written down before anything relies on them.

@@ -27,7 +27,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     A document is its text's ids and then ``end_id``; the spellings of special tokens are ordinary text. Only
     documents longer than ``capacity`` are cut, into full pieces after a first one that may be shorter. ``ids`` holds
     little-endian unsigned 32-bit integers. A null or empty text is one piece of just ``end_id``. Every row is a
-    document, even if its id is null or repeated. Other columns are left out.
+    document, even if its id is null or repeated. Other columns are left out, and no documents give no pieces.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

@@ -56,7 +56,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_size: in
 def with_quality(documents: DataFrame, model: ChainCrf, good_from: float = GOOD_FROM) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 if the score is at least ``good_from``.
 
-    Only the text is scored. A null, empty or blank text scores 0.
+    Only the text is scored, and all of it however long, so repeated rows score alike. A null, empty or blank text
+    scores 0. An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     score = _score(documents.sparkSession, model)
     return documents.withColumns({"score": score, "predicted": (score >= good_from).cast("int")})

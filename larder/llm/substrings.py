@@ -48,7 +48,8 @@ def remove_duplicate_spans(documents: DataFrame, width: int = WINDOW_WORDS, with
 
     Words are compared unchanged and windows are judged on the input, so the first copy of a passage stays. A removed
     word takes the blanks after it along; all other bytes stay. Rows that share an id remove nothing from each other,
-    rows without an id take no part, and a null text stays null.
+    rows without an id take no part, and a null or empty text stays as it is. Long texts are searched whole, in blocks.
+    An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     spans = duplicate_spans(documents, width).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = column_function(documents.sparkSession, _cut, "struct<text: binary, n_words: bigint, n_removed: bigint>")

@@ -61,6 +61,7 @@ def with_unigram_scores(documents: DataFrame, unigrams: Unigrams, common_tokens:
     """Add ``n_tokens``, ``n_known`` and ``base_score``, the text's log10 probability under add-half smoothing.
 
     Common tokens are looked up in a broadcast table and the others by a join, in which no known token is frequent.
+    Odd rows and columns are treated as by ``with_ngram_scores``.
     """
     is_common = F.col("count") > unigrams.tokens // common_tokens
     table = unigrams.counts.where(is_common).toArrow().sort_by("token")
