@@ -199,9 +199,9 @@ def follow_reports(inputs: Inputs, warehouse: Warehouse) -> None:
     append_new_reports(fetches, warehouse.table("published_reports"), warehouse.progress("new_reports"))
 
 
-def append_csv(inputs: Inputs, warehouse: Warehouse, *, folder: str, table: str, line_breaks: bool = False) -> None:
+def append_csv(inputs: Inputs, warehouse: Warehouse, *, folder: str, table: str, single_lines: bool = False) -> None:
     """Append a CSV folder with a header to a table, detecting its columns and types."""
-    detected.append_csv(inputs.spark, folder, warehouse.table(table), line_breaks)
+    detected.append_csv(inputs.spark, folder, warehouse.table(table), line_breaks=not single_lines)
 
 
 def migrate(inputs: Inputs, warehouse: Warehouse, *, source: str, table: str) -> None:

@@ -48,7 +48,7 @@ def land_records(records: DataFrame, zones: Zones, weeks: Collection[date] = ())
 
 def landed_cells(spark: SparkSession, zones: Zones) -> DataFrame:
     """How often each text stands in each column of each week's landing copy."""
-    records = read_csv_records(spark, f"{zones.landing}/{TRANSACTION_FOLDER}", line_breaks=True)
+    records = read_csv_records(spark, f"{zones.landing}/{TRANSACTION_FOLDER}")
     dated = records.withColumn(WEEK, week_of_label(F.get("cells", 0)))
     cells = dated.select(WEEK, F.inline(F.arrays_zip("header", "cells")).alias("column_name", "cell_text"))
     return cells.dropna().groupBy(*cells.columns).agg(F.count("*").alias("cells"))

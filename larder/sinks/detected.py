@@ -96,11 +96,11 @@ class _Seen:
         return self.kinds in _HOLDS.get(type(kind), Kind(0))
 
 
-def append_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = False) -> Table:
+def append_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = True) -> Table:
     """Append a folder of CSV files to ``table``, creating it or adding columns as needed.
 
     Every file has its own header, and case does not matter in names. A cell without a name, or under one that its
-    header repeats, is named after its position. ``line_breaks`` allows them in quoted cells.
+    header repeats, is named after its position. For files with stray quotes, rule out ``line_breaks`` in cells.
     """
     records = read_csv_records(spark, folder, line_breaks, _usable_names)
 

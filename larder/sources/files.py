@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, StructType
@@ -21,6 +21,7 @@ DEFAULT_BATCH_LIMIT = 64 * 1024**3
 # Spark reads an unquoted empty cell as null and also any cell that equals ``nullValue``. With a value that
 # no cell has, a quoted empty cell stays empty text.
 _CSV_READING = {**CSV_DIALECT, **ANY_NAMES, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+_SURPLUS_CELLS = 20_480
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -40,7 +41,7 @@ def read_dump(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame
 
 def read_csv(spark: SparkSession, path: str, names: Sequence[str], header: bool = False) -> DataFrame:
     """CSV as the zones hold it, read into text columns by position. A ``header`` line is skipped."""
-    return spark.read.options(**_CSV_READING).csv(path, text_schema(names), header=header, maxColumns=len(names) + 1)
+    return _csv_reader(spark, names).csv(path, text_schema(names), header=header)
 
 
 def read_dated_csv(
@@ -49,8 +50,7 @@ def read_dated_csv(
     """Like ``read_csv`` for the dated folders of ``days``, with each row's folder date as ``day``."""
     folders = [dated_folder(root, day) for day in days]
     schema = text_schema(names).add(DAY, DateType())
-    reader = spark.read.options(**_CSV_READING, basePath=root, maxColumns=len(names) + 1)
-    return reader.csv(folders, schema, header=header)
+    return _csv_reader(spark, names).option("basePath", root).csv(folders, schema, header=header)
 
 
 def read_csv_with_header(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
@@ -94,3 +94,8 @@ def file_id() -> Column:
 def file_time() -> Column:
     """When the file that a row is being read from was last changed, in the session's time zone."""
     return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+
+
+def _csv_reader(spark: SparkSession, names: Sequence[str]) -> DataFrameReader:
+    # Spark's parser reserves room for a fixed number of cells, which has to grow with the table.
+    return spark.read.options(**_CSV_READING, maxColumns=len(names) + _SURPLUS_CELLS)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.csv_text import split_record
-from larder.operators.joins import join_lookup
+from larder.operators.joins import choose_join, join_lookup
 from larder.operators.ordering import with_rank
 from larder.sources.files import file_id, file_time
 
@@ -33,21 +33,26 @@ def read_numbered_lines(spark: SparkSession, path: str, quoted_breaks: bool = Fa
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    blocks = scanned.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    blocks = scanned.groupBy(*_BLOCK).agg(
+        F.count("*").alias("lines"),
+        F.max("serial").alias("last"),
+        F.bool_or(F.lit(quoted_breaks) & _has_odd_quotes()).alias("has_breaks"),
+    )
     through = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
+    with_counts = choose_join(scanned, blocks.withColumn("through", through), _BLOCK, reduced=True)
     behind = F.col("last") - F.col("serial")
     line_no = F.when(behind.between(0, F.col("lines") - 1), F.col("through") - behind).otherwise(
         F.raise_error(F.lit(f"The files at {path}, or the settings that split them, changed while they were read"))
     )
-    counted = join_lookup(scanned, blocks.withColumn("through", through), _BLOCK, "left", reduced=True)
-    lines = counted.select("file_id", line_no.alias("line_no"), "arrived_at", "line")
+    lines = with_counts(scanned, "left").select("file_id", line_no.alias("line_no"), "arrived_at", "line")
+    if quoted_breaks and not with_counts.lookup.where("has_breaks").isEmpty():
+        lines = _with_quoted_breaks(lines)
     line = F.col("line")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return (_with_quoted_breaks(lines) if quoted_breaks else lines).withColumn("line", bare)
+    return lines.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, line_breaks: bool = False, names: Callable[[Column], Column] = lambda header: header
+    spark: SparkSession, path: str, line_breaks: bool = True, names: Callable[[Column], Column] = lambda header: header
 ) -> DataFrame:
     """The ``cells`` of every record, beside the ``header`` of its own file as ``names`` rewrites it.
 
@@ -61,9 +66,13 @@ def read_csv_records(
     return records.select("header", cells.alias("cells"))
 
 
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
+
+
 def _with_quoted_breaks(lines: DataFrame) -> DataFrame:
     """In each file, the lines with an odd number of quotes take turns to open and to close a longer line."""
-    odd = lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select(*_LINE).hint("rebalance")
+    odd = lines.where(_has_odd_quotes()).select(*_LINE).hint("rebalance")
     pairs = with_rank(odd, ["file_id"], ["line_no"], "turn").groupBy("file_id", F.ceil(F.col("turn") / 2))
     spans = pairs.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     members = spans.select("file_id", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
