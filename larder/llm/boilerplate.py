@@ -37,8 +37,8 @@ def remove_boilerplate(
 
     Lines end at line feeds and are compared, by a 64-bit hash, without their outer blanks. Blank lines always stay.
     A null site counts for no line, though its documents are cleaned like all others, as are those without an id. A
-    null text stays null and has no lines; a text that loses all its lines becomes empty. Every line counts, however long
-    the text, and a repeated row adds no site and comes back as often as it was given.
+    null text stays null and has no lines; a text that loses all its lines becomes empty. Every line counts, however
+    long the text, and a repeated row adds no site and comes back as often as it was given.
     An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     if min_sites < 2:
