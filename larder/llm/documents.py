@@ -21,15 +21,15 @@ def with_findings(
 ) -> DataFrame:
     """Add the columns ``results(found)``, where ``found`` is a document's row of ``findings``, or null.
 
-    ``findings`` has at most one row per ``KEY``, or per ``text_hash`` if it has no ids.
+    ``findings`` has at most one row per ``KEY``.
     """
-    name = unused_name(documents, "found")
+    name, own_hash = unused_name(documents, "found"), unused_name(documents, "text_hash")
     found = F.col(name)
-    same_text = found["text_hash"] == F.xxhash64("text")
-    if "doc_id" in findings.columns:
-        same_text = found["doc_id"].eqNullSafe(F.col("doc_id")) & same_text
-    joined = documents.join(findings.select(F.struct("*").alias(name)), same_text, "left")
-    return joined.withColumns(dict(results(found))).drop(name)
+    same_text = found["doc_id"].eqNullSafe(F.col("doc_id")) & (found["text_hash"] == F.col(own_hash))
+    # Hashing before the join keeps the texts out of its shuffle, unless the caller goes on to read them.
+    hashed = documents.withColumn(own_hash, F.xxhash64("text"))
+    joined = hashed.join(findings.select(F.struct("*").alias(name)), same_text, "left")
+    return joined.withColumns(dict(results(found))).drop(name, own_hash)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
