@@ -44,18 +44,13 @@ class BroadcastJoin:
 
 @dataclass(frozen=True)
 class AdaptiveJoin:
-    """Shuffle both sides, and have adaptive execution split the partitions that turn out large.
-
-    It does so only if both sides come straight from a shuffle and no later step relies on their partitioning. An
-    extra key that exists only during the join sees to both.
-    """
+    """Shuffle both sides, and have adaptive execution split the partitions that turn out large."""
 
     lookup: DataFrame
     keys: list[str]
 
     def __call__(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        left, right = (side.withColumn(_SALT, _key_hash(rows, self.keys) > 0) for side in (rows, self.lookup))
-        return left.join(right.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
+        return join_splittable(rows, self.lookup.hint("merge"), self.keys, how)
 
 
 @dataclass(frozen=True)
@@ -111,6 +106,16 @@ def choose_join(
     return SaltedJoin(lookup, keys, salts, [row.value for row in hot.collect()])
 
 
+def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A plain join in which adaptive execution is free to split hot keys, even if ``other`` is grouped by them.
+
+    It does so only if both sides come straight from a shuffle and no later step relies on their partitioning. An
+    extra key that exists only during the join sees to both.
+    """
+    left, right = (side.withColumn(_SALT, _key_hash(rows, keys) > 0) for side in (rows, other))
+    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on grouping columns, where null is a group like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
