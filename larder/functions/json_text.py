@@ -7,9 +7,9 @@ everything else in JSON notation, and JSON null as null.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
@@ -33,6 +33,12 @@ def object_values(body: Column, keys: Iterable[str]) -> Column:
     return _only_object(body, text_schema([*keys, _FENCE]))
 
 
+def with_object_columns(rows: DataFrame, body: str, names: Mapping[str, str]) -> DataFrame:
+    """Replace ``body`` by a text column for each key of ``names``, with one expression however many they are."""
+    values = F.inline(F.array(object_values(F.col(body), names))).alias(*names.values(), _FENCE)
+    return rows.select(*rows.drop(body).columns, values).drop(_FENCE)
+
+
 def object_fields(body: Column) -> Column:
     """An array of all top-level ``key`` and ``value`` pairs; null unless the body is one valid object."""
     parsed = _only_object(body, MapType(StringType(), StringType()))

@@ -61,9 +61,10 @@ def load_weeks(lines: DataFrame, weeks: Sequence[date], zones: Zones, table: str
         lines = scratch.keep(lines_for_weeks(lines, weeks))
         if skipped := set_aside(skipped_files(lines), report, ["file_id", "missing_columns"]):
             log.warning("Skipped %d files that lack a required column; see %s", skipped, report)
-        records = scratch.keep(balanced(records_of_weeks(lines, weeks), WEEK))
+        records = records_of_weeks(lines, weeks)
         land_records(records, zones, weeks)
-        write_dated_csv(records.select(*CELL_COLUMNS, F.col(WEEK).alias(DAY)), cleaned, weeks)
+        cells = records.select(*CELL_COLUMNS, F.col(WEEK).alias(DAY))
+        write_dated_csv(balanced(cells, DAY) if len(weeks) > 1 else cells, cleaned, weeks)
 
     ready = read_dated_csv(spark, cleaned, weeks, CELL_COLUMNS).withColumnRenamed(DAY, WEEK)
     facts.replace_partitions(conform(ready, FACTS.data_types), weeks, rebalance=False)

@@ -14,9 +14,11 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 
 from larder.formats import DAY, dated_folder
 from larder.functions.casts import whole_number
+from larder.functions.dates import report_time
+from larder.functions.json_text import with_object_columns
 from larder.operators.columns import constant, gathered, spread
 from larder.operators.groups import latest_per_key
-from larder.schemas import Layout, text_schema
+from larder.schemas import DOCUMENTS, Layout, text_schema
 from larder.sinks.detected import UNFIT_VALUES, fit_to_table
 from larder.sinks.files import set_aside, write_csv, write_dated_csv, write_json
 from larder.sinks.partitioning import balanced
@@ -69,20 +71,21 @@ def load_daily_report(documents: DataFrame, run_date: date, zones: Zones, table:
 
     Repeated fetches and revisions all stay, and a second run appends the same rows again.
     """
-    spark, day = documents.sparkSession, F.col("update_date")
+    spark = documents.sparkSession
     stored, cleaned = f"{zones.landing}/{DOCUMENT_FOLDER}", f"{zones.cleaned}/{REPORT_FOLDER}"
     write_json(documents, stored)
-    fetches = with_all_fields(read_json(spark, stored, documents.schema))
-
-    is_due = _keys(fetches, day == run_date)
-    names = column_names(is_due, _existing_columns(spark, table))
-    landed = fetches.where(day.isNotNull()).select(_as_columns(_sent_cells(names), names.values()))
-    write_csv(landed, f"{zones.landing}/{REPORT_FOLDER}", header=True)
+    fetches = read_json(spark, stored, documents.schema).select(*DOCUMENTS.names)
 
-    due = [name for key, name in names.items() if is_due[key]]
     with Scratch(spark) as scratch:
-        kept = scratch.keep(fetches.where(day.isNull() | (day == run_date)))
-        of_day = _without_rejects(kept, zones).select(_as_columns(_cleaned_cells(names), due), day.alias(DAY))
+        gist = scratch.keep(_gist(fetches, run_date))
+        is_due = _keys(gist, F.col("keys"), F.col("fetch").isNotNull())
+        names = column_names(is_due, _existing_columns(spark, table))
+        sent = with_object_columns(fetches, "body", names).where(report_time(F.col(TIME_KEY)).isNotNull())
+        write_csv(sent, f"{zones.landing}/{REPORT_FOLDER}", header=True)
+
+        kept, due = gist.dropna(subset=["fetch"]).select("fetch.*"), [names[key] for key in names if is_due[key]]
+        reports = with_all_fields(_without_rejects(kept, zones))
+        of_day = reports.select(_as_columns(_cleaned_cells(names), due), F.col("update_date").alias(DAY))
         write_dated_csv(of_day, cleaned, [run_date], header=True)
 
     written = read_csv(spark, dated_folder(cleaned, run_date), [*FETCH_COLUMNS, *due], header=True)
@@ -98,7 +101,7 @@ def backfill_daily_reports(documents: DataFrame, zones: Zones, table: str) -> Ta
     with Scratch(spark) as scratch:
         parsed = with_all_fields(documents).withColumn("body", F.when(F.isnull("update_date"), F.col("body")))
         reports = _without_rejects(scratch.keep(balanced(parsed, "update_date")), zones)
-        names = column_names(_keys(reports, F.lit(True)), _existing_columns(spark, table))
+        names = column_names(_keys(reports, F.map_keys("fields"), F.lit(True)), _existing_columns(spark, table))
         cleaned = reports.select(_cleaned_cells(names).alias("cells"), F.col("update_date").alias(DAY))
         by_day = cleaned.select(_as_columns(F.col("cells"), names.values()), DAY)
         write_dated_csv(by_day, f"{zones.cleaned}/{REPORT_FOLDER}", header=True)
@@ -159,37 +162,41 @@ def _existing_columns(spark: SparkSession, table: str) -> list[str]:
     return found.columns if found else []
 
 
-def _keys(fetches: DataFrame, is_wanted: Column) -> dict[str, bool]:
+def _gist(fetches: DataFrame, run_date: date) -> DataFrame:
+    """What a daily load needs of the history: the reports' ``keys``, and each ``fetch`` that is due or no report."""
+    day = F.col("update_date")
+    # The number keeps repeated rows apart.
+    fetch = F.when(day.isNull() | (day == run_date), F.struct(*fetches.columns, day, F.monotonically_increasing_id()))
+    keys = F.when(day.isNotNull(), F.sort_array(F.map_keys("fields")))
+    return with_all_fields(fetches).select(fetch.alias("fetch"), keys.alias("keys")).distinct()
+
+
+def _keys(reports: DataFrame, keys: Column, is_wanted: Column) -> dict[str, bool]:
     """The keys of all reports, which make up a CSV header, and whether each is a usual one or in a wanted report."""
-    reports = fetches.dropna(subset=["update_date"])
-    keys = reports.select(F.explode(F.map_keys("fields")).alias("key"), is_wanted.alias("is_wanted"))
+    each = reports.select(F.explode(keys).alias("key"), is_wanted.alias("is_wanted"))
     usual = dict.fromkeys(USUAL_KEYS, True)
-    return usual | dict(sorted(keys.groupBy("key").agg(F.bool_or("is_wanted")).collect())) | usual
+    return usual | dict(sorted(each.groupBy("key").agg(F.bool_or("is_wanted")).collect())) | usual
 
 
 def _without_rejects(fetches: DataFrame, zones: Zones) -> DataFrame:
     """Keep aside the bodies that are no report, and return the others."""
     is_report, folder = F.col("update_date").isNotNull(), f"{zones.quarantine}/{DOCUMENT_FOLDER}"
-    if count := set_aside(fetches.where(~is_report).drop("fields", "update_date"), folder, list(FETCH_COLUMNS)):
+    if count := set_aside(fetches.where(~is_report).select(*DOCUMENTS.names), folder, list(FETCH_COLUMNS)):
         log.warning("%d newly fetched bodies are not reports; see %s", count, folder)
     return fetches.where(is_report)
 
 
-def _sent_cells(names: Mapping[str, str]) -> Column:
-    """A report's fetch and its values as they were sent, as a map by column name."""
-    renamed = constant({key: name for key, name in names.items() if key != name}, "map<string, string>")
-    fetch = F.create_map(*(part for name in FETCH_COLUMNS for part in (F.lit(name), F.col(name).cast("string"))))
-    return F.map_concat(fetch, F.transform_keys("fields", lambda key, _: F.coalesce(renamed[key], key)))
-
-
 def _cleaned_cells(names: Mapping[str, str]) -> Column:
-    """The same with an ISO date and whole counts."""
+    """A report's fetch and its values, with an ISO date and whole counts, as a map by column name."""
 
-    def cleaned(name: Column, value: Column) -> Column:
-        count = F.when(name.isin(*COUNT_KEYS.values()), whole_number(value).cast("string"))
-        return count.when(name == TIME_KEY, F.col("update_date").cast("string")).otherwise(value)
+    def cleaned(key: Column, value: Column) -> Column:
+        count = F.when(key.isin(*COUNT_KEYS.values()), whole_number(value).cast("string"))
+        return count.when(key == TIME_KEY, F.col("update_date").cast("string")).otherwise(value)
 
-    return F.transform_values(_sent_cells(names), cleaned)
+    renamed = constant({key: name for key, name in names.items() if key != name}, "map<string, string>")
+    values = F.transform_keys(F.transform_values("fields", cleaned), lambda key, _: F.coalesce(renamed[key], key))
+    fetch = F.create_map(*(part for name in FETCH_COLUMNS for part in (F.lit(name), F.col(name).cast("string"))))
+    return F.map_concat(fetch, values)
 
 
 def _as_columns(cells: Column, names: Iterable[str]) -> Column:

@@ -79,11 +79,15 @@ _HOLDS = {
 class _Seen:
     """What the cells of one column look like, and their most digits before and after a point."""
 
-    name: str
+    spellings: list[str]
     kinds: Kind = Kind(0)
     digits: int = 0
     places: int = 0
 
+    @property
+    def name(self) -> str:
+        return self.spellings[0]
+
     def new_type(self, declared: DataType | None) -> DataType:
         if not self.kinds or declared == StringType():
             return declared or StringType()
@@ -131,18 +135,20 @@ def fit_to_table(
     stored = {field.name.lower(): field.dataType for field in target.read().schema}
     typed, doubtful = [], defaultdict(list)
     for key, column in seen.items():
-        kind = stored.get(column.name.lower(), types[column.name])
+        kind = stored.get(key, types[column.name])
         if kind != StringType():
-            typed.append(key)
+            typed += column.spellings
         if not column.all_fit(kind):
-            doubtful[kind].append(key)
+            doubtful[kind] += column.spellings
     types |= {UNFIT_VALUES: StringType()} if doubtful else {}
     if added := {name: kind for name, kind in types.items() if name.lower() not in stored}:
         target.add_columns(Layout(added).schema)
 
-    keys = {column.name.lower(): key for key, column in seen.items()}
-    columns = {keys.get(f.name.lower(), f.name.lower()): StructField(f.name, f.dataType) for f in target.read().schema}
-    return target, _sorted_out(records, typed, doubtful).select(spread(F.col("cells"), columns))
+    columns = {field.name: StructField(field.name, field.dataType) for field in target.read().schema}
+    respelt = {other: name for name in columns if name.lower() in seen for other in seen[name.lower()].spellings}
+    aliases = constant({other: name for other, name in respelt.items() if other != name}, "map<string, string>")
+    cells = F.transform_keys("cells", lambda name, _: F.coalesce(aliases[name], name))
+    return target, _sorted_out(records, typed, doubtful).select(spread(cells, columns))
 
 
 def _usable_names(header: Column) -> Column:
@@ -187,32 +193,34 @@ def _columns_seen(records: DataFrame) -> dict[str, _Seen]:
     spellings = (
         records.select(F.posexplode("cells").alias("position", "name", "cell"))
         .groupBy("name")
-        .agg(F.min("position"), F.lower("name"), F.bit_or(_cell_kind(cell)), F.max(_digits(cell)), F.max(_places(cell)))
+        .agg(F.min("position"), F.bit_or(_cell_kind(cell)), F.max(_digits(cell)), F.max(_places(cell)))
     )
     columns: dict[str, _Seen] = {}
-    for name, _, key, kinds, digits, places in sorted(spellings.collect(), key=lambda row: (row[1], row[0])):
-        column = columns.setdefault(key, _Seen(name))
+    for name, _, kinds, digits, places in sorted(spellings.collect(), key=lambda row: (row[1], row[0])):
+        column = columns.setdefault(name.lower(), _Seen([]))
+        column.spellings.append(name)
         column.kinds |= Kind(kinds)
         column.digits, column.places = max(column.digits, digits or 0), max(column.places, places)
     return columns
 
 
 def _sorted_out(records: DataFrame, typed: list[str], doubtful: Mapping[DataType, list[str]]) -> DataFrame:
-    """The cells by their names in lower case, without the empty ones of ``typed`` columns, and the unfit as one."""
+    """The cells without the empty ones of ``typed`` columns, and with those that do not fit their type as one."""
 
-    def is_among(name: Column, keys: list[str]) -> Column:
-        return F.array_contains(constant(keys, "array<string>"), F.lower(name))
+    def is_among(name: Column, names: list[str]) -> Column:
+        return F.array_contains(constant(names, "array<string>"), name)
 
     def is_unfit(name: Column, cell: Column) -> Column:
-        checks = (F.when(is_among(name, keys), ~_fits(cell, kind)) for kind, keys in doubtful.items())
+        checks = (F.when(is_among(name, names), ~_fits(cell, kind)) for kind, names in doubtful.items())
         return F.coalesce(*checks, F.lit(False))
 
     non_empty = F.map_filter("cells", lambda name, cell: (cell != "") | ~is_among(name, typed))
-    filled, cells = records.select(non_empty.alias("cells")), F.col("cells")
-    if doubtful:
-        unfit = F.create_map(F.lit(UNFIT_VALUES), F.nullif(F.to_json(F.map_filter(cells, is_unfit)), F.lit("{}")))
-        cells = F.map_concat(F.map_filter(cells, lambda name, cell: ~is_unfit(name, cell)), unfit)
-    return filled.select(F.transform_keys(cells, lambda name, _: F.lower(name)).alias("cells"))
+    filled = records.select(non_empty.alias("cells"))
+    if not doubtful:
+        return filled
+    unfit = F.create_map(F.lit(UNFIT_VALUES), F.nullif(F.to_json(F.map_filter("cells", is_unfit)), F.lit("{}")))
+    fitting = F.map_filter("cells", lambda name, cell: ~is_unfit(name, cell))
+    return filled.select(F.map_concat(fitting, unfit).alias("cells"))
 
 
 def _fits(cell: Column, kind: DataType) -> Column:

@@ -13,7 +13,7 @@ from larder.functions.csv_text import needs_quotes
 from larder.functions.dump_text import encode_line
 from larder.operators.columns import compute_once, quoted
 from larder.session import shuffle_partitions
-from larder.sinks.partitioning import balanced, write_and_count, write_and_find_gaps
+from larder.sinks.partitioning import write_and_count, write_and_find_gaps
 from larder.storage import Folder
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -75,7 +75,7 @@ def set_aside(rows: DataFrame, folder: str, key: Sequence[str]) -> int:
     if Folder(spark, folder).exists():
         held = spark.read.schema(rows.schema).parquet(folder)
         rows = rows.join(held, [rows[name].eqNullSafe(held[name]) for name in key], "left_anti")
-    return write_and_count(balanced(rows), lambda observed: observed.write.mode("append").parquet(folder))
+    return write_and_count(rows, lambda observed: observed.write.mode("append").parquet(folder))
 
 
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
