@@ -17,6 +17,7 @@ from larder.llm.documents import KEY
 from larder.llm.minhash import Similarity
 from larder.llm.tasks import map_batches
 from larder.llm.text import Texts
+from larder.operators.joins import join_splittable
 from larder.operators.ordering import with_running_totals
 from larder.storage import Scratch
 
@@ -37,7 +38,7 @@ def bucket_members(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
     )
     banded = sets.select("doc_id", F.explode(buckets).alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return scratch.keep(banded.join(scratch.keep(sizes.where(F.col("size") > 1)), "bucket"))
+    return scratch.keep(join_splittable(banded, sizes.where(F.col("size") > 1), ["bucket"]))
 
 
 def placed_candidates(sets: DataFrame, members: DataFrame) -> DataFrame:
@@ -68,12 +69,12 @@ def open_members(members: DataFrame, candidates: DataFrame, scratch: Scratch) ->
     Here these are the ones in its largest component.
     """
     others = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("pivot"))).select("bucket", "doc_id")
-    labelled = scratch.keep(others.join(candidates, "doc_id").select("bucket", *_MEMBER))
+    labelled = others.join(candidates, "doc_id").select("bucket", "place", "component")
     shares, largest = labelled.groupBy("bucket", "component").count(), F.max(F.struct("count", "component"))
     buckets = shares.groupBy("bucket").agg(
         F.sum("count").alias("size"), largest["count"].alias("settled"), largest["component"].alias("largest")
     )
-    found = labelled.join(scratch.keep(buckets.where("settled < size")), "bucket")
+    found = join_splittable(labelled, buckets.where("settled < size"), ["bucket"])
     return scratch.keep(found.withColumn("is_settled", F.col("component") == F.col("largest")))
 
 
@@ -91,27 +92,28 @@ def settle_loners(members: DataFrame, texts: DataFrame, similarity: Similarity,
         yield batch["place"], batch["component"], to_lists(*similarity.shingle_sets(Texts.of(batch["text"])))
 
     layout = "place bigint, component bigint, shingles array<bigint>"
-    sets = scratch.keep(map_batches(texts.join(crowd.distinct(), "place"), shingled, layout))
+    sets = map_batches(texts.join(crowd.distinct(), "place"), shingled, layout)
     each = sets.select("place", "component", F.size("shingles").alias("all"), F.explode("shingles").alias("shingle"))
     holders = each.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("is_private"))
-    private = each.join(scratch.keep(holders.where("is_private")), "shingle").groupBy("place", "all").count()
+    private = join_splittable(each, holders.where("is_private"), ["shingle"]).groupBy("place", "all").count()
     # Of two sets that are alike, the smaller lacks at most this share of its own shingles in the other.
     is_loner = (100 + similarity.percent) * F.col("count") > (100 - similarity.percent) * F.col("all")
     flagged = scratch.keep(members.join(private.select("place", is_loner.alias("is_loner")), "place", "left"))
 
     counted = flagged.groupBy("bucket", "settled").agg(F.count_if("is_loner").alias("loners"))
-    chosen = flagged.join(scratch.keep(counted.where("loners > settled").drop("settled")), "bucket", "left")
+    chosen = join_splittable(flagged, counted.where("loners > settled").drop("settled"), ["bucket"], "left")
     is_settled = F.when(F.isnull("loners"), F.col("is_settled")).otherwise(F.col("is_loner").eqNullSafe(True))
     return chosen.withColumns({"is_settled": is_settled, "settled": F.coalesce("loners", "settled")})
 
 
-def open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
+def open_tiles(members: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """For each bucket, the members that are not settled against all its members."""
     outer, inner = (F.ceil(count / TILE_MEMBERS) for count in (F.col("size") - F.col("settled"), F.col("settled")))
     draw = F.xxhash64("place")
     chunk = F.when(F.col("is_settled"), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     chunks = scratch.keep(
         members.where("settled < size")
+        .join(candidates.select("place", "signature"), "place")
         .groupBy("bucket", outer.alias("outer"), chunk.alias("chunk"))
         .agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
     )

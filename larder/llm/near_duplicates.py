@@ -79,16 +79,24 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
         roots = connected_components(compare(buckets.pivot_tiles(candidates)))
         still_open = buckets.open_members(members, _with_component(candidates, roots), scratch)
-        further = compare(buckets.open_tiles(buckets.settle_loners(still_open, wanted, similarity, scratch), scratch))
-        equal = linkable.join(sets.select(*_DIGEST, F.col("doc_id").alias("first")), _DIGEST).select("doc_id", "first")
-        roots = connected_components(roots.union(further).union(equal))
-        found = _with_component(sketches.select(*KEY, "n_shingles").distinct(), roots)
-        return materialize(found, "duplicate-groups")
+        still_open = buckets.settle_loners(still_open, wanted, similarity, scratch)
+        further = compare(buckets.open_tiles(still_open, candidates, scratch))
 
+        # Exact copies stay out of the graph. Only an id that has several texts can connect their sets.
+        firsts = sets.select(*_DIGEST, F.col("doc_id").alias("first"))
+        ids = linkable.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("is_shared"))
+        bridges = linkable.join(ids.where("is_shared"), "doc_id").join(firsts, _DIGEST).select("doc_id", "first")
+        roots = connected_components(roots.union(further).union(bridges))
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.toDF("doc_id", "component"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+        first = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
+        distinct = sketches.select(*KEY, "n_shingles", *_DIGEST).distinct()
+        found = _with_component(distinct.join(firsts, _DIGEST, "left").withColumn("first", first), roots, "first")
+        return materialize(found.select(*KEY, "n_shingles", "component"), "duplicate-groups")
+
+
+def _with_component(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> DataFrame:
+    joined = rows.join(roots.toDF(node, "component"), node, "left")
+    return joined.withColumn("component", F.coalesce("component", node))
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Sequence]:

@@ -15,6 +15,7 @@ from larder.llm.buckets import TILE_BYTES, TILE_MEMBERS
 from larder.llm.minhash import HASHES, Similarity
 from larder.llm.tasks import map_batches
 from larder.llm.text import Texts
+from larder.operators.joins import join_splittable
 from larder.storage import Scratch
 
 _TEXT_TILE = ["one_block", "other_block"]
@@ -28,20 +29,21 @@ def confirmed_links(texts: DataFrame, similarity: Similarity, scratch: Scratch,
     pairs = scratch.keep(survivors.groupBy(*_TEXT_TILE).agg(F.flatten(F.collect_list("pairs")).alias("pairs")))
     wanted = pairs.select(*_TEXT_TILE, F.explode(F.array_union("pairs.one", "pairs.other")).alias("place"))
     gathered = F.collect_list(F.struct("place", "text")).alias("texts")
-    fetched = _with_texts(wanted, texts, scratch).groupBy(*_TEXT_TILE).agg(gathered).join(pairs, _TEXT_TILE)
-    return scratch.keep(map_batches(fetched, partial(_verify, similarity), "one bigint, other bigint"))
+    fetched = _with_texts(wanted, texts).groupBy(*_TEXT_TILE).agg(gathered).join(pairs, _TEXT_TILE)
+    return map_batches(fetched, partial(_verify, similarity), "one bigint, other bigint")
 
 
-def _with_texts(wanted: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Join by ``place``. A text that n tiles want, as a large group's pivot is, is handed out by root-n tasks.
 
     Adaptive execution would not split that work, since the requests are tiny and only their answers are large.
     """
     demand = wanted.groupBy("place").agg(F.floor(F.sqrt(F.count("*"))).alias("salts"))
-    popular, salts = scratch.keep(demand.where("salts > 1")), F.coalesce("salts", F.lit(1))
-    requests = wanted.join(popular, "place", "left").withColumn("salt", F.pmod(F.xxhash64(*_TEXT_TILE), salts))
+    popular, salts = demand.where("salts > 1"), F.coalesce("salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(*_TEXT_TILE), salts).alias("salt")
+    requests = join_splittable(wanted, popular, ["place"], "left").select(*wanted.columns, salt)
     copies = texts.join(popular, "place", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return requests.drop("salts").join(copies, ["place", "salt"])
+    return requests.join(copies, ["place", "salt"])
 
 
 class _Side:

@@ -57,8 +57,8 @@ def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
     rows = list(enumerate([*pages, template, *(f"{page} twin" for page in pages[100:400:3])]))
     open_tiles, compared = buckets.open_tiles, []
 
-    def counted(members, scratch):
-        tiles = open_tiles(members, scratch)
+    def counted(*arguments):
+        tiles = open_tiles(*arguments)
         compared.append(tiles.selectExpr("sum(size(ones) * size(others))").first()[0])
         return tiles
 
