@@ -144,10 +144,9 @@ def column_names(keys: Iterable[str], existing: Sequence[str]) -> dict[str, str]
     owners = {name.casefold(): name for name in existing}
 
     def name(key: str) -> str:
-        is_free = key.casefold() not in reserved and not _SUFFIX.search(key)
-        if is_free and owners.setdefault(key.casefold(), key) == key:
-            return key
-        return f"{key}_{hashlib.sha256(key.encode()).hexdigest()[:12]}"
+        suffixed = f"{key}_{hashlib.sha256(key.encode()).hexdigest()[:12]}"
+        is_free = key.casefold() not in reserved and suffixed.casefold() not in owners and not _SUFFIX.search(key)
+        return key if is_free and owners.setdefault(key.casefold(), key) == key else suffixed
 
     return {key: name(key) for key in keys}
 

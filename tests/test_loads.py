@@ -318,6 +318,11 @@ def test_a_column_tells_its_key_however_odd(spark, warehouse):
     assert [stored[key] for key in keys] == list(range(len(keys)))
 
 
+def test_a_key_keeps_its_suffixed_column_when_its_rival_is_gone():
+    name = reports.column_names(["Note", "note"], [])["note"]
+    assert name != "note" and reports.column_names(["note"], [name]) == {"note": name}
+
+
 def test_report_backfill_loads_no_day_twice_and_has_a_column_for_every_key(spark, warehouse):
     bodies = [
         {"UpdateDate": "3/5/2021 9:05", "Area": "A", "area": "lower", "Never": None},
