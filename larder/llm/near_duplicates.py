@@ -84,7 +84,7 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
         # Exact copies stay out of the graph. Only an id that has several texts can connect their sets.
         firsts = sets.select(*_DIGEST, F.col("doc_id").alias("first"))
-        ids = linkable.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("is_shared"))
+        ids = sketches.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("is_shared"))
         bridges = linkable.join(ids.where("is_shared"), "doc_id").join(firsts, _DIGEST).select("doc_id", "first")
         roots = connected_components(roots.union(further).union(bridges))
 

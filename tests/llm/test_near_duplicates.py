@@ -39,7 +39,7 @@ def test_groups_equal_brute_force(spread_spark):
     texts += [prose("long", 90_000), edited(prose("long", 90_000), 0, 50), prose("long", 60_000)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "été été 病床 🙂 x", "a b c", "a b c d"]
     rows = [((7919 * number) % 1009 - 300, text) for number, text in enumerate(texts)]
-    rows += [(None, texts[0]), rows[5], (5000, "x y"), (5000, "y z"), (5001, "Y Z"), (4999, "x  y")]
+    rows += [(None, texts[0]), rows[5], (5000, "x y"), (5000, "y z"), (5001, "Y Z"), (4999, "x  y"), (5001, None)]
 
     found = with_duplicate_groups(with_clashes(documents(spread_spark, rows)), Similarity(85)).collect()
     expected = {**brute_force(rows, 85), None: None}

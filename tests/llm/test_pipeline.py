@@ -25,7 +25,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         **{number: f"{prose(number, 96)}\n{PASSAGE}" for number in (400, 401)},
         **{402: PASSAGE, 500: None, 501: "", 502: BANNER},
     }
-    rows = [(doc_id, text, doc_id and f"site {doc_id}") for doc_id, text in texts.items()]
+    rows = [(doc_id, text, f"site {doc_id}" if doc_id else None) for doc_id, text in texts.items()]
     labels = [(number, int(number < 100)) for number in (*range(30), *range(100, 112))]
     write_snapshot(spark, tmp_path, [*rows, rows[5]], labels)
 
