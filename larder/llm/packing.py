@@ -20,9 +20,6 @@ from larder.storage import materialize
 
 SEQUENCE_TOKENS = 1024
 
-# With a greater capacity, lengths are rounded up to so many sizes, which bounds the cost of planning.
-MAX_SIZES = 1024
-
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there. Offsets start at 0 and leave no gaps.
@@ -31,13 +28,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     of equal size are placed in the order of their ids, null first, and a repeated row gets a place of its own.
     An empty table stays empty, and other columns are kept unless they have a result's name.
     """
-    row, sizes = unused_name(pieces, "row"), min(capacity, MAX_SIZES)
+    row = unused_name(pieces, "row")
     # The numbers are written down before anything relies on them.
     stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
-    size = F.when(F.col("length").between(1, capacity), F.ceil(F.col("length") * sizes / capacity)).otherwise(0)
+    size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     sized = stored.select(F.col(row).alias("row"), "doc_id", "piece", "length", size.alias("size"))
 
-    histogram = np.zeros(sizes + 1, np.int64)
+    histogram = np.zeros(capacity + 1, np.int64)
     for found, count in sized.groupBy("size").count().collect():
         histogram[found] = count
     if histogram[0]:

@@ -9,22 +9,38 @@ The work depends on the capacity only, not on the number of pieces.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from bisect import bisect_left, insort
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
+# With a greater capacity, patterns are fitted to lengths rounded to so many sizes, and filled with the true ones.
+MAX_SIZES = 1024
+
+# The fit is turned into a plan in several ways, and the shortest wins. Rounding to the nearest suits most histograms,
+# but with few pieces per size it opens sequences in vain. So do half-filled patterns if most pieces are short.
+_ROUNDING_LIFTS = (0.5, 1e-6, -0.5)
+_LEAST_FILLS = (0, 0.995)
+
 
 def plan_sequences(histogram: np.ndarray) -> Counter[Pattern]:
-    """How often to use each pattern so that ``histogram[size]`` pieces of each size have exactly one place.
+    """How often to use each pattern of lengths so that the ``histogram[length]`` pieces all have exactly one place.
 
-    The last size of the histogram is the capacity of a sequence.
+    The last length of the histogram is the capacity of a sequence.
     """
-    patterns = full_patterns(histogram)
-    repeats = fit_repeats(patterns, histogram)
-    # Rounding to the nearest suits most histograms, but with few pieces per size it can open sequences in vain.
-    plans = (_complete(patterns, np.floor(repeats + lift).astype(np.int64), histogram) for lift in (0.5, 1e-6, -0.5))
+    capacity = len(histogram) - 1
+    sizes = np.rint(np.arange(capacity + 1) * min(capacity, MAX_SIZES) / capacity).astype(np.int64)
+    by_size = np.bincount(sizes, histogram * (sizes > 0))
+    patterns = full_patterns(by_size)
+    repeats = fit_repeats(patterns, by_size)
+    plans = (
+        _complete(patterns, np.floor(repeats + lift).astype(np.int64), histogram, sizes, least_fill)
+        for least_fill, lift in product(_LEAST_FILLS, _ROUNDING_LIFTS)
+    )
     return min(plans, key=Counter.total)
 
 
@@ -109,30 +125,46 @@ class _ActiveSet:
         self.inverse[rows] += np.outer(vector[rows] / divisor, vector)
 
 
-def _complete(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Counter[Pattern]:
-    """Fill the repeated patterns as far as there are pieces, then put each other piece where it leaves least room."""
-    capacity, left = len(histogram) - 1, histogram.tolist()
-    by_room: defaultdict[int, list[tuple[Pattern, int]]] = defaultdict(list)
-
-    def place(size: int, pattern: Pattern, count: int) -> list[tuple[Pattern, int]]:
-        filled = min(count, left[size])
-        left[size] -= filled
-        return [(sizes, times) for sizes, times in (((*pattern, size), filled), (pattern, count - filled)) if times]
+def _complete(
+    patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, sizes: np.ndarray, least_fill: float
+) -> Counter[Pattern]:
+    """Fill the repeated patterns as far as there are pieces, then put each other piece where it leaves least room.
 
-    def shelve(groups: list[tuple[Pattern, int]]) -> None:
+    A pattern that reaches less than ``least_fill`` of the capacity gives its pieces back.
+    """
+    capacity, left = len(histogram) - 1, histogram.tolist()
+    by_room: dict[int, list[tuple[Pattern, int]]] = {}
+    rooms: list[int] = []
+
+    def place(lengths: list[int], pattern: Pattern, count: int) -> Iterator[tuple[Pattern, int]]:
+        for length in lengths:
+            if sum(pattern) + length <= capacity and (filled := min(count, left[length])):
+                left[length], count = left[length] - filled, count - filled
+                yield (*pattern, length), filled
+        if count:
+            yield pattern, count
+
+    def shelve(groups: Iterable[tuple[Pattern, int]]) -> None:
         for pattern, count in groups:
             if pattern:
-                by_room[capacity - sum(pattern)].append((pattern, count))
+                insort(rooms, room := capacity - sum(pattern))
+                by_room.setdefault(room, []).append((pattern, count))
 
     for number in np.flatnonzero(repeats > 0)[::-1]:
         groups = [((), int(repeats[number]))]
         for size in patterns[number].tolist():
-            groups = [part for group in groups for part in place(size, *group)]
-        shelve(groups)
-    for size in range(capacity, 0, -1):
-        while left[size]:
-            fitting = next((by_room[room] for room in range(size, capacity) if by_room.get(room)), None)
-            shelve(place(size, *(fitting.pop() if fitting else ((), max(left[size] // (capacity // size), 1)))))
+            lengths = np.flatnonzero(sizes == size)[::-1].tolist()
+            groups = [part for group in groups for part in place(lengths, *group)]
+        for pattern, count in groups:
+            if sum(pattern) >= least_fill * capacity:
+                shelve([(pattern, count)])
+            else:
+                for length in pattern:
+                    left[length] += count
+    for length in range(capacity, 0, -1):
+        while left[length]:
+            tightest, fresh = bisect_left(rooms, length), ((), max(left[length] // (capacity // length), 1))
+            shelve(place([length], *(by_room[rooms.pop(tightest)].pop() if tightest < len(rooms) else fresh)))
 
     plan: Counter[Pattern] = Counter()
     for pattern, count in (group for groups in by_room.values() for group in groups):

@@ -74,6 +74,12 @@ def test_patterns_beat_best_fit_where_it_is_known_to_fail():
     assert plan_sequences(np.bincount([4] * 600 + [3] * 1200, minlength=11)) == {(4, 3, 3): 600}
 
 
+@pytest.mark.parametrize("usual_length", [8, 40, 60])
+def test_pieces_too_short_for_patterns_of_three_still_fill_their_sequences(usual_length):
+    lengths = (usual_length * np.random.default_rng(0).lognormal(size=100_000)).astype(int) % 256 + 1
+    assert plan_sequences(np.bincount(lengths, minlength=257)).total() <= 1.002 * lengths.sum() / 256
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_the_fit_is_optimal_and_the_plan_matches_the_histogram(seed):
     random = np.random.default_rng(seed)
