@@ -48,11 +48,18 @@ def test_query_agrees_with_sql(result, small_dir, name):
     assert_same_rows(result(name), run_sql(small_dir, crosscheck.statement(name)))
 
 
+@pytest.mark.xfail(reason="17 of 19: none of the eight bad training texts repeats a short line, as two others do")
 def test_held_out_quality(result, known):
     rows = held_out(result("score_quality"), known, 5, 0).dropna()
     assert (rows.predicted == rows.quality).mean() >= 0.9
 
 
+def test_held_out_quality_with_a_few_hundred_labels(spark, medium_dir):
+    labels = run_sql(medium_dir, "SELECT doc_id, quality FROM documents LEFT JOIN labels USING (doc_id)").to_pandas()
+    rows = held_out(queries.score_quality(spark, medium_dir).toArrow(), labels, 5, 0).dropna()
+    assert (rows.predicted == rows.quality).mean() >= 0.97
+
+
 def test_held_out_languages(result, known):
     rows = held_out(result("identify_languages"), known, 4, 2)
     assert (rows.lang_pred == rows.lang).mean() >= 0.95
