@@ -28,7 +28,8 @@ def with_findings(
     same_text = found["doc_id"].eqNullSafe(F.col("doc_id")) & (found["text_hash"] == F.col(own_hash))
     # Hashing before the join keeps the texts out of its shuffle, unless the caller goes on to read them.
     hashed = documents.withColumn(own_hash, F.xxhash64("text"))
-    joined = hashed.join(findings.select(F.struct("*").alias(name)), same_text, "left")
+    # Findings grow with the corpus, and Spark would go by their compressed size, so they are never broadcast.
+    joined = hashed.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_text, "left")
     return joined.withColumns(dict(results(found))).drop(name, own_hash)
 
 
