@@ -114,7 +114,7 @@ class Table:
 
         Rows that are already gathered by partition can skip the shuffle with ``rebalance=False``.
         """
-        self._arranged(rows, rebalance).write.insertInto(self._sql_name)
+        _by_position(self._arranged(rows, rebalance)).write.insertInto(self._sql_name)
 
     def append_once(self, rows: DataFrame, receipt: Folder) -> None:
         """Add ``rows`` to a Parquet table with one partition column, exactly once for each ``receipt`` folder.
@@ -277,7 +277,12 @@ class Table:
         # The mode is given with the statement: ``insertInto`` would ignore it as a writer option, and the
         # session's setting is shared with other jobs.
         target = f"{self._sql_name} WITH ('partitionOverwriteMode' = '{mode}') {partition}"
-        self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=_by_position(rows))
+
+
+def _by_position(rows: DataFrame) -> DataFrame:
+    # If all names are the table's, Spark compares each with each, which takes minutes for thousands of columns.
+    return rows.withColumnRenamed(rows.columns[0], "_first_column")
 
 
 def _column_list(schema: StructType) -> str:
