@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.boilerplate import remove_boilerplate
+from larder.llm.minhash import Similarity
 from larder.llm.near_duplicates import drop_near_duplicates
 from larder.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from larder.llm.pieces import cut_into_pieces
@@ -29,8 +30,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources have. A row goes if its text is null or no word of it is left."""
-    return _remainder(remove_boilerplate(docs, with_counts=False))
+    """Remove the lines that many sources have. A row goes if its text is null or no word of it is left.
+
+    Copies of one text count as one source, so they reach the next stage whole, which keeps the first of them.
+    """
+    return _remainder(remove_boilerplate(docs, with_counts=False, copies=Similarity()))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,17 +3,22 @@
 Counting sites rather than occurrences spares a line that one site repeats however often. Each line's sites are
 gathered in a HyperLogLog sketch, which has a bounded size and is merged by Spark's partial aggregation, so even a
 line that is on every page makes no large group. Only lines whose estimate is too close to call are counted exactly.
+
+A text that was copied to many sites has widespread lines too, but they are its content and must not be lost.
 """
 
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.documents import KEY, keyed_texts, with_findings
-from larder.llm.expressions import let
+from larder.llm.expressions import let, words_of
+from larder.llm.minhash import Similarity
+from larder.llm.near_duplicates import with_duplicate_groups
 from larder.storage import Scratch, materialize
 
 MIN_SITES = 10
@@ -21,6 +26,10 @@ REGISTER_BITS = 12
 
 # How many standard errors an estimate must be from the threshold to decide alone.
 _MARGIN = 6
+# From this percentage of its characters on, a text would be lost rather than cleaned.
+_NEARLY_ALL = 80
+# A text with this percentage of another's shingles was made from it, even if it is no near duplicate.
+_REWORKED = 20
 _OUTER_BLANKS = " \t\v\f\r"
 
 
@@ -30,11 +39,18 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     register_bits: int = REGISTER_BITS,
     with_counts: bool = True,
+    copies: Similarity | None = None,
 ) -> DataFrame:
     """Remove from ``text`` every line found on ``min_sites`` or more sites.
 
     ``with_counts`` adds ``n_lines``, as they were, and ``n_removed``.
 
+    A text with four fifths of its characters in such lines is taken for the original of those that no document with
+    a smaller id has. It keeps them, and so do its copies. Without ``copies``, these are the equal texts.
+
+    With ``copies``, each group of texts that are so similar adds one site to a line: that of its first member with the
+    line and a site. An original that is then no longer in danger loses the lines that unrelated texts make widespread.
+
     Lines end at line feeds and are compared, by a 64-bit hash, without their outer blanks. Blank lines always stay.
     A null site counts for no line, though its documents are cleaned like all others, as are those without an id. A
     null text stays null and has no lines; a text that loses all its lines becomes empty. Every line counts, however
@@ -54,7 +70,13 @@ def remove_boilerplate(
         close = suspects.where(F.col("sites") < min_sites + doubt)
         exact = close.groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
         spared = scratch.keep(exact.where(F.col("sites") < min_sites))
-        removed = suspects.join(spared, "line_hash", "left_anti")
+        common = scratch.keep(_with_groups(suspects.join(spared, "line_hash", "left_anti"), documents, copies))
+        claims = scratch.keep(_claims(common))
+        if copies:
+            common = scratch.keep(_spread_beyond_copies(common, min_sites, scratch))
+            sites = _unrelated_sites(claims, common, documents, copies.shingle_words, scratch)
+            claims = scratch.keep(claims.join(sites.where(F.col("sites") >= min_sites), "line_hash", "left_anti"))
+        removed = common.join(claims, ["line_hash", "group"], "left_anti")
         findings = materialize(removed.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")), "boilerplate")
     return with_findings(documents, findings, lambda found: _without_lines(found["numbers"], with_counts))
 
@@ -62,9 +84,88 @@ def remove_boilerplate(
 def _lines(documents: DataFrame, site: str) -> DataFrame:
     # Sites are hashed first, because a sketch would pass over empty text.
     texts = keyed_texts(documents, F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"))
-    lines = texts.select(*KEY, "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    hashed = lines.select(*KEY, "site", "number", F.xxhash64(F.btrim("line", F.lit(_OUTER_BLANKS))).alias("line_hash"))
-    return hashed.where(F.col("line_hash") != F.xxhash64(F.lit("")))
+    bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_OUTER_BLANKS)))
+    measured = F.transform(bare, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("length")))
+    total = F.aggregate("lines", F.lit(0), lambda so_far, line: so_far + line["length"])
+    texts = texts.withColumn("lines", measured).withColumn("total", total.cast("bigint"))
+    lines = texts.select(*KEY, "site", "total", F.posexplode_outer("lines").alias("number", "line"))
+    hashed = lines.select(*KEY, "site", "total", "number", "line.length", F.col("line.hash").alias("line_hash"))
+    return hashed.where(F.col("length") > 0)
+
+
+def _member() -> Column:
+    """An id made of the whole ``KEY``, which also serves texts whose own id is missing or repeated."""
+    return F.xxhash64(*KEY).alias("member")
+
+
+def _with_groups(lines: DataFrame, documents: DataFrame, copies: Similarity | None) -> DataFrame:
+    """Add each line's text as a ``member``, and the ``group`` of copies that it is in."""
+    lines = lines.select("*", _member())
+    if not copies:
+        return lines.withColumn("group", F.col("text_hash"))
+    grouped = with_duplicate_groups(keyed_texts(documents).select(_member().alias("doc_id"), "text"), copies)
+    groups = grouped.select(F.col("doc_id").alias("member"), F.col("component_id").alias("group")).distinct()
+    return lines.join(groups.hint("merge"), "member")
+
+
+def _spread_beyond_copies(lines: DataFrame, min_sites: int, scratch: Scratch) -> DataFrame:
+    """The lines that are still on ``min_sites`` sites if each group stands for one."""
+    firsts = lines.where(F.col("site").isNotNull()).groupBy("line_hash", "group").agg(_first("site"))
+    spread = firsts.groupBy("line_hash").agg(F.count_distinct("first.site").alias("sites"))
+    return lines.join(scratch.keep(spread.where(F.col("sites") < min_sites)), "line_hash", "left_anti")
+
+
+def _endangered(lines: DataFrame) -> DataFrame:
+    """The members, as ``original``, that consist of next to nothing but these lines."""
+    distinct = lines.select(F.col("member").alias("original"), "number", "length", "total").distinct()
+    losses = distinct.groupBy("original", "total").agg(F.sum("length").alias("lost"))
+    return losses.where(100 * F.col("lost") >= _NEARLY_ALL * F.col("total")).select("original")
+
+
+def _claims(lines: DataFrame) -> DataFrame:
+    """The lines whose first document is endangered, with that ``original`` and its ``group``."""
+    firsts = lines.groupBy("line_hash").agg(_first("member", "group"))
+    firsts = firsts.select("line_hash", "first.group", F.col("first.member").alias("original"))
+    return firsts.join(_endangered(lines), "original")
+
+
+def _unrelated_sites(
+    claims: DataFrame, lines: DataFrame, documents: DataFrame, width: int, scratch: Scratch
+) -> DataFrame:
+    """On how many ``sites`` a claimed line stands in texts that were not made from its original.
+
+    Texts are compared with what the original has besides ``lines``. If that is next to nothing, none is unrelated.
+    """
+    disputed = claims.join(_endangered(lines), "original", "left_anti").withColumnRenamed("group", "claimant")
+    holders = lines.join(scratch.keep(disputed), "line_hash").where(F.col("group") != F.col("claimant"))
+    holders = scratch.keep(holders.select("line_hash", "site", "member", "original"))
+    pairs = scratch.keep(holders.select("member", "original").distinct())
+    of_originals = lines.join(pairs.select(F.col("original").alias("member")).distinct(), "member")
+    numbers = scratch.keep(of_originals.groupBy("member").agg(F.collect_set("number").alias("numbers")))
+
+    texts = keyed_texts(documents).select(_member(), "text")
+    own = _shingles(_without_lines(F.col("numbers"), with_counts=False)["text"], width)
+    originals = texts.join(numbers, "member").select(F.col("member").alias("original"), own.alias("own"))
+    compared = texts.join(pairs, "member").join(scratch.keep(originals.dropDuplicates(["original"])), "original")
+    shared = F.size(F.array_intersect("own", _shingles(F.col("text"), width))).cast("bigint")
+    unrelated = compared.where(100 * shared < _REWORKED * F.size("own").cast("bigint"))
+    witnesses = holders.join(unrelated, ["member", "original"], "left_semi")
+    return witnesses.groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
+
+
+def _shingles(text: Column, width: int) -> Column:
+    """The distinct hashes of all runs of ``width`` words, with A to Z in lower case."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+        return F.array_distinct(F.transform(starts, lambda _, at: F.xxhash64(F.slice(words, at + 1, width))))
+
+    return let(words_of(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)), hashes)
+
+
+def _first(*columns: str) -> Column:
+    """The columns of the row with the least id, as ``first``. Rows without an id come last."""
+    return F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", *columns)).alias("first")
 
 
 def _without_lines(numbers: Column, with_counts: bool) -> dict[str, Column]:

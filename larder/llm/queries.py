@@ -84,8 +84,9 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 
 def remove_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources have, and how many those were."""
-    return remove_boilerplate(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+    """Every document without the lines that ten or more sources have, and how many those were. Copies count once."""
+    cleaned = remove_boilerplate(_documents(spark, data_dir), copies=Similarity())
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 
 from larder.llm.boilerplate import remove_boilerplate
-from tests.llm.corpus import assert_clashes_kept, documents, with_clashes
+from larder.llm.minhash import Similarity
+from tests.llm.corpus import assert_clashes_kept, documents, edited, prose, with_clashes
 from tests.support import bag
 
 
@@ -35,6 +36,27 @@ def test_lines_near_the_threshold_are_counted_exactly(spread_spark):
     assert bag(cleaned.where("doc_id = 0"), "text") == {"\n".join(f"on {n}" for n in spreads if n < 300): 1}
 
 
+@pytest.mark.parametrize("copies", [None, Similarity()])
+def test_a_text_stays_although_each_of_its_lines_is_widely_quoted(spark, copies):
+    original = prose("original", 72)
+    own = {number: prose(number, 48) for number in range(2, 38)}
+    texts = {number: f"{text}\n{original.splitlines()[number % 3]}" for number, text in own.items()}
+    texts |= {1: original, None: original}
+    table = documents(spark, [(number, text, f"site {number}") for number, text in texts.items()], "source")
+    found = remove_boilerplate(table, copies=copies).select("doc_id", "text").collect()
+    assert dict(found) == {**own, 1: original, None: original}
+
+
+def test_reworked_copies_take_no_line_from_their_original(spread_spark):
+    title, body = prose("title", 8), prose("body", 200)
+    own = [prose(number, 48) for number in range(12)]
+    texts = [f"{title}\n{body}"] * 12 + [f"{title}\n{edited(body, number, 20)}" for number in range(12)] + own
+    rows = [(number, f"{text}\nmenu", f"site {number}") for number, text in enumerate(texts)]
+    cleaned = remove_boilerplate(documents(spread_spark, rows, "source"), copies=Similarity())
+    found = [row.text for row in sorted(cleaned.collect())]
+    assert found[:12] == texts[:12] and found[24:] == own
+
+
 def test_an_empty_table_and_a_useless_threshold(spark):
     assert remove_boilerplate(documents(spark, [], "source")).collect() == []
     with pytest.raises(ValueError):

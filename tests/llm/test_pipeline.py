@@ -47,6 +47,21 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert {row.doc_id for row in results[4]} == distinct.keys()
 
 
+def test_a_text_copied_to_many_sources_keeps_its_first_copy(spark, tmp_path):
+    exact, near = prose("exact", 200), prose("near", 400)
+    lines = near.split("\n")
+    own = {number: prose(number, 48) for number in range(200, 212)}
+    cleaned = {**dict.fromkeys(range(12), exact), 100: near, **own}
+    for at in range(14):
+        cleaned[101 + at] = "\n".join([*lines[:at], edited(lines[at], at, 1), *lines[at + 1 :]])
+    docs = documents(spark, [(n, f"{text}\n{BANNER}", f"site {n % 100}") for n, text in cleaned.items()], "source")
+
+    without_lines = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert {row.doc_id: row.text for row in without_lines.collect()} == cleaned
+    distinct = corpus_pipeline.deduplicate_documents(spark, without_lines, str(tmp_path))
+    assert {row.doc_id: row.text for row in distinct.collect()} == {0: exact, 100: near, **own}
+
+
 def test_each_stage_has_a_result_for_odd_rows_of_its_own(spark, tmp_path):
     rows = [*((number, text, None) for number, text in enumerate(ODD_TEXTS)), (3, "one", None), (None, None, "site")]
     write_snapshot(spark, tmp_path, rows, [(None, None)])
