@@ -9,19 +9,27 @@ for selecting conserved k-mers in biological sequences" (2021).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.expressions import let, words_of
+from larder.llm.text import BLANKS
+
+# A longer run without blanks is no word, but a phrase of a script without spaces, an address or a code.
+_LONGEST_WORD = 32
+# With fewer anchors or characters, much of a text can lie between the anchors of its words.
+_FEW_ANCHORS = 16
+_FEW_CHARACTERS = 256
 
 
 @dataclass(frozen=True)
 class Syncmers:
     """k-mers of ``k`` symbols, chosen by their inner runs of ``s``.
 
-    Symbols are words, or code points with ``by_character``, which suits scripts that are written without spaces.
+    Symbols are words, or code points with ``by_character``. A word of more than 32 code points is always taken as
+    these, so scripts that are written without spaces are anchored throughout, whatever surrounds them.
     """
 
     k: int = 8
@@ -38,9 +46,18 @@ class Syncmers:
         A k-mer whose least s-mer is at an edge and also inside is chosen. A text too short to hold a syncmer has
         itself as its only anchor. A null or empty text has none.
         """
-        symbols = F.array_remove(F.split(F.coalesce(text, F.lit("")), ""), "") if self.by_character else words_of(text)
+        symbols = _characters(text) if self.by_character else let(words_of(text), _with_long_words_spelled)
         return let(symbols, self._of_symbols)
 
+    def fine_anchors(self, text: Column, anchors: Column) -> Column:
+        """The character syncmers of a text that is too short for its word ``anchors`` to tell much; else none.
+
+        Positions count the code points of its words, joined by single spaces.
+        """
+        is_short = (F.size(anchors) < _FEW_ANCHORS) | (F.length(text) < _FEW_CHARACTERS)
+        joined = F.trim(F.regexp_replace(text, f"[{BLANKS}]+", " "))
+        return replace(self, by_character=True).anchors(F.when(is_short & F.lit(not self.by_character), joined))
+
     def _of_symbols(self, symbols: Column) -> Column:
         whole = F.slice(F.array(_anchor(F.lit(0), symbols)), 1, F.size(symbols))
         s_mers = F.transform(_starts(symbols, self.s), lambda at: F.hash(*(symbols[at + n] for n in range(self.s))))
@@ -57,21 +74,33 @@ class Syncmers:
 
 
 def with_fingerprints(documents: DataFrame, others: Sequence[str] = (), syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Add the ``anchors`` of ``text`` and their written form, ``fingerprint``. Nothing is shuffled.
+    """Add the ``anchors`` and ``fine_anchors`` of ``text`` and their written form, ``fingerprint``, without a shuffle.
 
-    Each text column among ``others`` is compared with it, which adds ``<other>_anchors``, ``<other>_fingerprint``,
-    their likeness ``near_<other>`` and their matching positions ``<other>_matches``.
+    Each text column among ``others`` gets the same three, named ``<other>_anchors`` and so on, and is compared with
+    ``text``. That adds the matching positions ``<other>_matches`` and ``<other>_fine_matches``, and the likeness
+    ``near_<other>``: that of the fine anchors if both texts have them, and otherwise that of the anchors.
+    In a fingerprint, fine anchors come last and have a ``c`` before their position.
 
     A fingerprint covers the whole text, however long, and equal texts have equal ones. That of a null, empty or blank
     text is empty. An empty table stays empty, and other columns are kept unless they have a result's name.
     """
     prefixes = {"text": "", **{other: f"{other}_" for other in others}}
     anchors = {f"{prefix}anchors": syncmers.anchors(F.col(text)) for text, prefix in prefixes.items()}
-    results = {f"{prefix}fingerprint": as_text(F.col(f"{prefix}anchors")) for prefix in prefixes.values()}
+    fine, results = {}, {}
+    for text, prefix in prefixes.items():
+        fine[f"{prefix}fine_anchors"] = syncmers.fine_anchors(F.col(text), F.col(f"{prefix}anchors"))
+        marked = F.regexp_replace(as_text(F.col(f"{prefix}fine_anchors")), r" ?(\S+)", " c$1")
+        results[f"{prefix}fingerprint"] = F.concat(as_text(F.col(f"{prefix}anchors")), marked)
     for other in others:
         pair = F.col("anchors"), F.col(f"{other}_anchors")
-        results |= {f"near_{other}": likeness(*pair), f"{other}_matches": matching_positions(*pair)}
-    return documents.withColumns(anchors).withColumns(results)
+        fine_pair = F.col("fine_anchors"), F.col(f"{other}_fine_anchors")
+        both_short = F.least(*map(F.size, fine_pair)) > 0
+        results |= {
+            f"near_{other}": F.when(both_short, likeness(*fine_pair)).otherwise(likeness(*pair)),
+            f"{other}_matches": matching_positions(*pair),
+            f"{other}_fine_matches": matching_positions(*fine_pair),
+        }
+    return documents.withColumns(anchors).withColumns(fine).withColumns(results)
 
 
 def as_text(anchors: Column) -> Column:
@@ -125,6 +154,18 @@ def _occurrences(anchors: Column, side: int) -> Column:
     return let(F.sort_array(by_hash), numbered)
 
 
+def _characters(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?s)."), 0)
+
+
+def _with_long_words_spelled(words: Column) -> Column:
+    def is_long(word: Column) -> Column:
+        return (F.octet_length(word) > _LONGEST_WORD) & (F.length(word) > _LONGEST_WORD)
+
+    spelled = F.transform(words, lambda word: F.when(is_long(word), _characters(word)).otherwise(F.array(word)))
+    return F.when(F.exists(words, is_long), F.flatten(spelled)).otherwise(words)
+
+
 def _anchor(position: Column, *content: Column) -> Column:
     return F.struct(position.alias("position"), F.hash(*content).alias("hash"))
 

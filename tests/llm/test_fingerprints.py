@@ -64,6 +64,35 @@ def test_likeness_and_matching_positions(spark):
     assert {there - here for here, there in found[4][3]} == {24}
 
 
+def compared(spark, pairs):
+    table = documents(spark, [(number, *pair) for number, pair in enumerate(pairs)], "draft")
+    return sorted(with_fingerprints(table, ["draft"]).collect())
+
+
+def test_short_texts_that_share_a_half_are_nearer_than_unrelated_ones(spark):
+    halves = [(prose(size, size), prose(-size, size), prose(size, size + 2, "south")) for size in range(3, 50)]
+    related = compared(spark, [(f"{kept} {old}", f"{kept} {new}") for kept, old, new in halves])
+    unrelated = compared(spark, [(f"{kept} {old}", new) for kept, old, new in halves])
+    assert all(0 < row.near_draft < 1 for row in related) and all(row.near_draft == 0 for row in unrelated)
+
+
+def test_short_texts_are_aligned_by_characters_whatever_their_blanks(spark):
+    text = prose(1, 7)
+    spaced, shifted = compared(spark, [(text, "\n" + text.replace(" ", " \t")), (text, f"new {text}")])
+    assert spaced.near_draft == 1 and spaced.fingerprint == spaced.draft_fingerprint
+    assert spaced.fingerprint.split(" ")[1:] == [f"c{at}:{value & 0xFFFFFFFF:X}" for at, value in spaced.fine_anchors]
+    assert {there - here for here, there in shifted.draft_fine_matches} == {4}
+
+
+def test_a_text_without_blanks_is_anchored_throughout(spark):
+    # Made up for the test: consecutive ideographs, which mean nothing.
+    texts = ["".join(chr(0x20000 + at) for at in range(size)) for size in (30, 60, 100, 300, 5_000)]
+    found = compared(spark, [(text, f"{text[: len(text) // 2]} {prose(1, len(text) // 12)}") for text in texts])
+    assert all(0.05 < row.near_draft < 0.6 for row in found)
+    positions = [-1, *(position for position, _ in found[-1].anchors), 5_000 - 7]
+    assert max(after - before for before, after in zip(positions, positions[1:])) <= 6
+
+
 def test_a_table_is_fingerprinted_without_python_or_a_shuffle(spark, capsys):
     rows = [(None, text, text) for text in [*ODD_TEXTS, *ODD_TEXTS]] + [(1, prose(1, 60), f"new {prose(1, 30)}")]
     table = with_fingerprints(with_clashes(documents(spark, rows, "draft")).coalesce(1), ["draft"])
