@@ -39,7 +39,9 @@ def _orphans(facts: DataFrame, key: str, dimension: str, known: DataFrame) -> Da
             F.max(WEEK).alias("last_week"),
         )
     )
-    return _labelled(used.join(known.toDF(key).distinct(), key, "left_anti"), key, dimension)
+    # Spark would move an anti join in front of the counting, and so send all rows of a common key to one task.
+    marked = used.join(known.toDF(key).distinct().withColumn("is_known", F.lit(True)), key, "left")
+    return _labelled(marked.where(F.isnull("is_known")).drop("is_known"), key, dimension)
 
 
 def _duplicates(facts: DataFrame, key: str, dimension: str, rows: DataFrame, own_key: str) -> DataFrame:
