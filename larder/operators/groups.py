@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.session import shuffle_partitions
 
+ROWS_PER_TASK_SETTING = "spark.larder.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
+_DRAWS_PER_TASK = 100
+_DRAWS_OF_LARGE_GROUP = 10
 _SHARDS = 1024
 _SHARD = "_shard"
 _COPIES_PER_BATCH = 65_536
@@ -28,6 +34,37 @@ def first_per_key(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataF
     return firsts.select(key, *(F.col("_first")[name].alias(name) for name in attributes))
 
 
+def reduce_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    combine: Mapping[str, Callable[[str], Column]],
+    together: Sequence[str] = (),
+    ordered: bool = False,
+) -> DataFrame:
+    """One row per value of ``keys``, for tables in which most rows are the only one of their group.
+
+    ``combine`` gives each other column a function that is applicable in stages, as ``min``, ``max`` and ``sum`` are.
+    Results that agree in the keys ``together`` lie in one task; with ``ordered``, each task has a range of them.
+
+    A plain ``groupBy`` would hold a whole input split in memory and find little to combine. Here the rows are first
+    dealt to as many tasks as their number needs. An earlier pass estimates that number and finds the groups that
+    would burden a task, which are combined before the shuffle. The estimates change the cost, never the result.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    rows, combined = rows.select(*keys, *combine), [how(name).alias(name) for name, how in combine.items()]
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    drawn = rows.sample(min(1.0, _DRAWS_PER_TASK / per_task), seed=0).groupBy(key_hash.alias("hash")).count()
+    draws, large = drawn.agg(
+        F.sum("count"), F.collect_list(F.when(F.col("count") >= _DRAWS_OF_LARGE_GROUP, F.col("hash")))
+    ).first()
+    if large:
+        is_large = key_hash.isin(large)
+        rows = rows.where(~is_large).union(rows.where(is_large).groupBy(*keys).agg(*combined))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((draws or 0) / _DRAWS_PER_TASK))
+    deal = rows.repartitionByRange if ordered else rows.repartition
+    return deal(tasks, *(together or keys)).groupBy(*keys).agg(*combined)
+
+
 def with_group_value(
     rows: DataFrame, keys: Sequence[str], combine: Callable[[str], Column], value: str, name: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from larder.formats import DAY
 from larder.functions.dates import week_of_run, weekly_run_dates
 from larder.functions.sales import has_listing
 from larder.operators.columns import conform
-from larder.operators.groups import latest_per_key
+from larder.operators.groups import latest_per_key, reduce_groups
 from larder.plans.landing import TRANSACTION_FOLDER, land_records
 from larder.schemas import FACT_KEY, FACTS, WEEK
 from larder.sinks.files import set_aside, write_dated_csv
@@ -21,7 +21,7 @@ from larder.sinks.partitioning import balanced
 from larder.sinks.tables import Table
 from larder.sources.deliveries import CELL_COLUMNS, dated_records, lines_for_weeks, records_of_weeks, skipped_files
 from larder.sources.files import read_dated_csv
-from larder.storage import Scratch, materialize
+from larder.storage import DENSE_CODEC, Scratch, materialize
 from larder.warehouse import Zones
 
 log = logging.getLogger(__name__)
@@ -96,16 +96,16 @@ def deduplicate_facts(facts: DataFrame, table: str) -> DataFrame:
     Returns the distinct rows with their former number of ``copies``. Rows that share a key but differ
     elsewhere all stay and are marked ``conflicting``, because only a new delivery can tell which is right.
     """
-    # Copies are gone before a key's rows meet, and rows without a listing, which cannot conflict, need not meet.
-    key = [*FACT_KEY, "spread"]
-    versions = (
-        facts.groupBy(*FACTS.names)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("spread", F.when(~has_listing(), F.xxhash64(*FACTS.names)))
-        .repartitionByRange(*key)
-        .withColumn("conflicting", has_listing() & (F.count("*").over(Window.partitionBy(*key)) > 1))
-    )
-    # The files behind ``facts`` may be gone after the rewrite. The ranges have already gathered the weeks for it.
-    distinct = materialize(versions.drop("spread"), "distinct-facts")
+    # Rows without a listing cannot conflict, so they need not meet.
+    key, spread = [*FACT_KEY, "spread"], F.when(~has_listing(), F.xxhash64(*FACTS.names))
+    conflicting = has_listing() & (F.count("*").over(Window.partitionBy(*key)) > 1)
+    with Scratch(facts.sparkSession) as scratch:
+        # Choosing the ranges takes passes of its own, and ``facts`` may be costly to compute.
+        rows = scratch.keep(facts.select(*FACTS.names), DENSE_CODEC)
+        single = rows.withColumns({"spread": spread, "copies": F.lit(1)})
+        versions = reduce_groups(single, [*FACTS.names, "spread"], {"copies": F.sum}, together=key, ordered=True)
+        marked = versions.withColumn("conflicting", conflicting).drop("spread")
+        distinct = materialize(marked, "distinct-facts", DENSE_CODEC)
+    # The ranges have already gathered the weeks.
     Table.ensure(facts.sparkSession, table, FACTS).rewrite(distinct, rebalance=False)
     return distinct

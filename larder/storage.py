@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For whole tables. Their wide decimals are mostly padding, of which Spark's usual codec leaves much.
+DENSE_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -45,16 +48,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that readers can prune columns and know the true size.
 
     The files stay, as they must if a returned result reads them. For anything else there is ``Scratch``.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, scratch_folder(rows.sparkSession, label), codec)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, codec: str | None) -> DataFrame:
+    rows.write.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -125,9 +128,9 @@ class Scratch(OwnFolder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, shared_folder(spark))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, codec: str | None = None) -> DataFrame:
         """Compute ``rows`` once into Parquet. The result can be read until this folder is removed."""
-        return _written(rows, f"{self.uri}/{uuid.uuid4().hex}")
+        return _written(rows, f"{self.uri}/{uuid.uuid4().hex}", codec)
 
     def __enter__(self) -> Self:
         return self

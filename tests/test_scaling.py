@@ -3,10 +3,17 @@
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from larder.operators.groups import ROWS_PER_TASK_SETTING, reduce_groups
+from larder.plans import facts
 from larder.quality.keys import orphan_keys
-from tests.support import bag, fact, facts_frame, frame, product, products_frame
+from larder.schemas import FACTS
+from larder.sinks.tables import Table
+from tests.support import bag, fact, facts_frame, frame, local_path, product, products_frame
 
 FIRST, SECOND = date(2021, 3, 3), date(2021, 3, 10)
 
@@ -22,9 +29,77 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, 500)
+    return session
+
+
+@pytest.fixture
+def rows_given_to(spark, monkeypatch):
+    """Note the columns and the number of the rows on which a DataFrame method is called from now on."""
+
+    def watch(name: str) -> list[tuple[list[str], int]]:
+        kind, calls = type(spark.range(0)), []
+        method = getattr(kind, name)
+
+        def counted(rows, *arguments):
+            calls.append((rows.columns, rows.count()))
+            return method(rows, *arguments)
+
+        monkeypatch.setattr(kind, name, counted)
+        return calls
+
+    return watch
+
+
+@pytest.fixture
+def write_plans(spark, monkeypatch, plan_of) -> list[str]:
+    """The plans of the Parquet writes and table overwrites, as they happen."""
+    plans, sql, parquet = [], SparkSession.sql, DataFrameWriter.parquet
+
+    def explained_sql(session, statement, **arguments):
+        if statement.startswith("INSERT"):
+            plans.append(sql(session, f"EXPLAIN {statement}", **arguments).first()[0])
+        return sql(session, statement, **arguments)
+
+    def explained_parquet(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(SparkSession, "sql", explained_sql)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_parquet)
+    return plans
+
+
 def test_facts_are_counted_before_they_meet_a_dimension(spark, plan_of):
     sold = facts_frame(spark, [fact(FIRST, 1, "a"), fact(SECOND, 2, "b")] * 2)
     orphans = orphan_keys(sold, products_frame(spark, [product("a")]), frame(spark, [(2,)], "store_id bigint"))
     plan = plan_of(orphans)
     assert plan.index("Join") < plan.index("partial_count") < plan.rindex("Join") < plan.rindex("partial_count")
     assert bag(orphans, "dimension", "key_value", "fact_rows") == Counter([("product", "b", 2), ("store", "1", 2)])
+
+
+def test_more_facts_are_deduplicated_by_more_tasks(small_tasks, warehouse):
+    rows = [fact(FIRST, store, "a") for store in range(12_000)]
+    found = facts.deduplicate_facts(facts_frame(small_tasks, rows + rows[:1] * 999), warehouse.facts)
+    assert bag(found, "copies", "conflicting") == {(1, False): 11_999, (1000, False): 1}
+    sizes = [pq.read_metadata(local_path(uri)).num_rows for uri in found.inputFiles()]
+    assert sum(sizes) == 12_000 and max(sizes) < 1000
+
+
+def test_a_large_group_is_combined_before_the_shuffle(small_tasks, rows_given_to):
+    rows = small_tasks.range(20_000).select(F.when(F.col("id") < 2000, F.col("id")).alias("key"), F.lit(1).alias("n"))
+    shuffled = rows_given_to("repartition")
+    found = bag(reduce_groups(rows, ["key"], {"n": F.sum}))
+    assert found == Counter([(None, 18_000), *((key, 1) for key in range(2000))])
+    assert shuffled == [(["key", "n"], 2001)]
+
+
+def test_gathered_rows_are_written_without_a_sort(spark, warehouse, write_plans):
+    rows, table = [fact(SECOND, 1, "a"), fact(FIRST, 1, "a")], Table.ensure(spark, warehouse.facts, FACTS)
+    settings = spark.conf.getAll
+    table.replace_partitions(facts_frame(spark, rows), rebalance=False)
+    assert ["Sort" in plan for plan in write_plans] == [False]
+    assert bag(table.read()) == Counter(rows) and spark.conf.getAll == settings
