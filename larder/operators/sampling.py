@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.groups import repeat_rows
+from larder.operators.groups import reduce_groups, repeat_rows
+from larder.operators.joins import join_lookup
 from larder.operators.ordering import with_rank
 from larder.storage import Scratch, checkpoint
 
@@ -22,10 +23,14 @@ def sample_per_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, ma
     """
     wanted = F.expr(f"(count + {one_in - 1}) div {one_in}")
     cutoff = (wanted + margin * (F.sqrt(wanted) + margin)) / F.col("count")
-    sizes = rows.dropna(subset=[group]).groupBy(group).count()
+    # The hash skips nulls, so their positions are hashed as well.
+    values = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    hashed = rows.dropna(subset=[group]).withColumn("_values", values)
     with Scratch(rows.sparkSession) as scratch:
+        hashes = scratch.keep(hashed.select(group, "_values"))
+        sizes = hashes.groupBy(group).count()
         quotas = scratch.keep(sizes.select(group, wanted.alias("_wanted"), cutoff.alias("_cutoff")))
-        contenders = checkpoint(_contenders(rows, quotas, group, seed))
+        contenders = checkpoint(_contenders(hashed, hashes, quotas, group))
         filled = contenders.groupBy(group, "_wanted").count().where(F.col("count") >= F.col("_wanted"))
         if not quotas.join(filled, group, "left_anti").isEmpty():
             return sample_per_group(rows, group, one_in, seed, 2 * margin + 1)
@@ -34,19 +39,31 @@ def sample_per_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, ma
     return ranked.where(F.col("_place") <= F.col("_wanted")).select(*rows.columns)
 
 
-def _contenders(rows: DataFrame, quotas: DataFrame, group: str, seed: int) -> DataFrame:
-    """The copies of rows whose ``_ticket`` is below the cut-off of their group."""
-    # The hash skips nulls, so their positions are hashed as well.
-    values = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_values", values)
+def _contenders(hashed: DataFrame, hashes: DataFrame, quotas: DataFrame, group: str) -> DataFrame:
+    """The copies of rows whose ``_ticket`` is below the cut-off of their group.
 
-    # The highest cut-off of all needs no join. A row with copies can be ruled out only once each has its ticket.
+    Nearly all rows are ruled out by their ``hashes`` alone. Only the others are shuffled and compared in full.
+    """
+    # The highest cut-off of all needs no join.
     highest = F.lit(quotas.agg(F.max("_cutoff")).first()[0])
-    hopeful = distinct.where((F.col("_copies") > 1) | (_ticket(F.lit(0)) <= highest))
-    copies = repeat_rows(hopeful, "_copies", "_copy").withColumn("_ticket", _ticket(F.col("_copy")))
+    marked = join_lookup(hashed, _hopeful_by_a_copy(hashes, highest), "_values", "left")
+    hopeful = marked.where((_ticket(F.lit(0)) <= highest) | F.col("_by_a_copy"))
+    distinct = hopeful.groupBy(*hashed.columns).agg(F.count("*").alias("_copies"))
+    copies = repeat_rows(distinct, "_copies", "_copy").withColumn("_ticket", _ticket(F.col("_copy")))
     return copies.where(F.col("_ticket") <= highest).join(quotas, group).where(F.col("_ticket") <= F.col("_cutoff"))
 
 
+def _hopeful_by_a_copy(hashes: DataFrame, cutoff: Column) -> DataFrame:
+    """The hashes whose first ticket is above ``cutoff``, but not that of some further copy.
+
+    Different rows with one hash count as copies here, which can only let more rows through.
+    """
+    counted = reduce_groups(hashes.withColumn("_copies", F.lit(1)), ["_values"], {"_copies": F.sum})
+    repeated = counted.where((F.col("_copies") > 1) & (_ticket(F.lit(0)) > cutoff))
+    below = repeat_rows(repeated, "_copies", "_copy").where(_ticket(F.col("_copy")) <= cutoff)
+    return below.select("_values").distinct().withColumn("_by_a_copy", F.lit(True))
+
+
 def _ticket(copy: Column) -> Column:
     """A uniform number from 0 to 1."""
     return F.xxhash64("_values", copy.cast("bigint")).cast("double") / 2.0**64 + 0.5

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.groups import ROWS_PER_TASK_SETTING, reduce_groups
+from larder.operators.sampling import sample_per_group
 from larder.plans import facts
 from larder.quality.keys import orphan_keys
 from larder.schemas import FACTS
@@ -103,3 +104,10 @@ def test_gathered_rows_are_written_without_a_sort(spark, warehouse, write_plans)
     table.replace_partitions(facts_frame(spark, rows), rebalance=False)
     assert ["Sort" in plan for plan in write_plans] == [False]
     assert bag(table.read()) == Counter(rows) and spark.conf.getAll == settings
+
+
+def test_only_rows_that_may_be_drawn_are_compared_in_full(spark, rows_given_to):
+    rows = spark.range(40_000).select(F.lit(1).alias("week"), F.col("id").cast("string").alias("text"))
+    grouped = rows_given_to("groupBy")
+    assert len(bag(sample_per_group(rows, "week", one_in=50))) == 800
+    assert max(count for columns, count in grouped if "text" in columns) < 1600
