@@ -8,11 +8,11 @@ from pyspark.sql.types import DateType, StringType
 
 from larder.functions.dates import falls_on
 from larder.functions.sales import bare_code
-from larder.operators.joins import choose_join
+from larder.operators.joins import BroadcastJoin, choose_join
 from larder.schemas import FACTS, WEEK, Layout
 from larder.sinks.partitioning import balanced, dates_among
 from larder.sinks.tables import Table
-from larder.storage import Scratch, materialize
+from larder.storage import DENSE_CODEC, Scratch, materialize
 
 REPAIRED = "repaired"
 REPAIRS = Layout({"original_upc": StringType(), "upc": StringType(), WEEK: DateType()})
@@ -39,8 +39,9 @@ def repair_product_codes(facts: Table, products: DataFrame, record: str) -> Data
         noted.append(balanced(repairs.join(noted.read(), REPAIRS.names, "left_anti")))
         is_touched = falls_on(WEEK, dates_among(repairs, WEEK, facts.partitions()))
 
-    touched = materialize(repaired(stored.where(is_touched)), "repaired-weeks")
-    facts.rewrite(touched.select(*FACTS.names))
+    touched = materialize(repaired(stored.where(is_touched)), "repaired-weeks", DENSE_CODEC)
+    # Unless the join has shuffled them, the rows are still gathered by week as they were stored.
+    facts.rewrite(touched.select(*FACTS.names), rebalance=not isinstance(with_verdict, BroadcastJoin))
     return touched.union(repaired(facts.read().where(~is_touched)))
 
 

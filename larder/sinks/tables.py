@@ -25,7 +25,7 @@ from larder.operators.joins import join_lookup
 from larder.schemas import Layout
 from larder.sinks.partitioning import balanced, dates_among, write_and_find_gaps
 from larder.sources.catalog import partition_columns, partition_dates
-from larder.storage import Folder, OwnFolder, Scratch
+from larder.storage import DENSE_CODEC, Folder, OwnFolder, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +131,7 @@ class Table:
             return
         staged = OwnFolder(self.spark, self._staging_folder)
         typed = self._arranged(rows.to(self.read().schema), rebalance=True)
-        typed.write.partitionBy(self.date_column).parquet(staged.uri)
+        typed.write.partitionBy(self.date_column).parquet(staged.uri, compression=DENSE_CODEC)
         receipt.set_marker(staged.name)
         self._commit(staged, _ADDS_FILES)
 
@@ -206,6 +206,8 @@ class Table:
         has_files = folder.exists()
         folder.create()
         clauses = [f"USING {file_format}", f"LOCATION {_literal(folder.uri)}"]
+        if file_format == "parquet":
+            options = {"compression": DENSE_CODEC, **options}
         if options:
             pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in options.items())
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
@@ -229,7 +231,8 @@ class Table:
 
     def _stage(self, rows: DataFrame, rebalance: bool) -> OwnFolder:
         staged = OwnFolder(self.spark, self._staging_folder)
-        self._arranged(rows, rebalance, *{FILE_NUMBER}.intersection(rows.columns)).write.parquet(staged.uri)
+        arranged = self._arranged(rows, rebalance, *{FILE_NUMBER}.intersection(rows.columns))
+        arranged.write.parquet(staged.uri, compression=DENSE_CODEC)
         return staged
 
     def _commit(self, staged: OwnFolder, purpose: str) -> None:

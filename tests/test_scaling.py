@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from larder.operators.groups import ROWS_PER_TASK_SETTING, reduce_groups
 from larder.operators.sampling import sample_per_group
-from larder.plans import facts
+from larder.plans import facts, repairs
 from larder.quality.keys import orphan_keys
 from larder.schemas import FACTS
 from larder.sinks.tables import Table
-from tests.support import bag, fact, facts_frame, frame, local_path, product, products_frame
+from tests.support import bag, data_files, fact, facts_frame, frame, local_path, product, products_frame
 
 FIRST, SECOND = date(2021, 3, 3), date(2021, 3, 10)
 
@@ -111,3 +111,14 @@ def test_only_rows_that_may_be_drawn_are_compared_in_full(spark, rows_given_to):
     grouped = rows_given_to("groupBy")
     assert len(bag(sample_per_group(rows, "week", one_in=50))) == 800
     assert max(count for columns, count in grouped if "text" in columns) < 1600
+
+
+def test_repaired_weeks_are_stored_densely_and_not_shuffled_again(spark, warehouse, write_plans):
+    table = facts.restore_facts(facts_frame(spark, [fact(FIRST, 1, "7"), fact(SECOND, 1, " 7")]), warehouse.facts)
+    write_plans.clear()
+    repairs.repair_product_codes(table, products_frame(spark, [product("007")]), warehouse.code_repairs)
+    of_facts = [plan for plan in write_plans if "store_num" in plan]
+    assert of_facts and not any("hashpartitioning" in plan for plan in of_facts)
+    assert bag(table.read()) == Counter([fact(FIRST, 1, "007"), fact(SECOND, 1, "007")])
+    files = map(pq.read_metadata, data_files(f"{warehouse.root}/tables/fact_transactions"))
+    assert [one.row_group(0).column(0).compression for one in files] == ["ZSTD"] * 2
