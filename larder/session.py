@@ -33,3 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark``, with the same tables, for ``settings`` that other jobs must not see."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session

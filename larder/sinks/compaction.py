@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.dates import falls_on
-from larder.operators.joins import join_lookup
-from larder.operators.ordering import with_running_totals
-from larder.sinks.partitioning import FILE_BYTES, dates_among
-from larder.sinks.tables import FILE_NUMBER, Table
+from larder.session import session_with
+from larder.sinks.partitioning import FILE_BYTES
+from larder.sinks.tables import Table
+
+# Each partition has a scan of its own, so this bounds the size of a plan.
+_PARTITIONS_PER_WRITE = 128
+_SPLITS_PER_FILE = 4
 
 
 def partition_sizes(table: Table) -> DataFrame:
@@ -26,17 +31,34 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> list[date]:
     """Rewrite each partition that has more files than its size needs at ``file_bytes`` each; return their dates.
 
     No row changes, other partitions are not touched, and after a stop the next job to open the table finishes.
+    No row is shuffled: each new file is written by one task, which reads the small files that it replaces.
     """
     if file_bytes < 1:
         raise ValueError(f"A file has at least one byte, not {file_bytes}")
-    column, needed = table.date_column, F.col("_needed")
-    crowded = partition_sizes(table).withColumn("_needed", F.ceil(F.col("bytes") / file_bytes))
-    numbered = with_running_totals(crowded.where(F.col("files") > needed), [], [column], {"_through": needed})
-    dates = dates_among(numbered, column, table.partitions())
-    if dates:
-        # Rows are dealt out by where they are stored, which spreads equal rows too.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        rows = table.read().where(falls_on(column, dates)).withColumn("_place", place)
-        dealt = join_lookup(rows, numbered.select(column, "_needed", "_through"), column)
-        table.rewrite(dealt.withColumn(FILE_NUMBER, F.col("_through") - 1 - F.pmod("_place", needed)), rebalance=False)
-    return dates
+    column = table.date_column
+    sizes = partition_sizes(table).withColumn("needed", F.ceil(F.col("bytes") / file_bytes))
+    is_crowded = (F.col("files") > F.col("needed")) & falls_on(column, table.partitions())
+    crowded = sorted(sizes.where(is_crowded).select(column, "needed").collect())
+    source = Table(_merging_session(table.spark, file_bytes), table.name, table.layout)
+    for start in range(0, len(crowded), _PARTITIONS_PER_WRITE):
+        stored, batch = source.read(), crowded[start : start + _PARTITIONS_PER_WRITE]
+        table.rewrite_files(_union([stored.where(falls_on(column, [day])).coalesce(files) for day, files in batch]))
+    return [day for day, _ in crowded]
+
+
+def _merging_session(spark: SparkSession, file_bytes: int) -> SparkSession:
+    """A session whose splits hold similar numbers of bytes, several to a merged file, so that files come out even."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": math.ceil(file_bytes / _SPLITS_PER_FILE),
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.files.minPartitionNum": 1,
+        # Otherwise a union of parts that have one task each would be run as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    return session_with(spark, settings)
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    """Uniting by halves saves analysing an ever longer plan once for each part."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]

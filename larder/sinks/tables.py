@@ -16,22 +16,19 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from larder.functions.dates import falls_on
 from larder.operators.columns import quoted
 from larder.operators.joins import join_lookup
 from larder.schemas import Layout
+from larder.session import session_with
 from larder.sinks.partitioning import balanced, dates_among, write_and_find_gaps
 from larder.sources.catalog import partition_columns, partition_dates
 from larder.storage import DENSE_CODEC, Folder, OwnFolder, Scratch
 
 log = logging.getLogger(__name__)
 
-# Rows that are rewritten with this column go to one file for each of its values, which count from 0.
-FILE_NUMBER = "_file_number"
-
 _ADDS_FILES = "_ADDS_FILES"
 _REPLACES_PARTITIONS = "_STAGED"
 _REPLACES_TABLE = "_REPLACES_TABLE"
@@ -40,6 +37,10 @@ _PUBLISHED = "_PUBLISHED"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 128
 
+# Marks staged files that are to be copied one to one. With these settings each is read by a task of its own.
+_KEEPS_FILES = "_KEEPS_FILES"
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a catalog database whose tables lie in ``folder``, unless it exists."""
@@ -167,6 +168,12 @@ class Table:
         else:
             self._commit(self._stage(rows, rebalance), _REPLACES_PARTITIONS)
 
+    def rewrite_files(self, rows: DataFrame) -> None:
+        """Like ``rewrite``, without a shuffle: each task of ``rows`` gives one file to each of its partitions."""
+        staged = self._stage(rows, rebalance=False)
+        staged.set_marker(_KEEPS_FILES)
+        self._commit(staged, _REPLACES_PARTITIONS)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
 
@@ -231,8 +238,7 @@ class Table:
 
     def _stage(self, rows: DataFrame, rebalance: bool) -> OwnFolder:
         staged = OwnFolder(self.spark, self._staging_folder)
-        arranged = self._arranged(rows, rebalance, *{FILE_NUMBER}.intersection(rows.columns))
-        arranged.write.parquet(staged.uri, compression=DENSE_CODEC)
+        self._arranged(rows, rebalance).write.parquet(staged.uri, compression=DENSE_CODEC)
         return staged
 
     def _commit(self, staged: OwnFolder, purpose: str) -> None:
@@ -252,16 +258,16 @@ class Table:
             self._move_in(staged)
         elif purpose == _REPLACES_TABLE:
             self._overwrite(self._staged_rows(staged), "STATIC")
+        elif staged.has_marker(_KEEPS_FILES):
+            copier = Table(session_with(self.spark, _WHOLE_FILES), self.name, self.layout)
+            copier.replace_partitions(copier._staged_rows(staged), rebalance=False)
+            self.spark.catalog.refreshTable(self._sql_name)
         else:
             self.replace_partitions(self._staged_rows(staged), rebalance=False)
         staged.set_marker(_PUBLISHED)
 
     def _staged_rows(self, staged: Folder) -> DataFrame:
-        rows = self.spark.read.parquet(staged.uri)
-        if FILE_NUMBER in rows.columns:
-            last = rows.agg(F.max(FILE_NUMBER)).first()[0] or 0
-            rows = rows.repartitionById(last + 1, F.col(FILE_NUMBER).cast(IntegerType()))
-        return self._arranged(rows, rebalance=False)
+        return self._arranged(self.spark.read.parquet(staged.uri), rebalance=False)
 
     def _move_in(self, staged: Folder) -> None:
         location, partitions = self.location, [child for child in staged.children() if "=" in child.name]
@@ -277,8 +283,8 @@ class Table:
         if partitions := " ".join(map(self._partition, values)):
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {partitions}")
 
-    def _arranged(self, rows: DataFrame, rebalance: bool, *others: str) -> DataFrame:
-        ordered, partition_by = rows.select(*map(quoted, self.columns), *others), self.layout.partition_by
+    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        ordered, partition_by = rows.select(*map(quoted, self.columns)), self.layout.partition_by
         return balanced(ordered, *partition_by) if rebalance and partition_by else ordered
 
     def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:

@@ -1,7 +1,7 @@
 """What jobs hold in one task, shuffle and write, which decides whether they fit when the tables grow."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +13,7 @@ from larder.operators.sampling import sample_per_group
 from larder.plans import facts, repairs
 from larder.quality.keys import orphan_keys
 from larder.schemas import FACTS
+from larder.sinks import compaction
 from larder.sinks.tables import Table
 from tests.support import bag, data_files, fact, facts_frame, frame, local_path, product, products_frame
 
@@ -122,3 +123,19 @@ def test_repaired_weeks_are_stored_densely_and_not_shuffled_again(spark, warehou
     assert bag(table.read()) == Counter([fact(FIRST, 1, "007"), fact(SECOND, 1, "007")])
     files = map(pq.read_metadata, data_files(f"{warehouse.root}/tables/fact_transactions"))
     assert [one.row_group(0).column(0).compression for one in files] == ["ZSTD"] * 2
+
+
+def test_compaction_shuffles_no_row_and_writes_weeks_side_by_side(spark, warehouse, write_plans, monkeypatch):
+    weeks = [FIRST + timedelta(weeks=number) for number in range(3)]
+    rows, table = [fact(week, 1, "a") for week in weeks], Table.ensure(spark, warehouse.facts, FACTS)
+    for _ in range(2):
+        table.append(facts_frame(spark, rows))
+    settings = spark.conf.getAll
+    monkeypatch.setattr(compaction, "_PARTITIONS_PER_WRITE", 2)
+
+    assert compaction.compact(table) == weeks
+    assert write_plans and not any("Exchange" in plan for plan in write_plans)
+    assert bag(spark.table(table.name)) == Counter(rows * 2) and spark.conf.getAll == settings
+    # Files that one task has written share their name.
+    names = [path.name for path in data_files(f"{warehouse.root}/tables/fact_transactions")]
+    assert len(names) == len(set(names)) == 3
