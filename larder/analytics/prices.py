@@ -9,6 +9,7 @@ from larder.analytics.hierarchy import product_groups
 from larder.functions.bitmasks import period_and_bit
 from larder.functions.sales import has_listing, is_sale, ratio, total, usable_price
 from larder.functions.sizes import VOLUME_UNITS
+from larder.operators.groups import reduce_groups
 from larder.operators.joins import choose_join, join_groups, join_lookup
 from larder.operators.ordering import exact_medians, with_group_median
 from larder.schemas import LISTING, SHELF_PRICE, WEEK
@@ -76,11 +77,8 @@ def base_price_changes(facts: DataFrame) -> DataFrame:
 
     A week's regular price is the greatest that its rows give. Weeks without rows are passed over.
     """
-    weekly = (
-        facts.where(has_listing() & (F.col("base_price") > 0))
-        .groupBy(*LISTING, WEEK)
-        .agg(F.max("base_price").alias("new_price"))
-    )
+    priced = facts.where(has_listing() & (F.col("base_price") > 0)).withColumn("new_price", F.col("base_price"))
+    weekly = reduce_groups(priced, [*LISTING, WEEK], {"new_price": F.max}, together=LISTING)
     by_week = Window.partitionBy(*LISTING).orderBy(WEEK)
     price_starts = weekly.withColumn("old_price", F.lag("new_price").over(by_week)).where(
         ~F.col("old_price").eqNullSafe(F.col("new_price"))

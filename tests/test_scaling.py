@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from larder.analytics.prices import base_price_changes
 from larder.operators.groups import ROWS_PER_TASK_SETTING, reduce_groups
 from larder.operators.sampling import sample_per_group
 from larder.plans import facts, repairs
@@ -139,3 +140,12 @@ def test_compaction_shuffles_no_row_and_writes_weeks_side_by_side(spark, warehou
     # Files that one task has written share their name.
     names = [path.name for path in data_files(f"{warehouse.root}/tables/fact_transactions")]
     assert len(names) == len(set(names)) == 3
+
+
+def test_price_changes_take_one_shuffle_into_small_tasks(small_tasks, plan_of):
+    prices = {FIRST: "2.00", SECOND: "3.00"}
+    rows = [fact(week, store, "a", price=price) for store in range(6000) for week, price in prices.items()]
+    changes = base_price_changes(facts_frame(small_tasks, rows))
+    assert plan_of(changes).count("Exchange") == 1
+    per_task = bag(changes.select(F.spark_partition_id()))
+    assert per_task.total() == 6000 and max(per_task.values()) < 500
