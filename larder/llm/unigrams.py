@@ -89,7 +89,8 @@ def with_unigram_scores(documents: DataFrame, unigrams: Unigrams, common_tokens:
         score = F.col("common_logs") + F.col("logs") + unknown * math.log10(0.5) - tokens * math.log10(unigrams.mass)
         scores = summed.select(*KEY, tokens, (tokens - unknown).alias("n_known"), score.alias("base_score"))
         findings = materialize(scores, "unigram-scores")
-    return with_findings(documents, findings, lambda found: {name: found[name] for name in findings.columns[1:]})
+    results = [name for name in findings.columns if name not in KEY]
+    return with_findings(documents, findings, lambda found: {name: found[name] for name in results})
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
