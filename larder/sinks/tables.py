@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -119,8 +118,8 @@ class Table:
 
         Rows that are already gathered by partition can skip the shuffle with ``rebalance=False``.
         """
-        with _unsorted_writes(rows.sparkSession):
-            self._arranged(rows, rebalance).write.insertInto(self._sql_name)
+        _allow_unsorted_writes(rows.sparkSession)
+        self._arranged(rows, rebalance).write.insertInto(self._sql_name)
 
     def append_once(self, rows: DataFrame, receipt: Folder) -> None:
         """Add ``rows`` to a Parquet table with one partition column, exactly once for each ``receipt`` folder.
@@ -291,24 +290,18 @@ class Table:
         # The mode is given with the statement: ``insertInto`` would ignore it as a writer option, and the
         # session's setting is shared with other jobs.
         target = f"{self._sql_name} WITH ('partitionOverwriteMode' = '{mode}') {partition}"
-        with _unsorted_writes(self.spark):
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        _allow_unsorted_writes(self.spark)
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
 
-@contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+def _allow_unsorted_writes(spark: SparkSession) -> None:
     """Let a task keep a file open for each partition, rather than first sort all its rows by partition.
 
     Spark still sorts the rest once a task has met too many partitions. A limit that the session has set stays.
+    The setting is never taken back, since another thread's write that was planned without a sort would then fail.
     """
-    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_OPEN_FILES_SETTING)
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
 
 
 def _column_list(schema: StructType) -> str:

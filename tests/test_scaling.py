@@ -102,10 +102,11 @@ def test_a_large_group_is_combined_before_the_shuffle(small_tasks, rows_given_to
 
 def test_gathered_rows_are_written_without_a_sort(spark, warehouse, write_plans):
     rows, table = [fact(SECOND, 1, "a"), fact(FIRST, 1, "a")], Table.ensure(spark, warehouse.facts, FACTS)
-    settings = spark.conf.getAll
     table.replace_partitions(facts_frame(spark, rows), rebalance=False)
     assert ["Sort" in plan for plan in write_plans] == [False]
-    assert bag(table.read()) == Counter(rows) and spark.conf.getAll == settings
+    assert bag(table.read()) == Counter(rows)
+    # Writes that other threads have planned meanwhile still depend on it.
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "128"
 
 
 def test_only_rows_that_may_be_drawn_are_compared_in_full(spark, rows_given_to):
