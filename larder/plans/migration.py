@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from larder.schemas import Layout
+from larder.sinks.compaction import copy_compacted
 from larder.sinks.tables import Table
 from larder.sources.catalog import partition_columns
 
@@ -26,7 +28,10 @@ def migrate_to_columnar(spark: SparkSession, source: str, target: str) -> Table:
     partition_by = partition_columns(spark, source)
     layout = Layout({field.name: field.dataType for field in rows.schema}, partition_by)
     copy = Table.ensure(spark, target, layout)
-    copy.replace(rows)
+    if dated := _dated_table(spark, source, layout):
+        copy_compacted(dated, copy)
+    else:
+        copy.replace(rows)
     require_equal_counts(rows, copy.read(), partition_by)
     return copy
 
@@ -38,3 +43,11 @@ def require_equal_counts(original: DataFrame, copy: DataFrame, partition_by: Seq
     differences = gained.union(lost).groupBy(*partition_by).agg(F.sum("sign").alias("surplus_rows"))
     if examples := differences.where(F.col("surplus_rows") != 0).take(_EXAMPLES_SHOWN):
         raise MigrationMismatch(f"Row counts differ, for example: {[row.asDict() for row in examples]}")
+
+
+def _dated_table(spark: SparkSession, name: str, layout: Layout) -> Table | None:
+    """The table, if its partitions can be measured by listing files: it is in Spark's own catalog, stored by date."""
+    if [layout.types[column] for column in layout.partition_by] != [DateType()]:
+        return None
+    listed = spark.catalog.getTable(name)
+    return Table(spark, f"{listed.database}.{listed.name}", layout) if listed.catalog == "spark_catalog" else None

@@ -13,11 +13,16 @@ from larder.functions.dates import falls_on
 from larder.session import session_with
 from larder.sinks.partitioning import FILE_BYTES
 from larder.sinks.tables import Table
+from larder.storage import Folder
 
 # Each partition has a scan of its own, so this bounds the size of a plan.
 _PARTITIONS_PER_WRITE = 128
 _SPLITS_PER_FILE = 4
 
+# A copy has to be a single write, so its plan may be larger. A tiny partition is not worth a scan of its own.
+_SCANS_PER_COPY = 512
+_LEAST_SCAN_BYTES = 256 * 1024
+
 
 def partition_sizes(table: Table) -> DataFrame:
     """The number of data ``files`` of each partition that has any, and their ``bytes``. No file is opened."""
@@ -41,11 +46,36 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> list[date]:
     crowded = sorted(sizes.where(is_crowded).select(column, "needed").collect())
     source = Table(_merging_session(table.spark, file_bytes), table.name, table.layout)
     for start in range(0, len(crowded), _PARTITIONS_PER_WRITE):
-        stored, batch = source.read(), crowded[start : start + _PARTITIONS_PER_WRITE]
-        table.rewrite_files(_union([stored.where(falls_on(column, [day])).coalesce(files) for day, files in batch]))
+        table.rewrite_files(_merged(source, crowded[start : start + _PARTITIONS_PER_WRITE]))
     return [day for day, _ in crowded]
 
 
+def copy_compacted(source: Table, target: Table, file_bytes: int = FILE_BYTES) -> None:
+    """Replace the rows of ``target`` with those of ``source``. Both are partitioned by the same date alone.
+
+    The largest partitions are not shuffled: one task reads about ``file_bytes`` of their files and writes one file.
+    All other rows are gathered by a shuffle, so the listed sizes decide only the way that a row takes.
+    """
+    column, large = source.date_column, []
+    if Folder(source.spark, source.location).exists():
+        sizes = partition_sizes(source).where(F.col("bytes") >= _LEAST_SCAN_BYTES).orderBy(F.desc("bytes"))
+        large = sizes.select(column, F.ceil(F.col("bytes") / file_bytes)).take(_SCANS_PER_COPY)
+    if not large:
+        target.replace(source.read())
+        return
+    session = _merging_session(source.spark, file_bytes)
+    reader, writer = (Table(session, table.name, table.layout) for table in (source, target))
+    is_other = F.col(column).isNull() | ~falls_on(column, [day for day, _ in large])
+    writer.replace(reader.read().where(is_other), gathered=_merged(reader, large))
+    target.refresh()
+
+
+def _merged(table: Table, files_by_day: Sequence[tuple[date, int]]) -> DataFrame:
+    """The rows of the given partitions, each partition in as many tasks as it is to have files."""
+    stored, column = table.read(), table.date_column
+    return _union([stored.where(falls_on(column, [day])).coalesce(files) for day, files in files_by_day])
+
+
 def _merging_session(spark: SparkSession, file_bytes: int) -> SparkSession:
     """A session whose splits hold similar numbers of bytes, several to a merged file, so that files come out even."""
     settings = {

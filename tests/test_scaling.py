@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from larder.analytics.prices import base_price_changes
 from larder.operators.groups import ROWS_PER_TASK_SETTING, reduce_groups
 from larder.operators.sampling import sample_per_group
-from larder.plans import facts, repairs
+from larder.plans import facts, migration, repairs
 from larder.quality.keys import orphan_keys
-from larder.schemas import FACTS
+from larder.schemas import FACTS, WEEK
 from larder.sinks import compaction
 from larder.sinks.tables import Table
 from tests.support import bag, data_files, fact, facts_frame, frame, local_path, product, products_frame
@@ -143,6 +143,38 @@ def test_compaction_shuffles_no_row_and_writes_weeks_side_by_side(spark, warehou
     assert len(names) == len(set(names)) == 3
 
 
+def test_large_weeks_are_migrated_side_by_side_without_a_shuffle(spark, warehouse, rows_given_to):
+    weeks = facts_frame(spark, [fact(FIRST, 1, "007"), fact(SECOND, 1, "007")]).drop("store_num")
+    legacy = Table.ensure(spark, warehouse.table("legacy"), FACTS, "csv")
+    legacy.append(spark.range(10_000, numPartitions=4).toDF("store_num").crossJoin(F.broadcast(weeks)), rebalance=False)
+    rows, shuffled = bag(legacy.read()), rows_given_to("hint")
+    for name in (legacy.name, f"`{warehouse.database}`.`legacy`"):
+        copy = migration.migrate_to_columnar(spark, name, warehouse.facts)
+        assert sum(count for _, count in shuffled) == 0
+        assert bag(copy.read()) == rows and rows.total() == 20_000
+        names = [path.name for path in data_files(f"{warehouse.root}/tables/fact_transactions")]
+        assert len(names) == len(set(names)) == 2
+
+
+def test_a_compacted_copy_shuffles_just_the_rows_that_get_no_scan(spark, warehouse, rows_given_to, monkeypatch):
+    stores = {FIRST: 400, SECOND: 200, date(2021, 3, 17): 4, None: 3}
+    rows = [fact(FIRST, store, "a")[:-1] + (week,) for week, count in stores.items() for store in range(count)]
+    source = Table.ensure(spark, warehouse.table("legacy"), FACTS, "csv")
+    source.append(facts_frame(spark, rows).repartition(4), rebalance=False)
+    target = facts.restore_facts(facts_frame(spark, [fact(date(2020, 1, 1), 1, "a")]), warehouse.facts)
+    assert spark.table(target.name).count() == 1
+    largest = compaction.partition_sizes(source).agg(F.max("bytes")).first()[0]
+    monkeypatch.setattr(compaction, "_LEAST_SCAN_BYTES", 1000)
+    monkeypatch.setattr(compaction, "_SCANS_PER_COPY", 1)
+    shuffled = rows_given_to("hint")
+
+    compaction.copy_compacted(source, target, file_bytes=largest - 1)
+    assert [count for _, count in shuffled] == [207]
+    assert bag(spark.table(target.name)) == Counter(rows)
+    files = bag(compaction.partition_sizes(target), WEEK, "files")
+    assert files == Counter([(FIRST, 2), (SECOND, 1), (date(2021, 3, 17), 1)])
+
+
 def test_price_changes_take_one_shuffle_into_small_tasks(small_tasks, plan_of):
     prices = {FIRST: "2.00", SECOND: "3.00"}
     rows = [fact(week, store, "a", price=price) for store in range(6000) for week, price in prices.items()]
